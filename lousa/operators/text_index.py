@@ -1,0 +1,138 @@
+"""Answering many searches at once through an inverted index, each within its own group.
+
+Neither operator compares every search with every text of a large group, and neither lets a word
+that most texts contain multiply the work by the number of searches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lousa.functions.text import grams
+from lousa.operators.joins import lookup
+from lousa.operators.ordering import first, top
+from lousa.session import checkpoint
+
+# Up to this many terms in a group, testing each text for each is cheaper than indexing the text.
+FEW_TERMS = 32
+_GRAM_WIDTHS = (8, 4, 2, 1)
+_SCORE_DECIMALS = 6
+
+
+def count_containing(
+    patterns: DataFrame, texts: DataFrame, by: Sequence[str], few_terms: int = FEW_TERMS
+) -> DataFrame:
+    """Count, for each pattern, the texts of its group that contain any of its terms.
+
+    ``patterns`` has a unique ``pattern`` id and non-empty ``terms``; ``texts`` has a unique
+    ``item``, its ``text`` and its ``weight``. Patterns with a match get ``n_matches``, the summed
+    weight, and ``item``, the smallest that matches.
+
+    A term is looked up by its rarest substring. A pattern's terms are then taken from common to
+    rare, each *step* counting the texts that the earlier ones missed. Patterns share their first
+    steps, so the many matches of a common term are counted once and not once per pattern.
+    """
+    widest = " ".join(f"WHEN length(term) >= {width} THEN {width}" for width in _GRAM_WIDTHS)
+    terms = patterns.selectExpr(*by, "pattern", "explode(terms) AS term").withColumn(
+        "width", F.expr(f"CASE {widest} END")
+    )
+    groups = terms.groupBy(*by).agg(
+        F.expr(f"IF(count(*) > {few_terms}, collect_set(width), array(0)) AS widths")
+    )
+    term_grams = checkpoint(
+        lookup(terms, groups, by).select(
+            *by,
+            "pattern",
+            "term",
+            F.explode(grams("term", F.expr("least(width, array_max(widths))"))).alias("gram"),
+        )
+    )
+    text_grams = (
+        lookup(texts, groups, by)
+        .withColumn("width", F.explode("widths"))
+        .select(*by, "item", F.explode(grams("text", F.col("width"))).alias("gram"))
+    )
+    gram = [*by, "gram"]
+    postings = checkpoint(lookup(text_grams, term_grams.select(*gram).distinct(), gram, "left_semi"))
+
+    anchored = first(
+        lookup(term_grams, postings.groupBy(*gram).count(), gram, "left"),
+        ["pattern", "term"],
+        ["count", "gram"],
+    ).where("count IS NOT NULL")
+    steps = checkpoint(
+        anchored.selectExpr(
+            "pattern",
+            *gram,
+            "term",
+            "collect_list(term) OVER (PARTITION BY pattern ORDER BY count DESC, term "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_terms",
+        )
+    )
+    step = [*gram, "term", "earlier_terms"]
+    candidates = lookup(steps.select(*step).distinct(), postings, gram)
+    found = (
+        lookup(candidates, texts.drop(*by), ["item"])
+        .where("contains(text, term) AND NOT exists(earlier_terms, t -> contains(text, t))")
+        .groupBy(*step)
+        .agg(F.sum("weight").alias("weight"), F.min("item").alias("item"))
+    )
+    return (
+        lookup(steps, found, step)
+        .groupBy("pattern")
+        .agg(F.sum("weight").alias("n_matches"), F.min("item").alias("item"))
+    )
+
+
+def weigh_words(documents: DataFrame) -> DataFrame:
+    """One row per document and each of its distinct ``words``, weighing ln(all / having it)."""
+    occurrences = documents.withColumn("word", F.explode("words")).drop("words")
+    n_documents = documents.agg(F.count("*")).scalar()
+    counts = occurrences.groupBy("word").count()
+    weights = counts.select("word", F.ln(n_documents / F.col("count")).alias("weight"))
+    return lookup(occurrences, weights, ["word"])
+
+
+def best_by_shared_words(
+    queries: DataFrame, postings: DataFrame, by: Sequence[str], k: int
+) -> DataFrame:
+    """Rank, for each query, the ``k`` items of its group whose shared words weigh most.
+
+    ``queries`` has a unique ``query`` id and distinct ``words``. ``postings`` has one row per
+    ``item`` and ``word``, with the word's non-negative ``weight``. Returns ``query``, ``item``,
+    ``n_shared``, ``score`` and ``hit_rank``. Scores are compared to six decimals, and ties go to
+    the smallest item.
+
+    An item's words are ordered from rare to common in its group, and a pair is scored at the
+    first word it shares. Items that agree from that word on tie for every query that meets them
+    there, so only the smallest ``k`` of them are indexed under it. The commonest word is thus
+    left with ``k`` entries, and the result is still exact.
+    """
+    word = [*by, "word"]
+    items = (
+        lookup(postings, postings.groupBy(*word).count(), word)
+        .groupBy(*by, "item")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word", "weight"))).alias("entries"))
+        .selectExpr(*by, "item", "entries.word AS item_words", "entries.weight AS weights")
+    )
+    tails = items.selectExpr("*", "posexplode(item_words) AS (place, word)").withColumn(
+        "tail", F.expr("array_join(slice(item_words, place + 1, size(item_words)), ' ')")
+    )
+    index = top(tails, [*by, "tail"], ["item"], k, "_rank")
+    asked = queries.selectExpr(*by, "query", "words", "explode(words) AS word")
+    scored = (
+        lookup(asked, index, word)
+        .where("NOT arrays_overlap(slice(item_words, 1, place), words)")
+        .withColumn(
+            "shared", F.expr("filter(weights, (w, i) -> array_contains(words, item_words[i]))")
+        )
+        .selectExpr(
+            "query",
+            "item",
+            "size(shared) AS n_shared",
+            "aggregate(shared, 0D, (total, w) -> total + w) AS score",
+        )
+    )
+    order = [F.round("score", _SCORE_DECIMALS).desc(), "item"]
+    return top(scored, ["query"], order, k, "hit_rank")
