@@ -1,0 +1,232 @@
+"""The archive queries give what unzipping and parsing each download in plain Python gives."""
+
+import re
+from collections import Counter, defaultdict
+from datetime import datetime
+from functools import cache
+
+from lousa.census import COLUMN_TYPES, COURSE_MEMBER
+from lousa.queries import archives, streams
+from lousa.queries.parameters import MUNICIPALITY
+from tests.support import plain_csv
+from tests.support.compare import assert_same_rows, stored_rows
+from tests.support.plain_csv import PARSERS, integer
+from tests.support.plain_tables import current_records, former_names
+
+
+@cache
+def judged(data_dir):
+    """All downloads with their verdicts, in the order in which they were fetched."""
+    downloads = stored_rows(data_dir, "census_archives")
+    downloads.sort(key=lambda row: (row["fetched_at"], row["archive_id"]))
+    return [plain_csv.judge(row) for row in downloads]
+
+
+def sound(data_dir):
+    return [row for row in judged(data_dir) if row["verdict"] == "sound"]
+
+
+def latest(downloads):
+    return list({row["url"]: row for row in downloads}.values())
+
+
+def typed(record, *columns):
+    return tuple(PARSERS[COLUMN_TYPES[name]](record.get(name.upper())) for name in columns)
+
+
+def enrolment(record):
+    return integer(record.get("QT_MAT_TOTAL", record.get("QT_ALUNOS")))
+
+
+def is_match(record):
+    return bool(re.search("INTEGRA|LAGOA", record.get("NO_ENTIDADE") or "", re.IGNORECASE))
+
+
+def local_records(download):
+    return [r for r in download["sheet"].texts() if typed(r, "co_municipio") == (MUNICIPALITY,)]
+
+
+def listed_members(data_dir):
+    return [
+        (row["archive_id"], entry.filename, entry.file_size, entry.filename.endswith(".csv"))
+        for row in judged(data_dir)
+        if (archive := plain_csv.open_zip(row["content"]))
+        for entry in archive.infolist()
+    ]
+
+
+def test_explore(spark, data_dir):
+    columns = ("co_entidade", "no_entidade", "tp_dependencia", "tp_localizacao")
+    expected = [
+        (row["archive_id"], *typed(record, *columns), is_match(record))
+        for row in sound(data_dir)
+        if row["census_year"] == 2025
+        for record in local_records(row)
+    ]
+    assert_same_rows(archives.census_extract_explore(spark, data_dir), expected)
+
+
+def test_report(spark, data_dir):
+    expected = [
+        (
+            row["archive_id"],
+            len(row["content"]),
+            round(len(row["content"]) / 2**20, 1),
+            [name for name in row["members"] if name.endswith(".csv")],
+            len(row["sheet"].records),
+            f"{len(row['sheet'].records):,}",
+            len(local_records(row)),
+            sum(map(is_match, local_records(row))),
+            row["sheet"].header[:30],
+        )
+        for row in sound(data_dir)
+    ]
+    assert_same_rows(archives.census_extract_report(spark, data_dir), expected)
+
+
+def test_land_typed(spark, data_dir):
+    parsers = {
+        rule["column_name"]: PARSERS[rule["data_type"]]
+        for rule in stored_rows(data_dir, "data_dictionary")
+    }
+    landed = archives.census_land_typed(spark, data_dir)
+    expected = [
+        (row["archive_id"], row["census_year"], *typed(record, *landed.columns[2:]))
+        for row in latest(sound(data_dir))
+        for record in row["sheet"].texts(former_names(data_dir))
+        if all(record.get(n) is None or parse(record[n]) is not None for n, parse in parsers.items())
+    ]
+    assert_same_rows(landed, expected)
+
+
+def test_refresh_summary(spark, data_dir):
+    names = {m["co_municipio"]: m["no_municipio"] for m in stored_rows(data_dir, "municipalities")}
+    groups = defaultdict(list)
+    for row in latest(sound(data_dir)):
+        for record in row["sheet"].texts():
+            code, place, network = typed(record, "co_entidade", "co_municipio", "tp_dependencia")
+            if code is not None and place in names and network in (1, 2, 3, 4):
+                entry = (code, *typed(record, "tp_localizacao"), enrolment(record))
+                groups[row["census_year"], place, network, names[place]].append(entry)
+    expected = [
+        (
+            *key,
+            len(entries),
+            len({code for code, _, _ in entries}),
+            len({code for code, location, _ in entries if location == 2}),
+            sum(pupils or 0 for _, _, pupils in entries),
+        )
+        for key, entries in groups.items()
+    ]
+    assert_same_rows(archives.census_elt_refresh(spark, data_dir), expected)
+
+
+def test_list_members(spark, data_dir):
+    assert_same_rows(archives.zip_list_members(spark, data_dir), listed_members(data_dir))
+
+
+def test_csv_members(spark, data_dir):
+    expected = [entry[:2] for entry in listed_members(data_dir) if entry[3]]
+    assert_same_rows(archives.suffix_match(spark, data_dir), expected)
+
+
+def test_read_member(spark, data_dir):
+    downloads = [plain_csv.judge(r, COURSE_MEMBER) for r in stored_rows(data_dir, "census_archives")]
+    expected = [
+        (
+            row["archive_id"],
+            row["census_year"],
+            integer(record.get("CO_ENTIDADE")),
+            record.get("NO_CURSO"),
+            integer(record.get("QT_MAT_CURSO")),
+        )
+        for row in downloads
+        if row["verdict"] == "sound"
+        for record in row["sheet"].texts()
+    ]
+    assert_same_rows(archives.zip_read_member(spark, data_dir), expected)
+
+
+def test_integrity(spark, data_dir):
+    def has_unsafe_path(members):
+        return any(path.startswith("/") or ".." in path.split("/") for path in members)
+
+    newest = {row["archive_id"] for row in latest(judged(data_dir))}
+    expected = [
+        (
+            row["archive_id"],
+            row["verdict"],
+            len(row["sheet"].records) if "sheet" in row else None,
+            has_unsafe_path(row["members"]) if "members" in row else None,
+            row["verdict"] != "sound" and row["archive_id"] in newest,
+        )
+        for row in judged(data_dir)
+    ]
+    assert_same_rows(archives.archive_integrity_check(spark, data_dir), expected)
+
+
+def test_incremental_load(spark, data_dir):
+    loaded, expected = {}, []
+    for row in judged(data_dir):
+        action = "rejected"
+        if row["verdict"] == "sound":
+            before = loaded.get(row["url"])
+            action = "loaded"
+            if before:
+                action = "skipped" if before["data"] == row["data"] else "replaced"
+            loaded[row["url"]] = row
+        n_records = len(loaded[row["url"]]["sheet"].records) if row["url"] in loaded else 0
+        run_no = 1 if row["fetched_at"] < datetime(2026, 6, 25) else 2
+        expected.append((row["archive_id"], run_no, action, n_records))
+    assert_same_rows(archives.archive_incremental_load(spark, data_dir), expected)
+
+
+def test_revision_diff(spark, data_dir):
+    def counted(row):
+        return Counter(
+            (*typed(record, "co_entidade", "no_entidade", "tp_dependencia"), enrolment(record))
+            for record in row["sheet"].texts()
+        )
+
+    previous, expected = {}, []
+    for row in sound(data_dir):
+        if earlier := previous.get(row["url"]):
+            before, after = counted(earlier), counted(row)
+            expected += [
+                (row["archive_id"], earlier["archive_id"], *values, before[values], after[values])
+                for values in before | after
+                if before[values] != after[values]
+            ]
+        previous[row["url"]] = row
+    assert_same_rows(archives.archive_revision_diff(spark, data_dir), expected)
+
+
+def test_reconcile(spark, data_dir):
+    published = defaultdict(list)
+    for row in latest(row for row in sound(data_dir) if row["census_year"] == 2025):
+        for record in row["sheet"].texts():
+            published[integer(record.get("CO_ENTIDADE"))].append(record)
+    loaded = {row["co_entidade"]: row for row in current_records(data_dir, 2025)}
+    expected = []
+    for code in (published.keys() | loaded.keys()) - {None}:
+        differing = [
+            name
+            for name in ("co_municipio", "no_entidade", "qt_mat_total")
+            if code in loaded and any(typed(r, name) != (loaded[code][name],) for r in published[code])
+        ]
+        if code in loaded and published[code]:
+            status = "differs" if differing else "same"
+        else:
+            status = "only_table" if code in loaded else "only_archive"
+        expected.append((code, status, len(published[code]), differing))
+    assert_same_rows(archives.archive_table_reconcile(spark, data_dir), expected)
+
+
+def test_streamed_ingest(spark, data_dir):
+    matches = defaultdict(list)
+    for row in sound(data_dir):
+        for record in row["sheet"].texts():
+            key = (row["archive_id"], row["census_year"], *typed(record, "co_municipio"))
+            matches[key].append(is_match(record))
+    expected = [(*key, len(found), sum(found)) for key, found in matches.items()]
+    assert_same_rows(streams.stream_archive_ingest(spark, data_dir), expected)

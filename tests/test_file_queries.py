@@ -1,0 +1,185 @@
+"""The queries on loose files give what parsing each file in plain Python gives."""
+
+import hashlib
+import math
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
+
+from lousa.queries import files
+from tests.support import plain_csv
+from tests.support.compare import assert_same_rows, rows_of, stored_rows
+from tests.support.plain_csv import PARSERS, decimal, integer
+from tests.support.plain_tables import current_records, former_names
+
+
+@cache
+def opened(data_dir):
+    return [(row, plain_csv.read(row["content"])) for row in stored_rows(data_dir, "csv_extracts")]
+
+
+def readable(data_dir):
+    return [(row, sheet) for row, sheet in opened(data_dir) if sheet]
+
+
+def all_records(data_dir):
+    return [(row["file_id"], r) for row, sheet in readable(data_dir) for r in sheet.texts()]
+
+
+def test_scan(spark, data_dir):
+    names = ("CO_ENTIDADE", "NO_ENTIDADE", "DS_ENDERECO", "DS_OBSERVACAO")
+    expected = [(file_id, *map(record.get, names)) for file_id, record in all_records(data_dir)]
+    assert_same_rows(files.csv_scan(spark, data_dir), expected)
+
+
+def test_accented_names(spark, data_dir):
+    expected = [
+        (file_id, integer(record.get("CO_ENTIDADE")), record["NO_ENTIDADE"])
+        for file_id, record in all_records(data_dir)
+        if not (record.get("NO_ENTIDADE") or "").isascii()
+    ]
+    assert_same_rows(files.csv_latin1(spark, data_dir), expected)
+
+
+def test_decimals(spark, data_dir):
+    expected = []
+    for file_id, record in all_records(data_dir):
+        texts = [record.get(name) for name in ("NU_LATITUDE", "NU_LONGITUDE", "VL_SALDO")]
+        rejected = [text for text in texts if text is not None and decimal(text) is None]
+        code = integer(record.get("CO_ENTIDADE"))
+        expected.append((file_id, code, *map(decimal, texts), rejected))
+    assert_same_rows(files.csv_decimal_comma(spark, data_dir), expected)
+
+
+def test_inferred_types(spark, data_dir):
+    fits = {
+        "bigint": lambda text: integer(text) is not None,
+        "double": lambda text: decimal(text) is not None,
+        "boolean": lambda text: text.lower() in ("true", "false"),
+    }
+    expected = []
+    for row, sheet in readable(data_dir):
+        records = sheet.texts()
+        for ordinal, name in enumerate(sheet.header, 1):
+            values = [r[name.upper()] for r in records if r[name.upper()] is not None]
+            types = [type_ for type_, fit in fits.items() if values and all(map(fit, values))]
+            expected.append((row["file_id"], ordinal, name, [*types, "string"][0], len(values)))
+    assert_same_rows(files.csv_infer_types(spark, data_dir), expected)
+
+
+def test_null_tokens(spark, data_dir):
+    seen_in = defaultdict(list)
+    for row, sheet in readable(data_dir):
+        for fields in sheet.records:
+            for name, field in zip(sheet.names, fields):
+                if plain_csv.text(field) is None:
+                    seen_in[name, field].append(row["file_id"])
+    expected = [(*key, len(ids), len(set(ids))) for key, ids in seen_in.items()]
+    assert_same_rows(files.csv_null_tokens(spark, data_dir), expected)
+
+
+def test_schema_drift(spark, data_dir):
+    required = {r["column_name"]: r["is_required"] for r in stored_rows(data_dir, "data_dictionary")}
+    renamed = former_names(data_dir)
+    expected = []
+    for row, sheet in readable(data_dir):
+        present = {renamed.get(name, name) for name in sheet.names}
+        missing = sorted(required.keys() - present)
+        expected.append(
+            (
+                row["file_id"],
+                row["census_year"],
+                len(sheet.header),
+                missing,
+                sorted(present - required.keys()),
+                sorted(f"{name}>{renamed[name]}" for name in sheet.names if name in renamed),
+                any(required[name] for name in missing),
+            )
+        )
+    assert_same_rows(files.csv_schema_drift(spark, data_dir), expected)
+
+
+def test_measures(spark, data_dir):
+    renamed = former_names(data_dir)
+    expected = [
+        (row["file_id"], row["census_year"], code, measure, integer(text))
+        for row, sheet in readable(data_dir)
+        for record in sheet.texts()
+        if (code := integer(record.get("CO_ENTIDADE"))) is not None
+        for name, text in record.items()
+        if (measure := renamed.get(name, name)).startswith(("QT_", "IN_"))
+        and integer(text) is not None
+    ]
+    assert_same_rows(files.csv_measures_long(spark, data_dir), expected)
+
+
+def test_validation(spark, data_dir):
+    rules = stored_rows(data_dir, "data_dictionary")
+    outcomes = ("bad_type", "missing", "out_of_domain", "accepted")
+
+    def check(rule, text):
+        if text is None:
+            return "missing" if rule["is_required"] else "accepted"
+        if (value := PARSERS[rule["data_type"]](text)) is None:
+            return "bad_type"
+        is_outside = rule["data_type"] != "string" and (
+            (rule["min_value"] is not None and value < rule["min_value"])
+            or (rule["max_value"] is not None and value > rule["max_value"])
+            or (rule["codes"] is not None and value not in [c["code"] for c in rule["codes"]])
+        )
+        return "out_of_domain" if is_outside else "accepted"
+
+    renamed, expected = former_names(data_dir), []
+    for row, sheet in opened(data_dir):
+        if sheet is None:
+            expected.append((row["file_id"], False, 0, 0, 0, 0, 0, 0))
+            continue
+        counts = Counter(
+            min((check(rule, record.get(rule["column_name"])) for rule in rules), key=outcomes.index)
+            for record in sheet.texts(renamed)
+        )
+        n_records = len(sheet.all_records)
+        n_overlong = n_records - len(sheet.records)
+        expected.append((row["file_id"], True, n_records, n_overlong, *itemgetter(*outcomes)(counts)))
+    assert_same_rows(files.csv_validate_quarantine(spark, data_dir), expected)
+
+
+def test_transcoding(spark, data_dir):
+    expected = []
+    for row in stored_rows(data_dir, "csv_extracts"):
+        try:
+            text, encoding = row["content"].decode("utf-8"), "utf8"
+        except UnicodeDecodeError:
+            text, encoding = row["content"].decode("latin-1"), "latin1"
+        expected.append(
+            (
+                row["file_id"],
+                "ascii" if text.isascii() else encoding,
+                sum(not letter.isascii() for letter in text),
+                len(text.encode()),
+                hashlib.sha256(text.encode()).hexdigest(),
+            )
+        )
+    assert_same_rows(files.csv_transcode_utf8(spark, data_dir), expected)
+
+
+def test_export_gives_back_every_value_exactly(spark, data_dir):
+    def as_latin1(text):
+        return plain_csv.text((text or "").encode("latin-1", "replace").decode("latin-1"))
+
+    records = [row for row in current_records(data_dir, 2025) if row["co_municipio"] is not None]
+    records.sort(key=itemgetter("co_municipio", "co_entidade"))
+    expected = [
+        (
+            row["co_entidade"],
+            place,
+            record_no,
+            as_latin1(row["no_entidade"]),
+            row["vl_saldo"] if math.isfinite(row["vl_saldo"] or 0) else None,
+            as_latin1(row["ds_observacao"]),
+        )
+        for place, rows in groupby(records, itemgetter("co_municipio"))
+        for record_no, row in enumerate(rows, 1)
+    ]
+    assert rows_of(files.municipality_csv_export(spark, data_dir)) == rows_of(expected)

@@ -1,0 +1,12 @@
+"""Every query whose result plain SQL can state gives what that SQL gives in DuckDB."""
+
+import pytest
+
+from lousa.queries import equivalent_sql, has_equivalent_sql
+from lousa.queries.catalog import QUERIES
+from tests.support.compare import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent_sql(name)])
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(name))
