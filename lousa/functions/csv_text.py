@@ -107,10 +107,15 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
 
 
-def parse(text: Column, data_type: str) -> Column:
-    """Read ``text`` as bigint, double, boolean or string; text that does not fit is null."""
-    parsers = {"bigint": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
-    return text if data_type == "string" else parsers[data_type](text)
+def parse(field: Column, data_type: str) -> Column:
+    """Read a field as one of the four types. Null tokens and text that does not fit are null."""
+    parsers = {
+        "bigint": parse_integer,
+        "double": parse_decimal,
+        "boolean": parse_boolean,
+        "string": without_null_token,
+    }
+    return parsers[data_type](field)
 
 
 def inferred_type(text: Column) -> Column:

@@ -7,6 +7,7 @@ from lousa.census import CENSUS_MEMBER, COLUMN_TYPES
 from lousa.operators.joins import lookup
 from lousa.operators.ordering import latest, with_previous
 from lousa.operators.records import current_records
+from lousa.session import checkpoint
 from lousa.sources import archives, census_csv
 from lousa.sources.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ def diff_revisions(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     editions = unpacked.sound().selectExpr(
         "url", *archives.DOWNLOAD_ORDER, "struct(archive_id, sha256) AS edition"
     )
-    sides = (
+    sides = checkpoint(
         with_previous(editions, ["url"], archives.DOWNLOAD_ORDER, "edition")
         .where("edition.sha256 <> previous.sha256")
         .selectExpr(
@@ -60,11 +61,12 @@ def diff_revisions(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     records = census_csv.read_columns(
         unpacked.blocks(sides),
         {name: COLUMN_TYPES[name] for name in REVISED_COLUMNS},
-        sides.columns,
+        ["archive_id"],
         fallbacks={"qt_mat_total": "qt_alunos"},
     )
     return (
-        records.groupBy("later_id", "previous_archive_id", *REVISED_COLUMNS)
+        lookup(records, sides, ["archive_id"], "left")
+        .groupBy("later_id", "previous_archive_id", *REVISED_COLUMNS)
         .agg(
             F.expr("count_if(archive_id <> later_id) AS n_before"),
             F.expr("count_if(archive_id = later_id) AS n_after"),

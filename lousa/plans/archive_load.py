@@ -37,7 +37,7 @@ class ArchiveLoader:
         self._warehouse = warehouse
         self._read_records = read_records
         self._ledger = warehouse.table("download_ledger")
-        self._records = warehouse.keyed_table("census_records", "url")
+        self._records = warehouse.table("census_records")
 
     def has_run(self) -> bool:
         """Whether a run has ever finished."""
@@ -69,7 +69,7 @@ class ArchiveLoader:
         # An address whose revision has no records needs a row all the same, to replace the old.
         emptied = revised.where("n_records_after = 0").select("url")
         records = self._read_records(unpacked.blocks(revised), _RECORD_KEYS)
-        self._records.upsert(records.unionByName(emptied, allowMissingColumns=True))
+        self._records.upsert(records.unionByName(emptied, allowMissingColumns=True), ["url"])
         self._ledger.append(timeline.where(F.col("run_no") == run_no), label=str(run_no))
 
 

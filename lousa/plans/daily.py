@@ -10,6 +10,8 @@ from lousa.functions.times import ONE_DAY, days_from, utc, utc_day
 from lousa.session import collect_metadata, metadata_table
 from lousa.sources.warehouse import Table, Warehouse
 
+DAY_TABLE = "updates_by_day"
+
 _FINISHED_SCHEMA = "day date, attempt int"
 
 
@@ -30,7 +32,7 @@ class DailyLoader:
     """Fills ``updates_by_day`` and records in ``finished_days`` which days are complete."""
 
     def __init__(self, warehouse: Warehouse, first_day: date, days_per_write: int = 31):
-        self.table = warehouse.table("updates_by_day")
+        self.table = warehouse.table(DAY_TABLE)
         self._finished = warehouse.table("finished_days")
         self._first_day = first_day
         self._days_per_write = days_per_write

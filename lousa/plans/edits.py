@@ -34,8 +34,8 @@ class SchoolTable:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self._table = warehouse.keyed_table("edited_schools", "co_entidade")
-        self._invalid = warehouse.keyed_table("unmerged_updates", "update_id")
+        self._table = warehouse.table("edited_schools")
+        self._invalid = warehouse.table("unmerged_updates")
 
     def start(self, schools: DataFrame, year: int) -> None:
         """Reset the table to the year's current records."""
@@ -52,10 +52,11 @@ class SchoolTable:
             .drop("stored_edit")
             .fillna({"in_census": False})
         )
+        invalid = updates.where(~is_valid_update()).distinct()
         run_together(
             self._spark,
-            lambda: self._table.upsert(newer),
-            lambda: self._invalid.upsert(updates.where(~is_valid_update()).distinct()),
+            lambda: self._table.upsert(newer, ["co_entidade"]),
+            lambda: self._invalid.upsert(invalid, ["update_id"]),
         )
 
     def read(self) -> DataFrame:
@@ -105,9 +106,9 @@ class MunicipalTotals:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.totals = warehouse.keyed_table("municipal_totals", "co_municipio")
-        self.changes = warehouse.keyed_table("municipal_changes", "day")
-        self._states = warehouse.keyed_table("counted_schools", "co_entidade")
+        self.totals = warehouse.table("municipal_totals")
+        self.changes = warehouse.table("municipal_changes")
+        self._states = warehouse.table("counted_schools")
 
     def start(self, schools: DataFrame, year: int) -> None:
         """Count the year's current records, unless that has been done."""
@@ -140,9 +141,9 @@ class MunicipalTotals:
             received = received.where(F.col("received_at") >= utc(first_day))
 
         steps = checkpoint(_daily_steps(self._states.read(), received))
-        self.changes.upsert(_daily_changes(steps, self.totals.read()))
+        self.changes.upsert(_daily_changes(steps, self.totals.read()), ["day"])
         final_states = steps.groupBy("co_entidade").agg(F.max("state").alias("state"))
-        self._states.upsert(final_states, label=through.isoformat())
+        self._states.upsert(final_states, ["co_entidade"], label=through.isoformat())
         self._post_changes()
 
     def _post_changes(self) -> None:
@@ -150,8 +151,9 @@ class MunicipalTotals:
         if posted == applied:
             return
         unposted = self.changes.read().where(f"day > '{posted or date.min}' AND day <= '{applied}'")
-        figures = latest(unposted, ["co_municipio"], ["day"])
-        self.totals.upsert(figures.select("co_municipio", "n_schools", "n_enrolled"), label=applied)
+        place = ["co_municipio"]
+        figures = latest(unposted, place, ["day"]).select(*place, "n_schools", "n_enrolled")
+        self.totals.upsert(figures, place, label=applied)
 
 
 def _as_states(effects: DataFrame, *keep: str) -> DataFrame:

@@ -107,16 +107,16 @@ def store_measures(files: DataFrame, dictionary: Dictionary, warehouse: Warehous
     ``QT_`` and ``IN_`` columns that the dictionary does not know are kept too.
     """
     keys = ["file_id", "census_year"]
-    blocks = census_csv.read_blocks(files).withColumn(
-        "measures",
-        F.transform(
-            F.transform("header", dictionary.present_name),
-            lambda name: F.when(name.rlike(MEASURE_PATTERN), name),
-        ),
+    measures = F.transform(
+        F.transform("header", dictionary.present_name),
+        lambda name: F.when(name.rlike(MEASURE_PATTERN), name),
+    )
+    blocks = census_csv.with_names(census_csv.read_blocks(files)).withColumns(
+        {"measures": measures, "code_place": census_csv.positions(["co_entidade"])}
     )
     amounts = (
-        census_csv.records(blocks, F.array(census_csv.position("co_entidade")))
-        .withColumn("co_entidade", csv_text.parse_integer(F.col("texts")[0]))
+        census_csv.records(blocks)
+        .withColumn("co_entidade", F.explode(census_csv.values_at("code_place", "bigint")))
         .where("NOT is_overlong AND co_entidade IS NOT NULL")
         .select(*keys, "co_entidade", "fields", F.posexplode("measures").alias("index", "measure"))
         .where("measure IS NOT NULL")

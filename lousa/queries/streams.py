@@ -46,7 +46,7 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _from_edits(spark: SparkSession, data_dir: str, job: Callable, table: str) -> DataFrame:
     warehouse = _replay(job, read_table(spark, data_dir, "school_updates"), "received_at")
-    return edits.live_table(warehouse, table).read()
+    return warehouse.table(table).read()
 
 
 def _replay(job: Callable, rows: DataFrame, arrival_column: str) -> Warehouse:

@@ -16,7 +16,7 @@ def daily_interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table by day after loading 6 to 8 July, and 8 July once more."""
     updates = _updates(spark, data_dir)
     first_day, last_day = date(2026, 7, 6), date(2026, 7, 8)
-    table = Warehouse.scratch(spark, "days").table("updates_by_day")
+    table = Warehouse.scratch(spark, "days").table(daily.DAY_TABLE)
     daily.load_days(updates, table, first_day, last_day)
     daily.load_days(updates, table, last_day, last_day)
     return table.read().select("day", "update_id", "co_entidade", "op", "changed_at")

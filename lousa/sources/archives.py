@@ -69,13 +69,10 @@ class Unpacked:
         )
 
     def blocks(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The census CSV blocks of all sound downloads, or of each ``chosen`` ``archive_id``.
-
-        Blocks carry the download's ``url`` and ``census_year``, and other columns of ``chosen``.
-        """
+        """The census CSV blocks of the ``chosen`` downloads, by default of all sound ones."""
         wanted = self.sound() if chosen is None else chosen
-        others = [name for name in wanted.columns if name not in self._blocks.columns]
-        return lookup(self._blocks, wanted.select("archive_id", *others), ["archive_id"])
+        # In a semi join Spark cannot mistake the well-compressed blocks for the side to broadcast.
+        return lookup(self._blocks, wanted.select("archive_id"), ["archive_id"], "left_semi")
 
 
 def is_csv(member: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
+from lousa.functions.text import quoted
 from lousa.operators.joins import lookup
 from lousa.session import checkpoint, collect_metadata
 from lousa.sources.files import Values, for_each_file, open_file, spread
@@ -103,37 +104,37 @@ def decode_blocks(raw: DataFrame) -> DataFrame:
     return raw.hint("rebalance").withColumns({"header": header, "records": lines}).drop("text")
 
 
-def position(*names: str) -> Column:
-    """Where a block's header has the first of ``names`` that it has at all, counting from 1."""
-    header = csv_text.upper_names("header")
-    places = [F.nullifzero(F.array_position(header, name.upper())) for name in names]
-    return F.coalesce(*places).cast("int")
+def positions(columns: Sequence[str]) -> Column:
+    """Where each of ``columns`` first is among a block's ``names``, from 1; null if it is not."""
+    wanted = F.lit([column.upper() for column in columns]).cast("array<string>")
+    return F.transform(wanted, lambda n: F.nullifzero(F.array_position("names", n)).cast("int"))
 
 
-def records(blocks: DataFrame, positions: Column) -> DataFrame:
-    """One row per record, with the block's other columns and these:
+def values_at(places: Column | str, data_type: str) -> Column:
+    """A record's fields at some ``positions``, typed; absent and lacking ones are null.
 
-    ``record_index``, its place in the block from 0; ``fields``, all its unquoted fields;
-    ``is_overlong``; and ``texts``, the fields at ``positions``, where null tokens, absent columns
-    and lacking fields are null. ``positions`` is evaluated once per block.
+    One loop over an array stays fast for hundreds of columns, whereas an expression per column
+    makes a generated method too long for the JVM to compile.
+    """
+    return F.transform(places, lambda at: csv_text.parse(F.try_element_at("fields", at), data_type))
+
+
+def with_names(blocks: DataFrame) -> DataFrame:
+    """Add ``names``, the header in upper case."""
+    return blocks.withColumn("names", once(csv_text.upper_names("header")))
+
+
+def records(blocks: DataFrame) -> DataFrame:
+    """One row per record, with the block's other columns, which are computed once per block.
+
+    ``record_index`` is the record's place in its block from 0, ``fields`` are its unquoted fields,
+    and ``is_overlong`` tells whether a non-empty one lies beyond the header.
     """
-    kept = [name for name in blocks.columns if name != "records"]
-    fields = F.col("fields")
-    texts = F.transform(
-        "positions", lambda at: csv_text.without_null_token(F.try_element_at(fields, at))
-    )
     return (
-        blocks.withColumn("positions", positions)
-        .select(*kept, "positions", F.posexplode("records").alias("record_index", "record"))
+        blocks.selectExpr("*", "posexplode(records) AS (record_index, record)")
         .withColumn("fields", once(csv_text.split_fields(F.col("record"))))
-        .withColumn("texts", once(texts))
-        .select(
-            *kept,
-            "record_index",
-            "fields",
-            "texts",
-            csv_text.is_overlong(fields, F.size("header")).alias("is_overlong"),
-        )
+        .withColumn("is_overlong", csv_text.is_overlong(F.col("fields"), F.size("header")))
+        .drop("records", "record")
     )
 
 
@@ -148,22 +149,34 @@ def read_columns(
     Columns are found by each file's own header, ignoring case. ``fallbacks`` gives the name to
     read instead in files that lack a column. Text that does not fit its type is null.
     """
-    fallbacks = fallbacks or {}
-    positions = [
-        position(name, fallbacks[name]) if name in fallbacks else position(name) for name in types
-    ]
-    typed = [
-        csv_text.parse(F.col("texts")[index], data_type).alias(name)
-        for index, (name, data_type) in enumerate(types.items())
-    ]
-    return records(blocks, F.array(*positions)).where("NOT is_overlong").select(*keep, *typed)
+    by_type: dict[str, list[str]] = {}
+    columns = []
+    for name, data_type in types.items():
+        alike = by_type.setdefault(data_type, [])
+        columns.append(f"{data_type}_values[{len(alike)}] AS {quoted(name)}")
+        alike.append(name)
+
+    def places(names: list[str]) -> Column:
+        if not fallbacks:
+            return positions(names)
+        instead = positions([fallbacks.get(name, name) for name in names])
+        return F.zip_with(positions(names), instead, lambda at, or_at: F.coalesce(at, or_at))
+
+    located = with_names(blocks).withColumns(
+        {f"{data_type}_places": places(names) for data_type, names in by_type.items()}
+    )
+    rows = records(located).where("NOT is_overlong")
+    for data_type in by_type:
+        values = values_at(f"{data_type}_places", data_type)
+        rows = rows.withColumn(f"{data_type}_values", once(values))
+    return rows.selectExpr(*keep, *columns)
 
 
 def read_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every ``record`` as a map from upper-case header name to text, which suits any layout."""
-    named = blocks.withColumn("header", csv_text.upper_names("header"))
-    rows = records(named, F.sequence(F.lit(1), F.size("header"))).where("NOT is_overlong")
-    return rows.select(*keep, F.map_from_arrays("header", "texts").alias("record"))
+    texts = values_at(F.expr("sequence(1, size(names))"), "string")
+    rows = records(with_names(blocks)).where("NOT is_overlong")
+    return rows.select(*keep, F.map_from_arrays("names", texts).alias("record"))
 
 
 def infer_types(blocks: DataFrame) -> dict[str, str]:
@@ -185,10 +198,11 @@ def keep_records(blocks: DataFrame, column: str, code: int) -> DataFrame:
         return csv_text.parse_integer(field) == code
 
     return (
-        blocks.withColumn("position", once(position(column)))
+        with_names(blocks)
+        .withColumn("position", once(positions([column])[0]))
         .withColumn("records", once(F.filter("records", has_code)))
         .where("size(records) > 0")
-        .drop("position")
+        .drop("names", "position")
     )
 
 

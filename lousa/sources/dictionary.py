@@ -1,8 +1,8 @@
 """The publisher's data dictionary, and reading census CSV by its rules."""
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,22 @@ from lousa.functions import csv_text
 from lousa.functions.text import quoted
 from lousa.session import collect_metadata
 from lousa.sources import census_csv
+from lousa.sources.census_csv import once
 from lousa.sources.tables import read_table
 
-# What can be wrong with a value, gravest first.
-CHECKS = ("bad_type", "missing", "out_of_domain")
-
-_RULES_SCHEMA = (
-    "array<struct<name: string, data_type: string, is_required: boolean, min_value: double, "
-    "max_value: double, codes: array<bigint>>>"
-)
+# When a record's value for a ``rule`` fails each check, gravest first.
+_TEXT = "string_values[rule.index]"
+_INTEGER, _DECIMAL = "bigint_values[rule.index]", "double_values[rule.index]"
+_FAILS = {
+    "bad_type": f"rule.is_number AND nvl({_INTEGER}, {_DECIMAL}) IS NULL AND {_TEXT} IS NOT NULL",
+    "missing": f"rule.is_required AND {_TEXT} IS NULL",
+    "out_of_domain": " OR ".join(
+        f"{number} IS NOT NULL AND ({number} < rule.min_value OR {number} > rule.max_value "
+        f"OR NOT array_contains(rule.codes, {number}))"
+        for number in (_INTEGER, _DECIMAL)
+    ),
+}
+CHECKS = tuple(_FAILS)
 
 
 @dataclass(frozen=True)
@@ -70,13 +77,12 @@ class Dictionary:
             if former not in self.names
         }
         name = F.upper(header_name)
-        return F.coalesce(F.try_element_at(_constant(renamed, "map<string, string>"), name), name)
+        return F.coalesce(_translate(name, renamed), name)
 
     def label(self, column: str) -> Column:
         """The label of the code in ``column``; null for a null or unlisted code."""
         labels = next((rule.labels for rule in self.rules if rule.name == column.upper()), None)
-        by_code = _constant(labels or {}, "map<string, string>")
-        return F.try_element_at(by_code, F.col(column).cast("string"))
+        return _translate(F.col(column), labels or {})
 
     def read(
         self, blocks: DataFrame, keep: Sequence[str], checks: Sequence[str] = CHECKS
@@ -88,27 +94,22 @@ class Dictionary:
         ``fault`` is ``overlong``, else the first check that failed, else null. A record with a
         fault keeps its ``original`` header and fields.
         """
-        rules = _constant([asdict(r) | {"codes": r.codes} for r in self.rules], _RULES_SCHEMA)
-        present_names = census_csv.once(F.transform("header", self.present_name))
-        positions = F.transform(
-            rules,
-            lambda rule: F.nullifzero(F.array_position("present_names", rule["name"])).cast("int"),
-        )
-        findings = F.filter(
-            F.zip_with("values", rules, _finding), lambda finding: finding["fault"].isin(*checks)
-        )
+        named = blocks.withColumn("names", once(F.transform("header", self.present_name)))
+        rows = census_csv.records(named.withColumn("places", census_csv.positions(self.names)))
+        rows = rows.withColumn("string_values", once(census_csv.values_at("places", "string")))
+        for data_type in ("bigint", "double"):
+            rows = rows.withColumn(f"{data_type}_values", once(self._numbers(data_type)))
+
         fault = F.coalesce(
             F.when(F.col("is_overlong"), "overlong"),
             *(F.when(F.array_contains("findings.fault", check), check) for check in checks),
         )
         typed = [
-            f"values[{index}].{rule.data_type} AS {column}"
+            f"{rule.data_type}_values[{index}] AS {column}"
             for index, (rule, column) in enumerate(zip(self.rules, self.columns))
         ]
         return (
-            census_csv.records(blocks.withColumn("present_names", present_names), positions)
-            .withColumn("values", census_csv.once(F.zip_with("texts", rules, _typed_value)))
-            .withColumn("findings", census_csv.once(findings))
+            rows.withColumn("findings", once(self._findings(checks)))
             .withColumn("fault", fault)
             .selectExpr(
                 *keep,
@@ -119,6 +120,23 @@ class Dictionary:
             )
         )
 
+    def _numbers(self, data_type: str) -> Column:
+        """A record's values of one number type, with nulls in the places of other columns."""
+        return F.zip_with(
+            "string_values",
+            F.expr(f"array({', '.join(str(r.data_type == data_type) for r in self.rules)})"),
+            lambda text, has_type: F.when(has_type, csv_text.parse(text, data_type)),
+        )
+
+    def _findings(self, checks: Sequence[str]) -> Column:
+        rules = ", ".join(_as_sql(index, rule) for index, rule in enumerate(self.rules))
+        branches = " ".join(f"WHEN {_FAILS[check]} THEN '{check}'" for check in checks)
+        fault = f"CASE {branches} END"
+        return F.expr(
+            f"transform(filter(array({rules}), rule -> {fault} IS NOT NULL), "
+            f"rule -> struct({fault} AS fault, rule.name AS column_name, {_TEXT} AS value))"
+        )
+
 
 def read_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The dictionary of a data folder."""
@@ -141,36 +159,21 @@ def _rule(row: Row) -> ColumnRule:
     )
 
 
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
+def _as_sql(index: int, rule: ColumnRule) -> str:
+    def limit(value: float | None) -> str:
+        return "double(NULL)" if value is None else f"double('{value}')"
 
-def _typed_value(text: Column, rule: Column) -> Column:
-    return F.struct(
-        text.alias("string"),
-        F.when(rule["data_type"] == "bigint", csv_text.parse_integer(text)).alias("bigint"),
-        F.when(rule["data_type"] == "double", csv_text.parse_decimal(text)).alias("double"),
-    )
-
-
-def _finding(value: Column, rule: Column) -> Column:
-    text, number = value["string"], F.coalesce(value["double"], value["bigint"])
-    is_listed = F.coalesce(
-        F.array_contains(rule["codes"], value["bigint"]),
-        F.array_contains(rule["codes"], value["double"]),
+    codes = "NULL" if rule.codes is None else f"array({', '.join(map(str, rule.codes))})"
+    return (
+        f"struct({index} AS index, string(X'{rule.name.encode().hex()}') AS name, "
+        f"{rule.data_type != 'string'} AS is_number, {rule.is_required} AS is_required, "
+        f"{limit(rule.min_value)} AS min_value, {limit(rule.max_value)} AS max_value, "
+        f"CAST({codes} AS ARRAY<BIGINT>) AS codes)"
     )
 
-    def finding(fault: str) -> Column:
-        return F.struct(
-            F.lit(fault).alias("fault"), rule["name"].alias("column_name"), text.alias("value")
-        )
 
-    return (
-        F.when(text.isNull(), F.when(rule["is_required"], finding("missing")))
-        .when(rule["data_type"] == "string", None)
-        .when(number.isNull(), finding("bad_type"))
-        .when(
-            (number < rule["min_value"]) | (number > rule["max_value"]) | ~is_listed,
-            finding("out_of_domain"),
-        )
-    )
+def _translate(value: Column, table: Mapping[object, str | None]) -> Column:
+    """What a small table gives for ``value``, or null."""
+    if not table:
+        return F.lit(None).cast("string")
+    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), value)

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator, Mapping
+from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions.numbers import size_mib
+from lousa.functions.times import utc
 from lousa.sources import files
 from lousa.sources.warehouse import Warehouse
 
@@ -57,10 +59,28 @@ def fetch(
         .when(F.col("http_status").isNotNull(), "http_error")
         .otherwise("no_response")
     )
-    manifest = outcomes.withColumns({"status": status, "size_mib": size_mib(F.col("n_bytes"))})
+    manifest = outcomes.withColumns(
+        {
+            "status": status,
+            "size_mib": size_mib(F.col("n_bytes")),
+            "fetched_at": utc(datetime.now(UTC)),
+        }
+    )
     return warehouse.report("fetch_manifest", manifest, "addresses failed")
 
 
+def as_downloads(manifest: DataFrame, census_year: int) -> DataFrame:
+    """A manifest of one year's archives as the table of downloads that the archive jobs take."""
+    return manifest.select(
+        F.xxhash64("url", "fetched_at").alias("archive_id"),
+        "url",
+        F.lit(census_year).cast("bigint").alias("census_year"),
+        "fetched_at",
+        "http_status",
+        "path",
+    )
+
+
 def _download(
     address: str, folder: str, open_url: Callable, headers: dict[str, str]
 ) -> Iterator[files.Values]:

@@ -1,11 +1,13 @@
 """The input tables. A data folder holds each as ``NAME.parquet``, a file or a folder of files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lousa.census import COLUMN_TYPES, EDITABLE_FIELDS
 
 
-def _declare(names) -> str:
+def _declare(names: Iterable[str]) -> str:
     return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in names)
 
 
@@ -48,3 +50,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares a job to discover it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several input tables by name."""
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def read_loose_files(spark: SparkSession, folder: str, census_year: int) -> DataFrame:
+    """The files of one census year in a folder, in the shape of ``csv_extracts``."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        f"bigint({census_year}) AS census_year",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
+        " AS arrived_at",
+        "content",
+    )

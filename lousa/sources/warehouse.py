@@ -10,6 +10,7 @@ a retention policy what may go. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,25 @@ from lousa.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+MAX_UPSERTS = 32
+
 _WRITE_NO = "write_no"
 _MARKER = "_table.json"
 
 
+@dataclass(frozen=True)
+class _Marker:
+    """What a table consists of after a write. ``folders`` are relative to the table's own."""
+
+    write_no: int = 0
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    label: str | None = None
+
+
 class Table:
-    """A table that is replaced whole, replaced by partition or appended to.
+    """A table that is replaced whole, by partition or by key, or appended to.
 
     Every write takes an optional ``label`` that is stored together with the rows. A restarted
     job reads it to learn how far it had come.
@@ -40,15 +54,27 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return bool(self._marker())
+        return self._marker().schema is not None
 
     def label(self) -> str | None:
         """The label of the last finished write."""
-        return self._marker().get("label")
+        return self._marker().label
 
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame is not affected by later writes."""
-        return self._scan(self._marker())
+        marker = self._marker()
+        if not marker.keys or len(marker.folders) == 1:
+            return self._scan(marker, marker.folders)
+        last_writes = (
+            self._scan(marker, marker.folders[1:], _WRITE_NO)
+            .groupBy(*marker.keys)
+            .agg(F.max(_WRITE_NO).alias("last_write_no"))
+        )
+        return (
+            lookup(self._scan(marker, marker.folders, _WRITE_NO), last_writes, marker.keys, "left")
+            .where(f"{_WRITE_NO} = nvl(last_write_no, {_WRITE_NO})")
+            .drop(_WRITE_NO, "last_write_no")
+        )
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table, or no rows of ``schema`` before its first write."""
@@ -58,121 +84,92 @@ class Table:
         self, rows: DataFrame, partition_by: str | None = None, label: str | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan(self._finish(self._write(rows, partition_by), rows, label))
+        written = self._write(rows, label, partition_by)
+        self._commit(written)
+        return self._scan(written, written.folders)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, all of them or none."""
-        earlier = self._marker().get("folders", [])
-        written = self._write(rows)
-        self._finish(written, rows, label, [*earlier, written])
+        written = self._write(rows, label)
+        self._commit(replace(written, folders=[*self._marker().folders, *written.folders]))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """Replace all rows of every key that occurs in ``rows``. Doing so twice changes nothing.
+
+        Only ``rows`` are written, so the cost follows the batch and not the table. Readers skip
+        the replaced rows, and after ``MAX_UPSERTS`` upserts the table is rewritten without them.
+        """
+        written = self._write(rows, label)
+        folders = [*self._marker().folders, *written.folders]
+        self._commit(replace(written, folders=folders, keys=keys))
+        if len(folders) > MAX_UPSERTS:
+            self.replace(self.read(), label=label)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Iterable, label: str | None = None
     ) -> None:
         """Replace the partitions of some dates or integers; one that gets no rows is cleared."""
         replaced = {f"{column}={value}" for value in values}
-        earlier = self._marker().get("folders", [])
+        earlier = self._marker().folders
         if any(f"/{column}=" not in folder for folder in earlier):
             raise ValueError(f"{self._folder.path} is not loaded by {column}")
-        written = self._write(rows, column)
-        filled = {name for name in self._folder.names(written) if name.startswith(f"{column}=")}
+        written = self._write(rows, label, column)
+        (new,) = written.folders
+        filled = {name for name in self._folder.names(new) if name.startswith(f"{column}=")}
         if not filled <= replaced:
             raise ValueError(f"rows outside the partitions to replace: {sorted(filled - replaced)}")
         kept = [folder for folder in earlier if folder.partition("/")[2] not in replaced]
-        self._finish(written, rows, label, kept + [f"{written}/{name}" for name in sorted(filled)])
+        self._commit(replace(written, folders=kept + [f"{new}/{name}" for name in sorted(filled)]))
 
     def publish_as(self, view: str) -> None:
         """Point a catalog view at the last ``replace``, so SQL clients find the table by name."""
-        (folder,) = self._marker()["folders"]
+        (folder,) = self._marker().folders
         files = quoted(f"{self._folder.path}/{folder}")
         self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which the table no longer needs."""
         marker = self._marker()
-        used = {folder.partition("/")[0] for folder in marker.get("folders", [])}
-        older = [f"{_WRITE_NO}={n}" for n in self._write_numbers() if n < marker.get("number", 0)]
+        used = {folder.partition("/")[0] for folder in marker.folders}
+        older = [f"{_WRITE_NO}={n}" for n in self._write_numbers() if n < marker.write_no]
         return [f"{self._folder.path}/{name}" for name in older if name not in used]
 
     def _write_numbers(self) -> list[int]:
         parts = (name.partition("=") for name in self._folder.names())
         return sorted(int(number) for key, _, number in parts if key == _WRITE_NO)
 
-    def _marker(self) -> dict:
-        for number in reversed(self._write_numbers()):
-            name = f"{_WRITE_NO}={number}/{_MARKER}"
+    def _marker(self) -> _Marker:
+        for write_no in reversed(self._write_numbers()):
+            name = f"{_WRITE_NO}={write_no}/{_MARKER}"
             if self._folder.has(name):
-                return {**json.loads(self._folder.read_text(name)), "number": number}
-        return {}
+                return _Marker(**json.loads(self._folder.read_text(name)))
+        return _Marker()
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = f"{_WRITE_NO}={max(self._write_numbers(), default=0) + 1}"
+    def _write(self, rows: DataFrame, label: str | None, partition_by: str | None = None) -> _Marker:
+        """Write to a new folder, and describe the table that it would make on its own."""
+        write_no = max(self._write_numbers(), default=0) + 1
+        folder = f"{_WRITE_NO}={write_no}"
         if partition_by:
-            # Few files per small partition, and many tasks for a large one.
+            # Few files for a small partition, and many tasks for a large one.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=partition_by)
-        return name
-
-    def _finish(
-        self, written: str, rows: DataFrame, label: str | None, folders: list[str] | None = None
-    ) -> dict:
-        marker = {
-            "folders": [written] if folders is None else folders,
-            "schema": rows.schema.jsonValue(),
-            "label": label,
-        }
-        self._folder.write_text(f"{written}/{_MARKER}", json.dumps(marker))
-        return marker
-
-    def _scan(self, marker: dict, *extra_columns: str) -> DataFrame:
-        if not marker:
+        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
+        return _Marker(write_no, [folder], rows.schema.jsonValue(), label=label)
+
+    def _commit(self, marker: _Marker) -> None:
+        name = f"{_WRITE_NO}={marker.write_no}/{_MARKER}"
+        self._folder.write_text(name, json.dumps(asdict(marker)))
+
+    def _scan(self, marker: _Marker, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+        if marker.schema is None:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        schema = StructType.fromJson(marker["schema"])
-        if not marker["folders"]:
+        schema = StructType.fromJson(marker.schema)
+        if not folders:
             return self._spark.createDataFrame([], schema)
-        paths = [f"{self._folder.path}/{folder}" for folder in marker["folders"]]
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
         rows = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
         return rows.selectExpr(*map(quoted, [*schema.names, *extra_columns]))
 
 
-class KeyedTable(Table):
-    """A table in which newer rows replace all older rows with the same key.
-
-    An upsert writes only the changed keys, so its cost follows the batch and not the table.
-    Readers skip the replaced rows, and every ``compact_after`` upserts the table is rewritten.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
-    ):
-        super().__init__(spark, path)
-        self._keys = list(keys)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the rows of every key in ``rows``. Doing so twice changes nothing."""
-        self.append(rows, label)
-        if len(self._marker()["folders"]) > self._compact_after:
-            self.replace(self.read(), label=label)
-
-    def read(self) -> DataFrame:
-        """The rows of each key's latest write."""
-        marker = self._marker()
-        upserts = marker.get("folders", [])[1:]
-        if not upserts:
-            return self._scan(marker)
-        last_writes = (
-            self._scan({**marker, "folders": upserts}, _WRITE_NO)
-            .groupBy(*self._keys)
-            .agg(F.max(_WRITE_NO).alias("last_write_no"))
-        )
-        return (
-            lookup(self._scan(marker, _WRITE_NO), last_writes, self._keys, "left")
-            .where(F.col(_WRITE_NO) == F.coalesce("last_write_no", _WRITE_NO))
-            .drop(_WRITE_NO, "last_write_no")
-        )
-
-
 class Warehouse:
     """A folder on shared storage that holds a job's tables and files."""
 
@@ -195,10 +192,6 @@ class Warehouse:
         """The table of this name, which need not exist yet."""
         return Table(self.spark, self.folder(name))
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        """The table of this name, maintained by upserts on ``keys``."""
-        return KeyedTable(self.spark, self.folder(name), keys)
-
     def report(self, name: str, rows: DataFrame, problem: str) -> DataFrame:
         """Store ``rows`` as a table, log how many have an ``error``, and return them as stored."""
         stored = self.table(name).replace(rows)

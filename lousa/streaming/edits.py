@@ -15,24 +15,9 @@ from lousa.census import EDITABLE_FIELDS
 from lousa.functions.text import contains_pattern
 from lousa.operators.records import EDIT_ORDER, current_records, edit_effects, is_valid_update
 from lousa.session import checkpoint
-from lousa.sources.warehouse import KeyedTable, Warehouse
+from lousa.sources.warehouse import Warehouse
 from lousa.streaming.feeds import Feed
 
-# The tables that the jobs keep, and their keys.
-TABLE_KEYS = {
-    "daily_update_counts": ["day", "co_municipio"],
-    "too_late_updates": ["update_id"],
-    "live_schools": ["co_entidade"],
-    "invalid_updates": ["update_id"],
-    "name_alerts": ["co_entidade"],
-    "edit_sessions": ["co_entidade"],
-}
-
-
-def live_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    """One of the tables in ``TABLE_KEYS``."""
-    return warehouse.keyed_table(name, *TABLE_KEYS[name])
-
 
 def count_daily_updates(
     feed: Feed, warehouse: Warehouse, max_delay: timedelta = timedelta(hours=72)
@@ -61,7 +46,7 @@ def count_daily_updates(
         .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds))
     )
     return [
-        _keep(feed, counts, "daily_update_counts", warehouse),
+        _keep(feed, counts, ["day", "co_municipio"], "daily_update_counts", warehouse),
         _set_aside(feed, updates.where(is_too_late), "too_late_updates", warehouse),
     ]
 
@@ -82,7 +67,7 @@ def upsert_schools(feed: Feed, warehouse: Warehouse) -> list[StreamingQuery]:
         .select("co_entidade", "winner.*", "n_updates")
     )
     return [
-        _keep(feed, states, "live_schools", warehouse),
+        _keep(feed, states, ["co_entidade"], "live_schools", warehouse),
         _set_aside(feed, updates.where(~is_valid_update()), "invalid_updates", warehouse),
     ]
 
@@ -105,11 +90,11 @@ def watch_names(
         .agg(F.min_by(edit, F.struct(*EDIT_ORDER)).alias("edit"))
         .select("co_entidade", "edit.*")
     )
-    alerts = live_table(warehouse, "name_alerts")
+    alerts = warehouse.table("name_alerts")
 
     def write_batch(hits: DataFrame, _: int) -> None:
         named = hits.join(census_names, "co_entidade", "left")
-        alerts.upsert(named.where(~contains_pattern("census_name", pattern)))
+        alerts.upsert(named.where(~contains_pattern("census_name", pattern)), ["co_entidade"])
 
     return [feed.start(earliest_hits, "name_alerts", warehouse, write_batch)]
 
@@ -127,7 +112,7 @@ def group_sessions(
         .select("co_entidade", *EDIT_ORDER)
         .dropDuplicates(["update_id"])
     )
-    sessions = live_table(warehouse, "edit_sessions")
+    sessions = warehouse.table("edit_sessions")
 
     def write_batch(new_edits: DataFrame, batch_no: int) -> None:
         spans = checkpoint(_bursts(new_edits, max_gap))
@@ -135,20 +120,24 @@ def group_sessions(
             return
         if sessions.exists():
             spans = spans.unionByName(sessions.read().join(spans, "co_entidade", "left_semi"))
-        sessions.upsert(_join_spans(spans, max_gap), label=str(batch_no))
+        sessions.upsert(_join_spans(spans, max_gap), ["co_entidade"], label=str(batch_no))
 
     return [feed.start(edits, "edit_sessions", warehouse, write_batch)]
 
 
-def _keep(feed: Feed, changes: DataFrame, name: str, warehouse: Warehouse) -> StreamingQuery:
+def _keep(
+    feed: Feed, changes: DataFrame, keys: list[str], name: str, warehouse: Warehouse
+) -> StreamingQuery:
     """Upsert running aggregates. They are absolute values, so a repeated batch changes nothing."""
-    table = live_table(warehouse, name)
-    return feed.start(changes, name, warehouse, lambda rows, _: table.upsert(rows))
+    table = warehouse.table(name)
+    return feed.start(changes, name, warehouse, lambda rows, _: table.upsert(rows, keys))
 
 
 def _set_aside(feed: Feed, updates: DataFrame, name: str, warehouse: Warehouse) -> StreamingQuery:
-    table = live_table(warehouse, name)
-    return feed.start(updates, name, warehouse, lambda rows, _: table.upsert(rows.distinct()))
+    def write_batch(rows: DataFrame, _: int) -> None:
+        warehouse.table(name).upsert(rows.distinct(), ["update_id"])
+
+    return feed.start(updates, name, warehouse, write_batch)
 
 
 def _bursts(edits: DataFrame, max_gap: timedelta) -> DataFrame:
