@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lousa.functions.text import fold, grams, jaccard
+from lousa.functions.text import fold, grams, jaccard, words
 from lousa.functions.times import utc
 from lousa.learning.classifier import predict_probability, traits
 from lousa.operators.joins import lookup
 from lousa.operators.ordering import first
 from lousa.operators.records import current_records
-from lousa.operators.text_index import best_by_shared_words, weigh_words
+from lousa.operators.text_index import best_by_shared_words
 from lousa.session import checkpoint
 
 _PLACE = ["co_municipio"]
@@ -25,7 +25,7 @@ def answer_searches(
     """Choose a school for each search requested from ``since`` on, learning from earlier ones.
 
     The candidates are the current records of ``year`` in the search's municipality, under every
-    name they ever had. All are ranked exactly by the rare words and word ends that they share
+    name they ever had. All are ranked exactly by the rare words that they share
     with the wanted name, and a classifier decides among the ``n_contenders`` best by spelling,
     recency and the lead over the rest. A name that shares nothing with any candidate gets the
     smallest code and ``confidence`` 0. Labels of the answered searches are never used.
@@ -43,8 +43,8 @@ def answer_searches(
         )
     )
     hits = best_by_shared_words(
-        asked.withColumn("words", _clues("wanted")),
-        weigh_words(aliases.select(*_PLACE, "item", _clues("name").alias("words"))),
+        asked.withColumn("words", words("wanted")),
+        aliases.withColumn("words", words("name")),
         _PLACE,
         n_contenders,
     )
@@ -88,13 +88,6 @@ def _aliases(schools: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _clues(folded_name: str) -> Column:
-    """A name's words, and both ends of the longer ones, of which one survives a typing error."""
-    shapes = (r"\S+", r"(?<!\S)\S{4}(?=\S{2})", r"(?<=\S{2})\S{4}(?!\S)")
-    found = (F.regexp_extract_all(folded_name, F.lit(shape), 0) for shape in shapes)
-    return F.array_distinct(F.concat(*found))
-
-
 def _describe(pairs: DataFrame, year: int) -> DataFrame:
     def trigrams(name: str) -> Column:
         return grams(F.expr(f"concat(' ', {name}, ' ')"), 3)

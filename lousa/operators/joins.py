@@ -2,16 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame,
-    details: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``details`` to ``rows`` on equal ``keys``, null being a key like any other.
 
@@ -20,9 +16,8 @@ def lookup(
     shuffles of its own. A plain join against a per-key aggregate reuses the aggregate's shuffle
     and is therefore never split. Null-safe keys hash differently, which gives this join its own.
 
-    ``where`` is a further join condition. The result has each key once, from ``rows``.
+    The result has each key once, from ``rows``.
     """
     aliases = {key: f"_looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    condition = same_key if where is None else same_key & where
-    return rows.join(details.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

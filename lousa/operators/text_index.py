@@ -16,6 +16,10 @@ from lousa.session import checkpoint
 
 # Up to this many terms in a group, testing each text for each is cheaper than indexing the text.
 FEW_TERMS = 32
+# Up to this many documents in a group, single words are selective enough.
+FEW_ITEMS = 500
+
+_MAX_SUBSET_WORDS = 10
 _GRAM_WIDTHS = (8, 4, 2, 1)
 _SCORE_DECIMALS = 6
 
@@ -85,54 +89,89 @@ def count_containing(
     )
 
 
-def weigh_words(documents: DataFrame) -> DataFrame:
-    """One row per document and each of its distinct ``words``, weighing ln(all / having it)."""
-    occurrences = documents.withColumn("word", F.explode("words")).drop("words")
-    n_documents = documents.agg(F.count("*")).scalar()
-    counts = occurrences.groupBy("word").count()
-    weights = counts.select("word", F.ln(n_documents / F.col("count")).alias("weight"))
-    return lookup(occurrences, weights, ["word"])
-
-
 def best_by_shared_words(
-    queries: DataFrame, postings: DataFrame, by: Sequence[str], k: int
+    queries: DataFrame, documents: DataFrame, by: Sequence[str], k: int, few_items: int = FEW_ITEMS
 ) -> DataFrame:
-    """Rank, for each query, the ``k`` items of its group whose shared words weigh most.
+    """Rank, for each query, the ``k`` documents of its group whose shared words weigh most.
 
-    ``queries`` has a unique ``query`` id and distinct ``words``. ``postings`` has one row per
-    ``item`` and ``word``, with the word's non-negative ``weight``. Returns ``query``, ``item``,
+    ``queries`` has a unique ``query`` and ``documents`` a unique ``item``; both have distinct
+    ``words``. A word weighs ln(all documents / those that have it). Returns ``query``, ``item``,
     ``n_shared``, ``score`` and ``hit_rank``. Scores are compared to six decimals, and ties go to
-    the smallest item.
+    the smallest item. The result is exact.
 
-    An item's words are ordered from rare to common in its group, and a pair is scored at the
-    first word it shares. Items that agree from that word on tie for every query that meets them
-    there, so only the smallest ``k`` of them are indexed under it. The commonest word is thus
-    left with ``k`` entries, and the result is still exact.
+    In a large group, a document is indexed under every subset of its words, and each subset keeps
+    only its ``k`` smallest items: those score at least as much for any query that shares just that
+    subset. A query thus meets a bounded number of documents, however common its words. Small
+    groups, and names with too many subsets, use single words instead. There, documents that agree
+    in a word and all commoner ones tie for queries that share no rarer one, so again ``k`` do.
     """
-    word = [*by, "word"]
-    items = (
-        lookup(postings, postings.groupBy(*word).count(), word)
-        .groupBy(*by, "item")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word", "weight"))).alias("entries"))
-        .selectExpr(*by, "item", "entries.word AS item_words", "entries.weight AS weights")
+    sizes = documents.groupBy(*by).agg(F.expr(f"count(*) > {few_items} AS is_large"))
+
+    def routed(rows: DataFrame) -> DataFrame:
+        by_subsets = F.expr(f"is_large AND size(words) <= {_MAX_SUBSET_WORDS}")
+        return lookup(rows, sizes, by).withColumn("by_subsets", by_subsets)
+
+    items = checkpoint(routed(_with_weights(documents, by)), spread=True)
+    asked = checkpoint(routed(queries.where("size(words) > 0")))
+
+    # A word is filed with whether its document is also indexed by subsets.
+    word_entries = items.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
+        *by,
+        "item",
+        "concat(by_subsets, ':', word) AS key",
+        "xxhash64(slice(words, place + 1, size(words))) AS tail",
+    )
+    entries = word_entries.union(_subsets(items, *by, "item").withColumn("tail", F.lit(0)))
+    word_probes = (
+        asked.selectExpr("*", "explode(IF(by_subsets, array(false), array(false, true))) AS filed")
+        .selectExpr("*", "explode(words) AS word")
+        .selectExpr(*by, "query", "concat(filed, ':', word) AS key")
     )
-    tails = items.selectExpr("*", "posexplode(item_words) AS (place, word)").withColumn(
-        "tail", F.expr("array_join(slice(item_words, place + 1, size(item_words)), ' ')")
+    pairs = lookup(
+        word_probes.union(_subsets(asked, *by, "query")),
+        top(entries, ["key", "tail", *by], ["item"], k, "_rank").hint("merge"),
+        ["key", *by],
     )
-    index = top(tails, [*by, "tail"], ["item"], k, "_rank")
-    asked = queries.selectExpr(*by, "query", "words", "explode(words) AS word")
+    candidates = pairs.select("query", "item").distinct()
+    shared = "filter(weights, (weight, i) -> array_contains(asked_words, words[i]))"
     scored = (
-        lookup(asked, index, word)
-        .where("NOT arrays_overlap(slice(item_words, 1, place), words)")
-        .withColumn(
-            "shared", F.expr("filter(weights, (w, i) -> array_contains(words, item_words[i]))")
-        )
+        lookup(candidates, items, ["item"])
+        .join(asked.selectExpr("query", "words AS asked_words"), "query")
+        .withColumn("shared", F.expr(shared))
         .selectExpr(
             "query",
             "item",
             "size(shared) AS n_shared",
-            "aggregate(shared, 0D, (total, w) -> total + w) AS score",
+            "aggregate(shared, 0D, (total, weight) -> total + weight) AS score",
         )
     )
     order = [F.round("score", _SCORE_DECIMALS).desc(), "item"]
     return top(scored, ["query"], order, k, "hit_rank")
+
+
+def _with_weights(documents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The documents that have words, with ``words`` from rare to common and their ``weights``."""
+    occurrences = documents.selectExpr(*by, "item", "explode(words) AS word")
+    n_documents = documents.agg(F.count("*")).scalar()
+    return (
+        lookup(occurrences, occurrences.groupBy("word").count(), ["word"], "left")
+        .groupBy("item", *by)
+        .agg(F.expr("sort_array(collect_list(struct(count, word))) AS entries"))
+        .withColumn("n_documents", n_documents)
+        .selectExpr(
+            *by,
+            "item",
+            "entries.word AS words",
+            "transform(entries.count, count -> ln(n_documents / count)) AS weights",
+        )
+    )
+
+
+def _subsets(rows: DataFrame, *kept: str) -> DataFrame:
+    """One ``key`` per non-empty subset of the words, for the rows that go by subsets."""
+    return (
+        rows.where("by_subsets")
+        .selectExpr(*kept, "sort_array(words) AS words")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS chosen")
+        .selectExpr(*kept, "array_join(filter(words, (w, i) -> getbit(chosen, i) = 1), ' ') AS key")
+    )

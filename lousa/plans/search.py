@@ -12,7 +12,7 @@ from lousa.operators.joins import lookup
 from lousa.operators.ordering import first, top
 from lousa.operators.records import current_records
 from lousa.operators.similarity import closest_spellings
-from lousa.operators.text_index import best_by_shared_words, count_containing, weigh_words
+from lousa.operators.text_index import best_by_shared_words, count_containing
 from lousa.session import checkpoint
 
 # Non-empty terms of letters, digits and spaces, joined by "|".
@@ -135,7 +135,7 @@ def rank_by_words(searches: DataFrame, schools: DataFrame, year: int, n_hits: in
     queries = searches.dropna(subset=_PLACE).select(
         *_PLACE, F.col("search_id").alias("query"), words("wanted_name").alias("words")
     )
-    return best_by_shared_words(queries, weigh_words(documents), _PLACE, n_hits).selectExpr(
+    return best_by_shared_words(queries, documents, _PLACE, n_hits).selectExpr(
         "query AS search_id", "hit_rank", "item AS co_entidade", "n_shared", "score"
     )
 

@@ -53,10 +53,18 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def checkpoint(rows: DataFrame, spread: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark sizes partitions by bytes. Ask to ``spread`` rows whose next step costs far more than
+    their size suggests; they then get at least one partition per core.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if spread and stored.rdd.getNumPartitions() < n_cores:
+        return stored.repartition(n_cores).checkpoint()
+    return stored
 
 
 def collect_metadata(rows: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
