@@ -45,6 +45,14 @@ _DAMAGE = (
     ValueError,
 )
 _OUTCOME_SCHEMA = "fault string, cause string, n_bytes bigint, members array<string>, sha256 string"
+_VERDICT_AND_ERROR = """CASE
+    WHEN http_status IS NULL THEN array('no_response', 'the request got no response')
+    WHEN http_status <> 200 THEN array('http_error', concat('HTTP status ', http_status))
+    WHEN fault IS NOT NULL THEN array(fault, cause)
+    WHEN NOT has_header THEN array('csv_unreadable', 'the header is missing or repeats a name')
+    WHEN n_overlong > 0 THEN array('csv_overlong', concat('overlong records: ', n_overlong))
+    ELSE array('sound', NULL)
+END"""
 
 
 @dataclass(frozen=True)
@@ -69,10 +77,14 @@ class Unpacked:
         )
 
     def blocks(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The census CSV blocks of the ``chosen`` downloads, by default of all sound ones."""
-        wanted = self.sound() if chosen is None else chosen
-        # In a semi join Spark cannot mistake the well-compressed blocks for the side to broadcast.
-        return lookup(self._blocks, wanted.select("archive_id"), ["archive_id"], "left_semi")
+        """The census CSV blocks of the ``chosen`` sound downloads, by default of all."""
+        wanted = self.sound()
+        if chosen is not None:
+            wanted = wanted.join(chosen.select("archive_id"), "archive_id", "left_semi")
+        # Joining block by block keeps a huge archive spread out. In a semi join Spark cannot
+        # mistake the well-compressed blocks for the side to broadcast.
+        numbers = wanted.selectExpr("archive_id", "explode(sequence(0, last_block_no)) AS block_no")
+        return self._blocks.join(numbers, numbers.columns, "left_semi").drop("block_no")
 
 
 def is_csv(member: Column) -> Column:
@@ -135,7 +147,7 @@ def unpack(
     )
     verdicts = warehouse.report(VERDICT_TABLE, _verdicts(staged), "downloads are unsound")
     blocks = staged.where("n_records > 0").select(
-        "archive_id", "url", "census_year", "header", "records"
+        "archive_id", "block_no", "url", "census_year", "header", "records"
     )
     return Unpacked(verdicts, blocks)
 
@@ -177,34 +189,19 @@ def _verdicts(blocks: DataFrame) -> DataFrame:
         *(F.first(name, ignorenulls=True).alias(name) for name in outcome),
         sum_or_zero("n_records").alias("n_records"),
         sum_or_zero("n_overlong").alias("n_overlong"),
+        F.max("block_no").alias("last_block_no"),
     )
-
-    def finding(verdict: Column | str, error: Column | str | None) -> Column:
-        return F.struct(F.lit(verdict).alias("verdict"), F.lit(error).alias("error"))
-
-    status = F.col("http_status")
-    first_finding = (
-        F.when(status.isNull(), finding("no_response", "the request got no response"))
-        .when(status != 200, finding("http_error", F.format_string("HTTP status %d", status)))
-        .when(F.col("fault").isNotNull(), finding(F.col("fault"), F.col("cause")))
-        .when(
-            ~csv_text.is_usable_header(F.col("header")),
-            finding("csv_unreadable", "the header is missing or repeats a name"),
-        )
-        .when(
-            F.col("n_overlong") > 0,
-            finding("csv_overlong", F.format_string("overlong records: %d", "n_overlong")),
-        )
-        .otherwise(finding("sound", None))
-    )
-    return per_download.withColumn("finding", first_finding).select(
+    judged = per_download.withColumn("has_header", csv_text.is_usable_header(F.col("header")))
+    return judged.withColumn("finding", F.expr(_VERDICT_AND_ERROR)).selectExpr(
         *DOWNLOAD_COLUMNS,
-        "finding.*",
+        "finding[0] AS verdict",
+        "finding[1] AS error",
         "n_bytes",
         "members",
         "header",
-        F.when(F.col("finding.verdict") == "sound", F.col("n_records")).alias("n_records"),
+        "IF(finding[0] = 'sound', n_records, NULL) AS n_records",
         "sha256",
+        "last_block_no",
     )
 
 

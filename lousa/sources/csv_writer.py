@@ -1,88 +1,76 @@
 """Writing census CSV: one ordered file per key, however unevenly the rows are divided."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
-from lousa.operators.ordering import with_position
 from lousa.sources import files
-from lousa.sources.warehouse import Warehouse
 
-PIECE_RECORDS = 1_000_000
 
-
-def write_files(
-    rows: DataFrame,
-    folder: str,
-    file_key: str,
-    order: Sequence[str],
-    piece_records: int = PIECE_RECORDS,
-) -> DataFrame:
+def write_files(rows: DataFrame, folder: str, file_key: str, order: Sequence[str]) -> DataFrame:
     """Write all columns of ``rows`` to ``folder/KEY.csv``, for each value of the integer key.
 
-    A file of more than ``piece_records`` records is sorted and formatted in pieces by many tasks;
-    only the final copying of the pieces' bytes falls to one. Files are written when the result is
-    computed. It has one row per file: the key, ``n_records`` and ``path``.
+    The rows are sorted into ranges of equal size, so a large file is sorted and formatted by many
+    tasks. They leave its pieces in ``folder-pieces``, and only the copying of their bytes falls to
+    one task. Files are written when the result, each file's key and ``path``, is computed.
     """
-    pieces_folder = Warehouse.scratch(rows.sparkSession, "csv-pieces").path
     header = ";".join(name.upper() for name in rows.columns) + "\n"
+    writer = _Writer(folder, header.encode(csv_text.ENCODING))
     fields = [csv_text.format_field(F.col(name), data_type) for name, data_type in rows.dtypes]
-    line = F.concat(
-        F.when(F.col("n_before") == 0, header).otherwise(""), F.concat_ws(";", *fields), F.lit("\n")
-    )
-    file_path = F.format_string("%s/%d.csv", F.lit(folder), file_key)
-    piece_path = F.format_string(
-        "%s/%d-%012d", F.lit(pieces_folder), file_key, F.expr(f"n_before DIV {piece_records}")
-    )
-    pieces = (
-        with_position(rows, [file_key], order)
-        .select(
-            F.when(F.col("n_group") > piece_records, piece_path).otherwise(file_path).alias("path"),
-            file_key,
-            "n_group",
-            F.encode(line, csv_text.ENCODING).alias("line"),
-            "n_before",
-        )
-        .repartition("path")
-        .sortWithinPartitions("path", "n_before")
-        .drop("n_before")
-        .mapInArrow(_write_pieces, f"path string, {file_key} bigint, n_group bigint")
-    )
-    per_file = pieces.groupBy(file_key, F.col("n_group").alias("n_records")).agg(
-        F.sort_array(F.collect_list("path")).alias("pieces")
-    )
-    return files.for_each_file(
-        files.spread(per_file).withColumn("path", file_path),
-        _join_pieces,
-        ["path", "pieces"],
-        "path string",
+    line = F.encode(F.concat(F.concat_ws(";", *fields), F.lit("\n")), csv_text.ENCODING)
+    per_file = (
+        rows.repartitionByRange(file_key, *order)
+        .sortWithinPartitions(file_key, *order)
+        .select(file_key, line.alias("line"))
+        .mapInArrow(writer.write_range, "key bigint, piece string")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .withColumn(file_key, F.col("key"))
     )
+    joins = files.spread(per_file)
+    return files.for_each_file(joins, writer.join, ["key", "pieces"], "path string")
+
+
+@dataclass(frozen=True)
+class _Writer:
+    folder: str
+    header: bytes
 
+    def write_range(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write a task's sorted lines. Only its first and last key can continue in another task."""
+        range_no = TaskContext.get().partitionId()
+        lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        keys, pieces = [], []
+        for key, run in groupby(lines, itemgetter(0)):
+            if len(keys) > 1:
+                files.move(pieces[-1], self._path(keys[-1]))
+                pieces[-1] = None
+            keys.append(key)
+            pieces.append(f"{self.folder}-pieces/{key}-{range_no:09}")
+            files.write_file(pieces[-1], chain([self.header], map(itemgetter(1), run)))
+        if keys:
+            yield pa.record_batch({"key": keys, "piece": pieces})
 
-def _write_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write the last column of each run of rows to the path in the first; return one row a run."""
-    batches = iter(batches)
-    if (head := next(batches, None)) is None:
-        return
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in chain([head], batches))
-    written = []
-    for piece, run in groupby(rows, key=itemgetter(slice(-1))):
-        files.write_file(piece[0], map(itemgetter(-1), run))
-        written.append(piece)
-    yield pa.record_batch(list(zip(*written)), names=head.schema.names[:-1])
+    def join(self, key: int, pieces: list[str]) -> Iterator[files.Values]:
+        """Put together a file that was left in pieces."""
 
+        def chunks() -> Iterator[bytes]:
+            yield self.header
+            for piece in pieces:
+                with files.open_file(piece) as stream:
+                    stream.seek(len(self.header))
+                    yield from files.read_chunks(stream)
 
-def _join_pieces(path: str, pieces: list[str]) -> Iterator[files.Values]:
-    def chunks() -> Iterator[bytes]:
-        for piece in pieces:
-            with files.open_file(piece) as stream:
-                yield from files.read_chunks(stream)
+        if pieces:
+            files.write_file(self._path(key), chunks())
+        yield {"path": self._path(key)}
 
-    if pieces != [path]:
-        files.write_file(path, chunks())
-    yield {"path": path}
+    def _path(self, key: int) -> str:
+        return f"{self.folder}/{key}.csv"

@@ -103,6 +103,13 @@ def write_file(path: str, chunks: Iterable[bytes]) -> Values:
     return {"path": path, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
+def move(source: str, target: str) -> None:
+    """Give a file that the task has just written its final path, on the same storage."""
+    filesystem, location = _locate(target)
+    filesystem.create_dir(posixpath.dirname(location))
+    filesystem.move(_locate(source)[1], location)
+
+
 def open_file(path: str | None = None, content: bytes | None = None) -> BinaryIO:
     """Open a file in storage, or else bytes from a column, for reading and seeking."""
     if path is None:

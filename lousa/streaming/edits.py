@@ -5,8 +5,11 @@ use no watermark. Spark's state store drops redeliveries and holds running aggre
 writes only the rows that changed. Every job returns the queries it started.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +44,7 @@ def count_daily_updates(
         updates.select(
             "update_id", F.expr("date(changed_at) AS day"), "co_municipio", kind.alias("kind")
         )
-        .dropDuplicates(["update_id"])
+        .transform(_without_redeliveries)
         .groupBy("day", "co_municipio")
         .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds))
     )
@@ -61,7 +64,7 @@ def upsert_schools(feed: Feed, warehouse: Warehouse) -> list[StreamingQuery]:
     winner = F.max_by(F.struct(*shown), F.struct(*EDIT_ORDER))
     states = (
         edit_effects(updates)
-        .dropDuplicates(["update_id"])
+        .transform(_without_redeliveries)
         .groupBy("co_entidade")
         .agg(winner.alias("winner"), F.count("*").alias("n_updates"))
         .select("co_entidade", "winner.*", "n_updates")
@@ -110,7 +113,7 @@ def group_sessions(
     edits = (
         edit_effects(feed.read(warehouse.spark, "school_updates"))
         .select("co_entidade", *EDIT_ORDER)
-        .dropDuplicates(["update_id"])
+        .transform(_without_redeliveries)
     )
     sessions = warehouse.table("edit_sessions")
 
@@ -125,6 +128,20 @@ def group_sessions(
     return [feed.start(edits, "edit_sessions", warehouse, write_batch)]
 
 
+def _without_redeliveries(updates: DataFrame) -> DataFrame:
+    """Each ``update_id`` once, for all time.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that remembers the id. Thinning
+    copies out beforehand keeps a storm of redeliveries of one edit from landing on one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def _keep(
     feed: Feed, changes: DataFrame, keys: list[str], name: str, warehouse: Warehouse
 ) -> StreamingQuery:

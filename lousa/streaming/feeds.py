@@ -1,12 +1,12 @@
 """Landing folders as streams, and the settings that all streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lousa.session import session_settings
 from lousa.sources.tables import SCHEMAS
 from lousa.sources.warehouse import Warehouse
 
@@ -54,7 +54,8 @@ class Feed:
         settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_settings(spark, settings):
+        # A stream copies the session's settings when it starts.
+        with session_settings(spark, settings):
             return (
                 stream.writeStream.outputMode("update")
                 .option("checkpointLocation", warehouse.folder(f"{name}_progress"))
@@ -73,19 +74,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings briefly. A stream copies the session's settings when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
