@@ -36,7 +36,8 @@ NULL_TOKENS = (
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-QUOTE = rf'(?:(?<![^;\n])"{_INSIDE_QUOTES}"|(?<=[^;\n])")'
+QUOTED_FIELD = rf'"(?<![^;\n]"){_INSIDE_QUOTES}"'
+QUOTE = rf'(?:{QUOTED_FIELD}|(?<=[^;\n])")'
 RECORD = rf'(?:[^"\r\n]++|{QUOTE}|\r(?!\n))++'
 _FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^;]*+);'
 
@@ -118,17 +119,23 @@ def parse(field: Column, data_type: str) -> Column:
     return parsers[data_type](field)
 
 
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the first of bigint, double and boolean that fits every value, else string.
+def possible_types(field: Column) -> Column:
+    """The types that a field fits, as bits for ``inferred_type``; null for a missing value."""
+    return (
+        F.when(field.isNull() | is_null_token(field), None)
+        .when(parse_integer(field).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(parse_decimal(field).isNotNull(), _TYPE_BITS["double"])
+        .when(parse_boolean(field).isNotNull(), _TYPE_BITS["boolean"])
+        .otherwise(0)
+    )
+
 
-    Nulls are ignored, and a column without values is a string.
+def inferred_type(possible: Column | str) -> Column:
+    """Aggregate: the first of bigint, double and boolean among all fields' ``possible_types``.
+
+    A column that none of them fits, or that has no values, is a string.
     """
-    fitting = F.bit_and(
-        F.when(parse_integer(text).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(parse_decimal(text).isNotNull(), _TYPE_BITS["double"])
-        .when(parse_boolean(text).isNotNull(), _TYPE_BITS["boolean"])
-        .when(text.isNotNull(), 0)
-    )
+    fitting = F.bit_and(possible)
     choices = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return F.coalesce(*choices, F.lit("string"))
 

@@ -1,6 +1,8 @@
 """Matching and normalizing names."""
 
+import json
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -39,26 +41,28 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(_runs(text))
 
 
-def grams(text: Column | str, width: Column | int) -> Column:
-    """The distinct substrings of ``width`` characters; width 0 gives just the empty string."""
-    every_window = F.format_string("(?s)(?=(.{%d}))", F.lit(width))
-    return F.array_distinct(F.regexp_extract_all(text, every_window, 1))
-
-
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The share of common elements in two non-empty arrays without repeats."""
     n_shared = F.size(F.array_intersect(left, right))
     return n_shared / (F.size(left) + F.size(right) - n_shared)
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of any texts. Unlike ``lit``, it is one expression however many they are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def quoted(name: str) -> str:
     """Spell any name as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def _runs(text: Column | str) -> Column:
-    unaccented = F.regexp_replace(F.translate(F.upper(text), *_accented_capitals()), r"\p{M}+", "")
-    return F.regexp_extract_all(unaccented, F.lit("[A-Z0-9]+"), 0)
+    capitals = F.upper(text)
+    is_ascii = F.octet_length(text) == F.length(text)
+    unaccented = F.regexp_replace(F.translate(capitals, *_accented_capitals()), r"\p{M}+", "")
+    plain = F.when(is_ascii, capitals).otherwise(unaccented)
+    return F.regexp_extract_all(plain, F.lit("[A-Z0-9]+"), 0)
 
 
 @cache

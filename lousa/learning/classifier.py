@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lousa.functions.numbers import sum_or_zero
 from lousa.session import checkpoint
 
 
@@ -18,14 +19,23 @@ def traits(*expressions: str) -> Column:
     return F.expr(f"array({', '.join(labelled)})")
 
 
+def tally(examples: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Merge the examples that agree to one decimal, with their number as ``weight``.
+
+    Every example still counts, but the learner iterates over a table of bounded size.
+    """
+    rounded = (F.round(name, 1).alias(name) for name in measures)
+    return examples.groupBy("label", "traits", *rounded).agg(F.count("*").alias("weight"))
+
+
 def predict_probability(
     examples: DataFrame,
     cases: DataFrame,
     measures: Sequence[str],
     n_slots: int = 1024,
-    max_iterations: int = 25,
+    max_iterations: int = 20,
 ) -> DataFrame:
-    """Learn the boolean ``label`` of ``examples`` and add its ``probability`` to ``cases``.
+    """Learn the boolean ``label`` of weighted ``examples``; add its ``probability`` to ``cases``.
 
     Both have ``traits``, an array of categories that are hashed into ``n_slots`` weights, and
     the non-null number columns ``measures``, of about unit size. The model has a fixed size, and
@@ -38,12 +48,20 @@ def predict_probability(
             VectorAssembler(inputCols=["slots", *measures], outputCol="features"),
         ]
     ).transform
-    training = checkpoint(vectorize(examples).selectExpr("features", "double(label) AS label"))
-    n_examples, n_positive = training.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
+    training = checkpoint(
+        vectorize(examples).selectExpr("features", "double(label) AS label", "weight")
+    )
+    n_examples, n_positive = training.agg(
+        sum_or_zero("weight"), sum_or_zero(F.expr("IF(label = 1, weight, 0)"))
+    ).first()
     if n_positive in (0, n_examples):
         return cases.withColumn("probability", F.lit((n_positive + 1) / (n_examples + 2)))
     learner = LogisticRegression(
-        maxIter=max_iterations, regParam=1 / n_examples, standardization=False, tol=1e-4
+        weightCol="weight",
+        maxIter=max_iterations,
+        regParam=1 / n_examples,
+        standardization=False,
+        tol=1e-4,
     )
     scored = learner.fit(training).transform(vectorize(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))

@@ -1,64 +1,56 @@
-"""Learning from confirmed searches which school a wanted name means."""
+"""Learning from confirmed searches which school a wanted name means.
+
+Two things are learnt. The first is how far to trust each word: an abbreviation that askers type
+but the confirmed schools seldom bear should count for little. Every candidate is then scored,
+exactly, by the rarity and trust of the words it shares. The second is how often the best
+candidate turns out to be right, given its spelling and its lead, which gives the confidence.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lousa.functions.text import fold, grams, jaccard, words
+from lousa.census import ACTIVE
+from lousa.functions.text import fold
 from lousa.functions.times import utc
-from lousa.learning.classifier import predict_probability, traits
+from lousa.learning.classifier import predict_probability, tally, traits
 from lousa.operators.joins import lookup
-from lousa.operators.ordering import first
+from lousa.operators.ranking import best_by_shared_words
 from lousa.operators.records import current_records
-from lousa.operators.text_index import best_by_shared_words
 from lousa.session import checkpoint
 
 _PLACE = ["co_municipio"]
-# Names that are more edits apart than this are all equally far.
-_FAR = 20
+_MEASURES = ["share_of_wanted", "share_of_name", "lead"]
 
 
-def answer_searches(
-    searches: DataFrame, schools: DataFrame, year: int, since: date, n_contenders: int = 8
-) -> DataFrame:
+def answer_searches(searches: DataFrame, schools: DataFrame, year: int, since: date) -> DataFrame:
     """Choose a school for each search requested from ``since`` on, learning from earlier ones.
 
     The candidates are the current records of ``year`` in the search's municipality, under every
-    name they ever had. All are ranked exactly by the rare words that they share
-    with the wanted name, and a classifier decides among the ``n_contenders`` best by spelling,
-    recency and the lead over the rest. A name that shares nothing with any candidate gets the
-    smallest code and ``confidence`` 0. Labels of the answered searches are never used.
+    name they ever had. A name that shares no word with any of them gets the smallest code and
+    ``confidence`` 0. Labels of the answered searches are never used.
     """
     aliases = checkpoint(_aliases(schools, year))
     is_new = F.col("requested_at") >= utc(since)
-    asked = (
+    asked = checkpoint(
         searches.dropna(subset=[*_PLACE, "wanted_name"])
         .where(is_new | F.col("confirmed_entidade").isNotNull())
         .select(
             F.col("search_id").alias("query"),
             *_PLACE,
-            fold("wanted_name").alias("wanted"),
+            _loose_words(fold("wanted_name")).alias("words"),
             F.when(~is_new, F.col("confirmed_entidade")).alias("confirmed"),
         )
     )
-    hits = best_by_shared_words(
-        asked.withColumn("words", words("wanted")),
-        aliases.withColumn("words", words("name")),
-        _PLACE,
-        n_contenders,
-    )
-    contenders = checkpoint(
-        _describe(lookup(hits.join(asked, "query"), aliases.drop(*_PLACE), ["item"]), year)
-    )
-    scored = predict_probability(
-        contenders.where("label IS NOT NULL"),
-        contenders.where("label IS NULL"),
-        ["similarity", "similarity_lag", "score_share", "closeness"],
-    )
-    choices = first(scored, ["query"], [F.desc("probability"), "hit_rank"]).selectExpr(
-        "query AS search_id", "co_entidade", "probability"
-    )
+    best_two = best_by_shared_words(asked, aliases, _PLACE, 2, _word_trust(asked, aliases))
+    winners = checkpoint(_describe_winners(best_two, asked, aliases))
+    choices = predict_probability(
+        tally(winners.where("label IS NOT NULL"), _MEASURES),
+        winners.where("label IS NULL"),
+        _MEASURES,
+    ).selectExpr("query AS search_id", "co_entidade", "probability")
+
     places = aliases.groupBy(*_PLACE).agg(
         F.count_distinct("co_entidade").alias("n_candidates"),
         F.min("co_entidade").alias("any_code"),
@@ -76,31 +68,65 @@ def answer_searches(
     )
 
 
+def _loose_words(folded_name: Column) -> Column:
+    """The name's words with their letters sorted, so that swapped letters still match."""
+    words = F.array_remove(F.split(folded_name, " "), "")
+    return F.array_distinct(
+        F.transform(words, lambda word: F.array_join(F.sort_array(F.split(word, "")), ""))
+    )
+
+
 def _aliases(schools: DataFrame, year: int) -> DataFrame:
-    """One ``item`` per school of ``year`` and folded name that it ever had, null included."""
-    candidates = current_records(schools, year).dropna(subset=_PLACE)
+    """One ``item`` per school of ``year`` and folded name that it ever had, null included.
+
+    Items are numbered so that, of equal scores, the shortest and then the most recent name wins.
+    """
+    candidates = (
+        current_records(schools, year)
+        .dropna(subset=_PLACE)
+        .selectExpr("co_entidade", *_PLACE, f"tp_situacao <=> {ACTIVE} AS is_active")
+    )
     return (
         schools.groupBy("co_entidade", "no_entidade")
-        .agg(F.max("record_id").alias("item"), F.max("nu_ano_censo").alias("last_year"))
-        .groupBy("co_entidade", fold("no_entidade").alias("name"))
-        .agg(F.max("item").alias("item"), F.max("last_year").alias("last_year"))
-        .join(candidates.select("co_entidade", *_PLACE, "tp_situacao"), "co_entidade")
+        .agg(F.max("nu_ano_censo").alias("last_year"))
+        .join(candidates, "co_entidade")
+        .groupBy(*candidates.columns, fold("no_entidade").alias("name"))
+        .agg(F.expr(f"max(last_year) >= {year} AS is_current"))
+        .orderBy(F.length("name"), F.desc("is_current"), F.desc("is_active"), "co_entidade", "name")
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("words", _loose_words(F.col("name")))
+        .drop("name")
     )
 
 
-def _describe(pairs: DataFrame, year: int) -> DataFrame:
-    def trigrams(name: str) -> Column:
-        return grams(F.expr(f"concat(' ', {name}, ' ')"), 3)
-
-    distance = f"nvl(nullif(levenshtein(wanted, name, {_FAR}), -1), {_FAR})"
-    return pairs.withColumn("similarity", jaccard(trigrams("wanted"), trigrams("name"))).select(
-        "query",
-        "co_entidade",
-        "hit_rank",
-        "similarity",
-        F.expr("max(similarity) OVER (PARTITION BY query) - similarity AS similarity_lag"),
-        F.expr("nvl(try_divide(score, max(score) OVER (PARTITION BY query)), 1) AS score_share"),
-        F.expr(f"1 / (1 + {distance}) AS closeness"),
-        traits(f"last_year >= {year}", "tp_situacao", "endswith(name, wanted)").alias("traits"),
-        F.expr("co_entidade = confirmed AS label"),
+def _word_trust(asked: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per asked word, the smoothed share of confirmed schools that ever had it in their name."""
+    borne = aliases.selectExpr("co_entidade AS confirmed", "explode(words) AS word").distinct()
+    typed = asked.where("confirmed IS NOT NULL").selectExpr("confirmed", "explode(words) AS word")
+    return (
+        lookup(typed, borne.withColumn("is_borne", F.lit(True)), borne.columns, "left")
+        .groupBy("word")
+        .agg(F.expr("(count(is_borne) + 3) / (count(*) + 3) AS factor"))
+    )
+
+
+def _describe_winners(best_two: DataFrame, asked: DataFrame, aliases: DataFrame) -> DataFrame:
+    runner_up = "OVER (PARTITION BY query ORDER BY hit_rank)"
+    return (
+        lookup(best_two, aliases, ["item"])
+        .join(asked.selectExpr("query", "confirmed", "size(words) AS n_wanted"), "query")
+        .withColumn("next_score", F.expr(f"lead(score, 1, 0) {runner_up}"))
+        .withColumn("has_rival", F.expr(f"lead(co_entidade) {runner_up} <> co_entidade"))
+        .where("hit_rank = 1")
+        .select(
+            "query",
+            "co_entidade",
+            F.expr("n_shared / n_wanted AS share_of_wanted"),
+            F.expr("n_shared / size(words) AS share_of_name"),
+            F.expr("IF(has_rival, tanh((score - next_score) / 4), 1) AS lead"),
+            traits("is_current", "is_active", "has_rival", "least(int(score / 3), 4)").alias(
+                "traits"
+            ),
+            F.expr("co_entidade = confirmed AS label"),
+        )
     )

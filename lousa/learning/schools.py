@@ -4,12 +4,12 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lousa.census import ACTIVE, FACILITIES, LOCATIONS, PRIVATE, RURAL, STAGES, URBAN
 from lousa.functions.text import words
-from lousa.learning.classifier import predict_probability, traits
+from lousa.learning.classifier import predict_probability, tally, traits
 from lousa.operators.records import current_records, in_year
 from lousa.session import checkpoint
 
@@ -25,30 +25,35 @@ def impute_location(schools: DataFrame, year: int) -> DataFrame:
     The model learns from earlier years, on the words of name and address, network, size and
     facilities. ``reported`` is the school's own valid code, which ``filled`` never overrides.
     """
-
-    def tagged_words(column: str) -> Column:
-        return F.transform(words(F.nvl(column, F.lit(""))), lambda w: F.concat(F.lit(column), w))
+    measures = {
+        "size": _SIZE,
+        **{name: f"CASE {name} WHEN 1 THEN 0.5D WHEN 0 THEN -0.5D ELSE 0 END" for name in FACILITIES},
+        **{stage: f"IF({column} > 0, 0.5D, -0.5D)" for stage, column in STAGES.items()},
+    }
+    categories = ["no_entidade", "ds_endereco", "tp_dependencia"]
+    address_words = F.transform(words(F.nvl("ds_endereco", F.lit(""))), lambda word: F.lower(word))
+    all_traits = F.concat(
+        traits("tp_dependencia"), words(F.nvl("no_entidade", F.lit(""))), address_words
+    )
 
     def described(records: DataFrame) -> DataFrame:
-        stages = (f"{column} > 0" for column in STAGES.values())
-        return records.select(
+        return records.selectExpr(
             "co_entidade",
-            F.expr(f"IF(tp_localizacao IN {LOCATIONS}, tp_localizacao, NULL) AS reported"),
-            F.expr(f"{_SIZE} AS size"),
-            F.concat(
-                traits("tp_dependencia", *FACILITIES, *stages),
-                tagged_words("no_entidade"),
-                tagged_words("ds_endereco"),
-            ).alias("traits"),
+            f"IF(tp_localizacao IN {LOCATIONS}, tp_localizacao, NULL) AS reported",
+            *categories,
+            *(f"{value} AS {name}" for name, value in measures.items()),
         )
 
+    # Names and addresses recur year after year, so they are merged before being split into words.
     examples = (
         described(current_records(schools.where(F.col("nu_ano_censo") < year)))
         .where("reported IS NOT NULL")
-        .withColumn("label", F.col("reported") == RURAL)
+        .groupBy(*categories, (F.col("reported") == RURAL).alias("label"))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in measures))
+        .withColumn("traits", all_traits)
     )
-    cases = described(current_records(schools, year))
-    return predict_probability(examples, cases, ["size"], n_slots=2**14).selectExpr(
+    cases = described(current_records(schools, year)).withColumn("traits", all_traits)
+    return predict_probability(examples, cases, list(measures), n_slots=4096).selectExpr(
         "co_entidade",
         "reported",
         "probability AS p_rural",
@@ -62,8 +67,8 @@ def closure_risk(schools: DataFrame, year: int) -> DataFrame:
     The model learns from the transitions up to ``year``. Later records only supply ``stopped``,
     the outcome against which the estimate can be judged.
     """
-    is_active = f"tp_situacao = {ACTIVE}"
-    described = checkpoint(
+    measures = ["size", "size_squared", "growth"]
+    described = (
         current_records(schools.where(F.col("nu_ano_censo") <= year))
         .withColumns(
             {
@@ -72,7 +77,7 @@ def closure_risk(schools: DataFrame, year: int) -> DataFrame:
                 "situation_after": in_year("tp_situacao", 1),
             }
         )
-        .where(is_active)
+        .where(f"tp_situacao = {ACTIVE}")
         .select(
             "co_entidade",
             "nu_ano_censo",
@@ -86,14 +91,14 @@ def closure_risk(schools: DataFrame, year: int) -> DataFrame:
                 f"nvl(situation_before, {ACTIVE})",
                 "co_entidade_anterior IS NULL",
                 "qt_mat_total > 0",
-                *FACILITIES,
             ).alias("traits"),
         )
+        .transform(checkpoint)
     )
     risks = predict_probability(
-        described.where(F.col("nu_ano_censo") < year),
+        tally(described.where(F.col("nu_ano_censo") < year), measures),
         described.where(F.col("nu_ano_censo") == year).drop("label"),
-        ["size", "size_squared", "growth"],
+        measures,
     )
     next_census = current_records(schools, year + 1).select("co_entidade", "tp_situacao")
     return risks.join(next_census, "co_entidade", "left").selectExpr(

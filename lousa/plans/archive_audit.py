@@ -45,8 +45,8 @@ def diff_revisions(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     not matter and a changed record shows as one loss and one gain. Only members whose bytes
     differ are parsed.
     """
-    unpacked = archives.unpack(downloads, CENSUS_MEMBER, warehouse)
-    editions = unpacked.sound().selectExpr(
+    checked = archives.check(downloads, CENSUS_MEMBER, warehouse)
+    editions = checked.sound().selectExpr(
         "url", *archives.DOWNLOAD_ORDER, "struct(archive_id, sha256) AS edition"
     )
     sides = checkpoint(
@@ -59,7 +59,7 @@ def diff_revisions(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
     )
     records = census_csv.read_columns(
-        unpacked.blocks(sides),
+        checked.blocks(sides),
         {name: COLUMN_TYPES[name] for name in REVISED_COLUMNS},
         ["archive_id"],
         fallbacks={"qt_mat_total": "qt_alunos"},
@@ -84,9 +84,8 @@ def reconcile(
     ``status`` is ``same``, ``differs``, ``only_archive`` or ``only_table``. ``differing_columns``
     names those of ``RECONCILED_COLUMNS`` in which any of the code's archive records differs.
     """
-    unpacked = archives.unpack(
-        downloads.where(F.col("census_year") == year), CENSUS_MEMBER, warehouse
-    )
+    of_year = downloads.where(F.col("census_year") == year)
+    checked = archives.check(of_year, CENSUS_MEMBER, warehouse)
     types = {name: COLUMN_TYPES[name] for name in ("co_entidade", *RECONCILED_COLUMNS)}
     # All of a code's values equal the table's exactly if both extremes do. Inside an array, a
     # null takes part in minima and comparisons like any value.
@@ -95,7 +94,7 @@ def reconcile(
         for name in RECONCILED_COLUMNS
     ]
     published = (
-        census_csv.read_columns(unpacked.blocks(unpacked.latest_sound()), types, [])
+        census_csv.read_columns(checked.blocks(checked.latest_sound()), types, [])
         .groupBy("co_entidade")
         .agg(F.count("*").alias("n_archive_records"), *extremes)
         .where("co_entidade IS NOT NULL")

@@ -62,13 +62,13 @@ class ArchiveLoader:
         if self.has_run() and unhandled.isEmpty():
             return
         run_no = int(self._ledger.label() or 0) + 1
-        unpacked = archives.unpack(unhandled, CENSUS_MEMBER, self._warehouse)
-        timeline = checkpoint(_timeline(ledger, unpacked.verdicts, run_no))
+        checked = archives.check(unhandled, CENSUS_MEMBER, self._warehouse)
+        timeline = checkpoint(_timeline(ledger, checked.verdicts, run_no))
 
         revised = _revised_addresses(timeline, run_no)
         # An address whose revision has no records needs a row all the same, to replace the old.
         emptied = revised.where("n_records_after = 0").select("url")
-        records = self._read_records(unpacked.blocks(revised), _RECORD_KEYS)
+        records = self._read_records(checked.blocks(revised), _RECORD_KEYS)
         self._records.upsert(records.unionByName(emptied, allowMissingColumns=True), ["url"])
         self._ledger.append(timeline.where(F.col("run_no") == run_no), label=str(run_no))
 

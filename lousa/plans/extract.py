@@ -35,32 +35,27 @@ def explore(
     """Land and unpack archives, keep one municipality, and mark the names that match ``pattern``.
 
     Stores ``archive_report`` and ``municipality_records``. The latter has every column that any
-    archive has, typed from its values in all records, not only in those of the municipality.
+    sound archive has, typed from all its values in the municipality.
     """
     landed = archives.land(downloads, warehouse) if "content" in downloads.columns else downloads
-    unpacked = archives.unpack(landed, member, warehouse)
-    blocks = unpacked.blocks()
-    local, types = run_together(
-        warehouse.spark,
-        lambda: checkpoint(census_csv.keep_records(blocks, "co_municipio", municipality)),
-        lambda: census_csv.infer_types(blocks),
-    )
+    checked = archives.check(landed, member, warehouse)
+    local = checkpoint(census_csv.keep_records(checked.blocks(), "co_municipio", municipality))
     schools = _list_schools(local, pattern)
     records, report = run_together(
         warehouse.spark,
-        lambda: warehouse.table("municipality_records").replace(_all_columns(local, types)),
-        lambda: warehouse.table("archive_report").replace(_describe(unpacked.sound(), schools)),
+        lambda: warehouse.table("municipality_records").replace(_all_columns(local)),
+        lambda: warehouse.table("archive_report").replace(_describe(checked.sound(), schools)),
     )
-    return Exploration(schools, records, report, unpacked.errors())
+    return Exploration(schools, records, report, checked.errors())
 
 
 def summarize(
     downloads: DataFrame, member: str, municipality: int, pattern: str, warehouse: Warehouse
 ) -> DataFrame:
     """Only the report of ``explore``: size, CSV members, counts and first columns per archive."""
-    unpacked = archives.unpack(downloads, member, warehouse)
-    local = census_csv.keep_records(unpacked.blocks(), "co_municipio", municipality)
-    return _describe(unpacked.sound(), _list_schools(local, pattern))
+    checked = archives.check(downloads, member, warehouse)
+    local = census_csv.keep_records(checked.blocks(), "co_municipio", municipality)
+    return _describe(checked.sound(), _list_schools(local, pattern))
 
 
 def _list_schools(blocks: DataFrame, pattern: str) -> DataFrame:
@@ -69,7 +64,8 @@ def _list_schools(blocks: DataFrame, pattern: str) -> DataFrame:
     return listed.withColumn("is_match", contains_pattern("no_entidade", pattern))
 
 
-def _all_columns(blocks: DataFrame, types: dict[str, str]) -> DataFrame:
+def _all_columns(blocks: DataFrame) -> DataFrame:
+    types = census_csv.infer_types(blocks)
     names = ["archive_id"]
     for header_name in types:
         name = header_name.lower() or "unnamed"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
+from lousa.functions.text import text_array
 from lousa.session import checkpoint, run_together
 from lousa.sources import census_csv
-from lousa.sources.dictionary import CHECKS, Dictionary
+from lousa.sources.dictionary import FAULTS, Dictionary
 from lousa.sources.files import write_contents
 from lousa.sources.warehouse import Warehouse
 
@@ -24,16 +25,16 @@ def scan(files: DataFrame, columns: Sequence[str], warehouse: Warehouse) -> Data
     Unreadable files and overlong records give no rows. They are reported in ``scan_errors``.
     """
     opened = census_csv.open_files(files)
-    blocks = census_csv.blocks_of(opened)
-    unreadable = opened.where("fault IS NOT NULL").selectExpr("file_id", "fault AS error")
-    overlong = blocks.select(
+    errors = opened.withColumn(
+        "overlong", F.when(F.col("fault").isNull(), census_csv.overlong_records())
+    ).selectExpr(
         "file_id",
-        F.lit("overlong_record").alias("error"),
-        F.explode(census_csv.overlong_records()).alias("record"),
+        "nvl(fault, 'overlong_record') AS error",
+        "explode(nvl(overlong, array(NULL))) AS record",
     )
-    errors = overlong.unionByName(unreadable, allowMissingColumns=True)
     warehouse.report("scan_errors", errors, "files or records cannot be read")
-    return census_csv.read_columns(blocks, dict.fromkeys(columns, "string"), ["file_id"])
+    types = dict.fromkeys(columns, "string")
+    return census_csv.read_columns(census_csv.blocks_of(opened), types, ["file_id"])
 
 
 def read_decimals(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,11 +56,11 @@ def infer_file_types(files: DataFrame) -> DataFrame:
     """Each file's columns, with the type that fits all their values and the number of values."""
     return (
         census_csv.cells(census_csv.read_blocks(files), ["file_id"])
-        .withColumn("value", csv_text.without_null_token(F.col("field")))
+        .withColumn("possible", csv_text.possible_types(F.col("field")))
         .groupBy("file_id", "ordinal", "column_name")
         .agg(
-            csv_text.inferred_type(F.col("value")).alias("inferred_type"),
-            F.count("value").alias("n_present"),
+            csv_text.inferred_type("possible").alias("inferred_type"),
+            F.count("possible").alias("n_present"),
         )
     )
 
@@ -76,8 +77,8 @@ def count_null_tokens(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame, dictionary: Dictionary) -> DataFrame:
     """How each readable file's header departs from the dictionary: missing, unknown, renamed."""
-    known = F.lit(dictionary.names)
-    required = F.lit([rule.name for rule in dictionary.rules if rule.is_required])
+    known = text_array(dictionary.names)
+    required = text_array(rule.name for rule in dictionary.rules if rule.is_required)
     renamings = F.zip_with(
         csv_text.upper_names("header"),
         "present_names",
@@ -112,11 +113,12 @@ def store_measures(files: DataFrame, dictionary: Dictionary, warehouse: Warehous
         lambda name: F.when(name.rlike(MEASURE_PATTERN), name),
     )
     blocks = census_csv.with_names(census_csv.read_blocks(files)).withColumns(
-        {"measures": measures, "code_place": census_csv.positions(["co_entidade"])}
+        {"measures": measures, "code_place": census_csv.positions(["co_entidade"])[0]}
     )
+    code = csv_text.parse_integer(census_csv.field_at(F.col("code_place")))
     amounts = (
         census_csv.records(blocks)
-        .withColumn("co_entidade", F.explode(census_csv.values_at("code_place", "bigint")))
+        .withColumn("co_entidade", census_csv.once(code))
         .where("NOT is_overlong AND co_entidade IS NOT NULL")
         .select(*keys, "co_entidade", "fields", F.posexplode("measures").alias("index", "measure"))
         .where("measure IS NOT NULL")
@@ -135,7 +137,7 @@ def validate(files: DataFrame, dictionary: Dictionary, warehouse: Warehouse) ->
     """
     opened = census_csv.open_files(files.withColumn("original", F.col("content")))
     blocks = census_csv.blocks_of(opened.drop("original"))
-    records = checkpoint(dictionary.read(blocks, ["file_id"]))
+    records = checkpoint(dictionary.read(blocks, ["file_id"], strict=True))
 
     accepted = records.where("fault IS NULL").select("file_id", *dictionary.columns)
     faulty = records.where("fault IS NOT NULL").select("file_id", "fault", "findings", "original.*")
@@ -149,7 +151,7 @@ def validate(files: DataFrame, dictionary: Dictionary, warehouse: Warehouse) ->
 
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
-        *(F.expr(f"count_if(fault = '{fault}') AS n_{fault}") for fault in ("overlong", *CHECKS)),
+        *(F.expr(f"count_if(fault = '{fault}') AS n_{fault}") for fault in FAULTS),
         F.expr("count_if(fault IS NULL) AS n_accepted"),
     )
     return (

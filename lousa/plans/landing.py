@@ -40,10 +40,10 @@ def land_typed(downloads: DataFrame, dictionary: Dictionary, warehouse: Warehous
     type goes to ``census_quarantine`` instead, with the columns and values at fault. Limits and
     codes are not checked, so that data tests can still see the values that break them.
     """
-    unpacked = archives.unpack(downloads, CENSUS_MEMBER, warehouse)
+    checked = archives.check(downloads, CENSUS_MEMBER, warehouse)
     keys = ["archive_id", "census_year"]
-    blocks = unpacked.blocks(unpacked.latest_sound())
-    records = checkpoint(dictionary.read(blocks, keys, ["bad_type"]))
+    blocks = checked.blocks(checked.latest_sound())
+    records = checkpoint(dictionary.read(blocks, keys))
     typed = records.where("fault IS NULL").select(*keys, *dictionary.columns)
     ill_typed = records.where("fault IS NOT NULL").select(*keys, "findings", "original.*")
     landed, _ = run_together(
@@ -79,9 +79,9 @@ def refresh_summary(
 
 
 def _screen(downloads: DataFrame, municipalities: DataFrame, warehouse: Warehouse) -> DataFrame:
-    unpacked = archives.unpack(downloads, CENSUS_MEMBER, warehouse)
+    checked = archives.check(downloads, CENSUS_MEMBER, warehouse)
     records = census_csv.read_columns(
-        unpacked.blocks(unpacked.latest_sound()),
+        checked.blocks(checked.latest_sound()),
         dict.fromkeys(STAGED_COLUMNS, "bigint"),
         ["archive_id", "census_year"],
         fallbacks={"qt_mat_total": "qt_alunos"},

@@ -35,7 +35,7 @@ def run_day(
     def read_typed(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
         last_id = loader.records().agg(F.max("record_id")).first()[0] if loader.has_run() else 0
         record_id = F.monotonically_increasing_id() + (last_id or 0) + 1
-        typed = dictionary.read(blocks, keep, ["bad_type"])
+        typed = dictionary.read(blocks, keep)
         return typed.withColumns({"record_id": record_id, "loaded_at": end_of_day})
 
     loader = ArchiveLoader(warehouse, read_typed)

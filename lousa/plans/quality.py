@@ -136,14 +136,8 @@ def _row_tests(dictionary: Dictionary, columns: Sequence[str]) -> Iterator[tuple
     present = {name.upper() for name in columns}
     for rule in dictionary.rules:
         value = quoted(rule.name) if rule.name in present else "NULL"
-        if rule.is_required:
-            yield "not_null", rule.name, f"{value} IS NULL"
-        limits = {"<": rule.min_value, ">": rule.max_value}
-        if beyond := [f"{value} {s} double('{n}')" for s, n in limits.items() if n is not None]:
-            yield "in_range", rule.name, " OR ".join(beyond)
-        if rule.codes is not None:
-            unlisted = [f"{value} IS NOT NULL", *(f"{value} <> {code}" for code in rule.codes)]
-            yield "accepted_values", rule.name, " AND ".join(unlisted)
+        for test_name, condition in rule.tests(value):
+            yield test_name, rule.name, condition
     stage_sum = " + ".join(f"CAST({column} AS DECIMAL(20))" for column in STAGES.values())
     yield "stage_sum", "QT_MAT_TOTAL", f"qt_mat_total <> {stage_sum}"
 

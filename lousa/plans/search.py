@@ -10,9 +10,10 @@ from lousa.functions.text import fold, fold_case, words
 from lousa.operators import explore
 from lousa.operators.joins import lookup
 from lousa.operators.ordering import first, top
+from lousa.operators.ranking import best_by_shared_words
 from lousa.operators.records import current_records
 from lousa.operators.similarity import closest_spellings
-from lousa.operators.text_index import best_by_shared_words, count_containing
+from lousa.operators.substrings import count_containing
 from lousa.session import checkpoint
 
 # Non-empty terms of letters, digits and spaces, joined by "|".
@@ -148,24 +149,27 @@ def look_up_spellings(
     ``distance`` is the Levenshtein distance and ``n_tied`` the number of schools at it, of which
     the smallest code is given. Searches without a school in reach have nulls and 0.
     """
-    spelling = [*_PLACE, "name"]
-
-    def distinct_names(rows: DataFrame, key: str) -> DataFrame:
-        named = rows.where("co_municipio IS NOT NULL AND name <> ''").groupBy(*spelling)
-        return checkpoint(named.agg(F.min(key).alias("item"), F.count("*").alias("n")))
-
+    spelling = ["name", *_PLACE]
     asked = searches.select("search_id", *_PLACE, fold("wanted_name").alias("name"))
-    wanted = distinct_names(asked, "search_id")
-    known = distinct_names(
-        current_records(schools, year).withColumn("name", fold("no_entidade")), "co_entidade"
+    borne = current_records(schools, year).select(
+        "co_entidade", *_PLACE, fold("no_entidade").alias("name")
     )
-    pairs = closest_spellings(wanted, known, _PLACE, max_distance)
+    names = checkpoint(
+        borne.unionByName(asked, allowMissingColumns=True)
+        .groupBy(*spelling)
+        .agg(F.min("co_entidade").alias("co_entidade"), F.count("co_entidade").alias("n_schools"))
+        .withColumns({"item": F.monotonically_increasing_id(), "is_known": F.expr("n_schools > 0")})
+    ).where("co_municipio IS NOT NULL AND name <> ''")
+
+    exact = names.where("is_known").selectExpr("item", "item AS other_item", "0 AS distance")
+    pairs = exact.union(closest_spellings(names, _PLACE, max_distance))
     per_distance = (
-        lookup(pairs, known.selectExpr("item AS other_item", "n"), ["other_item"])
+        lookup(pairs, names.withColumnRenamed("item", "other_item"), ["other_item"])
         .groupBy("item", "distance")
-        .agg(F.min("other_item").alias("co_entidade"), F.sum("n").alias("n_tied"))
+        .agg(F.min("co_entidade").alias("co_entidade"), F.sum("n_schools").alias("n_tied"))
     )
-    answers = first(per_distance, ["item"], ["distance"]).join(wanted, "item")
+    closest = first(per_distance, ["item"], ["distance"])
+    answers = closest.join(names.select("item", *spelling), "item")
     return lookup(asked, answers, spelling, "left").selectExpr(
         "search_id", "co_entidade", "distance", "zeroifnull(n_tied) AS n_tied"
     )

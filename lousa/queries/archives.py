@@ -76,11 +76,11 @@ def size_mib(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_read_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course files of all archives as one table."""
-    unpacked = archives.unpack(
+    checked = archives.check(
         _downloads(spark, data_dir), COURSE_MEMBER, Warehouse.scratch(spark, "courses")
     )
     types = {"co_entidade": "bigint", "no_curso": "string", "qt_mat_curso": "bigint"}
-    return census_csv.read_columns(unpacked.blocks(), types, ["archive_id", "census_year"])
+    return census_csv.read_columns(checked.blocks(), types, ["archive_id", "census_year"])
 
 
 def archive_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

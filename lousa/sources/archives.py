@@ -2,9 +2,12 @@
 
 A table of *downloads* has one row per attempt: ``archive_id``, ``url``, ``census_year``,
 ``fetched_at``, ``http_status``, and the body, either as binary ``content`` or as the ``path`` of a
-landed file. A compressed member can only be inflated from start to end, so one task streams it
-into blocks; checking and parsing the blocks is then shared by all tasks. Member names never
-become file names, so a hostile path in an archive cannot write anywhere.
+landed file.
+
+A member can only be inflated from start to end, and its checksum comes last. So a first pass
+streams through every member and keeps just a verdict. A second inflates only the members that are
+sound and wanted, and cuts them into blocks that all tasks parse. Nothing inflated is stored, and
+member names never become file names, so a hostile path in an archive cannot write anywhere.
 """
 
 import hashlib
@@ -13,7 +16,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
@@ -22,16 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
-from lousa.functions.numbers import size_mib, sum_or_zero
-from lousa.operators.joins import lookup
+from lousa.functions.numbers import size_mib
 from lousa.operators.ordering import latest
-from lousa.sources import census_csv, files
+from lousa.sources import census_csv, csv_stream, files
 from lousa.sources.files import Values
 from lousa.sources.warehouse import Warehouse
 
 DOWNLOAD_COLUMNS = ("archive_id", "url", "census_year", "fetched_at", "http_status")
 DOWNLOAD_ORDER = ("fetched_at", "archive_id")
-VERDICT_TABLE = "download_verdicts"
 
 # What the ZIP reader and its codecs raise for damaged, encrypted or unsupported data.
 _DAMAGE = (
@@ -44,7 +45,10 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_OUTCOME_SCHEMA = "fault string, cause string, n_bytes bigint, members array<string>, sha256 string"
+_OUTCOME_SCHEMA = (
+    "fault string, cause string, n_bytes bigint, members array<string>, header binary, "
+    "n_records bigint, n_overlong bigint, sha256 string"
+)
 _VERDICT_AND_ERROR = """CASE
     WHEN http_status IS NULL THEN array('no_response', 'the request got no response')
     WHEN http_status <> 200 THEN array('http_error', concat('HTTP status ', http_status))
@@ -56,11 +60,12 @@ END"""
 
 
 @dataclass(frozen=True)
-class Unpacked:
-    """One member of many downloads: a verdict per download and the blocks that came out."""
+class CheckedDownloads:
+    """Downloads with a verdict on one of their members, as ``check`` returns them."""
 
+    downloads: DataFrame
+    member: str
     verdicts: DataFrame
-    _blocks: DataFrame
 
     def sound(self) -> DataFrame:
         """The verdicts of the downloads whose member can be loaded."""
@@ -76,15 +81,16 @@ class Unpacked:
             *DOWNLOAD_COLUMNS, "verdict", "error"
         )
 
-    def blocks(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The census CSV blocks of the ``chosen`` sound downloads, by default of all."""
-        wanted = self.sound()
-        if chosen is not None:
-            wanted = wanted.join(chosen.select("archive_id"), "archive_id", "left_semi")
-        # Joining block by block keeps a huge archive spread out. In a semi join Spark cannot
-        # mistake the well-compressed blocks for the side to broadcast.
-        numbers = wanted.selectExpr("archive_id", "explode(sequence(0, last_block_no)) AS block_no")
-        return self._blocks.join(numbers, numbers.columns, "left_semi").drop("block_no")
+    def blocks(
+        self, chosen: DataFrame | None = None, block_bytes: int = csv_stream.BLOCK_BYTES
+    ) -> DataFrame:
+        """The member's census CSV blocks, from some ``chosen`` sound downloads or from all."""
+        chosen = self.sound() if chosen is None else chosen
+        wanted = self.downloads.join(chosen.select("archive_id"), "archive_id", "left_semi")
+        cut = partial(_cut_member, block_bytes=block_bytes)
+        return census_csv.decode_blocks(
+            _for_each_member(wanted, self.member, cut, csv_stream.RAW_BLOCK_SCHEMA)
+        )
 
 
 def is_csv(member: Column) -> Column:
@@ -95,7 +101,7 @@ def is_csv(member: Column) -> Column:
 def land(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each body to the folder ``archives``, and store its path and size as a table."""
     path = F.concat(F.lit(warehouse.folder("archives") + "/"), "archive_id", F.lit(".zip"))
-    landed = files.write_contents(downloads.withColumn("path", path).hint("rebalance"))
+    landed = files.write_contents(downloads.withColumn("path", path))
     return warehouse.table("landed_archives").replace(
         landed.withColumn("size_mib", size_mib(F.col("n_bytes")))
     )
@@ -128,28 +134,32 @@ def judge(downloads: DataFrame, member: str) -> DataFrame:
     Also returned are an ``error`` message, the archive's ``n_bytes`` and ``members``, and the
     member's ``header``, ``n_records`` and ``sha256``.
     """
-    return _verdicts(_checked_blocks(downloads, member, census_csv.BLOCK_BYTES))
+    return (
+        _for_each_member(downloads, member, _examine_archive, _OUTCOME_SCHEMA)
+        .withColumn("header", census_csv.decode_header("header"))
+        .withColumn("has_header", csv_text.is_usable_header(F.col("header")))
+        .withColumn("finding", F.expr(_VERDICT_AND_ERROR))
+        .selectExpr(
+            *DOWNLOAD_COLUMNS,
+            "finding[0] AS verdict",
+            "finding[1] AS error",
+            "n_bytes",
+            "members",
+            "header",
+            "IF(finding[0] = 'sound', n_records, NULL) AS n_records",
+            "sha256",
+        )
+    )
 
 
-def unpack(
-    downloads: DataFrame,
-    member: str,
-    warehouse: Warehouse,
-    block_bytes: int = census_csv.BLOCK_BYTES,
-) -> Unpacked:
-    """Inflate one member of every download, once, and ``judge`` the downloads.
+def check(downloads: DataFrame, member: str, warehouse: Warehouse) -> CheckedDownloads:
+    """``judge`` the downloads and store the outcome as ``download_verdicts``.
 
-    The verdicts are stored as ``download_verdicts``, where each unsound download has its
-    ``error``. Unsound downloads are also logged as an error, but do not stop the job.
+    Each unsound download has its ``error`` there. They are logged too, but do not stop the job.
     """
-    staged = warehouse.table("unpacked_blocks").replace(
-        _checked_blocks(downloads, member, block_bytes)
-    )
-    verdicts = warehouse.report(VERDICT_TABLE, _verdicts(staged), "downloads are unsound")
-    blocks = staged.where("n_records > 0").select(
-        "archive_id", "block_no", "url", "census_year", "header", "records"
-    )
-    return Unpacked(verdicts, blocks)
+    verdicts = judge(downloads, member)
+    stored = warehouse.report("download_verdicts", verdicts, "downloads are unsound")
+    return CheckedDownloads(downloads, member, stored)
 
 
 def _bodies(downloads: DataFrame) -> tuple[DataFrame, str]:
@@ -159,50 +169,17 @@ def _bodies(downloads: DataFrame) -> tuple[DataFrame, str]:
     return files.spread(downloads), "path"
 
 
-def _checked_blocks(downloads: DataFrame, member: str, block_bytes: int) -> DataFrame:
-    """Every download's blocks, and one more row for it that tells how unpacking ended."""
+def _for_each_member(
+    downloads: DataFrame, member: str, handle: Callable[..., Iterator[Values]], schema: str
+) -> DataFrame:
     downloads, body = _bodies(downloads)
+    year = F.col("census_year").cast("string")
     requests = downloads.select(
         *DOWNLOAD_COLUMNS,
         F.when(F.col("http_status") == 200, F.col(body)).alias(body),
-        F.replace(F.lit(member), F.lit("{year}"), F.col("census_year").cast("string")).alias(
-            "member"
-        ),
-    )
-    raw = files.for_each_file(
-        requests,
-        partial(_read_member, block_bytes=block_bytes),
-        [body, "member"],
-        f"{census_csv.RAW_BLOCK_SCHEMA}, {_OUTCOME_SCHEMA}",
-    )
-    return census_csv.decode_blocks(raw).withColumns(
-        {
-            "n_records": F.array_size("records"),
-            "n_overlong": F.array_size(census_csv.overlong_records()),
-        }
-    )
-
-
-def _verdicts(blocks: DataFrame) -> DataFrame:
-    outcome = ("fault", "cause", "n_bytes", "members", "sha256", "header")
-    per_download = blocks.groupBy(*DOWNLOAD_COLUMNS).agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in outcome),
-        sum_or_zero("n_records").alias("n_records"),
-        sum_or_zero("n_overlong").alias("n_overlong"),
-        F.max("block_no").alias("last_block_no"),
-    )
-    judged = per_download.withColumn("has_header", csv_text.is_usable_header(F.col("header")))
-    return judged.withColumn("finding", F.expr(_VERDICT_AND_ERROR)).selectExpr(
-        *DOWNLOAD_COLUMNS,
-        "finding[0] AS verdict",
-        "finding[1] AS error",
-        "n_bytes",
-        "members",
-        "header",
-        "IF(finding[0] = 'sound', n_records, NULL) AS n_records",
-        "sha256",
-        "last_block_no",
+        F.replace(F.lit(member), F.lit("{year}"), year).alias("member"),
     )
+    return files.for_each_file(requests, handle, [body, "member"], schema)
 
 
 def _read_directory(**body) -> Iterator[Values]:
@@ -216,38 +193,39 @@ def _read_directory(**body) -> Iterator[Values]:
         yield {"member": entry.orig_filename, "n_bytes": entry.file_size}
 
 
-def _read_member(member: str, block_bytes: int, **body) -> Iterator[Values]:
-    """Stream a member's raw blocks, then the outcome: its checksum is only known at the end."""
+def _cut_member(member: str, block_bytes: int, **body) -> Iterator[Values]:
+    with files.open_file(**body) as file, zipfile.ZipFile(file).open(member) as inflated:
+        for block in csv_stream.cut_blocks(inflated, block_bytes):
+            yield block._asdict()
+
+
+def _examine_archive(member: str, **body) -> Iterator[Values]:
     with files.open_file(**body) as file:
         try:
             archive = zipfile.ZipFile(file)
         except _DAMAGE as damage:
             yield {"fault": "not_zip", "cause": str(damage)}
             return
-        entries = {entry.orig_filename: entry for entry in archive.infolist()}
-        if member in entries:
-            outcome = yield from _inflate(archive, entries[member], block_bytes)
-        else:
-            outcome = {"fault": "member_missing", "cause": f"no member {member}"}
-        members = [entry.orig_filename for entry in archive.infolist()]
-        yield {**outcome, "members": members, "n_bytes": file.seek(0, io.SEEK_END)}
+        yield {
+            **_examine_member(archive, member),
+            "members": [entry.orig_filename for entry in archive.infolist()],
+            "n_bytes": file.seek(0, io.SEEK_END),
+        }
 
 
-def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int):
+def _examine_member(archive: zipfile.ZipFile, member: str) -> Values:
+    if member not in archive.namelist():
+        return {"fault": "member_missing", "cause": f"no member {member}"}
+    entry = archive.getinfo(member)
+    if entry.header_offset < 0:
+        return {"fault": "member_corrupt", "cause": "the member starts before the archive does"}
     # Storage failures must fail the task so that it is retried, but bzip2 reports damage alike.
     damages = (*_DAMAGE, OSError) if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE
     try:
         with archive.open(entry) as inflated:
-            stream = _DigestingReader(inflated)
-            try:
-                yield from census_csv.cut_blocks(stream, block_bytes)
-            except census_csv.UnclosedQuoteError as error:
-                for _ in files.read_chunks(stream):
-                    pass
-                return {"fault": "csv_unreadable", "cause": str(error)}
+            return _examine_csv(_DigestingReader(inflated))
     except damages as damage:
         return {"fault": "member_corrupt", "cause": str(damage)}
-    return {"sha256": stream.digest.hexdigest()}
 
 
 class _DigestingReader:
@@ -261,3 +239,18 @@ class _DigestingReader:
         chunk = self._stream.read(size)
         self.digest.update(chunk)
         return chunk
+
+
+def _examine_csv(stream: _DigestingReader) -> Values:
+    found = {"header": None, "n_records": 0, "n_overlong": 0}
+    try:
+        for block in csv_stream.cut_blocks(stream):
+            found["header"] = block.header
+            found["n_records"] += block.count_records()
+            found["n_overlong"] += block.count_overlong()
+    except csv_stream.UnclosedQuoteError as error:
+        # A wrong checksum is the graver fault, and shows only at the end.
+        for _ in files.read_chunks(stream):
+            pass
+        return {"fault": "csv_unreadable", "cause": str(error)}
+    return {**found, "sha256": stream.digest.hexdigest()}

@@ -6,31 +6,18 @@ identifying columns, its ``header`` (the names as written) and ``records`` (some
 written). Blocks are spread over the cluster, so one huge file is parsed by many tasks.
 """
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from typing import BinaryIO
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
-from lousa.functions.text import quoted
-from lousa.operators.joins import lookup
-from lousa.session import checkpoint, collect_metadata
+from lousa.functions.text import quoted, text_array
+from lousa.session import collect_metadata
+from lousa.sources.csv_stream import BLOCK_BYTES, RAW_BLOCK_SCHEMA, cut_blocks
 from lousa.sources.files import Values, for_each_file, open_file, spread
 
-BLOCK_BYTES = 256 * 1024
 BLOCK_RECORDS = 1000
-RAW_BLOCK_SCHEMA = "block_no bigint, header binary, text binary"
-
-# A longer record would not fit into a Spark value.
-_MAX_RECORD_BYTES = 1024**3
-_HEADER = re.compile(rf"(?:\r?\n)*+({csv_text.RECORD})".encode())
-_WHOLE_LINES = re.compile(rf'(?:(?:[^"\n]*+{csv_text.QUOTE})*+[^"]*\n)*+'.encode())
-
-
-class UnclosedQuoteError(Exception):
-    """A quoted field does not end."""
 
 
 def open_files(files: DataFrame) -> DataFrame:
@@ -74,54 +61,45 @@ def read_stored_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     ``n_before`` counts the file's records in earlier blocks. An unclosed quote fails the job.
     """
 
-    def cut(source: str) -> Iterator[Values]:
-        with open_file(source) as stream:
-            yield from cut_blocks(stream, block_bytes)
+    def cut(path: str) -> Iterator[Values]:
+        n_before = 0
+        with open_file(path) as stream:
+            for block in cut_blocks(stream, block_bytes):
+                yield {**block._asdict(), "n_before": n_before}
+                n_before += block.count_records()
 
-    sources = spread(files).withColumn("source", F.col("path"))
-    blocks = checkpoint(decode_blocks(for_each_file(sources, cut, ["source"], RAW_BLOCK_SCHEMA)))
-    n_so_far = F.sum("n").over(Window.partitionBy("path").orderBy("block_no"))
-    offsets = blocks.select("path", "block_no", F.size("records").alias("n")).select(
-        "path", "block_no", (n_so_far - F.col("n")).alias("n_before")
-    )
-    return lookup(blocks, offsets, ["path", "block_no"]).drop("block_no")
-
-
-def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Values]:
-    """Cut a byte stream at line ends outside quotes, giving rows of ``RAW_BLOCK_SCHEMA``."""
-    header = None
-    for block_no, text in enumerate(_whole_lines(stream, block_bytes)):
-        if header is None and (first_line := _HEADER.match(text)):
-            header, text = first_line[1], text[first_line.end() :]
-        if header is not None:
-            yield {"block_no": block_no, "header": header, "text": text}
+    raw = for_each_file(spread(files), cut, ["path"], f"{RAW_BLOCK_SCHEMA}, n_before bigint")
+    return decode_blocks(raw)
 
 
 def decode_blocks(raw: DataFrame) -> DataFrame:
     """Spread rows of ``RAW_BLOCK_SCHEMA`` evenly over the cluster and turn them into blocks."""
-    header = csv_text.split_fields(F.decode("header", csv_text.ENCODING))
-    lines = csv_text.split_records(F.decode("text", csv_text.ENCODING))
-    return raw.hint("rebalance").withColumns({"header": header, "records": lines}).drop("text")
+    decoded = {
+        "header": decode_header("header"),
+        "records": csv_text.split_records(F.decode("text", csv_text.ENCODING)),
+    }
+    return raw.hint("rebalance").withColumns(decoded).drop("text")
 
 
-def positions(columns: Sequence[str]) -> Column:
-    """Where each of ``columns`` first is among a block's ``names``, from 1; null if it is not."""
-    wanted = F.lit([column.upper() for column in columns]).cast("array<string>")
-    return F.transform(wanted, lambda n: F.nullifzero(F.array_position("names", n)).cast("int"))
+def decode_header(line: str) -> Column:
+    """The names, as written, in a column that holds a header line's bytes."""
+    return csv_text.split_fields(F.decode(line, csv_text.ENCODING))
 
 
-def values_at(places: Column | str, data_type: str) -> Column:
-    """A record's fields at some ``positions``, typed; absent and lacking ones are null.
+def with_names(blocks: DataFrame, name_of: Callable[[Column], Column] = F.upper) -> DataFrame:
+    """Add ``names``, by which the header's columns are looked up; by default in upper case."""
+    return blocks.withColumn("names", once(F.transform("header", lambda name: name_of(name))))
 
-    One loop over an array stays fast for hundreds of columns, whereas an expression per column
-    makes a generated method too long for the JVM to compile.
-    """
-    return F.transform(places, lambda at: csv_text.parse(F.try_element_at("fields", at), data_type))
+
+def positions(columns: Sequence[str]) -> Column:
+    """Where each of ``columns`` first is among a block's ``names``, from 1; null if it is not."""
+    wanted = text_array(column.upper() for column in columns)
+    return F.transform(wanted, lambda n: F.nullifzero(F.array_position("names", n)).cast("int"))
 
 
-def with_names(blocks: DataFrame) -> DataFrame:
-    """Add ``names``, the header in upper case."""
-    return blocks.withColumn("names", once(csv_text.upper_names("header")))
+def field_at(position: Column) -> Column:
+    """A record's field at one of the ``positions``; null if it is absent or lacking."""
+    return F.try_element_at("fields", position)
 
 
 def records(blocks: DataFrame) -> DataFrame:
@@ -131,29 +109,30 @@ def records(blocks: DataFrame) -> DataFrame:
     and ``is_overlong`` tells whether a non-empty one lies beyond the header.
     """
     return (
-        blocks.selectExpr("*", "posexplode(records) AS (record_index, record)")
+        blocks.withColumn("n_columns", F.size("header"))
+        .selectExpr("*", "posexplode(records) AS (record_index, record)")
         .withColumn("fields", once(csv_text.split_fields(F.col("record"))))
-        .withColumn("is_overlong", csv_text.is_overlong(F.col("fields"), F.size("header")))
+        .withColumn("is_overlong", csv_text.is_overlong(F.col("fields"), F.col("n_columns")))
         .drop("records", "record")
     )
 
 
-def read_columns(
-    blocks: DataFrame,
-    types: Mapping[str, str],
-    keep: Sequence[str],
-    fallbacks: Mapping[str, str] | None = None,
+def typed_records(
+    named: DataFrame, types: Mapping[str, str], fallbacks: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The ``keep`` columns and the named, typed fields of every record that is not overlong.
+    """The ``records`` of blocks ``with_names``, and a struct ``typed`` with the wanted columns.
+
+    ``fallbacks`` gives the name to read instead in files that lack a column. Text that does not
+    fit its type is null, and ``ill_typed`` lists the positions of such fields.
 
-    Columns are found by each file's own header, ignoring case. ``fallbacks`` gives the name to
-    read instead in files that lack a column. Text that does not fit its type is null.
+    The columns of a type are parsed in one loop. That stays fast for hundreds of them, whereas an
+    expression per column makes a generated method too long for the JVM to compile.
     """
     by_type: dict[str, list[str]] = {}
-    columns = []
+    typed = []
     for name, data_type in types.items():
         alike = by_type.setdefault(data_type, [])
-        columns.append(f"{data_type}_values[{len(alike)}] AS {quoted(name)}")
+        typed.append(f"parsed.{data_type}[{len(alike)}] AS {quoted(name)}")
         alike.append(name)
 
     def places(names: list[str]) -> Column:
@@ -162,46 +141,65 @@ def read_columns(
         instead = positions([fallbacks.get(name, name) for name in names])
         return F.zip_with(positions(names), instead, lambda at, or_at: F.coalesce(at, or_at))
 
-    located = with_names(blocks).withColumns(
-        {f"{data_type}_places": places(names) for data_type, names in by_type.items()}
+    def parsed(data_type: str) -> Column:
+        return F.transform(
+            f"{data_type}_places", lambda at: csv_text.parse(field_at(at), data_type)
+        ).alias(data_type)
+
+    def misfits(data_type: str) -> Column:
+        values = F.col(f"parsed.{data_type}")
+        return F.filter(
+            f"{data_type}_places",
+            lambda at, index: values[index].isNull() & ~csv_text.is_null_token(field_at(at)),
+        )
+
+    located = named.withColumns({f"{t}_places": places(names) for t, names in by_type.items()})
+    ill_typed = F.concat(
+        F.array().cast("array<int>"), *(misfits(t) for t in by_type if t != "string")
     )
-    rows = records(located).where("NOT is_overlong")
-    for data_type in by_type:
-        values = values_at(f"{data_type}_places", data_type)
-        rows = rows.withColumn(f"{data_type}_values", once(values))
-    return rows.selectExpr(*keep, *columns)
+    return (
+        records(located)
+        .withColumn("parsed", once(F.struct(*map(parsed, by_type))))
+        .withColumns({"typed": F.expr(f"struct({', '.join(typed)})"), "ill_typed": ill_typed})
+    )
+
+
+def read_columns(
+    blocks: DataFrame,
+    types: Mapping[str, str],
+    keep: Sequence[str],
+    fallbacks: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The ``keep`` columns and the named, typed fields of every record that is not overlong.
+
+    Columns are found by each file's own header, ignoring case; see ``typed_records``.
+    """
+    rows = typed_records(with_names(blocks), types, fallbacks)
+    return rows.where("NOT is_overlong").select(*keep, "typed.*")
 
 
 def read_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every ``record`` as a map from upper-case header name to text, which suits any layout."""
-    texts = values_at(F.expr("sequence(1, size(names))"), "string")
+    texts = F.transform("names", lambda _, index: csv_text.parse(F.get("fields", index), "string"))
     rows = records(with_names(blocks)).where("NOT is_overlong")
     return rows.select(*keep, F.map_from_arrays("names", texts).alias("record"))
 
 
-def infer_types(blocks: DataFrame) -> dict[str, str]:
-    """One type per upper-case column name, decided from all its values in all files."""
-    columns = cells(blocks, []).groupBy(F.upper("column_name").alias("name"))
-    described = columns.agg(
-        csv_text.inferred_type(csv_text.without_null_token(F.col("field"))).alias("data_type"),
-        F.min("ordinal").alias("ordinal"),
-    )
-    found = sorted(collect_metadata(described, "column names"), key=lambda c: (c.ordinal, c.name))
-    return {column.name: column.data_type for column in found}
-
-
 def keep_records(blocks: DataFrame, column: str, code: int) -> DataFrame:
-    """Reduce blocks to the records whose ``column``, read as an integer, equals ``code``."""
+    """Reduce blocks to the records whose ``column``, read as an integer, equals ``code``.
+
+    A record that has neither the code's digits nor a quote is dropped without being split.
+    """
 
     def has_code(record: Column) -> Column:
         field = F.try_element_at(csv_text.split_fields(record), F.col("position"))
-        return csv_text.parse_integer(field) == code
+        is_possible = record.contains(str(abs(code))) | record.contains('"')
+        return is_possible & (csv_text.parse_integer(field) == code)
 
     return (
         with_names(blocks)
-        .withColumn("position", once(positions([column])[0]))
+        .withColumn("position", F.explode(positions([column])))
         .withColumn("records", once(F.filter("records", has_code)))
-        .where("size(records) > 0")
         .drop("names", "position")
     )
 
@@ -228,8 +226,22 @@ def cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def infer_types(blocks: DataFrame) -> dict[str, str]:
+    """One type per upper-case column name, decided from all its values in all blocks."""
+    described = (
+        cells(blocks, [])
+        .groupBy(F.upper("column_name").alias("name"))
+        .agg(
+            csv_text.inferred_type(csv_text.possible_types(F.col("field"))).alias("data_type"),
+            F.min("ordinal").alias("ordinal"),
+        )
+    )
+    found = sorted(collect_metadata(described, "column names"), key=lambda c: (c.ordinal, c.name))
+    return {column.name: column.data_type for column in found}
+
+
 def overlong_records() -> Column:
-    """A block's overlong records as written. Only those with enough separators are split."""
+    """Those of a row's ``records`` that are overlong. Only those with enough ``;`` are split."""
     n_columns = F.size("header")
 
     def is_overlong(record: Column) -> Column:
@@ -244,18 +256,3 @@ def overlong_records() -> Column:
 def once(value: Column) -> Column:
     """Select a costly ``value`` so that later filters reuse it rather than compute it again."""
     return F.explode(F.array(value))
-
-
-def _whole_lines(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
-    pending = b""
-    while chunk := stream.read(max(block_bytes, len(pending))):
-        pending += chunk
-        if end := _WHOLE_LINES.match(pending).end():
-            yield pending[:end]
-            pending = pending[end:]
-        if len(pending) >= _MAX_RECORD_BYTES:
-            raise UnclosedQuoteError(f"a record does not end within {_MAX_RECORD_BYTES} bytes")
-    if pending:
-        if not _WHOLE_LINES.fullmatch(pending + b"\n"):
-            raise UnclosedQuoteError("a quoted field does not end")
-        yield pending

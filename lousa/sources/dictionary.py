@@ -1,37 +1,27 @@
 """The publisher's data dictionary, and reading census CSV by its rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lousa.functions import csv_text
-from lousa.functions.text import quoted
+from lousa.functions.text import quoted, text_array
 from lousa.session import collect_metadata
 from lousa.sources import census_csv
-from lousa.sources.census_csv import once
 from lousa.sources.tables import read_table
 
-# When a record's value for a ``rule`` fails each check, gravest first.
-_TEXT = "string_values[rule.index]"
-_INTEGER, _DECIMAL = "bigint_values[rule.index]", "double_values[rule.index]"
-_FAILS = {
-    "bad_type": f"rule.is_number AND nvl({_INTEGER}, {_DECIMAL}) IS NULL AND {_TEXT} IS NOT NULL",
-    "missing": f"rule.is_required AND {_TEXT} IS NULL",
-    "out_of_domain": " OR ".join(
-        f"{number} IS NOT NULL AND ({number} < rule.min_value OR {number} > rule.max_value "
-        f"OR NOT array_contains(rule.codes, {number}))"
-        for number in (_INTEGER, _DECIMAL)
-    ),
-}
-CHECKS = tuple(_FAILS)
+# What can be wrong with a record, gravest first.
+FAULTS = ("overlong", "bad_type", "missing", "out_of_domain")
 
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """What the dictionary says about one column. Limits are inclusive; ``None`` sets none."""
+    """What the dictionary says about one column. Limits are inclusive; ``None`` sets none.
+
+    ``labels`` has the allowed codes with their meanings, or is ``None`` if any value is allowed.
+    """
 
     name: str
     data_type: str
@@ -41,10 +31,19 @@ class ColumnRule:
     former_names: tuple[str, ...] = ()
     labels: dict[int, str | None] | None = None
 
-    @property
-    def codes(self) -> list[int] | None:
-        """The allowed values, or ``None`` if any value is allowed."""
-        return None if self.labels is None else sorted(self.labels)
+    def tests(self, value: str) -> Iterator[tuple[str, str]]:
+        """The name of each test that applies, and the SQL under which ``value`` fails it."""
+        if self.is_required:
+            yield "not_null", f"{value} IS NULL"
+        if self.data_type == "string":
+            return
+        limits = {"<": self.min_value, ">": self.max_value}
+        if beyond := [f"{value} {s} double('{n}')" for s, n in limits.items() if n is not None]:
+            yield "in_range", " OR ".join(beyond)
+        if self.labels:
+            yield "accepted_values", f"{value} NOT IN ({', '.join(map(str, self.labels))})"
+        elif self.labels is not None:
+            yield "accepted_values", f"{value} IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -84,58 +83,48 @@ class Dictionary:
         labels = next((rule.labels for rule in self.rules if rule.name == column.upper()), None)
         return _translate(F.col(column), labels or {})
 
-    def read(
-        self, blocks: DataFrame, keep: Sequence[str], checks: Sequence[str] = CHECKS
-    ) -> DataFrame:
+    def read(self, blocks: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
         """Every record with the ``keep`` columns and all dictionary ``columns``, typed.
 
-        A header name stands for the column that has or had it; the leftmost wins. ``findings``
-        has one ``(fault, column_name, value)`` per value that fails one of the ``checks``.
-        ``fault`` is ``overlong``, else the first check that failed, else null. A record with a
-        fault keeps its ``original`` header and fields.
+        A header name stands for the column that has or had it; the leftmost wins. Types are always
+        checked; required columns, limits and codes only if ``strict``. ``findings`` has one
+        ``(fault, column_name, value)`` per failed check, and ``fault`` is the first of ``FAULTS``
+        that applies, or null. A record with a fault keeps its ``original`` header and fields.
         """
-        named = blocks.withColumn("names", once(F.transform("header", self.present_name)))
-        rows = census_csv.records(named.withColumn("places", census_csv.positions(self.names)))
-        rows = rows.withColumn("string_values", once(census_csv.values_at("places", "string")))
-        for data_type in ("bigint", "double"):
-            rows = rows.withColumn(f"{data_type}_values", once(self._numbers(data_type)))
-
-        fault = F.coalesce(
-            F.when(F.col("is_overlong"), "overlong"),
-            *(F.when(F.array_contains("findings.fault", check), check) for check in checks),
+        types = {rule.name.lower(): rule.data_type for rule in self.rules}
+        rows = census_csv.typed_records(census_csv.with_names(blocks, self.present_name), types)
+        findings = F.transform(
+            "ill_typed", lambda at: _finding("bad_type", F.element_at("names", at))
         )
-        typed = [
-            f"{rule.data_type}_values[{index}] AS {column}"
-            for index, (rule, column) in enumerate(zip(self.rules, self.columns))
-        ]
+        if strict:
+            findings = F.concat(
+                findings,
+                self._failures("missing", {"not_null"}),
+                self._failures("out_of_domain", {"in_range", "accepted_values"}),
+            )
         return (
-            rows.withColumn("findings", once(self._findings(checks)))
-            .withColumn("fault", fault)
+            rows.withColumn("findings", census_csv.once(findings))
+            .withColumn("fault", F.expr("IF(is_overlong, 'overlong', get(findings, 0).fault)"))
             .selectExpr(
                 *keep,
-                *typed,
+                "typed.*",
                 "fault",
                 "findings",
                 "IF(fault IS NULL, NULL, struct(header, fields)) AS original",
             )
         )
 
-    def _numbers(self, data_type: str) -> Column:
-        """A record's values of one number type, with nulls in the places of other columns."""
-        return F.zip_with(
-            "string_values",
-            F.expr(f"array({', '.join(str(r.data_type == data_type) for r in self.rules)})"),
-            lambda text, has_type: F.when(has_type, csv_text.parse(text, data_type)),
-        )
-
-    def _findings(self, checks: Sequence[str]) -> Column:
-        rules = ", ".join(_as_sql(index, rule) for index, rule in enumerate(self.rules))
-        branches = " ".join(f"WHEN {_FAILS[check]} THEN '{check}'" for check in checks)
-        fault = f"CASE {branches} END"
-        return F.expr(
-            f"transform(filter(array({rules}), rule -> {fault} IS NOT NULL), "
-            f"rule -> struct({fault} AS fault, rule.name AS column_name, {_TEXT} AS value))"
-        )
+    def _failures(self, fault: str, test_names: set[str]) -> Column:
+        """A finding for each column whose typed value fails one of the named tests."""
+        failed_rules = [
+            f"IF({condition}, {index}, NULL)"
+            for index, (rule, column) in enumerate(zip(self.rules, self.columns, strict=True))
+            for test_name, condition in rule.tests(f"typed.{column}")
+            if test_name in test_names
+        ]
+        indexes = F.expr(f"array_compact(CAST(array({', '.join(failed_rules)}) AS ARRAY<INT>))")
+        names = text_array(self.names)
+        return F.transform(indexes, lambda index: _finding(fault, names[index]))
 
 
 def read_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
@@ -159,16 +148,10 @@ def _rule(row: Row) -> ColumnRule:
     )
 
 
-def _as_sql(index: int, rule: ColumnRule) -> str:
-    def limit(value: float | None) -> str:
-        return "double(NULL)" if value is None else f"double('{value}')"
-
-    codes = "NULL" if rule.codes is None else f"array({', '.join(map(str, rule.codes))})"
-    return (
-        f"struct({index} AS index, string(X'{rule.name.encode().hex()}') AS name, "
-        f"{rule.data_type != 'string'} AS is_number, {rule.is_required} AS is_required, "
-        f"{limit(rule.min_value)} AS min_value, {limit(rule.max_value)} AS max_value, "
-        f"CAST({codes} AS ARRAY<BIGINT>) AS codes)"
+def _finding(fault: str, column_name: Column) -> Column:
+    as_written = F.get("fields", (F.array_position("names", column_name) - 1).cast("int"))
+    return F.struct(
+        F.lit(fault).alias("fault"), column_name.alias("column_name"), as_written.alias("value")
     )
 
 

@@ -149,9 +149,6 @@ class Table:
         """Write to a new folder, and describe the table that it would make on its own."""
         write_no = max(self._write_numbers(), default=0) + 1
         folder = f"{_WRITE_NO}={write_no}"
-        if partition_by:
-            # Few files for a small partition, and many tasks for a large one.
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
         return _Marker(write_no, [folder], rows.schema.jsonValue(), label=label)
 

@@ -24,10 +24,10 @@ def ingest_archives(feed: Feed, warehouse: Warehouse) -> list[StreamingQuery]:
         label = str(batch_no)
         if records.label() == label:
             return
-        unpacked = archives.unpack(downloads, CENSUS_MEMBER, warehouse)
+        checked = archives.check(downloads, CENSUS_MEMBER, warehouse)
         if unsound.label() != label:
-            unsound.append(unpacked.errors(), label)
-        parsed = census_csv.read_maps(unpacked.blocks(), ["archive_id", "census_year"])
+            unsound.append(checked.errors(), label)
+        parsed = census_csv.read_maps(checked.blocks(), ["archive_id", "census_year"])
         records.append(parsed, label)
 
     downloads = feed.read(warehouse.spark, "census_archives")
