@@ -20,7 +20,6 @@ from lousa.operators.ranking import best_by_shared_words
 from lousa.operators.records import current_records
 from lousa.session import checkpoint
 
-_PLACE = ["co_municipio"]
 _MEASURES = ["share_of_wanted", "share_of_name", "lead"]
 
 
@@ -31,19 +30,20 @@ def answer_searches(searches: DataFrame, schools: DataFrame, year: int, since: d
     name they ever had. A name that shares no word with any of them gets the smallest code and
     ``confidence`` 0. Labels of the answered searches are never used.
     """
+    searches = searches.withColumnRenamed("co_municipio", "scope")
     aliases = checkpoint(_aliases(schools, year))
     is_new = F.col("requested_at") >= utc(since)
     asked = checkpoint(
-        searches.dropna(subset=[*_PLACE, "wanted_name"])
+        searches.dropna(subset=["scope", "wanted_name"])
         .where(is_new | F.col("confirmed_entidade").isNotNull())
         .select(
             F.col("search_id").alias("query"),
-            *_PLACE,
+            "scope",
             _loose_words(fold("wanted_name")).alias("words"),
             F.when(~is_new, F.col("confirmed_entidade")).alias("confirmed"),
         )
     )
-    best_two = best_by_shared_words(asked, aliases, _PLACE, 2, _word_trust(asked, aliases))
+    best_two = best_by_shared_words(asked, aliases, 2, _word_trust(asked, aliases))
     winners = checkpoint(_describe_winners(best_two, asked, aliases))
     choices = predict_probability(
         tally(winners.where("label IS NOT NULL"), _MEASURES),
@@ -51,13 +51,13 @@ def answer_searches(searches: DataFrame, schools: DataFrame, year: int, since: d
         _MEASURES,
     ).selectExpr("query AS search_id", "co_entidade", "probability")
 
-    places = aliases.groupBy(*_PLACE).agg(
+    places = aliases.groupBy("scope").agg(
         F.count_distinct("co_entidade").alias("n_candidates"),
         F.min("co_entidade").alias("any_code"),
     )
     is_answerable = "any_code IS NOT NULL AND wanted_name IS NOT NULL"
     return (
-        lookup(searches.where(is_new), places, _PLACE, "left")
+        lookup(searches.where(is_new), places, ["scope"], "left")
         .join(choices, "search_id", "left")
         .selectExpr(
             "search_id",
@@ -83,8 +83,9 @@ def _aliases(schools: DataFrame, year: int) -> DataFrame:
     """
     candidates = (
         current_records(schools, year)
-        .dropna(subset=_PLACE)
-        .selectExpr("co_entidade", *_PLACE, f"tp_situacao <=> {ACTIVE} AS is_active")
+        .where("co_municipio IS NOT NULL")
+        .withColumn("is_active", F.col("tp_situacao").eqNullSafe(ACTIVE))
+        .selectExpr("co_entidade", "co_municipio AS scope", "is_active")
     )
     return (
         schools.groupBy("co_entidade", "no_entidade")

@@ -15,6 +15,12 @@ from lousa.session import checkpoint
 
 # Enrolment on a logarithmic scale on which 100 pupils, and an unknown number, are 0.
 _SIZE = "nvl(log10(qt_mat_total) - 2, 0)"
+# Size, facilities and stages offered; a half stands for yes, minus a half for no, 0 for unknown.
+_PROFILE = {
+    "size": _SIZE,
+    **{name: f"IF({name} IN (0, 1), {name} - 0.5D, 0)" for name in FACILITIES},
+    **{stage: f"nvl(int({column} > 0) - 0.5D, 0)" for stage, column in STAGES.items()},
+}
 # A school that more than doubles or halves in a year is taken to have misreported.
 _PLAUSIBLE_CHANGE = math.log(2)
 
@@ -25,12 +31,8 @@ def impute_location(schools: DataFrame, year: int) -> DataFrame:
     The model learns from earlier years, on the words of name and address, network, size and
     facilities. ``reported`` is the school's own valid code, which ``filled`` never overrides.
     """
-    measures = {
-        "size": _SIZE,
-        **{name: f"CASE {name} WHEN 1 THEN 0.5D WHEN 0 THEN -0.5D ELSE 0 END" for name in FACILITIES},
-        **{stage: f"IF({column} > 0, 0.5D, -0.5D)" for stage, column in STAGES.items()},
-    }
     categories = ["no_entidade", "ds_endereco", "tp_dependencia"]
+    # Lower case keeps a word of the address apart from the same word in the name.
     address_words = F.transform(words(F.nvl("ds_endereco", F.lit(""))), lambda word: F.lower(word))
     all_traits = F.concat(
         traits("tp_dependencia"), words(F.nvl("no_entidade", F.lit(""))), address_words
@@ -41,7 +43,7 @@ def impute_location(schools: DataFrame, year: int) -> DataFrame:
             "co_entidade",
             f"IF(tp_localizacao IN {LOCATIONS}, tp_localizacao, NULL) AS reported",
             *categories,
-            *(f"{value} AS {name}" for name, value in measures.items()),
+            *(f"{value} AS {name}" for name, value in _PROFILE.items()),
         )
 
     # Names and addresses recur year after year, so they are merged before being split into words.
@@ -49,11 +51,11 @@ def impute_location(schools: DataFrame, year: int) -> DataFrame:
         described(current_records(schools.where(F.col("nu_ano_censo") < year)))
         .where("reported IS NOT NULL")
         .groupBy(*categories, (F.col("reported") == RURAL).alias("label"))
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in measures))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _PROFILE))
         .withColumn("traits", all_traits)
     )
     cases = described(current_records(schools, year)).withColumn("traits", all_traits)
-    return predict_probability(examples, cases, list(measures), n_slots=4096).selectExpr(
+    return predict_probability(examples, cases, list(_PROFILE), n_slots=4096).selectExpr(
         "co_entidade",
         "reported",
         "probability AS p_rural",

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from lousa.operators.joins import lookup
 from lousa.session import checkpoint
 
+# Half a million links, at Spark's default of 10,000 rows per Arrow batch.
+_BATCHES_PER_CHUNK = 50
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """Follow each ``node`` through its one ``parent`` until a node has none.
@@ -46,24 +50,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014). Neighbourhoods are only ever reduced to their minimum, never gathered in one task.
     """
     links = edges.selectExpr("CAST(a AS BIGINT) AS node", "CAST(b AS BIGINT) AS parent")
-    links = checkpoint(links.hint("rebalance").mapInArrow(_contract, links.schema).distinct())
+    links = _contract(links)
     while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = _contract(_small_star(checkpoint(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A map-side combine: within each batch of edges, link every node to its smallest relative."""
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        is_child = nodes != nodes[root]
-        yield pa.record_batch([nodes[is_child], nodes[root][is_child]], names=batch.schema.names)
+def _contract(links: DataFrame) -> DataFrame:
+    """A map-side combine: within each chunk of links, link every node to its smallest relative."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = iter(batches)
+        while chunk := list(islice(remaining, _BATCHES_PER_CHUNK)):
+            yield _as_stars(pa.Table.from_batches(chunk))
+
+    return checkpoint(links.hint("rebalance").mapInArrow(contract, links.schema).distinct())
+
+
+def _as_stars(links: pa.Table) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_child = nodes != nodes[root]
+    return pa.record_batch([nodes[is_child], nodes[root][is_child]], names=links.column_names)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

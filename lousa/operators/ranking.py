@@ -1,16 +1,14 @@
-"""Exact top-k search by shared words, for many queries at once, each within its own group.
+"""Exact top-k search by shared words, for many queries at once, each within its own scope.
 
 A plain inverted index would pair a query with every document that has one of its common words.
 Here each entry of the index keeps only the ``k`` smallest of documents that are bound to tie:
 
-* In a large group, a document is indexed under every subset of its words. For a query that
+* In a large scope, a document is indexed under every subset of its words. For a query that
   shares just that subset with it, the subset's ``k`` smallest documents score at least as much.
-* Small groups, and names with too many subsets, use single words. Documents that agree in a word
+* Small scopes, and names with too many subsets, use single words. Documents that agree in a word
   and all commoner ones tie for any query that shares no rarer word with them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from lousa.operators.joins import lookup
 from lousa.operators.ordering import top
 from lousa.session import checkpoint
 
-# Up to this many documents in a group, single words are selective enough.
+# Up to this many documents in a scope, single words are selective enough.
 FEW_ITEMS = 500
 
 _MAX_SUBSET_WORDS = 10
@@ -34,31 +32,30 @@ _SUBSET_KEYS = """aggregate(
 def best_by_shared_words(
     queries: DataFrame,
     documents: DataFrame,
-    by: Sequence[str],
     k: int,
     discounts: DataFrame | None = None,
     few_items: int = FEW_ITEMS,
 ) -> DataFrame:
-    """Rank, for each query, the ``k`` documents of its group whose shared words weigh most.
+    """Rank, for each query, the ``k`` documents of its scope whose shared words weigh most.
 
-    ``queries`` has a unique ``query`` and ``documents`` a unique ``item``; both have distinct
-    ``words``, and ``documents`` is read more than once. A word weighs ln(all documents / those
-    that have it), times its non-negative ``factor`` if ``discounts`` lists that ``word``.
+    ``queries`` has a unique ``query`` and ``documents`` a unique ``item``; both have a ``scope``
+    and distinct ``words``, and ``documents`` is read more than once. A word weighs ln(all documents
+    / those that have it), times its non-negative ``factor`` if ``discounts`` lists that ``word``.
 
     Returns ``query``, ``item``, ``n_shared``, ``score`` and ``hit_rank``. Scores are compared to
     six decimals, and ties go to the smallest item.
     """
-    sizes = documents.groupBy(*by).agg(F.expr(f"count(*) > {few_items} AS is_large"))
+    sizes = documents.groupBy("scope").agg(F.expr(f"count(*) > {few_items} AS is_large"))
 
     def routed(rows: DataFrame) -> DataFrame:
         by_subsets = F.expr(f"is_large AND size(words) <= {_MAX_SUBSET_WORDS}")
-        return lookup(rows, sizes, by).withColumn("by_subsets", by_subsets)
+        return lookup(rows, sizes, ["scope"]).withColumn("by_subsets", by_subsets)
 
-    items = checkpoint(routed(_with_weights(documents, by, discounts)))
-    asked = checkpoint(routed(queries.select(*by, "query", "words")))
+    items = checkpoint(routed(_with_weights(documents, discounts)))
+    asked = checkpoint(routed(queries.select("scope", "query", "words")))
     # Size estimates ignore the explosion into entries, so a broadcast must be ruled out.
-    index = top(_entries(items, by), ["key", "tail", *by], ["item"], k, "_rank").hint("merge")
-    candidates = lookup(_probes(asked, by), index, ["key", *by]).select("query", "item").distinct()
+    index = top(_entries(items), ["key", "tail", "scope"], ["item"], k, "_rank").hint("merge")
+    candidates = lookup(_probes(asked), index, ["key", "scope"]).select("query", "item").distinct()
 
     shared = "filter(weights, (weight, i) -> array_contains(asked_words, words[i]))"
     scored = (
@@ -76,11 +73,9 @@ def best_by_shared_words(
     return top(scored, ["query"], order, k, "hit_rank")
 
 
-def _with_weights(
-    documents: DataFrame, by: Sequence[str], discounts: DataFrame | None
-) -> DataFrame:
+def _with_weights(documents: DataFrame, discounts: DataFrame | None) -> DataFrame:
     """The documents that have words, with ``words`` from rare to common and their ``weights``."""
-    occurrences = documents.selectExpr(*by, "item", "explode(words) AS word")
+    occurrences = documents.selectExpr("scope", "item", "explode(words) AS word")
     n_documents = documents.agg(F.count("*")).scalar()
     vocabulary = occurrences.groupBy("word").count()
     weight = F.ln(n_documents / F.col("count"))
@@ -89,31 +84,31 @@ def _with_weights(
         weight *= F.nvl("factor", F.lit(1))
     return (
         lookup(occurrences, vocabulary.withColumn("weight", weight), ["word"], "left")
-        .groupBy("item", *by)
+        .groupBy("item", "scope")
         .agg(F.expr("sort_array(collect_list(struct(count, word, weight))) AS entries"))
-        .selectExpr(*by, "item", "entries.word AS words", "entries.weight AS weights")
+        .selectExpr("scope", "item", "entries.word AS words", "entries.weight AS weights")
     )
 
 
-def _entries(items: DataFrame, by: Sequence[str]) -> DataFrame:
+def _entries(items: DataFrame) -> DataFrame:
     """The index. A single word's key also tells whether its document is indexed by subsets."""
     single_words = items.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
-        *by,
+        "scope",
         "item",
         "xxhash64(by_subsets, word) AS key",
         "xxhash64(slice(words, place + 1, size(words))) AS tail",
     )
-    return single_words.union(_subsets(items, *by, "item").withColumn("tail", F.lit(0)))
+    return single_words.union(_subsets(items, "scope", "item").withColumn("tail", F.lit(0)))
 
 
-def _probes(asked: DataFrame, by: Sequence[str]) -> DataFrame:
+def _probes(asked: DataFrame) -> DataFrame:
     """The keys to look up. A query and a document meet by subsets only if both go by them."""
     single_words = (
         asked.selectExpr("*", "explode(IF(by_subsets, array(false), array(false, true))) AS filed")
         .selectExpr("*", "explode(words) AS word")
-        .selectExpr(*by, "query", "xxhash64(filed, word) AS key")
+        .selectExpr("scope", "query", "xxhash64(filed, word) AS key")
     )
-    return single_words.union(_subsets(asked, *by, "query"))
+    return single_words.union(_subsets(asked, "scope", "query"))
 
 
 def _subsets(rows: DataFrame, *kept: str) -> DataFrame:

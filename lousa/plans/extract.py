@@ -41,9 +41,10 @@ def explore(
     checked = archives.check(landed, member, warehouse)
     local = checkpoint(census_csv.keep_records(checked.blocks(), "co_municipio", municipality))
     schools = _list_schools(local, pattern)
+    kept = warehouse.table("municipality_records")
     records, report = run_together(
         warehouse.spark,
-        lambda: warehouse.table("municipality_records").replace(_all_columns(local)),
+        lambda: kept.replace(census_csv.read_all_columns(local, ["archive_id"])),
         lambda: warehouse.table("archive_report").replace(_describe(checked.sound(), schools)),
     )
     return Exploration(schools, records, report, checked.errors())
@@ -64,17 +65,6 @@ def _list_schools(blocks: DataFrame, pattern: str) -> DataFrame:
     return listed.withColumn("is_match", contains_pattern("no_entidade", pattern))
 
 
-def _all_columns(blocks: DataFrame) -> DataFrame:
-    types = census_csv.infer_types(blocks)
-    names = ["archive_id"]
-    for header_name in types:
-        name = header_name.lower() or "unnamed"
-        while name in names:
-            name += "_"
-        names.append(name)
-    return census_csv.read_columns(blocks, types, ["archive_id"]).toDF(*names)
-
-
 def _describe(sound: DataFrame, schools: DataFrame) -> DataFrame:
     counts = schools.groupBy("archive_id").agg(
         F.count("*").alias("n_municipality"), F.count_if("is_match").alias("n_matches")

@@ -20,6 +20,7 @@ from lousa.session import checkpoint
 TERMS_PATTERN = r"\A[\p{L}0-9 ]++(?:\|[\p{L}0-9 ]++)*+\z"
 
 _PLACE = ["co_municipio"]
+_AS_SCOPE = {"co_municipio": "scope"}
 
 
 def search_names(schools: DataFrame, year: int, municipality: int, pattern: str) -> DataFrame:
@@ -44,7 +45,8 @@ def resolve_patterns(searches: DataFrame, schools: DataFrame, year: int) -> Data
         current_records(schools, year)
         .dropna(subset=_PLACE)
         .groupBy(*_PLACE, fold_case("no_entidade").alias("text"))
-        .agg(F.count("*").alias("weight"), F.min("co_entidade").alias("item"))
+        .agg(F.count("*").alias("weight"), F.min("co_entidade").alias("item")),
+        spread=True,
     )
     is_valid = F.col("name_pattern").rlike(TERMS_PATTERN)
     patterns = searches.where(is_valid).select(
@@ -52,7 +54,9 @@ def resolve_patterns(searches: DataFrame, schools: DataFrame, year: int) -> Data
         F.col("search_id").alias("pattern"),
         F.array_distinct(F.split(fold_case("name_pattern"), r"\|")).alias("terms"),
     )
-    matches = count_containing(patterns, names, _PLACE).withColumnRenamed("pattern", "search_id")
+    matches = count_containing(
+        patterns.withColumnsRenamed(_AS_SCOPE), names.withColumnsRenamed(_AS_SCOPE)
+    ).withColumnRenamed("pattern", "search_id")
     sizes = names.groupBy(*_PLACE).agg(F.sum("weight").alias("n_candidates"))
     status = (
         F.when(F.col("n_matches").isNull(), "invalid")
@@ -136,7 +140,10 @@ def rank_by_words(searches: DataFrame, schools: DataFrame, year: int, n_hits: in
     queries = searches.dropna(subset=_PLACE).select(
         *_PLACE, F.col("search_id").alias("query"), words("wanted_name").alias("words")
     )
-    return best_by_shared_words(queries, documents, _PLACE, n_hits).selectExpr(
+    hits = best_by_shared_words(
+        queries.withColumnsRenamed(_AS_SCOPE), documents.withColumnsRenamed(_AS_SCOPE), n_hits
+    )
+    return hits.selectExpr(
         "query AS search_id", "hit_rank", "item AS co_entidade", "n_shared", "score"
     )
 
@@ -162,7 +169,7 @@ def look_up_spellings(
     ).where("co_municipio IS NOT NULL AND name <> ''")
 
     exact = names.where("is_known").selectExpr("item", "item AS other_item", "0 AS distance")
-    pairs = exact.union(closest_spellings(names, _PLACE, max_distance))
+    pairs = exact.union(closest_spellings(names.withColumnsRenamed(_AS_SCOPE), max_distance))
     per_distance = (
         lookup(pairs, names.withColumnRenamed("item", "other_item"), ["other_item"])
         .groupBy("item", "distance")

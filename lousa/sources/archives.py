@@ -245,9 +245,10 @@ def _examine_csv(stream: _DigestingReader) -> Values:
     found = {"header": None, "n_records": 0, "n_overlong": 0}
     try:
         for block in csv_stream.cut_blocks(stream):
+            n_records, n_overlong = block.count_records()
             found["header"] = block.header
-            found["n_records"] += block.count_records()
-            found["n_overlong"] += block.count_overlong()
+            found["n_records"] += n_records
+            found["n_overlong"] += n_overlong
     except csv_stream.UnclosedQuoteError as error:
         # A wrong checksum is the graver fault, and shows only at the end.
         for _ in files.read_chunks(stream):

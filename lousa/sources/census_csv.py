@@ -66,7 +66,8 @@ def read_stored_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
         with open_file(path) as stream:
             for block in cut_blocks(stream, block_bytes):
                 yield {**block._asdict(), "n_before": n_before}
-                n_before += block.count_records()
+                n_records, _ = block.count_records()
+                n_before += n_records
 
     raw = for_each_file(spread(files), cut, ["path"], f"{RAW_BLOCK_SCHEMA}, n_before bigint")
     return decode_blocks(raw)
@@ -178,6 +179,21 @@ def read_columns(
     return rows.where("NOT is_overlong").select(*keep, "typed.*")
 
 
+def read_all_columns(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and every column that any block has, typed by ``infer_types``.
+
+    Names are in lower case; one that is already taken gets a trailing underscore.
+    """
+    types = infer_types(blocks)
+    names = list(keep)
+    for header_name in types:
+        name = header_name.lower() or "unnamed"
+        while name in names:
+            name += "_"
+        names.append(name)
+    return read_columns(blocks, types, keep).toDF(*names)
+
+
 def read_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every ``record`` as a map from upper-case header name to text, which suits any layout."""
     texts = F.transform("names", lambda _, index: csv_text.parse(F.get("fields", index), "string"))

@@ -31,18 +31,16 @@ class RawBlock(NamedTuple):
     header: bytes
     text: bytes
 
-    def count_records(self) -> int:
-        """The number of records, which empty lines are not."""
-        return len(_outlines(self.text))
-
-    def count_overlong(self) -> int:
-        """The number of records with a non-empty field beyond the header's last."""
+    def count_records(self) -> tuple[int, int]:
+        """The number of records, and of those with a non-empty field beyond the header's last."""
         n_columns = _outlines(self.header)[0].count(b";") + 1
-        return sum(
+        records = _outlines(self.text)
+        n_overlong = sum(
             not _EMPTY_FIELDS.issuperset(record.split(b";")[n_columns:])
-            for record in _outlines(self.text)
+            for record in records
             if record.count(b";") >= n_columns
         )
+        return len(records), n_overlong
 
 
 def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[RawBlock]:

@@ -65,7 +65,7 @@ def for_each_file(
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal rows out to all cores. Spark sizes tasks by bytes, and a path says nothing of its file."""
+    """Deal rows out to all cores. Spark sizes tasks by bytes, and a path has next to none."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
 
 

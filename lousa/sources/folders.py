@@ -11,14 +11,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
-        self._filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        storage_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._filesystem = location.getFileSystem(storage_settings)
         self.path: str = self._filesystem.makeQualified(location).toString()
 
     def names(self, inside: str = "") -> list[str]:
         """The names of the entries in this folder, or in its subfolder ``inside``."""
         if not self.has(inside):
             return []
-        return [entry.getPath().getName() for entry in self._filesystem.listStatus(self._at(inside))]
+        entries = self._filesystem.listStatus(self._at(inside))
+        return [entry.getPath().getName() for entry in entries]
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists under this relative name."""

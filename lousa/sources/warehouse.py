@@ -145,7 +145,9 @@ class Table:
                 return _Marker(**json.loads(self._folder.read_text(name)))
         return _Marker()
 
-    def _write(self, rows: DataFrame, label: str | None, partition_by: str | None = None) -> _Marker:
+    def _write(
+        self, rows: DataFrame, label: str | None, partition_by: str | None = None
+    ) -> _Marker:
         """Write to a new folder, and describe the table that it would make on its own."""
         write_no = max(self._write_numbers(), default=0) + 1
         folder = f"{_WRITE_NO}={write_no}"

@@ -1,32 +1,40 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from lousa.session import build_session
+from lousa.session import build_session, session_settings
 from lousa.sources.warehouse import Warehouse
 from tests.support import awkward_tables
 
+DEFAULT_TABLES = "mixed"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
-        help="folders under TEST_DATA_DIR to run whole queries on; 'awkward' and 'empty' are built",
+        default=DEFAULT_TABLES,
+        help="what to run whole queries on, joined by commas: folders under TEST_DATA_DIR, "
+        "'empty', 'awkward' or 'awkward-SEED' (odd rows), 'mixed' (those and the smallest folder)",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", "sf0.01,awkward").split(",")
+        names = metafunc.config.getoption("--tables", DEFAULT_TABLES).split(",")
+        names = list(dict.fromkeys([*names, *getattr(metafunc.module, "ALSO_ON", [])]))
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -44,13 +52,20 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
+def small_data_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, spark, data_root, small_data_dir, tmp_path_factory) -> str:
     """A folder with all input tables."""
     kind, _, seed = request.param.partition("-")
-    if kind not in ("awkward", "empty"):
+    if kind not in ("mixed", "awkward", "empty"):
         return str(data_root / request.param)
+    tables = {} if kind == "empty" else awkward_tables.make_tables(int(seed or 0))
+    if kind == "mixed":
+        tables = awkward_tables.mixed_with(tables, small_data_dir)
     folder = tmp_path_factory.mktemp(kind)
-    tables = awkward_tables.make_tables(int(seed or 0)) if kind == "awkward" else {}
     awkward_tables.write_tables(folder, tables)
     return str(folder)
 
@@ -63,19 +78,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture

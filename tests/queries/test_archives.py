@@ -94,7 +94,7 @@ def test_land_typed(spark, data_dir):
         (row["archive_id"], row["census_year"], *typed(record, *landed.columns[2:]))
         for row in latest(sound(data_dir))
         for record in row["sheet"].texts(former_names(data_dir))
-        if all(record.get(n) is None or parse(record[n]) is not None for n, parse in parsers.items())
+        if all(record.get(n) is None or read(record[n]) is not None for n, read in parsers.items())
     ]
     assert_same_rows(landed, expected)
 
@@ -131,7 +131,8 @@ def test_csv_members(spark, data_dir):
 
 
 def test_read_member(spark, data_dir):
-    downloads = [plain_csv.judge(r, COURSE_MEMBER) for r in stored_rows(data_dir, "census_archives")]
+    stored = stored_rows(data_dir, "census_archives")
+    downloads = [plain_csv.judge(row, COURSE_MEMBER) for row in stored]
     expected = [
         (
             row["archive_id"],
@@ -212,7 +213,8 @@ def test_reconcile(spark, data_dir):
         differing = [
             name
             for name in ("co_municipio", "no_entidade", "qt_mat_total")
-            if code in loaded and any(typed(r, name) != (loaded[code][name],) for r in published[code])
+            if code in loaded
+            and any(typed(r, name) != (loaded[code][name],) for r in published[code])
         ]
         if code in loaded and published[code]:
             status = "differs" if differing else "same"

@@ -80,7 +80,8 @@ def test_null_tokens(spark, data_dir):
 
 
 def test_schema_drift(spark, data_dir):
-    required = {r["column_name"]: r["is_required"] for r in stored_rows(data_dir, "data_dictionary")}
+    rules = stored_rows(data_dir, "data_dictionary")
+    required = {rule["column_name"]: rule["is_required"] for rule in rules}
     renamed = former_names(data_dir)
     expected = []
     for row, sheet in readable(data_dir):
@@ -136,12 +137,13 @@ def test_validation(spark, data_dir):
             expected.append((row["file_id"], False, 0, 0, 0, 0, 0, 0))
             continue
         counts = Counter(
-            min((check(rule, record.get(rule["column_name"])) for rule in rules), key=outcomes.index)
+            min((check(r, record.get(r["column_name"])) for r in rules), key=outcomes.index)
             for record in sheet.texts(renamed)
         )
         n_records = len(sheet.all_records)
         n_overlong = n_records - len(sheet.records)
-        expected.append((row["file_id"], True, n_records, n_overlong, *itemgetter(*outcomes)(counts)))
+        per_outcome = [counts[outcome] for outcome in outcomes]
+        expected.append((row["file_id"], True, n_records, n_overlong, *per_outcome))
     assert_same_rows(files.csv_validate_quarantine(spark, data_dir), expected)
 
 

@@ -14,6 +14,7 @@ from lousa.census import CENSUS_MEMBER, COLUMN_TYPES, COUNTS, COURSE_MEMBER, FAC
 from lousa.queries.parameters import MUNICIPALITY
 from lousa.sources.tables import SCHEMAS, table_path
 from tests.support.builders import JUNE_10, arrow_table, zipped
+from tests.support.compare import stored_rows
 
 PLACES = [MUNICIPALITY] * 5 + [1100001, 1100002, 1200001, 2900001, 9999999, None]
 NAME_PARTS = (
@@ -26,7 +27,8 @@ ODD_FIELDS = [
     *("", '""', "NA", '"NA"', "na", "NULL", "#N/A N/A", " ", "True", "FALSE"),
     *("007", "+12", "-0", '"4"', " 5", "99999999999999999999", "-9223372036854775808"),
     *("-3,75", "1.5", "1.234,5", "12F", "1d", ",5", "1e3", "2025-01-02", '"7\n"', "²"),
-    *('a"b', '"a"b"c', '"x;y"', '"line\r\n\r\nbreak"', '"say ""hi"""', "back\\", "lone\rcr", "\x85"),
+    *('a"b', '"a"b"c', '"x;y"', '"line\r\n\r\nbreak"', '"say ""hi"""'),
+    *("back\\", "lone\rcr", "\x85"),
 ]
 FORMER_NAMES = {"QT_MAT_TOTAL": ["QT_ALUNOS"], "QT_SALAS": ["NU_SALAS", "QT_SALAS_AULA"]}
 HEADER_NAMES = [
@@ -81,6 +83,13 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def mixed_with(tables: dict[str, list[dict]], data_dir: str) -> dict[str, list[dict]]:
+    """The tables with the rows of a data folder added. The register keeps each code once."""
+    mixed = {name: rows + stored_rows(data_dir, name) for name, rows in tables.items()}
+    register = {row["co_municipio"]: row for row in mixed["municipalities"]}
+    return {**mixed, "municipalities": list(register.values())}
+
+
 def dictionary() -> list[dict]:
     codes = {
         "TP_DEPENDENCIA": [(1, "Federal"), (2, "Estadual"), (3, "Municipal"), (3, "Again")],

@@ -2,15 +2,17 @@
 
 import io
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lousa.census import CENSUS_MEMBER
+from lousa.session import metadata_table
 from lousa.sources.tables import SCHEMAS
 
 JUNE_10 = datetime(2026, 6, 10)
@@ -63,3 +65,16 @@ def csv_files(spark: SparkSession, *contents: bytes) -> DataFrame:
     """Loose files, numbered from 0."""
     rows = ({"file_id": n, "census_year": 2025, "content": c} for n, c in enumerate(contents))
     return table(spark, "csv_extracts", rows)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Any rows, divided among several tasks."""
+    return metadata_table(spark, rows, schema).repartition(3)
+
+
+def applied(
+    spark: SparkSession, function: Callable, values: Iterable, data_type: str = "string"
+) -> list:
+    """What a column function gives for each of some values, in their order."""
+    rows = metadata_table(spark, [(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]

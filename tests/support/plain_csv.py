@@ -94,7 +94,7 @@ def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
 
 
 def judge(download: dict, member: str = CENSUS_MEMBER) -> dict:
-    """The download with its ``verdict`` and, as far as they exist, ``members``, ``data``, ``sheet``."""
+    """The download with its ``verdict`` and, if it has them, ``members``, ``data``, ``sheet``."""
     if download["http_status"] != 200:
         silent = download["http_status"] is None
         return {**download, "verdict": "no_response" if silent else "http_error"}
