@@ -53,18 +53,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _contract(links)
     while not _are_stars(links):
         links = _contract(_small_star(checkpoint(_large_star(links))))
-    return links.withColumnRenamed("parent", "component")
+    return links.distinct().withColumnRenamed("parent", "component")
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    """A map-side combine: within each chunk of links, link every node to its smallest relative."""
+    """Within each chunk of links, link every node straight to its smallest relative.
+
+    A repeated task may chunk differently, so the result is stored before anything shuffles it.
+    """
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = iter(batches)
         while chunk := list(islice(remaining, _BATCHES_PER_CHUNK)):
             yield _as_stars(pa.Table.from_batches(chunk))
 
-    return checkpoint(links.hint("rebalance").mapInArrow(contract, links.schema).distinct())
+    return checkpoint(links.distinct().mapInArrow(contract, links.schema))
 
 
 def _as_stars(links: pa.Table) -> pa.RecordBatch:
@@ -93,11 +96,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other parents, to its smallest parent."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     others = lookup(links, smallest, ["node"]).where("parent <> smallest").drop("node")
-    return smallest.union(others).toDF("node", "parent").distinct()
+    return smallest.union(others).toDF("node", "parent")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has either one parent and no child, or no parent."""
-    roles = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, as_child, as_parent)")
-    n_roles = F.expr("sum(as_child) + max(as_parent) AS n_roles")
-    return roles.groupBy("node").agg(n_roles).where("n_roles > 1").isEmpty()
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    is_tangled = F.expr("min(parent) < max(parent) OR count(parent) BETWEEN 1 AND count(*) - 1")
+    return ends.groupBy("node").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()

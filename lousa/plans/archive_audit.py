@@ -7,7 +7,6 @@ from lousa.census import CENSUS_MEMBER, COLUMN_TYPES
 from lousa.operators.joins import lookup
 from lousa.operators.ordering import latest, with_previous
 from lousa.operators.records import current_records
-from lousa.session import checkpoint
 from lousa.sources import archives, census_csv
 from lousa.sources.warehouse import Warehouse
 
@@ -43,13 +42,13 @@ def diff_revisions(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Records are reduced to ``REVISED_COLUMNS`` and compared as multisets, so order and layout do
     not matter and a changed record shows as one loss and one gain. Only members whose bytes
-    differ are parsed.
+    differ are parsed; they are listed in ``revisions``.
     """
     checked = archives.check(downloads, CENSUS_MEMBER, warehouse)
     editions = checked.sound().selectExpr(
         "url", *archives.DOWNLOAD_ORDER, "struct(archive_id, sha256) AS edition"
     )
-    sides = checkpoint(
+    sides = warehouse.table("revisions").replace(
         with_previous(editions, ["url"], archives.DOWNLOAD_ORDER, "edition")
         .where("edition.sha256 <> previous.sha256")
         .selectExpr(

@@ -25,6 +25,7 @@ class ArchiveLoader:
     The table ``download_ledger`` remembers every download that was handled, and its ``action``:
     ``rejected`` if it is unsound, ``loaded`` if it is its address's first sound one, ``skipped``
     if its member has the same bytes as the sound one before it, and otherwise ``replaced``.
+    ``revised_addresses`` lists those whose records the last run wrote.
 
     ``read_records`` turns census CSV blocks into the rows to store, keeping the given columns.
     """
@@ -38,6 +39,7 @@ class ArchiveLoader:
         self._read_records = read_records
         self._ledger = warehouse.table("download_ledger")
         self._records = warehouse.table("census_records")
+        self._revised = warehouse.table("revised_addresses")
 
     def has_run(self) -> bool:
         """Whether a run has ever finished."""
@@ -65,7 +67,7 @@ class ArchiveLoader:
         checked = archives.check(unhandled, CENSUS_MEMBER, self._warehouse)
         timeline = checkpoint(_timeline(ledger, checked.verdicts, run_no))
 
-        revised = _revised_addresses(timeline, run_no)
+        revised = self._revised.replace(_revised_addresses(timeline, run_no))
         # An address whose revision has no records needs a row all the same, to replace the old.
         emptied = revised.where("n_records_after = 0").select("url")
         records = self._read_records(checked.blocks(revised), _RECORD_KEYS)

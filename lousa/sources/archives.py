@@ -84,7 +84,10 @@ class CheckedDownloads:
     def blocks(
         self, chosen: DataFrame | None = None, block_bytes: int = csv_stream.BLOCK_BYTES
     ) -> DataFrame:
-        """The member's census CSV blocks, from some ``chosen`` sound downloads or from all."""
+        """The member's census CSV blocks, from some ``chosen`` sound downloads or from all.
+
+        Choose from a stored table. If Spark can see that it is small, no bodies are shuffled.
+        """
         chosen = self.sound() if chosen is None else chosen
         wanted = self.downloads.join(chosen.select("archive_id"), "archive_id", "left_semi")
         cut = partial(_cut_member, block_bytes=block_bytes)

@@ -45,9 +45,13 @@ def open_files(files: DataFrame) -> DataFrame:
 def blocks_of(opened: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """The blocks of the readable files among ``open_files``; every file has at least one."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(block_records))
-    pieces = F.transform(starts, lambda start: F.slice("records", start, block_records))
-    readable = opened.where(F.col("fault").isNull()).drop("fault")
-    return readable.withColumn("records", F.explode(pieces)).hint("rebalance")
+    return (
+        opened.where("fault IS NULL")
+        .withColumn("start", F.explode(starts))
+        .withColumn("records", F.slice("records", "start", block_records))
+        .drop("fault", "start")
+        .hint("rebalance")
+    )
 
 
 def read_blocks(files: DataFrame) -> DataFrame:
@@ -120,8 +124,8 @@ def records(blocks: DataFrame) -> DataFrame:
 
 def typed_records(
     named: DataFrame, types: Mapping[str, str], fallbacks: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The ``records`` of blocks ``with_names``, and a struct ``typed`` with the wanted columns.
+) -> tuple[DataFrame, dict[str, str]]:
+    """The ``records`` of blocks ``with_names``, and the SQL for each wanted column's typed value.
 
     ``fallbacks`` gives the name to read instead in files that lack a column. Text that does not
     fit its type is null, and ``ill_typed`` lists the positions of such fields.
@@ -130,10 +134,10 @@ def typed_records(
     expression per column makes a generated method too long for the JVM to compile.
     """
     by_type: dict[str, list[str]] = {}
-    typed = []
+    values = {}
     for name, data_type in types.items():
         alike = by_type.setdefault(data_type, [])
-        typed.append(f"parsed.{data_type}[{len(alike)}] AS {quoted(name)}")
+        values[name] = f"{data_type}_values[{len(alike)}]"
         alike.append(name)
 
     def places(names: list[str]) -> Column:
@@ -145,24 +149,19 @@ def typed_records(
     def parsed(data_type: str) -> Column:
         return F.transform(
             f"{data_type}_places", lambda at: csv_text.parse(field_at(at), data_type)
-        ).alias(data_type)
+        ).alias(f"{data_type}_values")
 
     def misfits(data_type: str) -> Column:
-        values = F.col(f"parsed.{data_type}")
+        typed = F.col(f"{data_type}_values")
         return F.filter(
             f"{data_type}_places",
-            lambda at, index: values[index].isNull() & ~csv_text.is_null_token(field_at(at)),
+            lambda at, index: typed[index].isNull() & ~csv_text.is_null_token(field_at(at)),
         )
 
     located = named.withColumns({f"{t}_places": places(names) for t, names in by_type.items()})
-    ill_typed = F.concat(
-        F.array().cast("array<int>"), *(misfits(t) for t in by_type if t != "string")
-    )
-    return (
-        records(located)
-        .withColumn("parsed", once(F.struct(*map(parsed, by_type))))
-        .withColumns({"typed": F.expr(f"struct({', '.join(typed)})"), "ill_typed": ill_typed})
-    )
+    rows = records(located).select("*", F.inline(F.array(F.struct(*map(parsed, by_type)))))
+    ill_typed = [misfits(data_type) for data_type in by_type if data_type != "string"]
+    return rows.withColumn("ill_typed", F.concat(F.array().cast("array<int>"), *ill_typed)), values
 
 
 def read_columns(
@@ -175,8 +174,9 @@ def read_columns(
 
     Columns are found by each file's own header, ignoring case; see ``typed_records``.
     """
-    rows = typed_records(with_names(blocks), types, fallbacks)
-    return rows.where("NOT is_overlong").select(*keep, "typed.*")
+    rows, values = typed_records(with_names(blocks), types, fallbacks)
+    columns = (f"{value} AS {quoted(name)}" for name, value in values.items())
+    return rows.where("NOT is_overlong").selectExpr(*keep, *columns)
 
 
 def read_all_columns(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -204,12 +204,12 @@ def read_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
 def keep_records(blocks: DataFrame, column: str, code: int) -> DataFrame:
     """Reduce blocks to the records whose ``column``, read as an integer, equals ``code``.
 
-    A record that has neither the code's digits nor a quote is dropped without being split.
+    A record that does not have the code's digits anywhere is dropped without being split.
     """
 
     def has_code(record: Column) -> Column:
         field = F.try_element_at(csv_text.split_fields(record), F.col("position"))
-        is_possible = record.contains(str(abs(code))) | record.contains('"')
+        is_possible = F.replace(record, F.lit('"')).contains(str(abs(code)))
         return is_possible & (csv_text.parse_integer(field) == code)
 
     return (

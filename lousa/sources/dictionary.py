@@ -91,35 +91,37 @@ class Dictionary:
         ``(fault, column_name, value)`` per failed check, and ``fault`` is the first of ``FAULTS``
         that applies, or null. A record with a fault keeps its ``original`` header and fields.
         """
-        types = {rule.name.lower(): rule.data_type for rule in self.rules}
-        rows = census_csv.typed_records(census_csv.with_names(blocks, self.present_name), types)
+        rows, values = census_csv.typed_records(
+            census_csv.with_names(blocks, self.present_name),
+            {rule.name: rule.data_type for rule in self.rules},
+        )
         findings = F.transform(
             "ill_typed", lambda at: _finding("bad_type", F.element_at("names", at))
         )
         if strict:
             findings = F.concat(
                 findings,
-                self._failures("missing", {"not_null"}),
-                self._failures("out_of_domain", {"in_range", "accepted_values"}),
+                self._failures(values, "missing", {"not_null"}),
+                self._failures(values, "out_of_domain", {"in_range", "accepted_values"}),
             )
         return (
             rows.withColumn("findings", census_csv.once(findings))
             .withColumn("fault", F.expr("IF(is_overlong, 'overlong', get(findings, 0).fault)"))
             .selectExpr(
                 *keep,
-                "typed.*",
+                *(f"{value} AS {quoted(name.lower())}" for name, value in values.items()),
                 "fault",
                 "findings",
                 "IF(fault IS NULL, NULL, struct(header, fields)) AS original",
             )
         )
 
-    def _failures(self, fault: str, test_names: set[str]) -> Column:
-        """A finding for each column whose typed value fails one of the named tests."""
+    def _failures(self, values: Mapping[str, str], fault: str, test_names: set[str]) -> Column:
+        """A finding for each column whose value fails one of the named tests."""
         failed_rules = [
             f"IF({condition}, {index}, NULL)"
-            for index, (rule, column) in enumerate(zip(self.rules, self.columns, strict=True))
-            for test_name, condition in rule.tests(f"typed.{column}")
+            for index, rule in enumerate(self.rules)
+            for test_name, condition in rule.tests(values[rule.name])
             if test_name in test_names
         ]
         indexes = F.expr(f"array_compact(CAST(array({', '.join(failed_rules)}) AS ARRAY<INT>))")

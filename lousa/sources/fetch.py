@@ -7,6 +7,7 @@ from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
+from urllib.response import addinfourl
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,29 +28,30 @@ class _FetchError(Exception):
         self.http_status = http_status
 
 
+def open_with_urllib(url: str, headers: Mapping[str, str], timeout: float) -> addinfourl:
+    """Request an address, following redirects and verifying certificates."""
+    return urlopen(Request(url, headers=headers), timeout=timeout)
+
+
 def fetch(
     addresses: DataFrame,
     warehouse: Warehouse,
     headers: Mapping[str, str] | None = None,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
-    open_url: Callable = urlopen,
+    open_url: Callable[..., addinfourl] = open_with_urllib,
 ) -> DataFrame:
     """Stream the body of every distinct ``url`` into the folder ``landing``.
 
     A file is named after the hash of its address and appears only when complete, so fetching
-    again, or a retried task, leaves one file per address. ``open_url`` is called like ``urlopen``;
-    pass another for proxies, logins or special TLS settings.
+    again, or a retried task, leaves one file per address. Pass another ``open_url`` for
+    proxies, logins or special TLS settings.
 
     The manifest is stored as ``fetch_manifest`` and returned. Its ``status`` is ``landed``,
     ``http_error`` or ``no_response``. Landed addresses have ``path``, ``n_bytes``, ``size_mib``
     and ``sha256``, and failed ones an ``error``.
     """
-    download = partial(
-        _download,
-        folder=warehouse.folder("landing"),
-        open_url=partial(open_url, timeout=timeout),
-        headers=dict(headers or {}),
-    )
+    request = partial(open_url, headers=dict(headers or {}), timeout=timeout)
+    download = partial(_download, folder=warehouse.folder("landing"), request=request)
     wanted = files.spread(addresses.select("url").distinct()).withColumn("address", F.col("url"))
     outcomes = files.for_each_file(
         wanted, download, ["address"], f"http_status int, error string, {files.WRITTEN_SCHEMA}"
@@ -81,20 +83,18 @@ def as_downloads(manifest: DataFrame, census_year: int) -> DataFrame:
     )
 
 
-def _download(
-    address: str, folder: str, open_url: Callable, headers: dict[str, str]
-) -> Iterator[files.Values]:
+def _download(address: str, folder: str, request: Callable) -> Iterator[files.Values]:
     path = f"{folder}/{hashlib.sha256(address.encode()).hexdigest()}"
     try:
-        yield {"http_status": 200, **files.write_file(path, _body(address, open_url, headers))}
+        yield {"http_status": 200, **files.write_file(path, _body(address, request))}
     except _FetchError as error:
         yield {"http_status": error.http_status, "error": str(error)}
 
 
-def _body(address: str, open_url: Callable, headers: dict[str, str]) -> Iterator[bytes]:
+def _body(address: str, request: Callable) -> Iterator[bytes]:
     n_bytes = 0
     try:
-        with open_url(Request(address, headers=headers)) as response:
+        with request(address) as response:
             if response.status not in (200, None):
                 raise _FetchError(f"HTTP status {response.status}", response.status)
             for chunk in files.read_chunks(response):

@@ -1,6 +1,5 @@
 import hashlib
 import io
-from email.message import Message
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -38,14 +37,12 @@ def test_fetching_again_leaves_one_current_file_per_address(spark, warehouse, tm
 
 
 def test_failures_are_reported_and_leave_no_file(spark, warehouse, tmp_path, caplog):
-    def open_url(request, timeout):
-        headers = Message()
-        if request.selector == "/gone":
-            raise HTTPError(request.full_url, 404, "Not Found", headers, None)
-        if request.selector == "/slow":
+    def open_url(url, headers, timeout):
+        if url.endswith("/gone"):
+            raise HTTPError(url, 404, "Not Found", {}, None)
+        if url.endswith("/slow"):
             raise TimeoutError(f"nothing in {timeout} seconds")
-        headers["Content-Length"] = "1000"
-        return addinfourl(io.BytesIO(b"cut off"), headers, request.full_url, 200)
+        return addinfourl(io.BytesIO(b"cut off"), {"Content-Length": "1000"}, url, 200)
 
     urls = [f"https://example.org/{name}" for name in ("cut", "gone", "slow")] + ["no address"]
     manifest = fetch(addresses(spark, *urls), warehouse, open_url=open_url).orderBy("url").collect()
@@ -58,9 +55,9 @@ def test_failures_are_reported_and_leave_no_file(spark, warehouse, tmp_path, cap
 
 
 def test_headers_and_timeout_reach_the_request(spark, warehouse, tmp_path):
-    def echo(request, timeout):
-        body = f"{request.get_header('User-agent')} {timeout}".encode()
-        return addinfourl(io.BytesIO(body), Message(), request.full_url, 200)
+    def echo(url, headers, timeout):
+        body = f"{headers['User-Agent']} {timeout}".encode()
+        return addinfourl(io.BytesIO(body), {}, url, 200)
 
     fetch(addresses(spark, "https://example.org/a"), warehouse, {"User-Agent": "lousa"}, 5, echo)
     assert landed_bodies(tmp_path) == [b"lousa 5"]
@@ -73,8 +70,8 @@ def test_a_task_that_dies_mid_download_leaves_no_half_file(spark, warehouse, tmp
                 raise RuntimeError("executor lost")
             return super().read(3)
 
-    def open_url(request, timeout):
-        return addinfourl(DyingOnce(b"the whole body"), Message(), request.full_url, 200)
+    def open_url(url, headers, timeout):
+        return addinfourl(DyingOnce(b"the whole body"), {}, url, 200)
 
     fetch(addresses(spark, "https://example.org/a"), warehouse, open_url=open_url)
     assert landed_bodies(tmp_path) == [b"the whole body"]
