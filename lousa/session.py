@@ -25,6 +25,7 @@ SPLIT_HOT_KEYS = {
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **SPLIT_HOT_KEYS,
     # Recording the Python call site of every column operation makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
