@@ -21,6 +21,7 @@ from lousa.streaming import archives as archive_stream
 from lousa.streaming import edits as edit_streams
 from lousa.streaming.feeds import Feed, await_all
 
+SHOWN_ROWS = 100
 STREAMS = {
     "archives": archive_stream.ingest_archives,
     "daily-counts": edit_streams.count_daily_updates,
@@ -33,7 +34,7 @@ OPTIONS = {
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
     "warehouse": {"help": "folder on shared storage for the tables that are written"},
     "name": {"help": "a name that the command 'list' shows", "choices": QUERIES, "metavar": "NAME"},
-    "output": {"help": "new folder for the whole result as Parquet"},
+    "output": {"help": f"new folder for the result as Parquet; else {SHOWN_ROWS} rows are shown"},
     "urls": {"help": "text file with one archive address per line"},
     "header": {"help": "request header as 'Name: value'", "action": "append", "default": []},
     "timeout": {"help": "seconds", "type": float, "default": fetch.DEFAULT_TIMEOUT_SECONDS},
@@ -75,14 +76,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
+@_command("fetch", "urls warehouse", "header timeout")
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Land the body of every address in the warehouse."""
+    manifest = _fetch_all(args, Warehouse(spark, args.warehouse))
+    _deliver(manifest.where("error IS NULL").select("url", "size_mib", "path"))
+    return _show_failures(manifest.where("error IS NOT NULL").select("url", "status", "error"))
+
+
 @_command("explore", "urls year municipality pattern warehouse", "member header timeout output")
 def _explore(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch census archives and list one municipality's schools, marking names that match."""
     warehouse = Warehouse(spark, args.warehouse)
-    addresses = spark.read.text(args.urls).selectExpr("trim(value) AS url").where("url <> ''")
-    headers = dict(map(str.strip, header.split(":", 1)) for header in args.header)
-    manifest = fetch.fetch(addresses, warehouse, headers, args.timeout)
-    downloads = fetch.as_downloads(manifest, args.year)
+    downloads = fetch.as_downloads(_fetch_all(args, warehouse), args.year)
     found = extract.explore(downloads, args.member, args.municipality, args.pattern, warehouse)
     found.report.show(truncate=False, vertical=True)
     _deliver(found.schools.orderBy("is_match", ascending=False), args.output)
@@ -196,6 +202,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
+def _fetch_all(args: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
+    lines = warehouse.spark.read.text(args.urls)
+    addresses = lines.selectExpr("trim(value) AS url").where("url <> ''")
+    headers = dict(map(str.strip, header.split(":", 1)) for header in args.header)
+    return fetch.fetch(addresses, warehouse, headers, args.timeout)
+
+
 def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(job(Feed(args.landing, interval=args.interval), Warehouse(spark, args.warehouse)))
 
@@ -204,11 +217,11 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _show_failures(failures: DataFrame) -> int:
     if failures.isEmpty():
         return 0
-    failures.show(truncate=False)
+    _deliver(failures)
     return 1

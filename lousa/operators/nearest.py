@@ -6,6 +6,8 @@ whose box is no farther than the nearest sample it has seen, which is a handful
 a crowded city or an ocean away from one.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def nearest(origins: DataFrame, targets: DataFrame, leaf_size: int = 32) -> Data
     )
     depth = _depth(places, leaf_size)
 
-    frontier = origins.select(*position).distinct().withColumns({**in_space, "cell": _cell(0)})
+    frontier = origins.select(*position).distinct().withColumns(in_space)
+    frontier = frontier.withColumn("cell", F.explode(_octants()))
     for level in range(1, depth + 1):
         frontier = _descend(frontier, _cells(places, level), position)
 
@@ -53,13 +56,17 @@ def nearest(origins: DataFrame, targets: DataFrame, leaf_size: int = 32) -> Data
 
 def _cell(level: int | str) -> Column:
     """The cell of a ``place`` at a level, given as a number or as a column name."""
-    if level == 0:
-        return F.expr("struct(0L AS x, 0L AS y, 0L AS z)")
     per_km = f"power({_SPLIT}, {level}) / {2 * EARTH_RADIUS_KM}D"
     indexes = (f"floor(place.{axis} * ({per_km})) AS {axis}" for axis in _AXES)
     return F.expr(f"struct({', '.join(indexes)})")
 
 
+def _octants() -> Column:
+    """The eight cells of level 0, which meet at the Earth's centre."""
+    corners = product((-1, 0), repeat=3)
+    return F.array(*(F.expr(f"struct({x}L AS x, {y}L AS y, {z}L AS z)") for x, y, z in corners))
+
+
 def _depth(places: DataFrame, leaf_size: int) -> int:
     crowded = (
         places.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_N_LEVELS - 1))))

@@ -90,8 +90,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, all of them or none."""
-        written = self._write(rows, label)
-        self._commit(replace(written, folders=[*self._marker().folders, *written.folders]))
+        self._add(rows, [], label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Replace all rows of every key that occurs in ``rows``. Doing so twice changes nothing.
@@ -99,10 +98,7 @@ class Table:
         Only ``rows`` are written, so the cost follows the batch and not the table. Readers skip
         the replaced rows, and after ``MAX_UPSERTS`` upserts the table is rewritten without them.
         """
-        written = self._write(rows, label)
-        folders = [*self._marker().folders, *written.folders]
-        self._commit(replace(written, folders=folders, keys=keys))
-        if len(folders) > MAX_UPSERTS:
+        if len(self._add(rows, list(keys), label).folders) > MAX_UPSERTS:
             self.replace(self.read(), label=label)
 
     def replace_partitions(
@@ -154,6 +150,16 @@ class Table:
         rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
         return _Marker(write_no, [folder], rows.schema.jsonValue(), label=label)
 
+    def _add(self, rows: DataFrame, keys: list[str], label: str | None) -> _Marker:
+        """Commit ``rows`` on top of the earlier writes."""
+        earlier = self._marker()
+        if earlier.keys and earlier.keys != keys:
+            raise ValueError(f"{self._folder.path} only takes upserts by {earlier.keys}")
+        written = self._write(rows, label)
+        extended = replace(written, folders=[*earlier.folders, *written.folders], keys=keys)
+        self._commit(extended)
+        return extended
+
     def _commit(self, marker: _Marker) -> None:
         name = f"{_WRITE_NO}={marker.write_no}/{_MARKER}"
         self._folder.write_text(name, json.dumps(asdict(marker)))

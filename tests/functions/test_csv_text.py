@@ -21,7 +21,7 @@ def test_fields_are_unquoted_and_nothing_else(spark):
         '"CRECHE ""SOL""; ANEXO";7': ['CRECHE "SOL"; ANEXO', "7"],
         '"two\r\nlines";""': ["two\r\nlines", ""],
         ' "a;b" ': [' "a', 'b" '],
-        '5" disk;back\;slash': ['5" disk', "back\\", "slash"],
+        r'5" disk;back\;slash': ['5" disk', "back\\", "slash"],
     }
     assert applied(spark, csv_text.split_fields, expected) == list(expected.values())
 

@@ -46,6 +46,12 @@ def test_positions_run_on_across_slices(rows):
     )
 
 
+def test_a_hot_group_is_ordered_by_many_tasks(rows):
+    placed = ordering.with_position(rows.withColumn("key", F.lit(0)), ["key"], ["time"])
+    tasks = Counter(task for task, _ in placed.select(F.spark_partition_id(), "n_before").collect())
+    assert max(tasks.values()) < len(ROWS) / 2
+
+
 def test_previous_values_are_carried_over_gaps_and_slices(rows):
     last, expected = {}, []
     for key, time, value in ROWS:

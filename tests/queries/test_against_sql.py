@@ -1,12 +1,19 @@
 """Every query whose result plain SQL can state gives what that SQL gives in DuckDB."""
 
+import re
+
 import pytest
 
 from lousa.queries import equivalent_sql, has_equivalent_sql
 from lousa.queries.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(name))
+def test_query_matches_its_sql(spark, data_dir, name, capsys):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, equivalent_sql(name))
+    result.explain()
+    assert not re.search(STEPS_THAT_DO_NOT_SCALE, capsys.readouterr().out)

@@ -47,6 +47,8 @@ def test_upserts_replace_all_rows_of_their_keys_also_across_a_rewrite(table, pai
         table.upsert(pairs((1, "e"), (None, "f"), (3, "g"), (3, "h")), ["key"])
         assert_same_rows(table.read(), [(1, "e"), (2, "c"), (3, "g"), (3, "h"), (None, "f")])
     assert len(table.unused_folders()) == 4
+    with pytest.raises(ValueError, match="only takes upserts"):
+        table.append(pairs((4, "i")))
 
 
 def test_only_the_named_partitions_are_replaced_or_cleared(table, pairs):

@@ -50,6 +50,12 @@ def test_exploring_goes_from_addresses_to_schools_and_fails_on_a_bad_one(lousa,
     assert "Elsewhere" not in printed
 
 
+def test_addresses_are_fetched(lousa, warehouse, tmp_path):
+    (tmp_path / "urls.txt").write_text((tmp_path / "urls.txt").as_uri())
+    assert lousa("fetch --urls {tmp}/urls.txt --warehouse {warehouse} --timeout 5") == 0
+    assert warehouse.table("fetch_manifest").read().first().status == "landed"
+
+
 def test_exported_files_can_be_validated(spark, lousa, warehouse, tmp_path):
     lousa("export --data {data} --year 2025 --warehouse {warehouse}")
     exported = warehouse.table("exported_files").read()
