@@ -1,7 +1,7 @@
 """Named Parquet tables that a failed or interrupted job cannot damage.
 
 Spark's overwrite mode removes the old files before the new ones are complete. Here every write is
-an ordinary Parquet write to a fresh folder, ``TABLE/write_no=N``, followed by a small marker file
+an ordinary Parquet write to a fresh folder, ``TABLE/lousa_write=N``, followed by a marker file
 that names the folders now making up the table. Readers follow the newest marker, so they see the
 old table or the new one and nothing in between. No file is ever removed; ``unused_folders`` tells
 a retention policy what may go. A table has one writer at a time.
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 MAX_UPSERTS = 32
 
-_WRITE_NO = "write_no"
+_WRITE_NO = "lousa_write"
 _MARKER = "_table.json"
 
 

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from lousa.operators.prefix_filter import candidate_pairs
 from lousa.operators.ranking import best_by_shared_words
 from lousa.operators.similarity import closest_spellings, most_similar
 from lousa.operators.substrings import count_containing
@@ -17,7 +18,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 # With these steps, each of the scopes uses signatures of another length.
 SCOPE_SIZES = (12, 40, 80, 160)
-SCOPE_STEPS = (20, 60, 120)
+SCOPE_STEPS = (20**2, 60**2, 120**2)
 WORDS = ["ESCOLA", "ESCOLA", "MUNICIPAL", "SAO", "JOSE", "DO", "CAMPO", "AAAA", "AB", "2", "RIO"]
 
 
@@ -68,11 +69,28 @@ def test_closest_spellings(spark):
         expected += [(item, other, d) for other, d in distances.items() if d == closest]
 
     names = frame(spark, "scope int, item bigint, name string, is_known boolean", rows)
-    pairs = closest_spellings(names, 3, scope_steps=(8, 22, 45))
+    pairs = closest_spellings(names, 3, scope_steps=(8**2, 22**2, 45**2))
     closest = pairs.selectExpr("*", "min(distance) OVER (PARTITION BY item) AS least")
     assert_same_rows(closest.where("distance = least").drop("least"), expected)
 
 
+def test_a_family_of_numbered_names_is_not_compared_pair_by_pair(spark, monkeypatch):
+    family = [(0, n, f"ESCOLA PROFESSORA MARIA {100_000 + 70 * n}", True) for n in range(2000)]
+    typed = [(0, -n, f"ESCOLA PROFESORA MARIA {100_001 + 700 * n}", False) for n in range(1, 200)]
+    proposed = []
+
+    def count_pairs(*arguments):
+        pairs = candidate_pairs(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("lousa.operators.similarity.candidate_pairs", count_pairs)
+    names = frame(spark, "scope int, item bigint, name string, is_known boolean", family + typed)
+    found = closest_spellings(names, 3, scope_steps=[1000])
+    assert_same_rows(found.groupBy("item").min("distance"), [(row[1], 2) for row in typed])
+    assert sum(proposed) < len(family) * len(typed) / 20
+
+
 def test_best_by_shared_words(spark):
     rows = [(p, n, sorted(set(name.split()))) for p, n, name in scoped_names(seed=2, longest=11)]
     queries, documents = rows[::3], [*rows[1::3], *rows[2::3], (0, -1, [])]

@@ -37,7 +37,7 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(table, pairs):
     table.replace(with_each_task_lost_once(pairs((4, "new"), (5, "new"))))
     assert rows_of(table.read()) == [(4, "new"), (5, "new")]
     assert rows_of(before) == [(1, "old")]
-    assert table.unused_folders()[0].endswith("/pairs/write_no=1")
+    assert table.unused_folders()[0].endswith("/pairs/lousa_write=1")
 
 
 def test_upserts_replace_all_rows_of_their_keys_also_across_a_rewrite(table, pairs, monkeypatch):
