@@ -1,4 +1,5 @@
 import shutil
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -91,8 +92,24 @@ def test_days_are_loaded(lousa, warehouse):
     assert rows_of(loaded) == [(6, 8)]
 
 
-def test_a_stream_stops_when_it_has_caught_up(lousa, small_data_dir, warehouse, tmp_path):
+def test_catching_up_loads_each_ended_day_once(lousa, capsys):
+    first_day = datetime.now(UTC).date() - timedelta(days=2)
+    for _ in range(2):
+        lousa("catch-up --data {data} --warehouse {warehouse} --first-day " + str(first_day))
+    assert capsys.readouterr().out.splitlines() == ["loaded 2 days", "loaded 0 days"]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream --job schools", "live_schools"),
+        ("watch --data {data} --year 2025 --pattern LAGOA", "name_alerts"),
+    ],
+)
+def test_a_stream_stops_when_it_has_caught_up(
+    lousa, small_data_dir, warehouse, tmp_path, command, table
+):
     (tmp_path / "landing").mkdir()
     shutil.copy(table_path(small_data_dir, "school_updates"), tmp_path / "landing")
-    assert lousa("stream --job schools --landing {tmp}/landing --warehouse {warehouse}") == 0
-    assert not warehouse.table("live_schools").read().isEmpty()
+    assert lousa(command + " --landing {tmp}/landing --warehouse {warehouse}") == 0
+    assert not warehouse.table(table).read().isEmpty()
