@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lousa.operators.joins import lookup
 from lousa.session import checkpoint
 
-# Half a million links, at Spark's default of 10,000 rows per Arrow batch.
-_BATCHES_PER_CHUNK = 50
+_LINKS_PER_CHUNK = 500_000
+# At Spark's default of 10,000 rows per Arrow batch.
+_BATCHES_PER_CHUNK = _LINKS_PER_CHUNK // 10_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -42,21 +43,23 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Label the nodes of the undirected edges ``a``, ``b`` by the smallest node they reach.
 
     Returns ``node`` and ``component`` for all nodes but those smallest ones. This is the
     alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). Neighbourhoods are only ever reduced to their minimum, never gathered in one task.
+    A caller who knows ``n_edges`` saves passes, since every task can then be given a full chunk.
     """
+    n_chunks = None if n_edges is None else 1 + n_edges // _LINKS_PER_CHUNK
     links = edges.selectExpr("CAST(a AS BIGINT) AS node", "CAST(b AS BIGINT) AS parent")
-    links = _contract(links)
+    links = _contract(links, n_chunks)
     while not _are_stars(links):
-        links = _contract(_small_star(checkpoint(_large_star(links))))
+        links = _contract(_small_star(checkpoint(_large_star(links))), n_chunks)
     return links.distinct().withColumnRenamed("parent", "component")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, n_chunks: int | None) -> DataFrame:
     """Within each chunk of links, link every node straight to its smallest relative.
 
     A repeated task may chunk differently, so the result is stored before anything shuffles it.
@@ -67,7 +70,8 @@ def _contract(links: DataFrame) -> DataFrame:
         while chunk := list(islice(remaining, _BATCHES_PER_CHUNK)):
             yield _as_stars(pa.Table.from_batches(chunk))
 
-    return checkpoint(links.distinct().mapInArrow(contract, links.schema))
+    chunks = links.distinct().coalesce(n_chunks) if n_chunks else links.distinct()
+    return checkpoint(chunks.mapInArrow(contract, links.schema))
 
 
 def _as_stars(links: pa.Table) -> pa.RecordBatch:

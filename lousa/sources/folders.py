@@ -1,9 +1,13 @@
 """Folder listings and small marker files, through the file system that Spark itself writes to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from lousa.session import new_work_folder
+
 
 class Folder:
     """A folder on any storage that the session is configured for. It need not exist yet."""
@@ -15,6 +19,16 @@ class Folder:
         self._filesystem = location.getFileSystem(storage_settings)
         self.path: str = self._filesystem.makeQualified(location).toString()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """A new folder inside the shared one, removed with its contents when the block ends."""
+        folder = cls(spark, new_work_folder(spark, purpose))
+        try:
+            yield folder
+        finally:
+            folder._filesystem.delete(folder._at(""), True)
+
     def names(self, inside: str = "") -> list[str]:
         """The names of the entries in this folder, or in its subfolder ``inside``."""
         if not self.has(inside):
