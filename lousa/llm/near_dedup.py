@@ -6,7 +6,8 @@ pairs and none is cut short:
 
 1. Each node is compared with one *pivot*, the smallest set of a bucket, that it meets most often.
 2. It is compared with those of its other pivots that have not joined its group by then.
-3. Where a bucket's other members still lie in several groups, ``set_join`` finds what links them.
+3. Where a bucket's other members still lie in several groups, ``set_join`` finds what links them:
+   first the likeliest links, and then, among the groups that these leave, all of them.
 
 So any two similar documents that share a bucket end in one group. With the default bands, a pair
 at exactly 80% shares none once in two million times, and a pair at 85% once in seven billion.
@@ -19,10 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lousa.llm import set_join
 from lousa.llm.batches import per_row
 from lousa.llm.documents import DOCUMENT_KEY, document_key, unwrap, utf8, wrap
 from lousa.llm.minhash import CirculantMinHash, shingle_set
-from lousa.llm.set_join import pairs_across_groups
 from lousa.llm.staging import Stage, staging, store
 from lousa.operators.graph import connected_components
 from lousa.operators.joins import lookup
@@ -175,7 +176,11 @@ def _link(buckets: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> Da
     is_split = F.min("group") < F.max("group")
     split = grouped.groupBy("bucket").agg(is_split.alias("is_split")).where("is_split")
     unsettled = lookup(grouped, split, ["bucket"]).select("node", "group").distinct()
-    return extend(groups, pairs_across_groups(stage(sets.join(unsettled, "node")), percent, stage))
+    rest = stage(set_join.with_enough_in_common(stage(sets.join(unsettled, "node")), percent))
+    for search in (set_join.pairs_with_hubs, set_join.pairs_across_groups):
+        prefixes = stage(set_join.prefixes_of(_with_group(rest.drop("group"), groups), percent))
+        groups = extend(groups, search(prefixes, percent))
+    return groups
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -9,30 +9,11 @@ of sets have in common does not bring them together.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lousa.llm.staging import Stage
 from lousa.operators.joins import lookup
 
 
-def pairs_across_groups(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """Nodes ``a`` and ``b`` of different groups, among them all with that Jaccard similarity."""
-    prefixes = stage(_prefixes(stage(_with_enough_in_common(sets, percent)), percent))
-    # Most holders of a shingle are often one group. They look only at the others, not at each other.
-    larger = prefixes.withColumn(
-        "is_main", F.explode(F.expr("IF(is_main, array(false), array(false, true))"))
-    )
-    smaller = prefixes.where(f"{100 + percent} * n_left >= {2 * percent} * size")
-    return (
-        smaller.alias("a")
-        .join(larger.alias("b"), ["shingle", "is_main"])
-        .where("a.group <> b.group AND (a.size, a.node) < (b.size, b.node)")
-        .where(f"{100 + percent} * least(a.n_left, b.n_left) >= {percent} * (a.size + b.size)")
-        .selectExpr("a.node AS a", "b.node AS b")
-        .distinct()
-    )
-
-
-def _with_enough_in_common(sets: DataFrame, percent: int) -> DataFrame:
-    """Leave out the sets with too many shingles that no other has, which most often is most."""
+def with_enough_in_common(sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out the sets with too many shingles that no other has; usually most of them."""
     loners = (
         _elements(sets)
         .groupBy("shingle")
@@ -45,7 +26,7 @@ def _with_enough_in_common(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(loners, "node", "left_anti")
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def prefixes_of(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shingles among those that another group has too.
 
     ``n_left`` counts such shingles from this one on, and so bounds the overlap with a set that has
@@ -72,6 +53,39 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def pairs_with_hubs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each node ``a`` with the hub ``b`` of each of its prefix shingles, if they may be similar.
+
+    The hub is the holder with the most overlap to offer for its size: in a family of edited copies,
+    the least edited. Linking strays to it first spares comparing them with the whole family.
+    """
+    offer = F.expr(f"{100 + percent} * n_left - {percent} * size")
+    hub = F.max(F.struct(offer, "node", "group", "size", "n_left"))
+    members = prefixes.select("shingle", F.struct("*").alias("a"))
+    hubs = prefixes.groupBy("shingle").agg(hub.alias("b"))
+    return _promising(lookup(members, hubs, ["shingle"]), percent)
+
+
+def pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Nodes ``a`` and ``b`` of different groups, among them all with that Jaccard similarity."""
+    # Most holders of a shingle are often one group. They look only at the others, not at each other.
+    larger = prefixes.withColumn(
+        "is_main", F.explode(F.expr("IF(is_main, array(false), array(false, true))"))
+    )
+    smaller = prefixes.where(f"{100 + percent} * n_left >= {2 * percent} * size")
+    met = smaller.alias("a").join(larger.alias("b"), ["shingle", "is_main"])
+    return _promising(met.where("(a.size, a.node) < (b.size, b.node)"), percent)
+
+
+def _promising(met: DataFrame, percent: int) -> DataFrame:
+    return (
+        met.where("a.group <> b.group")
+        .where(f"{100 + percent} * least(a.n_left, b.n_left) >= {percent} * (a.size + b.size)")
+        .selectExpr("a.node AS a", "b.node AS b")
+        .distinct()
+    )
+
+
 def _elements(sets: DataFrame) -> DataFrame:
     return sets.selectExpr("node", "group", "bigint(size(shingles)) AS size", "shingles").select(
         "node", "group", "size", F.explode("shingles").alias("shingle")

@@ -5,14 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lousa.llm import near_dedup
+from lousa.llm import near_dedup, set_join
 from lousa.llm.minhash import CirculantMinHash
 from lousa.llm.near_dedup import Similarity
-from lousa.llm.set_join import pairs_across_groups
-from lousa.llm.staging import staging
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
+SETS_SCHEMA = "node bigint, group bigint, shingles array<bigint>"
+
 
 def made_up_rows() -> list[tuple]:
     """Families of edited copies, a chain, a widely shared passage, and pairs at the threshold."""
@@ -98,9 +98,9 @@ def test_the_set_join_loses_no_pair_and_ignores_a_common_passage(spark, like_a_c
     dense = [set(chance.sample(range(14), chance.randint(5, 12))) for _ in range(120)]
     quoting = [{*range(100, 160), *range(1000 * n, 1000 * n + 10)} for n in range(1, 500)]
     rows = [(node, node % 5, list(shingles)) for node, shingles in enumerate(dense + quoting)]
-    sets = spark.createDataFrame(rows, "node bigint, group bigint, shingles array<bigint>")
-    with staging(spark, "test") as stage:
-        pairs = {frozenset(pair) for pair in pairs_across_groups(sets, 80, stage).collect()}
+    sets = set_join.with_enough_in_common(spark.createDataFrame(rows, SETS_SCHEMA), 80)
+    found = set_join.pairs_across_groups(set_join.prefixes_of(sets, 80), 80)
+    pairs = {frozenset(pair) for pair in found.collect()}
     wanted = {
         frozenset((a, b))
         for a, b in combinations(range(len(dense)), 2)
@@ -108,3 +108,9 @@ def test_the_set_join_loses_no_pair_and_ignores_a_common_passage(spark, like_a_c
     }
     assert len(wanted) > 50 and wanted <= pairs
     assert all(a % 5 != b % 5 and max(a, b) < len(dense) for a, b in pairs)
+
+
+def test_a_stray_meets_only_the_least_edited_member_of_a_family(spark):
+    family = [(n, 0, [*range(n, 100), *range(1000 * n, 1001 * n)]) for n in range(9)]
+    sets = spark.createDataFrame([*family, (99, 99, list(range(110)))], SETS_SCHEMA)
+    assert_same_rows(set_join.pairs_with_hubs(set_join.prefixes_of(sets, 80), 80), [(99, 0)])
