@@ -48,15 +48,23 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears complete or not at all."""
-        unfinished = self._at(f"{name}.{uuid.uuid4().hex}.part")
-        stream = self._filesystem.create(unfinished, False)
+    def n_bytes(self, name: str) -> int:
+        """The size of all files under this relative name."""
+        return self._filesystem.getContentSummary(self._at(name)).getLength()
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file in place. A reader may find it missing or cut short."""
+        stream = self._filesystem.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._filesystem.rename(unfinished, self._at(name)):
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that appears complete or not at all."""
+        unfinished = f"{name}.{uuid.uuid4().hex}.part"
+        self.overwrite_text(unfinished, text)
+        if not self._filesystem.rename(self._at(unfinished), self._at(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     def _at(self, name: str):

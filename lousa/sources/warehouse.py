@@ -3,16 +3,19 @@
 Spark's overwrite mode removes the old files before the new ones are complete. Here every write is
 an ordinary Parquet write to a fresh folder, ``TABLE/lousa_write=N``, followed by a marker file
 that names the folders now making up the table. Readers follow the newest marker, so they see the
-old table or the new one and nothing in between. No file is ever removed; ``unused_folders`` tells
-a retention policy what may go. A table has one writer at a time.
+old table or the new one and nothing in between. A pointer file leads them to it without a listing.
+No file is ever removed; ``unused_folders`` tells a retention policy what may go. A table has one
+writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +31,7 @@ MAX_UPSERTS = 32
 
 _WRITE_NO = "lousa_write"
 _MARKER = "_table.json"
+_POINTER = "_last_write"
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,9 @@ class Table:
     job reads it to learn how far it had come.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, str] | None = None):
         self._spark = spark
+        self._layout = layout or {}
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -63,18 +68,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame is not affected by later writes."""
         marker = self._marker()
-        if not marker.keys or len(marker.folders) == 1:
-            return self._scan(marker, marker.folders)
-        last_writes = (
-            self._scan(marker, marker.folders[1:], _WRITE_NO)
-            .groupBy(*marker.keys)
-            .agg(F.max(_WRITE_NO).alias("last_write_no"))
-        )
-        return (
-            lookup(self._scan(marker, marker.folders, _WRITE_NO), last_writes, marker.keys, "left")
-            .where(f"{_WRITE_NO} = nvl(last_write_no, {_WRITE_NO})")
-            .drop(_WRITE_NO, "last_write_no")
-        )
+        return self._live_rows(marker, marker.folders)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table, or no rows of ``schema`` before its first write."""
@@ -96,10 +90,16 @@ class Table:
         """Replace all rows of every key that occurs in ``rows``. Doing so twice changes nothing.
 
         Only ``rows`` are written, so the cost follows the batch and not the table. Readers skip
-        the replaced rows, and after ``MAX_UPSERTS`` upserts the table is rewritten without them.
+        the replaced rows. Beyond ``MAX_UPSERTS`` writes the newest are merged into one, and an
+        older write joins them only if it is no larger than all those after it.
         """
-        if len(self._add(rows, list(keys), label).folders) > MAX_UPSERTS:
-            self.replace(self.read(), label=label)
+        marker = self._add(rows, list(keys), label)
+        if len(marker.folders) > MAX_UPSERTS:
+            sizes = [self._folder.n_bytes(folder) for folder in marker.folders]
+            n_kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+            merged = self._write(self._live_rows(marker, marker.folders[n_kept:]), label)
+            folders = [*marker.folders[:n_kept], *merged.folders]
+            self._commit(replace(merged, folders=folders, keys=marker.keys))
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Iterable, label: str | None = None
@@ -117,25 +117,65 @@ class Table:
         kept = [folder for folder in earlier if folder.partition("/")[2] not in replaced]
         self._commit(replace(written, folders=kept + [f"{new}/{name}" for name in sorted(filled)]))
 
-    def publish_as(self, view: str) -> None:
-        """Point a catalog view at the last ``replace``, so SQL clients find the table by name."""
-        (folder,) = self._marker().folders
-        files = quoted(f"{self._folder.path}/{folder}")
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+    def publish_as(self, view: str, where: str = "true") -> None:
+        """Make a catalog view of the rows that ``read`` now gives, for clients that have only SQL."""
+        marker = self._marker()
+        schema = self._schema(marker)
+        columns = ", ".join(map(quoted, schema.names))
+        writes = " UNION ALL ".join(self._selects(marker.folders, schema))
+        if marker.keys:
+            newest = f"max({_WRITE_NO}) OVER (PARTITION BY {', '.join(map(quoted, marker.keys))})"
+            marked = f"SELECT *, {_WRITE_NO} = {newest} AS lousa_is_live FROM ({writes})"
+            writes = f"SELECT * FROM ({marked}) WHERE lousa_is_live"
+        query = f"SELECT {columns} FROM ({writes}) WHERE {where}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which the table no longer needs."""
-        marker = self._marker()
-        used = {folder.partition("/")[0] for folder in marker.folders}
-        older = [f"{_WRITE_NO}={n}" for n in self._write_numbers() if n < marker.write_no]
+        used = {folder.partition("/")[0] for folder in self._marker().folders}
+        first_needed = self._pointer()
+        older = [f"{_WRITE_NO}={n}" for n in self._all_write_numbers() if n < first_needed]
         return [f"{self._folder.path}/{name}" for name in older if name not in used]
 
-    def _write_numbers(self) -> list[int]:
+    def _selects(self, folders: Sequence[str], schema: StructType) -> Iterator[str]:
+        """SQL for no rows of the schema, and for the part of each write that is in ``folders``."""
+        types = {quoted(field.name): field.dataType.simpleString() for field in schema}
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        yield f"SELECT {nulls}, 0 AS {_WRITE_NO} WHERE false"
+        typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        writes = groupby(folders, lambda folder: folder.partition("/")[0])
+        for position, (write, parts) in enumerate(writes, 1):
+            if all(name.startswith(("_", ".")) for name in self._folder.names(write)):
+                continue
+            partitions = [part.partition("/")[2].split("=") for part in parts if "/" in part]
+            is_used = " OR ".join(f"{quoted(column)} = '{value}'" for column, value in partitions)
+            source = "parquet." + quoted(f"{self._folder.path}/{write}")
+            yield f"SELECT {typed}, {position} AS {_WRITE_NO} FROM {source} WHERE {is_used or True}"
+
+    def _pointer(self) -> int:
+        """The number of a recent finished write, or 0. The file is only a hint, and may be torn."""
+        if not self._folder.has(_POINTER):
+            return 0
+        try:
+            return json.loads(self._folder.read_text(_POINTER))["write_no"]
+        except (Py4JJavaError, ValueError):
+            return 0
+
+    def _all_write_numbers(self) -> list[int]:
         parts = (name.partition("=") for name in self._folder.names())
         return sorted(int(number) for key, _, number in parts if key == _WRITE_NO)
 
+    def _recent_write_numbers(self) -> Sequence[int]:
+        """The last finished write and all that were begun after it, perhaps with older ones."""
+        first = last = self._pointer()
+        if not first:
+            return self._all_write_numbers()
+        while self._folder.has(f"{_WRITE_NO}={last + 1}"):
+            last += 1
+        return range(first, last + 1)
+
     def _marker(self) -> _Marker:
-        for write_no in reversed(self._write_numbers()):
+        for write_no in reversed(self._recent_write_numbers()):
             name = f"{_WRITE_NO}={write_no}/{_MARKER}"
             if self._folder.has(name):
                 return _Marker(**json.loads(self._folder.read_text(name)))
@@ -145,9 +185,10 @@ class Table:
         self, rows: DataFrame, label: str | None, partition_by: str | None = None
     ) -> _Marker:
         """Write to a new folder, and describe the table that it would make on its own."""
-        write_no = max(self._write_numbers(), default=0) + 1
+        write_no = max(self._recent_write_numbers(), default=0) + 1
         folder = f"{_WRITE_NO}={write_no}"
-        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
+        writer = rows.write.options(**self._layout)
+        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
         return _Marker(write_no, [folder], rows.schema.jsonValue(), label=label)
 
     def _add(self, rows: DataFrame, keys: list[str], label: str | None) -> _Marker:
@@ -163,11 +204,30 @@ class Table:
     def _commit(self, marker: _Marker) -> None:
         name = f"{_WRITE_NO}={marker.write_no}/{_MARKER}"
         self._folder.write_text(name, json.dumps(asdict(marker)))
+        self._folder.overwrite_text(_POINTER, json.dumps({"write_no": marker.write_no}))
 
-    def _scan(self, marker: _Marker, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+    def _live_rows(self, marker: _Marker, folders: Sequence[str]) -> DataFrame:
+        """The rows of some writes, without those that a later one among them replaces."""
+        if not marker.keys or len(folders) == 1:
+            return self._scan(marker, folders)
+        last_writes = (
+            self._scan(marker, folders[1:], _WRITE_NO)
+            .groupBy(*marker.keys)
+            .agg(F.max(_WRITE_NO).alias("last_write_no"))
+        )
+        return (
+            lookup(self._scan(marker, folders, _WRITE_NO), last_writes, marker.keys, "left")
+            .where(f"{_WRITE_NO} = nvl(last_write_no, {_WRITE_NO})")
+            .drop(_WRITE_NO, "last_write_no")
+        )
+
+    def _schema(self, marker: _Marker) -> StructType:
         if marker.schema is None:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        schema = StructType.fromJson(marker.schema)
+        return StructType.fromJson(marker.schema)
+
+    def _scan(self, marker: _Marker, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+        schema = self._schema(marker)
         if not folders:
             return self._spark.createDataFrame([], schema)
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
@@ -193,9 +253,13 @@ class Warehouse:
             raise ValueError("a table or folder needs a name")
         return f"{self.path}/{quote(name, safe='').replace('.', '%2E')}"
 
-    def table(self, name: str) -> Table:
-        """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.folder(name))
+    def table(self, name: str, layout: Mapping[str, str] | None = None) -> Table:
+        """The table of this name, which need not exist yet. ``layout`` has Parquet options."""
+        return Table(self.spark, self.folder(name), layout)
+
+    def section(self, name: str) -> "Warehouse":
+        """A warehouse inside this one, whose tables cannot clash with its own."""
+        return Warehouse(self.spark, self.folder(name))
 
     def report(self, name: str, rows: DataFrame, problem: str) -> DataFrame:
         """Store ``rows`` as a table, log how many have an ``error``, and return them as stored."""

@@ -1,6 +1,7 @@
 import pytest
 
 from lousa.sources import warehouse as warehouse_module
+from lousa.sources.folders import Folder
 from lousa.sources.warehouse import Warehouse
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -70,3 +71,51 @@ def test_any_name_is_a_table_inside_the_warehouse(spark, pairs, tmp_path, name):
     warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
     assert rows_of(warehouse.table(name).replace(pairs((1, "a")))) == [(1, "a")]
     assert [path.name for path in tmp_path.iterdir()] == ["a warehouse"]
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_base(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 3)
+    base = table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for n in range(6):
+        table.upsert(pairs((n % 4, f"v{n}")), ["key"])
+    assert set(base.inputFiles()) < set(table.read().inputFiles())
+    assert table.read().count() == 5000
+    assert rows_of(table.read().where("key < 4")) == [(0, "v4"), (1, "v5"), (2, "v2"), (3, "v3")]
+
+
+def test_a_write_makes_the_same_calls_however_long_the_history(table, pairs, tmp_path, monkeypatch):
+    def calls_of_an_upsert() -> int:
+        calls, locate = [], Folder._at
+        with monkeypatch.context() as patch:
+            patch.delattr(Folder, "names")
+            patch.setattr(Folder, "_at", lambda *path: calls.append(path) or locate(*path))
+            table.upsert(pairs((1, "a")), ["key"])
+        return len(calls)
+
+    table.replace(pairs((2, "b")))
+    when_new = calls_of_an_upsert()
+    folder = tmp_path / "warehouse" / "pairs"
+    for write_no in range(3, 1000):
+        (folder / f"lousa_write={write_no}").mkdir()
+    # A pointer that is torn on purpose costs one listing.
+    (folder / "_last_write").write_text('{"write_')
+    table.upsert(pairs((3, "c")), ["key"])
+    assert calls_of_an_upsert() == when_new
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_every_kind_of_table_can_be_read_by_name(spark, warehouse, pairs):
+    first, second = pairs((1, "a"), (2, "b"), (3, "c")), pairs((2, "d"), (2, "e"))
+    writes = {
+        "appended": lambda table, rows, _: table.append(rows),
+        "upserted": lambda table, rows, _: table.upsert(rows.union(pairs((None, "x"))), ["key"]),
+        "by_key": lambda table, rows, keys: table.replace_partitions(rows, "key", keys),
+        "emptied": lambda table, rows, _: table.replace(rows.where("key = 1"), partition_by="key"),
+    }
+    for name, write in writes.items():
+        table = warehouse.table(name)
+        for rows, keys in [(first, [1, 2, 3]), (second, [2, 3])]:
+            write(table, rows, keys)
+            table.publish_as(name)
+            assert spark.table(name).dtypes == first.dtypes
+            assert_same_rows(spark.table(name), table.read())
