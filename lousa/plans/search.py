@@ -169,9 +169,12 @@ def look_up_spellings(
     ).where("co_municipio IS NOT NULL AND name <> ''")
 
     exact = names.where("is_known").selectExpr("item", "item AS other_item", "0 AS distance")
-    pairs = exact.union(closest_spellings(names.withColumnsRenamed(_AS_SCOPE), max_distance))
+    scoped = names.withColumnsRenamed(_AS_SCOPE)
+    pairs = exact.union(closest_spellings(scoped, max_distance, with_unrelated=False))
     per_distance = (
         lookup(pairs, names.withColumnRenamed("item", "other_item"), ["other_item"])
+        .select("item", "distance", "co_entidade", "n_schools")
+        .union(_rewritten_whole(names, max_distance))
         .groupBy("item", "distance")
         .agg(F.min("co_entidade").alias("co_entidade"), F.sum("n_schools").alias("n_tied"))
     )
@@ -180,3 +183,21 @@ def look_up_spellings(
     return lookup(asked, answers, spelling, "left").selectExpr(
         "search_id", "co_entidade", "distance", "zeroifnull(n_tied) AS n_tied"
     )
+
+
+def _rewritten_whole(names: DataFrame, max_distance: int) -> DataFrame:
+    """For each very short wanted name, all schools with a very short name, summed up by length.
+
+    Rewriting a name takes as many edits as the longer one has characters. Where one of the schools
+    is closer than that, it is also found on its own, and this row then loses to it.
+    """
+    tiny = names.withColumn("length", F.length("name")).where(F.col("length") <= max_distance)
+    by_length = (
+        tiny.where("is_known")
+        .groupBy(*_PLACE, F.col("length").alias("known_length"))
+        .agg(F.min("co_entidade").alias("co_entidade"), F.sum("n_schools").alias("n_schools"))
+    )
+    wanted = tiny.where("NOT is_known").select("item", "length", *_PLACE)
+    return lookup(wanted, by_length, _PLACE).select(
+        "item", F.greatest("length", "known_length"), "co_entidade", "n_schools"
+    )

@@ -3,14 +3,17 @@
 import math
 from collections import Counter
 from random import Random
+from string import ascii_uppercase
 
 import pytest
 
 from lousa.operators.prefix_filter import candidate_pairs
 from lousa.operators.ranking import best_by_shared_words
+from lousa.operators.short_names import pairs_by_pattern
 from lousa.operators.similarity import closest_spellings, most_similar
 from lousa.operators.substrings import count_containing
-from tests.support.builders import frame
+from lousa.plans.search import look_up_spellings
+from tests.support.builders import frame, schools, table
 from tests.support.compare import assert_same_rows
 from tests.support.plain_tables import jaccard, levenshtein, trigrams
 
@@ -91,6 +94,38 @@ def test_a_family_of_numbered_names_is_not_compared_pair_by_pair(spark, monkeypa
     assert sum(proposed) < len(family) * len(typed) / 20
 
 
+def test_short_names_meet_on_many_keys_and_only_if_they_are_in_reach(spark):
+    random = Random(4)
+    rows = [(n, "".join(random.choices(ascii_uppercase, k=3 + n % 5))) for n in range(8000)]
+    names = frame(spark, "item bigint, name string", rows)
+    names = names.selectExpr("*", "0 AS scope", "length(name) AS length")
+    joined = pairs_by_pattern(names.where("item < 4000"), names.where("item >= 4000"), 7, 3, False)
+    per_key = joined.groupBy("pattern").count()
+    n_pairs, most_on_one_key = per_key.selectExpr("sum(count)", "max(count)").first()
+    assert n_pairs < 4000 * 4000 / 8 and most_on_one_key < n_pairs / 100
+
+
+def test_short_and_repetitive_names_count_every_tied_school(spark):
+    random = Random(5)
+
+    def named() -> tuple[int, str]:
+        name = "".join(random.choices("ABCDEF", k=random.choice([1, 2, 3, 3, 4, 5, 7, 8])))
+        return random.randrange(40), name * random.choice([1, 1, 1, 5])
+
+    known, wanted = ([named() for _ in range(n)] for n in (200, 400))
+    expected = []
+    for search_id, (place, name) in enumerate(wanted):
+        near = {code: levenshtein(name, n) for code, (p, n) in enumerate(known) if p == place}
+        tied = [code for code, distance in near.items() if distance == min(3, *near.values())]
+        closest = min(tied, default=None)
+        expected.append((search_id, closest, near.get(closest), len(tied)))
+
+    census = ({"co_entidade": n, "co_municipio": p, "no_entidade": s} for n, (p, s) in enumerate(known))
+    asked = ({"search_id": n, "co_municipio": p, "wanted_name": s} for n, (p, s) in enumerate(wanted))
+    found = look_up_spellings(table(spark, "name_searches", asked), schools(spark, *census), 2025)
+    assert_same_rows(found, expected)
+
+
 def test_best_by_shared_words(spark):
     rows = [(p, n, sorted(set(name.split()))) for p, n, name in scoped_names(seed=2, longest=11)]
     queries, documents = rows[::3], [*rows[1::3], *rows[2::3], (0, -1, [])]
