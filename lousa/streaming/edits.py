@@ -2,7 +2,9 @@
 
 Edits arrive out of order and more than once, and none may be lost for being late, so these jobs
 use no watermark. Spark's state store drops redeliveries and holds running aggregates; each batch
-writes only the rows that changed. Every job returns the queries it started.
+writes only the rows that changed. Those are absolute values, so a repeated batch changes nothing.
+An edit to be set aside forms a group of its own, so one reading of the feed serves all of a job's
+tables. Every job returns the queries it started.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lousa.census import EDITABLE_FIELDS
 from lousa.functions.text import contains_pattern
 from lousa.operators.records import EDIT_ORDER, current_records, edit_effects, is_valid_update
-from lousa.session import checkpoint
+from lousa.session import checkpoint, run_together
 from lousa.sources.warehouse import Warehouse
 from lousa.streaming.feeds import Feed
 
@@ -40,18 +42,29 @@ def count_daily_updates(
         .otherwise("other")
     )
     kinds = ("upserts", "deletes", "other", "too_late")
-    counts = (
-        updates.select(
-            "update_id", F.expr("date(changed_at) AS day"), "co_municipio", kind.alias("kind")
-        )
+    own_groups = F.expr("explode(IF(kind = 'too_late', array(NULL, update_id), array(NULL)))")
+    groups = (
+        updates.select("update_id", kind.alias("kind"), F.struct("*").alias("edit"))
         .transform(_without_redeliveries)
-        .groupBy("day", "co_municipio")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds))
+        .withColumn("late_id", own_groups)
+        .groupBy(F.expr("date(edit.changed_at) AS day"), "edit.co_municipio", "late_id")
+        .agg(
+            *(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds),
+            F.max_by("edit", "late_id").alias("edit"),
+        )
     )
-    return [
-        _keep(feed, counts, ["day", "co_municipio"], "daily_update_counts", warehouse),
-        _set_aside(feed, updates.where(is_too_late), "too_late_updates", warehouse),
-    ]
+
+    def write_batch(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        counts = changed.where("late_id IS NULL").drop("late_id", "edit")
+        too_late = changed.where("late_id IS NOT NULL").select("edit.*")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table("daily_update_counts").upsert(counts, ["day", "co_municipio"]),
+            lambda: warehouse.table("too_late_updates").upsert(too_late, ["update_id"]),
+        )
+
+    return [feed.start(groups, "daily_update_counts", warehouse, write_batch)]
 
 
 def upsert_schools(feed: Feed, warehouse: Warehouse) -> list[StreamingQuery]:
@@ -60,19 +73,25 @@ def upsert_schools(feed: Feed, warehouse: Warehouse) -> list[StreamingQuery]:
     Edits that cannot be applied go to ``invalid_updates``.
     """
     updates = feed.read(warehouse.spark, "school_updates")
-    shown = ["update_id", "changed_at", "is_deleted", *EDITABLE_FIELDS]
-    winner = F.max_by(F.struct(*shown), F.struct(*EDIT_ORDER))
-    states = (
-        edit_effects(updates)
-        .transform(_without_redeliveries)
-        .groupBy("co_entidade")
+    winner = F.max_by(F.struct(*updates.columns), F.struct(*EDIT_ORDER))
+    groups = (
+        _without_redeliveries(updates)
+        .groupBy("co_entidade", F.when(~is_valid_update(), F.col("update_id")).alias("invalid_id"))
         .agg(winner.alias("winner"), F.count("*").alias("n_updates"))
-        .select("co_entidade", "winner.*", "n_updates")
+        .select("winner.*", "n_updates")
     )
-    return [
-        _keep(feed, states, ["co_entidade"], "live_schools", warehouse),
-        _set_aside(feed, updates.where(~is_valid_update()), "invalid_updates", warehouse),
-    ]
+
+    def write_batch(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        states = edit_effects(changed, keep=["n_updates"])
+        invalid = changed.where(~is_valid_update()).drop("n_updates")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table("live_schools").upsert(states, ["co_entidade"]),
+            lambda: warehouse.table("invalid_updates").upsert(invalid, ["update_id"]),
+        )
+
+    return [feed.start(groups, "live_schools", warehouse, write_batch)]
 
 
 def watch_names(
@@ -142,21 +161,6 @@ def _without_redeliveries(updates: DataFrame) -> DataFrame:
     return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
 
 
-def _keep(
-    feed: Feed, changes: DataFrame, keys: list[str], name: str, warehouse: Warehouse
-) -> StreamingQuery:
-    """Upsert running aggregates. They are absolute values, so a repeated batch changes nothing."""
-    table = warehouse.table(name)
-    return feed.start(changes, name, warehouse, lambda rows, _: table.upsert(rows, keys))
-
-
-def _set_aside(feed: Feed, updates: DataFrame, name: str, warehouse: Warehouse) -> StreamingQuery:
-    def write_batch(rows: DataFrame, _: int) -> None:
-        warehouse.table(name).upsert(rows.distinct(), ["update_id"])
-
-    return feed.start(updates, name, warehouse, write_batch)
-
-
 def _bursts(edits: DataFrame, max_gap: timedelta) -> DataFrame:
     """Merge the edits of each time slot, so that a busy school has few spans left to sort."""
     spans = edits.selectExpr(
