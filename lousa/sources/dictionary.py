@@ -32,16 +32,20 @@ class ColumnRule:
     labels: dict[int, str | None] | None = None
 
     def tests(self, value: str) -> Iterator[tuple[str, str]]:
-        """The name of each test that applies, and the SQL under which ``value`` fails it."""
+        """The name of each test that applies, and the SQL under which ``value`` fails it.
+
+        Text is held to limits where it spells a number, and to the plain spelling of codes.
+        """
         if self.is_required:
             yield "not_null", f"{value} IS NULL"
+        number, codes = value, map(str, self.labels or ())
         if self.data_type == "string":
-            return
+            number, codes = f"try_cast(replace({value}, ',', '.') AS DOUBLE)", map(repr, codes)
         limits = {"<": self.min_value, ">": self.max_value}
-        if beyond := [f"{value} {s} double('{n}')" for s, n in limits.items() if n is not None]:
+        if beyond := [f"{number} {s} double('{n}')" for s, n in limits.items() if n is not None]:
             yield "in_range", " OR ".join(beyond)
         if self.labels:
-            yield "accepted_values", f"{value} NOT IN ({', '.join(map(str, self.labels))})"
+            yield "accepted_values", f"{value} NOT IN ({', '.join(codes)})"
         elif self.labels is not None:
             yield "accepted_values", f"{value} IS NOT NULL"
 
@@ -87,9 +91,10 @@ class Dictionary:
         """Every record with the ``keep`` columns and all dictionary ``columns``, typed.
 
         A header name stands for the column that has or had it; the leftmost wins. Types are always
-        checked; required columns, limits and codes only if ``strict``. ``findings`` has one
-        ``(fault, column_name, value)`` per failed check, and ``fault`` is the first of ``FAULTS``
-        that applies, or null. A record with a fault keeps its ``original`` header and fields.
+        checked; required columns and the limits and codes of numbers only if ``strict``.
+        ``findings`` has one ``(fault, column_name, value)`` per failed check, and ``fault`` is the
+        first of ``FAULTS`` that applies, or null. A record with a fault keeps its ``original``
+        header and fields.
         """
         rows, values = census_csv.typed_records(
             census_csv.with_names(blocks, self.present_name),
@@ -122,7 +127,7 @@ class Dictionary:
             f"IF({condition}, {index}, NULL)"
             for index, rule in enumerate(self.rules)
             for test_name, condition in rule.tests(values[rule.name])
-            if test_name in test_names
+            if test_name in test_names and (fault == "missing" or rule.data_type != "string")
         ]
         indexes = F.expr(f"array_compact(CAST(array({', '.join(failed_rules)}) AS ARRAY<INT>))")
         names = text_array(self.names)
