@@ -12,7 +12,13 @@ STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name, capsys):
+def test_query_matches_its_sql(spark, data_dir, name, capsys, monkeypatch):
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    # What a query stores on its way is planned apart from its result, so show those plans too.
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or write(rows)))
+
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, equivalent_sql(name))
     result.explain()
