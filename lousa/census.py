@@ -50,6 +50,7 @@ COLUMN_TYPES = {
     **dict.fromkeys(COUNTS + FACILITIES, "bigint"),
     "ds_observacao": "string",
 }
+COURSE_TYPES = {"co_entidade": "bigint", "no_curso": "string", "qt_mat_curso": "bigint"}
 
 # What a list of schools shows, and what an edit in the update feed sets.
 LISTING_COLUMNS = ("co_entidade", "no_entidade", "tp_dependencia", "tp_localizacao")

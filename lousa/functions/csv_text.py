@@ -3,14 +3,14 @@
 Text is Latin-1, fields are separated by ``;`` and lines end in LF or CRLF. A field that starts
 with ``"`` runs to its closing quote, may hold separators and line breaks, and spells a quote as
 ``""``. Any other quote, a lone CR and the backslash are plain characters. Nothing is trimmed.
-Decimals have a comma and no thousands separator.
+Decimals have a comma and no thousands separator. A ``Dialect`` varies the encoding and both marks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENCODING = "ISO-8859-1"
-
 # Whole fields that mean "no value". They are case-sensitive.
 NULL_TOKENS = (
     "",
@@ -36,30 +36,55 @@ NULL_TOKENS = (
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-QUOTED_FIELD = rf'"(?<![^;\n]"){_INSIDE_QUOTES}"'
-QUOTE = rf'(?:{QUOTED_FIELD}|(?<=[^;\n])")'
-RECORD = rf'(?:[^"\r\n]++|{QUOTE}|\r(?!\n))++'
-_FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^;]*+);'
 
 # One bit per type that a value could have, in order of preference.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
-def quotes_are_closed(text: Column) -> Column:
-    """Whether every quoted field of ``text`` ends."""
-    return text.rlike(rf'\A(?:[^"]++|{QUOTE})*+\z')
+@dataclass(frozen=True)
+class Dialect:
+    """How a file is written. The marks are single ASCII characters.
+
+    ``encoding`` names a Python codec that extends ASCII. For reading it may be ``None``: each file
+    is then UTF-8, less any byte-order mark, if all of it is valid as such, and otherwise Latin-1.
+    """
+
+    separator: str = ";"
+    encoding: str | None = "ISO-8859-1"
+    decimal_mark: str = ","
+
+    def __post_init__(self):
+        for mark in (self.separator, self.decimal_mark):
+            if len(mark) != 1 or not mark.isascii() or mark.isalnum() or mark in '"\r\n':
+                raise ValueError(f"{mark!r} cannot separate fields or decimals")
+
+    @property
+    def quote_pattern(self) -> str:
+        """A whole quoted field, or a quote that is a plain character."""
+        in_field = rf"[^{_literal(self.separator)}\n]"
+        return rf'(?:"(?<!{in_field}"){_INSIDE_QUOTES}"|(?<={in_field})")'
+
+    @property
+    def record_pattern(self) -> str:
+        """A record without its line ending."""
+        return rf'(?:[^"\r\n]++|{self.quote_pattern}|\r(?!\n))++'
+
+
+CENSUS = Dialect()
 
 
-def split_records(text: Column | str) -> Column:
+def split_records(text: Column | str, dialect: Dialect = CENSUS) -> Column:
     """The records of ``text`` as written, without line endings and empty lines."""
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(dialect.record_pattern), 0)
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, dialect: Dialect = CENSUS) -> Column:
     """The unquoted fields of a record. Records without quotes take a cheaper plain split."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
+    separator = _literal(dialect.separator)
+    field = rf'((?:"{_INSIDE_QUOTES}")?+[^{separator}]*+){separator}'
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), F.lit(field), 1)
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(record, ";")
+        F.split(record, separator)
     )
 
 
@@ -95,11 +120,21 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """An integer or a decimal-comma number as ``double``; 1.5, 1.234,5 and 12F are null."""
+def parse_integers(fields: Column) -> Column:
+    """``parse_integer`` for an array of fields, in which missing values should be null already.
+
+    On digits and signs alone a cast is exact, so one test of the whole array mostly suffices.
+    """
+    is_plain = F.array_join(fields, "").rlike(r"\A[0-9+-]*+\z")
+    one_by_one = F.transform(fields, parse_integer)
+    return F.when(is_plain, fields.try_cast("array<bigint>")).otherwise(one_by_one)
+
+
+def parse_decimal(text: Column, dialect: Dialect = CENSUS) -> Column:
+    """An integer or a decimal as ``double``; in the census, 1.5, 1.234,5 and 12F are null."""
     return F.when(
-        text.rlike(r"\A[+-]?[0-9]++,[0-9]++\z"),
-        F.replace(text, F.lit(","), F.lit(".")).try_cast("double"),
+        text.rlike(rf"\A[+-]?[0-9]++{_literal(dialect.decimal_mark)}[0-9]++\z"),
+        F.replace(text, F.lit(dialect.decimal_mark), F.lit(".")).try_cast("double"),
     ).otherwise(parse_integer(text).cast("double"))
 
 
@@ -108,28 +143,39 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
 
 
-def parse(field: Column, data_type: str) -> Column:
+def parse(field: Column, data_type: str, dialect: Dialect = CENSUS) -> Column:
     """Read a field as one of the four types. Null tokens and text that does not fit are null."""
     parsers = {
         "bigint": parse_integer,
-        "double": parse_decimal,
+        "double": lambda text: parse_decimal(text, dialect),
         "boolean": parse_boolean,
         "string": without_null_token,
     }
     return parsers[data_type](field)
 
 
-def possible_types(field: Column) -> Column:
+def possible_types(field: Column, dialect: Dialect = CENSUS) -> Column:
     """The types that a field fits, as bits for ``inferred_type``; null for a missing value."""
     return (
         F.when(field.isNull() | is_null_token(field), None)
         .when(parse_integer(field).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(parse_decimal(field).isNotNull(), _TYPE_BITS["double"])
+        .when(parse_decimal(field, dialect).isNotNull(), _TYPE_BITS["double"])
         .when(parse_boolean(field).isNotNull(), _TYPE_BITS["boolean"])
         .otherwise(0)
     )
 
 
+def telling_fields(fields: Column) -> Column:
+    """A few fields that have the same ``inferred_type`` as a whole array of them.
+
+    Up to 18 digits always make an integer, so a column of nothing else needs only one test.
+    """
+    together = F.array_join(fields, "")
+    are_short = F.array_join(fields, ";").rlike(r"\A(?:[0-9]{0,18}+;)*+[0-9]{0,18}+\z")
+    are_integers = are_short & ~together.contains(";")
+    return F.when(are_integers, F.array(F.array_max(fields))).otherwise(F.array_distinct(fields))
+
+
 def inferred_type(possible: Column | str) -> Column:
     """Aggregate: the first of bigint, double and boolean among all fields' ``possible_types``.
 
@@ -140,17 +186,25 @@ def inferred_type(possible: Column | str) -> Column:
     return F.coalesce(*choices, F.lit("string"))
 
 
-def format_field(value: Column, data_type: str) -> Column:
-    """Write a value as a field. Null is empty, and each character beyond Latin-1 becomes ``?``."""
+def format_field(value: Column, data_type: str, dialect: Dialect = CENSUS) -> Column:
+    """Write a value as a field. Null is empty. In Latin-1, any other character becomes ``?``."""
     if data_type == "string":
-        text = _quote_if_needed(F.regexp_replace(value, r"[^\x00-\xFF]", "?"))
+        if dialect.encoding == CENSUS.encoding:
+            value = F.regexp_replace(value, r"[^\x00-\xFF]", "?")
+        text = _quote_if_needed(value, dialect)
     elif data_type == "double":
-        text = _format_decimal(value)
+        text = F.replace(_format_decimal(value), F.lit("."), F.lit(dialect.decimal_mark))
+        if dialect.decimal_mark == dialect.separator:
+            text = _quote_if_needed(text, dialect)
     else:
         text = value.cast("string")
     return F.coalesce(text, F.lit(""))
 
 
+def _literal(mark: str) -> str:
+    return "\\" + mark
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -159,9 +213,9 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def _quote_if_needed(text: Column) -> Column:
+def _quote_if_needed(text: Column, dialect: Dialect) -> Column:
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[;"\r\n]'), enclosed).otherwise(text)
+    return F.when(text.rlike(rf'[{_literal(dialect.separator)}"\r\n]'), enclosed).otherwise(text)
 
 
 def _format_decimal(value: Column) -> Column:
@@ -171,5 +225,4 @@ def _format_decimal(value: Column) -> Column:
         shortest, "E", -1
     ).try_cast("int")
     spelled_out = F.printf(F.format_string("%%.%df", F.greatest(n_decimals, F.lit(1))), value)
-    plain = F.when(shortest.contains("E"), spelled_out).when(shortest.contains("."), shortest)
-    return F.replace(plain, F.lit("."), F.lit(","))
+    return F.when(shortest.contains("E"), spelled_out).when(shortest.contains("."), shortest)

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if it is small enough.
+
+    Joining it to whole files then leaves their bytes where they are.
+    """
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,6 +1,5 @@
 """The census cut into one CSV file per municipality, for local users."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,26 +8,27 @@ from pyspark.sql import functions as F
 from lousa.census import COLUMN_TYPES
 from lousa.operators.records import current_records
 from lousa.sources import census_csv, csv_writer
+from lousa.sources.folders import Folder
 from lousa.sources.warehouse import Warehouse
 
 
 def export_municipalities(schools: DataFrame, year: int, warehouse: Warehouse) -> DataFrame:
     """Write a year's current records as census CSV, one file per municipality, in code order.
 
-    The table ``exported_files`` lists the export's files and is returned. Each run writes to a
-    folder of its own and then replaces that list, so readers never see a mix of two runs.
+    A municipality's file is always ``exports/YEAR/MUNICIPALITY.csv``, and each run replaces it in
+    one step. If a municipality no longer has records, only the header is left in its file. The
+    table ``exported_files`` lists the files with records and is returned.
     """
-    records = current_records(schools, year).where("co_municipio IS NOT NULL")
-    folder = f"{warehouse.folder('exports')}/{year}-{uuid.uuid4().hex}"
-    written = csv_writer.write_files(
-        records.select(*COLUMN_TYPES), folder, "co_municipio", ["co_entidade"]
-    )
-    return warehouse.table("exported_files").replace(written)
+    records = current_records(schools, year).where("co_municipio IS NOT NULL").select(*COLUMN_TYPES)
+    folder = f"{warehouse.folder('exports')}/{year}"
+    with Folder.temporary(warehouse.spark, "export") as pieces:
+        written = csv_writer.write_files(records, folder, pieces.path, "co_municipio", ["co_entidade"])
+        exported = warehouse.table("exported_files").replace(written)
+    csv_writer.clear_other_files(folder, exported, csv_writer.header_line(records.columns))
+    return exported
 
 
 def read_export(exported_files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read census columns back from the files, with each record's ``record_no`` in its file."""
-    blocks = census_csv.read_stored_blocks(exported_files.select("path"))
     types = {name: COLUMN_TYPES[name] for name in columns}
-    records = census_csv.read_columns(blocks, types, ["n_before", "record_index"])
-    return records.select(*columns, F.expr("n_before + record_index + 1 AS record_no"))
+    return census_csv.read_numbered(exported_files.select("path"), types, [])

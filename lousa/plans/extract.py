@@ -1,5 +1,6 @@
 """The main job: from downloaded census archives to the schools of one municipality."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from lousa.census import COLUMN_TYPES, LISTING_COLUMNS
 from lousa.functions.numbers import format_count, size_mib
 from lousa.functions.text import contains_pattern
-from lousa.session import checkpoint, run_together
+from lousa.session import TooMuchMetadataError, checkpoint, run_together
 from lousa.sources import archives, census_csv
 from lousa.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PREVIEW_COLUMNS = 30
 
 
@@ -34,8 +37,9 @@ def explore(
 ) -> Exploration:
     """Land and unpack archives, keep one municipality, and mark the names that match ``pattern``.
 
-    Stores ``archive_report`` and ``municipality_records``. The latter has every column that any
-    sound archive has, typed from all its values in the municipality.
+    Stores ``archive_report`` and ``municipality_records``. The latter has every column of the
+    archives with records of the municipality, typed from all its values there. Should those be too
+    many for a table, each record is kept whole as a map of texts instead.
     """
     landed = archives.land(downloads, warehouse) if "content" in downloads.columns else downloads
     checked = archives.check(landed, member, warehouse)
@@ -44,7 +48,7 @@ def explore(
     kept = warehouse.table("municipality_records")
     records, report = run_together(
         warehouse.spark,
-        lambda: kept.replace(census_csv.read_all_columns(local, ["archive_id"])),
+        lambda: kept.replace(_all_columns(local.where("size(records) > 0"))),
         lambda: warehouse.table("archive_report").replace(_describe(checked.sound(), schools)),
     )
     return Exploration(schools, records, report, checked.errors())
@@ -59,6 +63,14 @@ def summarize(
     return _describe(checked.sound(), _list_schools(local, pattern))
 
 
+def _all_columns(blocks: DataFrame) -> DataFrame:
+    try:
+        return census_csv.read_all_columns(blocks, ["archive_id"])
+    except TooMuchMetadataError as error:
+        log.warning("%s; the municipality's records are kept as maps", error)
+        return census_csv.read_maps(blocks, ["archive_id"])
+
+
 def _list_schools(blocks: DataFrame, pattern: str) -> DataFrame:
     types = {name: COLUMN_TYPES[name] for name in LISTING_COLUMNS}
     listed = census_csv.read_columns(blocks, types, ["archive_id"])

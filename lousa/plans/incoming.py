@@ -1,19 +1,22 @@
 """Loose census CSV files sent in by local offices: reading, profiling and validating them.
 
-Every job takes a table of files with a unique ``file_id`` and their binary ``content``.
+Every job takes a table of files with a unique ``file_id`` and their ``content`` or ``path``.
 """
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
+from lousa.functions.csv_text import CENSUS, Dialect
 from lousa.functions.text import text_array
+from lousa.operators.joins import broadcast_if_few
 from lousa.session import checkpoint, run_together
 from lousa.sources import census_csv
+from lousa.sources import files as storage
 from lousa.sources.dictionary import FAULTS, Dictionary
-from lousa.sources.files import write_contents
 from lousa.sources.warehouse import Warehouse
 
 MEASURE_PATTERN = r"\A(?:QT|IN)_"
@@ -24,17 +27,20 @@ def scan(files: DataFrame, columns: Sequence[str], warehouse: Warehouse) -> Data
 
     Unreadable files and overlong records give no rows. They are reported in ``scan_errors``.
     """
-    opened = census_csv.open_files(files)
-    errors = opened.withColumn(
-        "overlong", F.when(F.col("fault").isNull(), census_csv.overlong_records())
-    ).selectExpr(
+    opened = checkpoint(census_csv.open_files(files))
+    warehouse.report("scan_errors", reading_errors(opened), "files or records cannot be read")
+    types = dict.fromkeys(columns, "string")
+    return census_csv.read_columns(census_csv.blocks_of(opened), types, ["file_id"])
+
+
+def reading_errors(opened: DataFrame, dialect: Dialect = CENSUS) -> DataFrame:
+    """The ``error`` of each unreadable file and each overlong ``record`` among ``open_files``."""
+    overlong = F.when(F.col("fault").isNull(), census_csv.overlong_records(dialect))
+    return opened.withColumn("overlong", overlong).selectExpr(
         "file_id",
         "nvl(fault, 'overlong_record') AS error",
         "explode(nvl(overlong, array(NULL))) AS record",
     )
-    warehouse.report("scan_errors", errors, "files or records cannot be read")
-    types = dict.fromkeys(columns, "string")
-    return census_csv.read_columns(census_csv.blocks_of(opened), types, ["file_id"])
 
 
 def read_decimals(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,7 +92,7 @@ def schema_drift(files: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     missing = F.array_except(known, "present_names")
     return (
-        census_csv.open_files(files)
+        census_csv.read_headers(files)
         .where("fault IS NULL")
         .withColumn("present_names", F.transform("header", dictionary.present_name))
         .select(
@@ -133,20 +139,20 @@ def validate(files: DataFrame, dictionary: Dictionary, warehouse: Warehouse) ->
     """Load the records that keep the dictionary's rules, and count each file's faults.
 
     Stores ``accepted_records`` (typed), ``quarantined_records`` (with their gravest fault, all
-    findings and the original fields) and ``quarantined_files`` (unreadable ones, whole).
+    findings and the original fields) and ``quarantined_files`` (unreadable ones, whole: as their
+    ``original`` content, or as the ``path`` of a copy in the folder ``quarantine``).
     """
-    opened = census_csv.open_files(files.withColumn("original", F.col("content")))
-    blocks = census_csv.blocks_of(opened.drop("original"))
-    records = checkpoint(dictionary.read(blocks, ["file_id"], strict=True))
+    opened = checkpoint(census_csv.open_files(files))
+    records = checkpoint(dictionary.read(census_csv.blocks_of(opened), ["file_id"], strict=True))
 
     accepted = records.where("fault IS NULL").select("file_id", *dictionary.columns)
     faulty = records.where("fault IS NOT NULL").select("file_id", "fault", "findings", "original.*")
-    unreadable = opened.where("fault IS NOT NULL").drop("header", "records")
+    unreadable = opened.where("fault IS NOT NULL").select("file_id", "fault")
     _, _, quarantined_files = run_together(
         warehouse.spark,
         lambda: warehouse.table("accepted_records").replace(accepted),
         lambda: warehouse.table("quarantined_records").replace(faulty),
-        lambda: warehouse.table("quarantined_files").replace(unreadable),
+        lambda: _quarantine(files.join(broadcast_if_few(unreadable), "file_id"), warehouse),
     )
 
     counts = records.groupBy("file_id").agg(
@@ -169,20 +175,40 @@ def transcode_to_utf8(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     Latin-1 text with accents is almost never valid UTF-8, so validity tells the two apart. The
     list of written files, with each one's former ``encoding``, is stored as ``utf8_files``.
     """
-    as_is, as_latin1 = F.col("content").cast("string"), F.decode("content", csv_text.ENCODING)
-    is_utf8 = F.is_valid_utf8(as_is)
-    encoding = F.when(F.col("n_non_ascii") == 0, "ascii").when(is_utf8, "utf8").otherwise("latin1")
-    converted = (
-        files.hint("rebalance")
-        .withColumn("text", F.when(is_utf8, as_is).otherwise(as_latin1))
-        .withColumn("n_non_ascii", F.length(F.regexp_replace("text", r"[\x00-\x7F]++", "")))
-        .select(
-            "file_id",
-            "file_name",
-            encoding.alias("encoding"),
-            F.col("n_non_ascii").cast("bigint"),
-            F.format_string("%s/%d.csv", F.lit(warehouse.folder("utf8")), "file_id").alias("path"),
-            F.col("text").cast("binary").alias("content"),
-        )
-    )
-    return warehouse.table("utf8_files").replace(write_contents(converted))
+    body = storage.body_columns(files)
+    targets = files.select("file_id", "file_name", *body, _target(warehouse, "utf8"))
+    schema = f"encoding string, n_non_ascii bigint, {storage.WRITTEN_SCHEMA}"
+    dealt = storage.spread_bodies(targets)
+    written = storage.for_each_file(dealt, _transcode, [*body, "target"], schema)
+    return warehouse.table("utf8_files").replace(written)
+
+
+def _quarantine(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def copy(path: str | None, target: str) -> Iterator[storage.Values]:
+        with storage.open_file(path) as stream:
+            yield storage.write_file(target, storage.read_chunks(stream)) if path else {}
+
+    if "path" in files.columns:
+        targets = files.select("*", _target(warehouse, "quarantine"))
+        files = storage.for_each_file(targets, copy, ["path", "target"], storage.WRITTEN_SCHEMA)
+    kept = files.withColumnRenamed("content", "original")
+    return warehouse.table("quarantined_files").replace(kept)
+
+
+def _transcode(target: str, **body) -> Iterator[storage.Values]:
+    n_non_ascii = 0
+
+    def as_utf8(text: str) -> bytes:
+        nonlocal n_non_ascii
+        n_non_ascii += len(text) - len(text.encode("ascii", "ignore"))
+        return text.encode()
+
+    with storage.open_file(**body) as stream:
+        encoding = "utf8" if storage.is_utf8(stream) else "latin1"
+        texts = codecs.iterdecode(storage.read_chunks(stream), encoding)
+        written = storage.write_file(target, map(as_utf8, texts))
+    yield {"encoding": encoding if n_non_ascii else "ascii", "n_non_ascii": n_non_ascii, **written}
+
+
+def _target(warehouse: Warehouse, folder: str) -> Column:
+    return F.format_string("%s/%d.csv", F.lit(warehouse.folder(folder)), "file_id").alias("target")

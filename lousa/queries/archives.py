@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lousa.census import CENSUS_MEMBER, COURSE_MEMBER
+from lousa.census import CENSUS_MEMBER, COURSE_MEMBER, COURSE_TYPES
 from lousa.functions import numbers
-from lousa.plans import archive_audit, extract, landing
+from lousa.plans import archive_audit, courses, extract, landing
 from lousa.plans.archive_load import ArchiveLoader
 from lousa.queries.parameters import MUNICIPALITY, NAME_PATTERN, YEAR
-from lousa.sources import archives, census_csv
+from lousa.sources import archives, census_csv, files
 from lousa.sources.dictionary import read_dictionary
 from lousa.sources.tables import read_table
 from lousa.sources.warehouse import Warehouse
@@ -70,8 +70,8 @@ def suffix_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_mib(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every download in MiB; null if there was no body."""
-    size = numbers.size_mib(F.octet_length("content"))
-    return _downloads(spark, data_dir).select("archive_id", size.alias("size_mib"))
+    sizes = files.measure(_downloads(spark, data_dir).select("archive_id", "content", "path"))
+    return sizes.select("archive_id", numbers.size_mib(F.col("n_bytes")).alias("size_mib"))
 
 
 def zip_read_member(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,12 @@ def zip_read_member(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = archives.check(
         _downloads(spark, data_dir), COURSE_MEMBER, Warehouse.scratch(spark, "courses")
     )
-    types = {"co_entidade": "bigint", "no_curso": "string", "qt_mat_curso": "bigint"}
-    return census_csv.read_columns(checked.blocks(), types, ["archive_id", "census_year"])
+    return census_csv.read_columns(checked.blocks(), COURSE_TYPES, ["archive_id", "census_year"])
+
+
+def course_offer_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses offered and their pupils, per year, municipality and network."""
+    return courses.course_offer(_downloads(spark, data_dir), Warehouse.scratch(spark, "offer"))
 
 
 def archive_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lousa.plans import export, incoming
+from lousa.census import COLUMN_TYPES
+from lousa.functions.csv_text import Dialect
+from lousa.plans import conversion, export, incoming
 from lousa.queries.parameters import YEAR
 from lousa.sources import census_csv
 from lousa.sources.dictionary import read_dictionary
 from lousa.sources.tables import read_table
 from lousa.sources.warehouse import Warehouse
 
+TEXT_COLUMNS = ("no_entidade", "ds_endereco", "ds_observacao")
+DECIMAL_COLUMNS = ("nu_latitude", "nu_longitude", "vl_saldo")
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code, name, address and note of every record of every file, as text."""
-    columns = ["co_entidade", "no_entidade", "ds_endereco", "ds_observacao"]
+    columns = ["co_entidade", *TEXT_COLUMNS]
     return incoming.scan(_files(spark, data_dir), columns, Warehouse.scratch(spark, "scan"))
 
 
@@ -27,8 +32,7 @@ def csv_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates and balances read as decimals, and the texts that only look like numbers."""
-    columns = ["nu_latitude", "nu_longitude", "vl_saldo"]
-    return incoming.read_decimals(_files(spark, data_dir), columns)
+    return incoming.read_decimals(_files(spark, data_dir), DECIMAL_COLUMNS)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,15 @@ def csv_transcode_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("file_id", "encoding", "n_non_ascii", "n_bytes", "sha256")
 
 
+def csv_dialect_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every file with commas, decimal points and UTF-8, and read the new files back."""
+    as_sent, ordinary = Dialect(encoding=None), Dialect(",", "utf-8", ".")
+    files, warehouse = _files(spark, data_dir), Warehouse.scratch(spark, "convert")
+    written = conversion.convert(files, as_sent, ordinary, DECIMAL_COLUMNS, warehouse)
+    types = {name: COLUMN_TYPES[name] for name in ("co_entidade", *TEXT_COLUMNS, *DECIMAL_COLUMNS)}
+    return census_csv.read_numbered(written, types, ["file_id"], ordinary)
+
+
 def municipality_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the year as one file per municipality, and read the files back."""
     exported = export.export_municipalities(

@@ -32,6 +32,10 @@ DEFAULT_SETTINGS = {
 }
 
 
+class TooMuchMetadataError(ValueError):
+    """Rows that were to shape a plan turn out to be too many for that."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -103,7 +107,7 @@ def collect_metadata(rows: DataFrame, what: str, at_most: int = 10_000) -> list[
     """Fetch the few rows that shape a plan, such as column names, and refuse anything larger."""
     fetched = rows.limit(at_most + 1).collect()
     if len(fetched) > at_most:
-        raise ValueError(f"more than {at_most} {what}")
+        raise TooMuchMetadataError(f"more than {at_most} {what}")
     return fetched
 
 

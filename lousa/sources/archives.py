@@ -1,13 +1,13 @@
 """Downloaded ZIP archives: their members, their soundness and the census CSV inside them.
 
 A table of *downloads* has one row per attempt: ``archive_id``, ``url``, ``census_year``,
-``fetched_at``, ``http_status``, and the body, either as binary ``content`` or as the ``path`` of a
-landed file.
+``fetched_at``, ``http_status``, and the body: binary ``content`` or, in a row without it, the
+``path`` of a landed file. A ``sha256`` beside the path tells which bytes were landed there.
 
-A member can only be inflated from start to end, and its checksum comes last. So a first pass
-streams through every member and keeps just a verdict. A second inflates only the members that are
-sound and wanted, and cuts them into blocks that all tasks parse. Nothing inflated is stored, and
-member names never become file names, so a hostile path in an archive cannot write anywhere.
+A member can only be inflated from start to end, and its checksum comes last. So each is inflated
+once, by one task, into blocks that are stored compressed. All tasks then count and check the records
+there, and later parse the blocks of the members that proved sound. Member names never become file
+names, so a hostile path in an archive cannot write anywhere.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
 from lousa.functions.numbers import size_mib
-from lousa.operators.ordering import latest
+from lousa.operators.ordering import latest, with_position
 from lousa.sources import census_csv, csv_stream, files
 from lousa.sources.files import Values
 from lousa.sources.warehouse import Warehouse
@@ -45,10 +45,14 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_OUTCOME_SCHEMA = (
-    "fault string, cause string, n_bytes bigint, members array<string>, header binary, "
-    "n_records bigint, n_overlong bigint, sha256 string"
+# An archive unpacks to its member's blocks, and to one last row without a block: its outcome.
+_UNPACKED_SCHEMA = (
+    f"{csv_stream.RAW_BLOCK_SCHEMA}, "
+    "fault string, cause string, n_bytes bigint, members array<string>, sha256 string"
 )
+# Short row groups let many tasks share a member, and bound what a reader holds at a time.
+_UNPACKED_LAYOUT = {"parquet.block.row.count.limit": "64", "parquet.enable.dictionary": "false"}
+_BLOCK_KEY = ["archive_id", "block_no"]
 _VERDICT_AND_ERROR = """CASE
     WHEN http_status IS NULL THEN array('no_response', 'the request got no response')
     WHEN http_status <> 200 THEN array('http_error', concat('HTTP status ', http_status))
@@ -63,8 +67,7 @@ END"""
 class CheckedDownloads:
     """Downloads with a verdict on one of their members, as ``check`` returns them."""
 
-    downloads: DataFrame
-    member: str
+    unpacked: DataFrame
     verdicts: DataFrame
 
     def sound(self) -> DataFrame:
@@ -81,19 +84,29 @@ class CheckedDownloads:
             *DOWNLOAD_COLUMNS, "verdict", "error"
         )
 
-    def blocks(
-        self, chosen: DataFrame | None = None, block_bytes: int = csv_stream.BLOCK_BYTES
-    ) -> DataFrame:
-        """The member's census CSV blocks, from some ``chosen`` sound downloads or from all.
-
-        Choose from a stored table. If Spark can see that it is small, no bodies are shuffled.
-        """
-        chosen = self.sound() if chosen is None else chosen
-        wanted = self.downloads.join(chosen.select("archive_id"), "archive_id", "left_semi")
-        cut = partial(_cut_member, block_bytes=block_bytes)
-        return census_csv.decode_blocks(
-            _for_each_member(wanted, self.member, cut, csv_stream.RAW_BLOCK_SCHEMA)
-        )
+    def blocks(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The member's census CSV blocks, from some ``chosen`` sound downloads or from all."""
+        return self._read(self._places(chosen), "left_semi")
+
+    def numbered_blocks(self, chosen: DataFrame | None = None) -> DataFrame:
+        """``blocks`` with ``n_before``: the records of all earlier downloads and blocks among them."""
+        order = [*DOWNLOAD_ORDER, "block_no"]
+        places = with_position(self._places(chosen), [], order, F.col("n_records"))
+        return self._read(places.select(*_BLOCK_KEY, "n_before").hint("merge"), "inner")
+
+    def _places(self, chosen: DataFrame | None) -> DataFrame:
+        sound = self.sound()
+        if chosen is not None:
+            sound = sound.join(chosen.select("archive_id"), "archive_id", "left_semi")
+        blocks = F.posexplode("records_per_block").alias("block_no", "n_records")
+        return sound.select(*DOWNLOAD_ORDER, blocks)
+
+    def _read(self, places: DataFrame, how: str) -> DataFrame:
+        """Join by block and not by archive, so that a shuffle spreads a large member too."""
+        raw = self.unpacked.select(*DOWNLOAD_COLUMNS, "block_no", "header", "text")
+        wanted = raw.join(places, _BLOCK_KEY, how)
+        is_spread = files.occupies_all_cores(self.unpacked)
+        return census_csv.split_blocks(wanted if is_spread else wanted.hint("rebalance"))
 
 
 def is_csv(member: Column) -> Column:
@@ -102,9 +115,11 @@ def is_csv(member: Column) -> Column:
 
 
 def land(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write each body to the folder ``archives``, and store its path and size as a table."""
-    path = F.concat(F.lit(warehouse.folder("archives") + "/"), "archive_id", F.lit(".zip"))
-    landed = files.write_contents(downloads.withColumn("path", path))
+    """Write each ``content`` to the folder ``archives``, and store every body's path and size."""
+    target = F.concat(F.lit(warehouse.folder("archives") + "/"), "archive_id", F.lit(".zip"))
+    bodies = _bodies(downloads).withColumn("target", target)
+    inputs = bodies.drop(*DOWNLOAD_COLUMNS).columns
+    landed = files.for_each_file(bodies, _land_body, inputs, files.WRITTEN_SCHEMA)
     return warehouse.table("landed_archives").replace(
         landed.withColumn("size_mib", size_mib(F.col("n_bytes")))
     )
@@ -116,11 +131,11 @@ def list_members(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     The listing is stored as ``archive_members``. There, a body that cannot be opened as a ZIP
     has one row with its ``error``.
     """
-    downloads, body = _bodies(downloads)
+    body = files.body_columns(downloads)
     entries = files.for_each_file(
-        downloads.select("archive_id", body),
+        files.spread_bodies(downloads.select("archive_id", *body)),
         _read_directory,
-        [body],
+        body,
         "member string, n_bytes bigint, error string",
     )
     stored = warehouse.report("archive_members", entries, "bodies cannot be opened")
@@ -129,17 +144,62 @@ def list_members(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def judge(downloads: DataFrame, member: str) -> DataFrame:
+def check(
+    downloads: DataFrame,
+    member: str,
+    warehouse: Warehouse,
+    block_bytes: int = csv_stream.BLOCK_BYTES,
+) -> CheckedDownloads:
     """Give every download a ``verdict`` on the member at this path; ``{year}`` is filled in.
 
-    The verdict is the first that applies of ``no_response``, ``http_error``, ``not_zip``,
-    ``member_missing``, ``member_corrupt``, ``csv_unreadable``, ``csv_overlong`` and ``sound``.
-    Also returned are an ``error`` message, the archive's ``n_bytes`` and ``members``, and the
-    member's ``header``, ``n_records`` and ``sha256``.
+    The verdict is the first that applies of ``no_response``, ``http_error``, ``stale_path`` (the
+    file no longer has the download's ``sha256``), ``not_zip``, ``member_missing``,
+    ``member_corrupt``, ``csv_unreadable``, ``csv_overlong`` and ``sound``. With it come an
+    ``error`` message, the archive's ``n_bytes`` and ``members``, and the member's ``header``,
+    ``n_records`` and ``sha256``. Unsound downloads are logged, but do not stop the job.
+
+    Stores ``download_verdicts``, and the members' blocks as ``unpacked_members``.
     """
+    path = F.replace(F.lit(member), F.lit("{year}"), F.col("census_year").cast("string"))
+    requests = _bodies(downloads).withColumn("member", F.when(F.col("http_status") == 200, path))
+    inputs = requests.drop(*DOWNLOAD_COLUMNS).columns
+    unpacked = warehouse.table("unpacked_members", _UNPACKED_LAYOUT).replace(
+        files.for_each_file(requests, partial(_unpack, block_bytes), inputs, _UNPACKED_SCHEMA)
+    )
+    verdicts = warehouse.report("download_verdicts", _verdicts(unpacked), "downloads are unsound")
+    return CheckedDownloads(unpacked, verdicts)
+
+
+def judge(downloads: DataFrame, member: str) -> DataFrame:
+    """Only the verdicts of ``check``."""
+    return check(downloads, member, Warehouse.scratch(downloads.sparkSession, "verdicts")).verdicts
+
+
+def _bodies(downloads: DataFrame) -> DataFrame:
+    checksum = ["sha256"] if "sha256" in downloads.columns else []
+    body = files.body_columns(downloads)
+    return files.spread_bodies(downloads.select(*DOWNLOAD_COLUMNS, *body, *checksum))
+
+
+def _verdicts(unpacked: DataFrame) -> DataFrame:
+    counts = (
+        census_csv.split_blocks(unpacked.where("block_no IS NOT NULL"))
+        .select(
+            *_BLOCK_KEY,
+            F.size("records").alias("n_records"),
+            F.size(census_csv.overlong_records()).alias("n_overlong"),
+        )
+        .groupBy("archive_id")
+        .agg(
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_overlong) AS n_overlong"),
+            F.expr("sort_array(collect_list((block_no, n_records))).n_records AS records_per_block"),
+        )
+    )
     return (
-        _for_each_member(downloads, member, _examine_archive, _OUTCOME_SCHEMA)
-        .withColumn("header", census_csv.decode_header("header"))
+        unpacked.where("block_no IS NULL")
+        .join(counts, "archive_id", "left")
+        .withColumn("header", csv_text.split_fields(F.col("header")))
         .withColumn("has_header", csv_text.is_usable_header(F.col("header")))
         .withColumn("finding", F.expr(_VERDICT_AND_ERROR))
         .selectExpr(
@@ -150,39 +210,22 @@ def judge(downloads: DataFrame, member: str) -> DataFrame:
             "members",
             "header",
             "IF(finding[0] = 'sound', n_records, NULL) AS n_records",
+            "records_per_block",
             "sha256",
         )
     )
 
 
-def check(downloads: DataFrame, member: str, warehouse: Warehouse) -> CheckedDownloads:
-    """``judge`` the downloads and store the outcome as ``download_verdicts``.
-
-    Each unsound download has its ``error`` there. They are logged too, but do not stop the job.
-    """
-    verdicts = judge(downloads, member)
-    stored = warehouse.report("download_verdicts", verdicts, "downloads are unsound")
-    return CheckedDownloads(downloads, member, stored)
-
-
-def _bodies(downloads: DataFrame) -> tuple[DataFrame, str]:
-    """The downloads, divided evenly among tasks, and the name of the column with their body."""
-    if "content" in downloads.columns:
-        return downloads, "content"
-    return files.spread(downloads), "path"
-
-
-def _for_each_member(
-    downloads: DataFrame, member: str, handle: Callable[..., Iterator[Values]], schema: str
-) -> DataFrame:
-    downloads, body = _bodies(downloads)
-    year = F.col("census_year").cast("string")
-    requests = downloads.select(
-        *DOWNLOAD_COLUMNS,
-        F.when(F.col("http_status") == 200, F.col(body)).alias(body),
-        F.replace(F.lit(member), F.lit("{year}"), year).alias("member"),
-    )
-    return files.for_each_file(requests, handle, [body, "member"], schema)
+def _land_body(
+    target: str, content: bytes | None = None, path: str | None = None, sha256: str | None = None
+) -> Iterator[Values]:
+    if content is not None:
+        yield files.write_file(target, [content])
+    elif path is None:
+        yield {}
+    else:
+        with files.open_file(path) as file:
+            yield {"path": path, "n_bytes": file.seek(0, io.SEEK_END), "sha256": sha256}
 
 
 def _read_directory(**body) -> Iterator[Values]:
@@ -196,27 +239,33 @@ def _read_directory(**body) -> Iterator[Values]:
         yield {"member": entry.orig_filename, "n_bytes": entry.file_size}
 
 
-def _cut_member(member: str, block_bytes: int, **body) -> Iterator[Values]:
-    with files.open_file(**body) as file, zipfile.ZipFile(file).open(member) as inflated:
-        for block in csv_stream.cut_blocks(inflated, block_bytes):
-            yield block._asdict()
-
-
-def _examine_archive(member: str, **body) -> Iterator[Values]:
+def _unpack(
+    block_bytes: int, member: str | None, sha256: str | None = None, **body
+) -> Iterator[Values]:
+    if member is None:
+        yield {}
+        return
     with files.open_file(**body) as file:
+        if sha256 and _DigestingReader(file).finish() != sha256:
+            yield {"fault": "stale_path", "cause": "the file has changed since it was landed"}
+            return
         try:
             archive = zipfile.ZipFile(file)
         except _DAMAGE as damage:
             yield {"fault": "not_zip", "cause": str(damage)}
             return
+        outcome = yield from _unpack_member(archive, member, block_bytes)
         yield {
-            **_examine_member(archive, member),
+            **outcome,
             "members": [entry.orig_filename for entry in archive.infolist()],
             "n_bytes": file.seek(0, io.SEEK_END),
         }
 
 
-def _examine_member(archive: zipfile.ZipFile, member: str) -> Values:
+def _unpack_member(
+    archive: zipfile.ZipFile, member: str, block_bytes: int
+) -> Generator[Values, None, Values]:
+    """Yield a member's blocks as far as it can be read, and return its outcome."""
     if member not in archive.namelist():
         return {"fault": "member_missing", "cause": f"no member {member}"}
     entry = archive.getinfo(member)
@@ -226,7 +275,7 @@ def _examine_member(archive: zipfile.ZipFile, member: str) -> Values:
     damages = (*_DAMAGE, OSError) if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE
     try:
         with archive.open(entry) as inflated:
-            return _examine_csv(_DigestingReader(inflated))
+            return (yield from _cut_member(_DigestingReader(inflated), block_bytes))
     except damages as damage:
         return {"fault": "member_corrupt", "cause": str(damage)}
 
@@ -236,25 +285,26 @@ class _DigestingReader:
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
-        self.digest = hashlib.sha256()
+        self._digest = hashlib.sha256()
 
     def read(self, size: int) -> bytes:
         chunk = self._stream.read(size)
-        self.digest.update(chunk)
+        self._digest.update(chunk)
         return chunk
 
+    def finish(self) -> str:
+        """Read what is left, and give the SHA-256 of it all."""
+        for _ in files.read_chunks(self):
+            pass
+        return self._digest.hexdigest()
+
 
-def _examine_csv(stream: _DigestingReader) -> Values:
-    found = {"header": None, "n_records": 0, "n_overlong": 0}
+def _cut_member(stream: _DigestingReader, block_bytes: int) -> Generator[Values, None, Values]:
+    outcome = {}
     try:
-        for block in csv_stream.cut_blocks(stream):
-            n_records, n_overlong = block.count_records()
-            found["header"] = block.header
-            found["n_records"] += n_records
-            found["n_overlong"] += n_overlong
+        for block in csv_stream.cut_blocks(stream, block_bytes):
+            yield (row := block.decoded(csv_text.CENSUS.encoding))
+            outcome["header"] = row["header"]
     except csv_stream.UnclosedQuoteError as error:
-        # A wrong checksum is the graver fault, and shows only at the end.
-        for _ in files.read_chunks(stream):
-            pass
         return {"fault": "csv_unreadable", "cause": str(error)}
-    return {**found, "sha256": stream.digest.hexdigest()}
+    return {**outcome, "sha256": stream.finish()}

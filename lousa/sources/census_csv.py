@@ -2,93 +2,75 @@
 
 Spark's CSV source binds one schema to all files by position, and cannot split a file whose quoted
 fields hold line breaks. Here each file is cut between records into *blocks*: rows with the file's
-identifying columns, its ``header`` (the names as written) and ``records`` (some of its records as
-written). Blocks are spread over the cluster, so one huge file is parsed by many tasks.
+identifying columns, a ``block_no`` from 0, the ``header`` (the names as written) and ``records``
+(some records as written). Blocks are spread over the cluster, so many tasks parse one huge file.
+
+A table of *files* has each one's bytes as ``content``, or the ``path`` from which to stream them.
 """
 
+import codecs
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
+from lousa.functions.csv_text import CENSUS, Dialect
 from lousa.functions.text import quoted, text_array
-from lousa.session import collect_metadata
-from lousa.sources.csv_stream import BLOCK_BYTES, RAW_BLOCK_SCHEMA, cut_blocks
-from lousa.sources.files import Values, for_each_file, open_file, spread
-
-BLOCK_RECORDS = 1000
+from lousa.session import checkpoint, collect_metadata
+from lousa.sources.csv_stream import BLOCK_BYTES, RAW_BLOCK_SCHEMA, cut_blocks, quotes_are_closed
+from lousa.sources.files import Values, body_columns, for_each_file, is_utf8, open_file, spread
 
 
-def open_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``header``, its ``records`` and its ``fault``.
+def open_files(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, dialect: Dialect = CENSUS
+) -> DataFrame:
+    """The blocks of every readable file, of any size, and one row with the ``fault`` of any other.
 
-    ``fault`` says why the file is unreadable: ``unclosed_quote``, ``no_header`` or
-    ``repeated_header_name``. It is null for a readable file.
+    ``fault`` is ``unclosed_quote``, ``no_header`` or ``repeated_header_name``; null in a block.
     """
-    keys = [name for name in files.columns if name != "content"]
-    text, lines = F.col("text"), F.col("lines")
-    split = files.select(*keys, F.decode("content", csv_text.ENCODING).alias("text")).select(
-        *keys,
-        once(F.when(csv_text.quotes_are_closed(text), csv_text.split_records(text))).alias("lines"),
-    )
-    fault = (
-        F.when(lines.isNull(), "unclosed_quote")
-        .when(F.size(lines) == 0, "no_header")
-        .when(~csv_text.is_usable_header(F.col("header")), "repeated_header_name")
-    )
-    return split.withColumn("header", once(csv_text.split_fields(F.get(lines, 0)))).select(
-        *keys, "header", F.slice(lines, 2, F.size(lines)).alias("records"), fault.alias("fault")
-    )
-
-
-def blocks_of(opened: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
-    """The blocks of the readable files among ``open_files``; every file has at least one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(block_records))
-    return (
-        opened.where("fault IS NULL")
-        .withColumn("start", F.explode(starts))
-        .withColumn("records", F.slice("records", "start", block_records))
-        .drop("fault", "start")
-        .hint("rebalance")
-    )
+    return _with_faults(_cut_files(files, block_bytes, dialect).hint("rebalance"), dialect)
 
 
-def read_blocks(files: DataFrame) -> DataFrame:
-    """The blocks of the readable files in a table with a binary ``content`` column."""
-    return blocks_of(open_files(files))
+def read_headers(files: DataFrame, dialect: Dialect = CENSUS) -> DataFrame:
+    """Each file's ``header`` and ``fault``, as in ``open_files``. No record is split."""
+    return _with_faults(_cut_files(files, None, dialect), dialect).drop("block_no", "records")
 
 
-def read_stored_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of files of any size that lie in storage at ``path``.
+def blocks_of(opened: DataFrame) -> DataFrame:
+    """The blocks among ``open_files``; every readable file has at least one."""
+    return opened.where("fault IS NULL").drop("fault")
 
-    ``n_before`` counts the file's records in earlier blocks. An unclosed quote fails the job.
-    """
 
-    def cut(path: str) -> Iterator[Values]:
-        n_before = 0
-        with open_file(path) as stream:
-            for block in cut_blocks(stream, block_bytes):
-                yield {**block._asdict(), "n_before": n_before}
-                n_records, _ = block.count_records()
-                n_before += n_records
+def read_blocks(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, dialect: Dialect = CENSUS
+) -> DataFrame:
+    """The blocks of the readable files."""
+    return blocks_of(open_files(files, block_bytes, dialect))
 
-    raw = for_each_file(spread(files), cut, ["path"], f"{RAW_BLOCK_SCHEMA}, n_before bigint")
-    return decode_blocks(raw)
 
+def read_stored_blocks(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, dialect: Dialect = CENSUS
+) -> DataFrame:
+    """The blocks of files that lie at distinct paths. An unreadable one fails the job.
 
-def decode_blocks(raw: DataFrame) -> DataFrame:
-    """Spread rows of ``RAW_BLOCK_SCHEMA`` evenly over the cluster and turn them into blocks."""
-    decoded = {
-        "header": decode_header("header"),
-        "records": csv_text.split_records(F.decode("text", csv_text.ENCODING)),
-    }
-    return raw.hint("rebalance").withColumns(decoded).drop("text")
+    ``n_before`` counts the file's records in earlier blocks.
+    """
+    opened = open_files(files.withColumn("file", F.col("path")), block_bytes, dialect)
+    blocks = checkpoint(opened.where("fault IS NULL OR raise_error(concat(fault, ' in ', file))"))
+    n_through = F.sum(F.size("records")).over(Window.partitionBy("file").orderBy("block_no"))
+    offsets = blocks.select("file", "block_no", (n_through - F.size("records")).alias("n_before"))
+    return blocks.join(offsets, ["file", "block_no"], "left").drop("file", "fault")
 
 
-def decode_header(line: str) -> Column:
-    """The names, as written, in a column that holds a header line's bytes."""
-    return csv_text.split_fields(F.decode(line, csv_text.ENCODING))
+def split_blocks(raw: DataFrame, dialect: Dialect = CENSUS) -> DataFrame:
+    """Turn rows of ``RAW_BLOCK_SCHEMA`` into blocks."""
+    return (
+        raw.withColumn("header", once(csv_text.split_fields(F.col("header"), dialect)))
+        .withColumn("records", csv_text.split_records("text", dialect))
+        .drop("text")
+    )
 
 
 def with_names(blocks: DataFrame, name_of: Callable[[Column], Column] = F.upper) -> DataFrame:
@@ -107,7 +89,7 @@ def field_at(position: Column) -> Column:
     return F.try_element_at("fields", position)
 
 
-def records(blocks: DataFrame) -> DataFrame:
+def records(blocks: DataFrame, dialect: Dialect = CENSUS) -> DataFrame:
     """One row per record, with the block's other columns, which are computed once per block.
 
     ``record_index`` is the record's place in its block from 0, ``fields`` are its unquoted fields,
@@ -116,14 +98,17 @@ def records(blocks: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("n_columns", F.size("header"))
         .selectExpr("*", "posexplode(records) AS (record_index, record)")
-        .withColumn("fields", once(csv_text.split_fields(F.col("record"))))
+        .withColumn("fields", once(csv_text.split_fields(F.col("record"), dialect)))
         .withColumn("is_overlong", csv_text.is_overlong(F.col("fields"), F.col("n_columns")))
         .drop("records", "record")
     )
 
 
 def typed_records(
-    named: DataFrame, types: Mapping[str, str], fallbacks: Mapping[str, str] | None = None
+    named: DataFrame,
+    types: Mapping[str, str],
+    fallbacks: Mapping[str, str] | None = None,
+    dialect: Dialect = CENSUS,
 ) -> tuple[DataFrame, dict[str, str]]:
     """The ``records`` of blocks ``with_names``, and the SQL for each wanted column's typed value.
 
@@ -146,20 +131,26 @@ def typed_records(
         instead = positions([fallbacks.get(name, name) for name in names])
         return F.zip_with(positions(names), instead, lambda at, or_at: F.coalesce(at, or_at))
 
+    def texts(data_type: str) -> Column:
+        picked = F.transform(f"{data_type}_places", field_at)
+        return F.transform(picked, csv_text.without_null_token).alias(f"{data_type}_texts")
+
     def parsed(data_type: str) -> Column:
-        return F.transform(
-            f"{data_type}_places", lambda at: csv_text.parse(field_at(at), data_type)
-        ).alias(f"{data_type}_values")
+        typed = F.col(f"{data_type}_texts")
+        if data_type == "bigint":
+            typed = csv_text.parse_integers(typed)
+        elif data_type != "string":
+            typed = F.transform(typed, lambda text: csv_text.parse(text, data_type, dialect))
+        return typed.alias(f"{data_type}_values")
 
     def misfits(data_type: str) -> Column:
-        typed = F.col(f"{data_type}_values")
-        return F.filter(
-            f"{data_type}_places",
-            lambda at, index: typed[index].isNull() & ~csv_text.is_null_token(field_at(at)),
-        )
+        is_misfit = f"{data_type}_values[index] IS NULL AND {data_type}_texts[index] IS NOT NULL"
+        return F.expr(f"filter({data_type}_places, (at, index) -> {is_misfit})")
 
     located = named.withColumns({f"{t}_places": places(names) for t, names in by_type.items()})
-    rows = records(located).select("*", F.inline(F.array(F.struct(*map(parsed, by_type)))))
+    rows = records(located, dialect)
+    for step in (texts, parsed):
+        rows = rows.select("*", F.inline(F.array(F.struct(*map(step, by_type)))))
     ill_typed = [misfits(data_type) for data_type in by_type if data_type != "string"]
     return rows.withColumn("ill_typed", F.concat(F.array().cast("array<int>"), *ill_typed)), values
 
@@ -169,29 +160,41 @@ def read_columns(
     types: Mapping[str, str],
     keep: Sequence[str],
     fallbacks: Mapping[str, str] | None = None,
+    dialect: Dialect = CENSUS,
 ) -> DataFrame:
     """The ``keep`` columns and the named, typed fields of every record that is not overlong.
 
     Columns are found by each file's own header, ignoring case; see ``typed_records``.
     """
-    rows, values = typed_records(with_names(blocks), types, fallbacks)
+    rows, values = typed_records(with_names(blocks), types, fallbacks, dialect)
     columns = (f"{value} AS {quoted(name)}" for name, value in values.items())
     return rows.where("NOT is_overlong").selectExpr(*keep, *columns)
 
 
-def read_all_columns(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def read_numbered(
+    files: DataFrame, types: Mapping[str, str], keep: Sequence[str], dialect: Dialect = CENSUS
+) -> DataFrame:
+    """``read_columns`` for ``read_stored_blocks``, with each record's ``record_no`` in its file."""
+    blocks = read_stored_blocks(files, dialect=dialect)
+    rows = read_columns(blocks, types, [*keep, "n_before", "record_index"], dialect=dialect)
+    return rows.selectExpr(*keep, "n_before + record_index + 1 AS record_no", *map(quoted, types))
+
+
+def read_all_columns(
+    blocks: DataFrame, keep: Sequence[str] = (), dialect: Dialect = CENSUS
+) -> DataFrame:
     """The ``keep`` columns and every column that any block has, typed by ``infer_types``.
 
     Names are in lower case; one that is already taken gets a trailing underscore.
     """
-    types = infer_types(blocks)
+    types = infer_types(blocks, dialect)
     names = list(keep)
     for header_name in types:
         name = header_name.lower() or "unnamed"
         while name in names:
             name += "_"
         names.append(name)
-    return read_columns(blocks, types, keep).toDF(*names)
+    return read_columns(blocks, types, keep, dialect=dialect).toDF(*names)
 
 
 def read_maps(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -242,28 +245,37 @@ def cells(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_types(blocks: DataFrame) -> dict[str, str]:
-    """One type per upper-case column name, decided from all its values in all blocks."""
+def infer_types(blocks: DataFrame, dialect: Dialect = CENSUS) -> dict[str, str]:
+    """One type per upper-case column name, decided from all its values in all blocks.
+
+    Each block is turned into its columns, and each of those reduced to the fields that matter.
+    """
+    split = F.transform("records", lambda record: csv_text.split_fields(record, dialect))
+    rows = F.filter(split, lambda fields: ~csv_text.is_overlong(fields, F.size("header")))
+    columns = F.transform(
+        F.array(rows),
+        lambda block: F.transform("header", lambda _, at: F.transform(block, lambda r: F.get(r, at))),
+    )[0]
+    telling = F.transform(columns, csv_text.telling_fields).alias("fields")
+    possible = csv_text.possible_types(F.col("field"), dialect)
     described = (
-        cells(blocks, [])
-        .groupBy(F.upper("column_name").alias("name"))
-        .agg(
-            csv_text.inferred_type(csv_text.possible_types(F.col("field"))).alias("data_type"),
-            F.min("ordinal").alias("ordinal"),
-        )
+        blocks.select(F.posexplode(F.arrays_zip("header", telling)))
+        .select("pos", "col.header", F.explode_outer("col.fields").alias("field"))
+        .groupBy(F.upper("header").alias("name"))
+        .agg(csv_text.inferred_type(possible).alias("data_type"), F.min("pos").alias("ordinal"))
     )
     found = sorted(collect_metadata(described, "column names"), key=lambda c: (c.ordinal, c.name))
     return {column.name: column.data_type for column in found}
 
 
-def overlong_records() -> Column:
-    """Those of a row's ``records`` that are overlong. Only those with enough ``;`` are split."""
+def overlong_records(dialect: Dialect = CENSUS) -> Column:
+    """Those of a row's ``records`` that are overlong. Only those with surplus fields are split."""
     n_columns = F.size("header")
 
     def is_overlong(record: Column) -> Column:
-        within_header = F.call_function("substring_index", record, F.lit(";"), n_columns)
-        return (F.octet_length(within_header) < F.octet_length(record)) & csv_text.is_overlong(
-            csv_text.split_fields(record), n_columns
+        within = F.call_function("substring_index", record, F.lit(dialect.separator), n_columns)
+        return (F.octet_length(within) < F.octet_length(record)) & csv_text.is_overlong(
+            csv_text.split_fields(record, dialect), n_columns
         )
 
     return F.filter("records", is_overlong)
@@ -272,3 +284,45 @@ def overlong_records() -> Column:
 def once(value: Column) -> Column:
     """Select a costly ``value`` so that later filters reuse it rather than compute it again."""
     return F.explode(F.array(value))
+
+
+def _cut_files(files: DataFrame, block_bytes: int | None, dialect: Dialect) -> DataFrame:
+    bodies = body_columns(files)
+    cut = partial(_cut_file, block_bytes, dialect)
+    dealt = files if "content" in bodies else spread(files)
+    return for_each_file(dealt, cut, bodies, f"{RAW_BLOCK_SCHEMA}, fault string")
+
+
+def _cut_file(block_bytes: int | None, dialect: Dialect, **body) -> Iterator[Values]:
+    """A file's raw blocks, or without ``block_bytes`` only its header.
+
+    Only its end shows that a file's quotes are closed, and by then its blocks would be gone. So it
+    is skimmed first, which costs far less than storing them until the verdict.
+    """
+    with open_file(**body) as stream:
+        encoding = dialect.encoding or ("utf-8-sig" if is_utf8(stream) else CENSUS.encoding)
+        start = 0
+        if codecs.lookup(encoding).name == "utf-8-sig":
+            encoding, mark = "utf-8", codecs.BOM_UTF8
+            start = stream.seek(len(mark) if stream.read(len(mark)) == mark else 0)
+        if not quotes_are_closed(stream, dialect):
+            yield {"block_no": 0, "fault": "unclosed_quote"}
+            return
+        stream.seek(start)
+        blocks = cut_blocks(stream, block_bytes or BLOCK_BYTES, dialect)
+        if not (first := next(blocks, None)):
+            yield {"block_no": 0, "fault": "no_header"}
+        elif block_bytes:
+            yield first.decoded(encoding)
+            yield from (block.decoded(encoding) for block in blocks)
+        else:
+            yield first._replace(text=b"").decoded(encoding)
+
+
+def _with_faults(raw: DataFrame, dialect: Dialect) -> DataFrame:
+    repeats_name = F.when(~csv_text.is_usable_header(F.col("header")), "repeated_header_name")
+    return (
+        split_blocks(raw, dialect)
+        .withColumn("fault", once(F.coalesce("fault", repeats_name)))
+        .where("fault IS NULL OR block_no = 0")
+    )

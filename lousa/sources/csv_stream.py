@@ -1,75 +1,110 @@
-"""Cutting a stream of census CSV between records, so that Spark can share out the parsing.
+"""Cutting a stream of CSV between records, so that Spark can share out the parsing.
 
-This runs in the one task that reads a file or inflates a member. It works on bytes, holds one
-block at a time and never splits a record into values.
+This runs in the one task that reads a file or inflates a member. It looks at each chunk of bytes
+once, only to find its last line end outside quotes, and never handles a single record.
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
-from lousa.functions import csv_text
+from lousa.functions.csv_text import CENSUS, Dialect
 
 BLOCK_BYTES = 256 * 1024
-RAW_BLOCK_SCHEMA = "header binary, text binary"
+RAW_BLOCK_SCHEMA = "block_no int, header string, text string"
 
-# A longer record would not fit into a Spark value.
-_MAX_RECORD_BYTES = 1024**3
-_HEADER = re.compile(rf"(?:\r?\n)*+({csv_text.RECORD})".encode())
-_WHOLE_LINES = re.compile(rf'(?:(?:[^"\n]*+{csv_text.QUOTE})*+[^"]*\n)*+'.encode())
-_QUOTED_FIELD = re.compile(csv_text.QUOTED_FIELD.encode())
-_EMPTY_FIELDS = {b"", b'""'}
+# A Spark value holds under 2 GiB, and a byte may take two as UTF-8.
+_LARGEST_VALUE_BYTES = 1024**3
+
+# Where a scan stands at the end of a chunk, as a text that brings the next scan to the same state.
+_INSIDE_QUOTES, _BEFORE_FIELD, _INSIDE_PLAIN_FIELD = b'"', b"", b"x"
 
 
 class UnclosedQuoteError(Exception):
-    """A quoted field does not end."""
+    """The stream ends inside a quoted field."""
+
+
+class RecordTooLargeError(Exception):
+    """A record is well-formed, but no Spark value can hold it."""
 
 
 class RawBlock(NamedTuple):
-    """A file's header line, and some of its whole lines."""
+    """A file's header line, and some of its whole lines. A file's blocks are numbered from 0."""
 
+    block_no: int
     header: bytes
     text: bytes
 
-    def count_records(self) -> tuple[int, int]:
-        """The number of records, and of those with a non-empty field beyond the header's last."""
-        n_columns = _outlines(self.header)[0].count(b";") + 1
-        records = _outlines(self.text)
-        n_overlong = sum(
-            not _EMPTY_FIELDS.issuperset(record.split(b";")[n_columns:])
-            for record in records
-            if record.count(b";") >= n_columns
-        )
-        return len(records), n_overlong
+    def decoded(self, encoding: str) -> dict[str, int | str]:
+        """The block as a row of ``RAW_BLOCK_SCHEMA``."""
+        header, text = self.header.decode(encoding), self.text.decode(encoding)
+        return {"block_no": self.block_no, "header": header, "text": text}
 
 
-def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[RawBlock]:
+def cut_blocks(
+    stream: BinaryIO, block_bytes: int = BLOCK_BYTES, dialect: Dialect = CENSUS
+) -> Iterator[RawBlock]:
     """Cut a stream at line ends outside quotes. A file without a header has no blocks."""
-    header = None
-    for text in _whole_lines(stream, block_bytes):
-        if header is not None:
-            yield RawBlock(header, text)
-        elif first_line := _HEADER.match(text):
-            header = first_line[1]
-            yield RawBlock(header, text[first_line.end() :])
-
-
-def _whole_lines(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
-    pending = b""
-    while chunk := stream.read(max(block_bytes, len(pending))):
-        pending += chunk
-        if end := _WHOLE_LINES.match(pending).end():
-            yield pending[:end]
-            pending = pending[end:]
-        if len(pending) >= _MAX_RECORD_BYTES:
-            raise UnclosedQuoteError(f"a record does not end within {_MAX_RECORD_BYTES} bytes")
-    if pending:
-        if not _WHOLE_LINES.fullmatch(pending + b"\n"):
-            raise UnclosedQuoteError("a quoted field does not end")
-        yield pending
-
-
-def _outlines(text: bytes) -> list[bytes]:
-    """The records with a stand-in for all quoted text, so that every ``;`` left is a separator."""
-    masked = _QUOTED_FIELD.sub(lambda field: field[0] if field[0] in _EMPTY_FIELDS else b"?", text)
-    return list(filter(None, masked.replace(b"\r\n", b"\n").split(b"\n")))
+    first_record = re.compile(rf"(?:\r?\n)*+({dialect.record_pattern})".encode())
+    texts = _whole_lines(stream, block_bytes, dialect)
+    for text in texts:
+        if header := first_record.match(text):
+            yield RawBlock(0, header[1], text[header.end() :])
+            yield from (RawBlock(number, header[1], rest) for number, rest in enumerate(texts, 1))
+
+
+def quotes_are_closed(stream: BinaryIO, dialect: Dialect = CENSUS) -> bool:
+    """Read a stream to its end, holding one chunk at a time, and tell if its quoted fields end."""
+    try:
+        for _ in _scan(stream, BLOCK_BYTES, dialect):
+            pass
+    except UnclosedQuoteError:
+        return False
+    return True
+
+
+def _scan(stream: BinaryIO, chunk_bytes: int, dialect: Dialect) -> Iterator[tuple[bytes, int]]:
+    """Each chunk, with the length of its part up to the last line end outside quotes."""
+    whole_lines = re.compile(rf'(?:(?:[^"\n]*+{dialect.quote_pattern})*+[^"]*\n)*+'.encode())
+    closed = re.compile(rf'(?:[^"]++|{dialect.quote_pattern})*+'.encode())
+    state = _BEFORE_FIELD
+    while chunk := stream.read(chunk_bytes):
+        text = state + chunk
+        rest = text[whole_lines.match(text).end() :]
+        yield chunk, max(len(chunk) - len(rest), 0)
+        if not closed.fullmatch(rest):
+            state = _INSIDE_QUOTES
+        else:
+            state = _INSIDE_PLAIN_FIELD if closed.fullmatch(rest + b'"') else _BEFORE_FIELD
+    if state == _INSIDE_QUOTES:
+        raise UnclosedQuoteError("a quoted field does not end")
+
+
+def _whole_lines(stream: BinaryIO, block_bytes: int, dialect: Dialect) -> Iterator[bytes]:
+    unfinished = _UnfinishedRecord(b"")
+    for chunk, end in _scan(stream, block_bytes, dialect):
+        if end:
+            yield unfinished.text() + chunk[:end]
+            unfinished = _UnfinishedRecord(chunk[end:])
+        else:
+            unfinished.extend(chunk)
+    if last_line := unfinished.text():
+        yield last_line
+
+
+class _UnfinishedRecord:
+    """The start of a record. It may be all that follows an unclosed quote, so it is kept small."""
+
+    def __init__(self, start: bytes):
+        self._start, self._packed, self._n_bytes = start, [], len(start)
+
+    def extend(self, chunk: bytes) -> None:
+        self._n_bytes += len(chunk)
+        if self._n_bytes < _LARGEST_VALUE_BYTES:
+            self._packed.append(zlib.compress(chunk, 1))
+
+    def text(self) -> bytes:
+        if self._n_bytes >= _LARGEST_VALUE_BYTES:
+            raise RecordTooLargeError(f"Spark cannot hold a record of over {self._n_bytes} bytes")
+        return b"".join([self._start, *map(zlib.decompress, self._packed)])

@@ -1,34 +1,59 @@
-"""Writing census CSV: one ordered file per key, however unevenly the rows are divided."""
+"""Writing CSV: one ordered file per key, however unevenly the rows are divided."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions import csv_text
+from lousa.functions.csv_text import CENSUS, Dialect
 from lousa.sources import files
+from lousa.sources.folders import Folder
 
 
-def write_files(rows: DataFrame, folder: str, file_key: str, order: Sequence[str]) -> DataFrame:
-    """Write all columns of ``rows`` to ``folder/KEY.csv``, for each value of the integer key.
+def header_line(columns: Sequence[str], dialect: Dialect = CENSUS) -> bytes:
+    """The first line of a file with these columns."""
+    return (dialect.separator.join(columns).upper() + "\n").encode(dialect.encoding)
+
+
+def record_line(fields: Column, dialect: Dialect = CENSUS) -> Column:
+    """The line for an array of formatted fields. It is never empty, as readers would skip that."""
+    joined = F.regexp_replace(F.array_join(fields, dialect.separator), r"\A\z", '""')
+    return F.concat(joined, F.lit("\n"))
+
+
+def write_files(
+    rows: DataFrame,
+    folder: str,
+    pieces_folder: str,
+    file_key: str,
+    order: Sequence[str],
+    dialect: Dialect = CENSUS,
+) -> DataFrame:
+    """Write all columns of ``rows`` to ``folder/KEY.csv``; see ``write_texts``."""
+    fields = [csv_text.format_field(F.col(name), kind, dialect) for name, kind in rows.dtypes]
+    writer = Writer(folder, pieces_folder, dialect.encoding, header_line(rows.columns, dialect))
+    return write_texts(rows, record_line(F.array(*fields), dialect), writer, file_key, order)
+
+
+def write_texts(
+    rows: DataFrame, text: Column, writer: "Writer", file_key: str, order: Sequence[str]
+) -> DataFrame:
+    """Write the ``text`` of all rows, in ``order``, to one file for each value of the integer key.
 
     The rows are sorted into ranges of equal size, so a large file is sorted and formatted by many
-    tasks. They leave its pieces in ``folder-pieces``, and only the copying of their bytes falls to
-    one task. Files are written when the result, each file's key and ``path``, is computed.
+    tasks. They leave it in pieces, and only the copying of their bytes falls to one task. Files are
+    written when the result, each file's key and ``path``, is computed.
     """
-    header = ";".join(name.upper() for name in rows.columns) + "\n"
-    writer = _Writer(folder, header.encode(csv_text.ENCODING))
-    fields = [csv_text.format_field(F.col(name), data_type) for name, data_type in rows.dtypes]
-    line = F.encode(F.concat(F.concat_ws(";", *fields), F.lit("\n")), csv_text.ENCODING)
     per_file = (
         rows.repartitionByRange(file_key, *order)
         .sortWithinPartitions(file_key, *order)
-        .select(file_key, line.alias("line"))
+        .select(F.col(file_key).cast("bigint").alias("key"), text.alias("text"))
         .mapInArrow(writer.write_range, "key bigint, piece string")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
@@ -38,24 +63,44 @@ def write_files(rows: DataFrame, folder: str, file_key: str, order: Sequence[str
     return files.for_each_file(joins, writer.join, ["key", "pieces"], "path string")
 
 
+def clear_other_files(folder: str, written: DataFrame, header: bytes = b"") -> None:
+    """Leave only the ``header`` in the files of earlier runs whose ``path`` was not ``written``."""
+    spark = written.sparkSession
+    if not Folder(spark, folder).has(""):
+        return
+    name = F.substring_index("path", "/", -1).alias("name")
+    present = spark.read.format("binaryFile").load(folder).select(name)
+    others = present.where(r"name RLIKE r'\A-?[0-9]+\.csv\z'").subtract(written.select(name))
+    cleared = others.select(
+        F.concat(F.lit(f"{folder}/"), "name").alias("path"), F.lit(header).alias("content")
+    )
+    files.write_contents(cleared).write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
-class _Writer:
+class Writer:
+    """Where files and their pieces go, how they are encoded, and what each begins with."""
+
     folder: str
-    header: bytes
+    pieces_folder: str
+    encoding: str
+    header: bytes = b""
 
     def write_range(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write a task's sorted lines. Only its first and last key can continue in another task."""
+        """Write a task's sorted texts. Only a batch's first and last key can continue elsewhere."""
         range_no = TaskContext.get().partitionId()
-        lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        keys, pieces = [], []
-        for key, run in groupby(lines, itemgetter(0)):
-            if len(keys) > 1:
-                files.move(pieces[-1], self._path(keys[-1]))
-                pieces[-1] = None
-            keys.append(key)
-            pieces.append(f"{self.folder}-pieces/{key}-{range_no:09}")
-            files.write_file(pieces[-1], chain([self.header], map(itemgetter(1), run)))
-        if keys:
+        for batch_no, batch in enumerate(batches):
+            keys, starts = np.unique(batch["key"], return_index=True)
+            runs = pa.ListArray.from_arrays([*starts, batch.num_rows], batch["text"])
+            pieces = []
+            for key, text in zip(keys, pc.binary_join(runs, "")):
+                content = text.as_py().encode(self.encoding, "replace")
+                if keys[0] < key < keys[-1]:
+                    pieces.append(None)
+                    files.write_file(self._path(key), [self.header, content])
+                else:
+                    pieces.append(f"{self.pieces_folder}/{key}-{range_no:09}-{batch_no:09}")
+                    files.write_file(pieces[-1], [content])
             yield pa.record_batch({"key": keys, "piece": pieces})
 
     def join(self, key: int, pieces: list[str]) -> Iterator[files.Values]:
@@ -65,7 +110,6 @@ class _Writer:
             yield self.header
             for piece in pieces:
                 with files.open_file(piece) as stream:
-                    stream.seek(len(self.header))
                     yield from files.read_chunks(stream)
 
         if pieces:

@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 from urllib.response import addinfourl
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lousa.functions.numbers import size_mib
@@ -19,6 +19,8 @@ from lousa.sources.warehouse import Warehouse
 
 DEFAULT_TIMEOUT_SECONDS = 600
 
+_COPY_TYPE = "struct<path: string, sha256: string, fetched_at: timestamp_ntz>"
+
 
 class _FetchError(Exception):
     """The remote side failed. Failures of our own storage are not caught, so tasks are retried."""
@@ -48,7 +50,8 @@ def fetch(
 
     The manifest is stored as ``fetch_manifest`` and returned. Its ``status`` is ``landed``,
     ``http_error`` or ``no_response``. Landed addresses have ``path``, ``n_bytes``, ``size_mib``
-    and ``sha256``, and failed ones an ``error``.
+    and ``sha256``, and failed ones an ``error``. A failure writes nothing. If the address had
+    landed before, that file stays, and ``last_good`` has its path, hash and time.
     """
     request = partial(open_url, headers=dict(headers or {}), timeout=timeout)
     download = partial(_download, folder=warehouse.folder("landing"), request=request)
@@ -68,11 +71,22 @@ def fetch(
             "fetched_at": utc(datetime.now(UTC)),
         }
     )
+    earlier = warehouse.table("fetch_manifest")
+    if earlier.exists():
+        copy = "IF(error IS NULL, struct(path, sha256, fetched_at), last_good) AS last_good"
+        manifest = manifest.join(earlier.read().selectExpr("url", copy), "url", "left")
+        last_good = F.when(F.col("error").isNotNull(), F.col("last_good"))
+    else:
+        last_good = F.lit(None).cast(_COPY_TYPE)
+    manifest = manifest.withColumn("last_good", last_good)
     return warehouse.report("fetch_manifest", manifest, "addresses failed")
 
 
-def as_downloads(manifest: DataFrame, census_year: int) -> DataFrame:
-    """A manifest of one year's archives as the table of downloads that the archive jobs take."""
+def as_downloads(manifest: DataFrame, census_year: int | Column) -> DataFrame:
+    """A manifest as the table of downloads that the archive jobs take.
+
+    A later fetch reuses the paths. By ``sha256`` the jobs notice if it brought other bytes.
+    """
     return manifest.select(
         F.xxhash64("url", "fetched_at").alias("archive_id"),
         "url",
@@ -80,6 +94,7 @@ def as_downloads(manifest: DataFrame, census_year: int) -> DataFrame:
         "fetched_at",
         "http_status",
         "path",
+        "sha256",
     )
 
 

@@ -5,6 +5,7 @@ name. Those steps run as ``mapInArrow`` tasks over a DataFrame with one row per
 bytes in bounded chunks.
 """
 
+import codecs
 import hashlib
 import io
 import posixpath
@@ -25,6 +26,7 @@ WRITTEN_SCHEMA = "path string, n_bytes bigint, sha256 string"
 _BUFFER_BYTES = 64 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
+_BYTES_PER_CORE = 128 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 Values = dict[str, Any]
@@ -54,7 +56,7 @@ def for_each_file(
                 for row in handle(**{name: batch[name][index].as_py() for name in inputs}):
                     origins.append(index)
                     rows.append(row)
-                    n_bytes += sum(len(value) for value in row.values() if isinstance(value, bytes))
+                    n_bytes += sum(len(part) for part in row.values() if isinstance(part, bytes | str))
                     if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                         yield as_batch(batch, origins, rows)
                         origins, rows, n_bytes = [], [], 0
@@ -69,6 +71,35 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
 
 
+def body_columns(files: DataFrame) -> list[str]:
+    """Which of ``content`` and ``path`` a table has. A row uses its path if it has no content."""
+    return [name for name in ("content", "path") if name in files.columns]
+
+
+def occupies_all_cores(rows: DataFrame) -> bool:
+    """Whether Spark expects so many bytes that merely reading them gives every core a task."""
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes > rows.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
+
+
+def spread_bodies(files: DataFrame) -> DataFrame:
+    """``spread`` files, unless there is so much ``content`` that it is spread already."""
+    return files if "content" in files.columns and occupies_all_cores(files) else spread(files)
+
+
+def measure(files: DataFrame) -> DataFrame:
+    """Replace each row's body by its length, ``n_bytes``; null if it has none."""
+
+    def length(**body) -> Iterator[Values]:
+        with open_file(**body) as stream:
+            yield {"n_bytes": stream.seek(0, io.SEEK_END)}
+
+    in_cells = files.where("path IS NULL").selectExpr("*", "bigint(length(content)) AS n_bytes")
+    stored = files.where("path IS NOT NULL")
+    measured = for_each_file(stored, length, ["content", "path"], "n_bytes bigint")
+    return in_cells.drop("content", "path").unionByName(measured)
+
+
 def write_contents(files: DataFrame) -> DataFrame:
     """Write each row's ``content`` to its ``path``; add the file's ``n_bytes`` and ``sha256``.
 
@@ -103,21 +134,26 @@ def write_file(path: str, chunks: Iterable[bytes]) -> Values:
     return {"path": path, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
-def move(source: str, target: str) -> None:
-    """Give a file that the task has just written its final path, on the same storage."""
-    filesystem, location = _locate(target)
-    filesystem.create_dir(posixpath.dirname(location))
-    filesystem.move(_locate(source)[1], location)
-
-
 def open_file(path: str | None = None, content: bytes | None = None) -> BinaryIO:
-    """Open a file in storage, or else bytes from a column, for reading and seeking."""
-    if path is None:
+    """Open bytes from a column, or else a file in storage, for reading and seeking."""
+    if content is not None or path is None:
         return io.BytesIO(content or b"")
     filesystem, location = _locate(path)
     return filesystem.open_input_file(location)
 
 
+def is_utf8(stream: BinaryIO) -> bool:
+    """Whether a whole file is valid UTF-8, as accented Latin-1 almost never is. It is rewound."""
+    try:
+        for _ in codecs.iterdecode(read_chunks(stream), "utf-8"):
+            pass
+    except UnicodeDecodeError:
+        return False
+    finally:
+        stream.seek(0)
+    return True
+
+
 def read_chunks(stream: BinaryIO) -> Iterator[bytes]:
     """The rest of a stream, a bounded chunk at a time."""
     while chunk := stream.read(CHUNK_BYTES):

@@ -14,7 +14,7 @@ def _declare(names: Iterable[str]) -> str:
 SCHEMAS = {
     "census_archives": (
         "archive_id bigint, url string, census_year bigint, fetched_at timestamp_ntz, "
-        "http_status int, content binary"
+        "http_status int, content binary, path string"
     ),
     "csv_extracts": (
         "file_id bigint, file_name string, census_year bigint, arrived_at timestamp_ntz, "
@@ -58,7 +58,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def read_loose_files(spark: SparkSession, folder: str, census_year: int) -> DataFrame:
-    """The files of one census year in a folder, in the shape of ``csv_extracts``."""
+    """The files of one census year in a folder, like ``csv_extracts`` but each as its ``path``."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(path) AS file_id",
@@ -66,5 +66,5 @@ def read_loose_files(spark: SparkSession, folder: str, census_year: int) -> Data
         f"bigint({census_year}) AS census_year",
         "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
         " AS arrived_at",
-        "content",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
     )

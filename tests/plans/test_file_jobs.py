@@ -3,8 +3,10 @@
 from pathlib import Path
 
 from lousa.census import COLUMN_TYPES
-from lousa.plans import export, incoming
+from lousa.functions.csv_text import Dialect
+from lousa.plans import conversion, export, incoming
 from lousa.sources.dictionary import ColumnRule, Dictionary
+from lousa.sources.tables import read_loose_files
 from tests.support.builders import csv_files, schools
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -47,7 +49,19 @@ def test_transcoding_the_written_files_again_changes_nothing(spark, warehouse):
     assert contents(incoming.transcode_to_utf8(csv_files(spark, *written), warehouse)) == written
 
 
-def test_an_export_replaces_the_one_before(spark, warehouse):
+def test_conversion_writes_ordinary_csv_and_reports_what_it_rejects(spark, warehouse):
+    sent = ['\N{BYTE ORDER MARK}Área;"a,b"\n1,5;É\n1.5;NA\n2\n3;4;5'.encode(), b"A\nNA\n\xe9", b""]
+    dialects = Dialect(encoding=None), Dialect(",", "utf-8", ".")
+    written = conversion.convert(csv_files(spark, *sent), *dialects, ["área"], warehouse)
+    assert contents(written) == ['Área,"a,b"\n1.5,É\n,\n2,\n'.encode(), 'A\n""\né\n'.encode()]
+    assert rows_of(warehouse.table("conversion_errors").read()) == [
+        (0, "overlong_record", "3;4;5"),
+        (0, "rejected_value", "1.5"),
+        (2, "no_header", None),
+    ]
+
+
+def test_an_export_replaces_the_one_before(spark, warehouse, tmp_path):
     for municipality in (8, 7):
         school = {"co_entidade": 1, "co_municipio": municipality, "no_entidade": "É"}
         export.export_municipalities(schools(spark, school), 2025, warehouse)
@@ -56,3 +70,22 @@ def test_an_export_replaces_the_one_before(spark, warehouse):
     header, record = content.decode("latin-1").splitlines()
     assert header == ";".join(COLUMN_TYPES).upper()
     assert record == "2025;;7;1;É" + ";" * 28
+    exports = tmp_path / "warehouse" / "exports"
+    found = {path: path.read_bytes() for path in exports.rglob("*") if path.is_file()}
+    assert found == {exports / "2025/7.csv": content, exports / "2025/8.csv": f"{header}\n".encode()}
+
+
+def test_files_in_a_folder_are_streamed_and_an_unclosed_quote_rejects_just_one(
+    spark, warehouse, tmp_path
+):
+    folder = tmp_path / "sent in"
+    folder.mkdir()
+    many_blocks = b"CODE\n" + b"1234567\n" * 100_000
+    (folder / "ação 100% + 1.csv").write_bytes(many_blocks)
+    (folder / "cut off.csv").write_bytes(many_blocks + b'"open')
+    files = read_loose_files(spark, str(folder), 2025)
+    counts = incoming.validate(files, Dictionary([ColumnRule("CODE", "bigint")]), warehouse)
+
+    assert "content" not in files.columns
+    assert rows_of(counts.select("is_readable", "n_accepted")) == [(False, 0), (True, 100_000)]
+    assert contents(warehouse.table("quarantined_files").read()) == [many_blocks + b'"open']

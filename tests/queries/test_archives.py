@@ -148,6 +148,23 @@ def test_read_member(spark, data_dir):
     assert_same_rows(archives.zip_read_member(spark, data_dir), expected)
 
 
+def test_course_offer(spark, data_dir):
+    offers = defaultdict(list)
+    for row in latest(sound(data_dir)):
+        courses = plain_csv.judge(row, COURSE_MEMBER)
+        schools = {integer(r.get("CO_ENTIDADE")): r for r in row["sheet"].texts()} | {None: {}}
+        for course in courses["sheet"].texts() if courses["verdict"] == "sound" else []:
+            code = integer(course.get("CO_ENTIDADE"))
+            place = typed(schools.get(code, {}), "co_municipio", "tp_dependencia")
+            pupils = integer(course.get("QT_MAT_CURSO")) or 0
+            offers[row["census_year"], *place, course.get("NO_CURSO")].append((code, pupils))
+    expected = [
+        (*key, len(found), len(dict(found).keys() - {None}), sum(pupils for _, pupils in found))
+        for key, found in offers.items()
+    ]
+    assert_same_rows(archives.course_offer_by_municipality(spark, data_dir), expected)
+
+
 def test_integrity(spark, data_dir):
     def has_unsafe_path(members):
         return any(path.startswith("/") or ".." in path.split("/") for path in members)

@@ -185,3 +185,25 @@ def test_export_gives_back_every_value_exactly(spark, data_dir):
         for record_no, row in enumerate(rows, 1)
     ]
     assert rows_of(files.municipality_csv_export(spark, data_dir)) == rows_of(expected)
+
+
+def test_conversion_keeps_every_value_and_mends_accents(spark, data_dir):
+    expected = []
+    for row in stored_rows(data_dir, "csv_extracts"):
+        try:
+            content = row["content"].decode("utf-8-sig").encode()
+        except UnicodeDecodeError:
+            content = row["content"].decode("latin-1").encode()
+        sheet = plain_csv.read(content)
+        for record_no, record in enumerate(sheet.texts() if sheet else [], 1):
+            texts = (record.get(name.upper()) for name in files.TEXT_COLUMNS)
+            expected.append(
+                (
+                    row["file_id"],
+                    record_no,
+                    integer(record.get("CO_ENTIDADE")),
+                    *(text and text.encode("latin-1").decode() for text in texts),
+                    *(decimal(record.get(name.upper())) for name in files.DECIMAL_COLUMNS),
+                )
+            )
+    assert_same_rows(files.csv_dialect_convert(spark, data_dir), expected)

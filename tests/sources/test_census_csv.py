@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lousa.functions.csv_text import Dialect
 from lousa.sources import census_csv, csv_writer
 from tests.support import plain_csv
 from tests.support.builders import csv_files, frame
@@ -41,6 +42,8 @@ def test_a_type_depends_on_every_value_in_every_file(spark):
         "HUGE": ("string", "1", "99999999999999999999"),
         "FLAG": ("boolean", "True", "NA"),
         "FLAG_OR_NUMBER": ("string", "true", "1"),
+        "TWO_NUMBERS": ("string", "1", '"2;3"'),
+        "LARGEST": ("bigint", "1", "9223372036854775807"),
         "EMPTY": ("string", "", "null"),
     }
     types, usual, last = (list(values) for values in zip(*columns.values(), strict=True))
@@ -54,11 +57,15 @@ def test_random_bytes_are_judged_and_split_like_a_careful_parser(spark):
     random = Random(0)
     contents = [bytes(random.choices(b';;""\n\n\rabA\xe7', k=n % 30)) for n in range(3000)]
     sheets = dict(enumerate(map(plain_csv.read, contents)))
-    opened = census_csv.open_files(csv_files(spark, *contents))
+    opened = census_csv.open_files(csv_files(spark, *contents), block_bytes=5)
 
-    readable = opened.where("fault IS NULL").select("file_id", "header")
+    readable = opened.where("fault IS NULL").select("file_id", "header").distinct()
     assert_same_rows(readable, [(n, sheet.header) for n, sheet in sheets.items() if sheet])
-    records = census_csv.records(census_csv.blocks_of(opened, block_records=2))
+    unreadable = opened.where("fault IS NOT NULL").select("file_id")
+    assert_same_rows(unreadable, [(n,) for n, sheet in sheets.items() if not sheet])
+    overlong = census_csv.blocks_of(opened).select(F.explode(census_csv.overlong_records()))
+    assert overlong.count() == sum(len(s.all_records) - len(s.records) for s in sheets.values() if s)
+    records = census_csv.records(census_csv.blocks_of(opened))
     assert_same_rows(
         records.select("file_id", "fields", "is_overlong"),
         [
@@ -78,6 +85,27 @@ def test_columns_are_found_by_each_files_own_header(spark):
     assert_same_rows(read, [(0, 1, "2"), (0, 3, None), (0, 7, "8"), (1, 2, "1"), (2, None, None)])
 
 
+def test_integers_are_read_alike_whatever_else_their_record_holds(spark):
+    fields = ["7", "-7", "+7", "+", "-", "--7", "7-", "1+1", "9" * 19, " 7", "7.0", "NA", ""]
+    content = "\n".join(["A;B", *(f"{a};{b}" for a in fields for b in fields)]).encode()
+    blocks = census_csv.read_blocks(csv_files(spark, content))
+    assert_same_rows(
+        census_csv.read_columns(blocks, {"a": "bigint", "b": "bigint"}, []),
+        [(plain_csv.integer(a), plain_csv.integer(b)) for a in fields for b in fields],
+    )
+
+
+@pytest.mark.parametrize("dialect", [Dialect(",", "utf-8", "."), Dialect("|", "cp1252", "|")])
+def test_another_dialect_is_written_and_read_back(spark, tmp_path, dialect):
+    rows = [(1, 1, 'São; "José", a|b €', -2.5), (1, 2, "two\nlines", None)]
+    table = frame(spark, "place bigint, code bigint, name string, area double", rows)
+    written = csv_writer.write_files(table, str(tmp_path), str(tmp_path), "place", ["code"], dialect)
+    blocks = census_csv.read_stored_blocks(written, dialect=dialect)
+    assert_same_rows(census_csv.read_all_columns(blocks, dialect=dialect), rows)
+    as_read = pd.read_csv(tmp_path / "1.csv", sep=dialect.separator, encoding=dialect.encoding)
+    assert list(as_read.NAME) == [name for _, _, name, _ in rows]
+
+
 def test_records_are_kept_by_the_value_of_a_code_and_not_its_spelling(spark):
     content = b'ID;CODE\n1;70\n2;+070\n3;"70"\n4;"7"0\n70;7\n6;700\n7; 70\n70\n'
     kept = census_csv.keep_records(census_csv.read_blocks(csv_files(spark, content)), "code", 70)
@@ -94,16 +122,16 @@ def test_hundreds_of_columns_keep_their_order(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_one_large_file_is_parsed_by_many_tasks(spark):
-    blocks = census_csv.read_blocks(csv_files(spark, b"A\n" + b"1\n" * 21_000))
+    blocks = census_csv.read_blocks(csv_files(spark, b"A" * 1999 + b"\n" + b"1\n" * 20_000), 2000)
     per_task = census_csv.records(blocks).groupBy(F.spark_partition_id()).count()
-    assert [row["count"] for row in per_task.collect()] == [3000] * 7
+    assert sorted(row["count"] for row in per_task.collect()) == [2000] + [3000] * 6
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_file_written_by_many_tasks_is_whole_and_ordered(spark, tmp_path):
     rows = [(20 if n % 3 else n % 40, n, f"é;{n}") for n in range(600)]
     table = frame(spark, "place bigint, code bigint, name string", rows)
-    written = csv_writer.write_files(table, str(tmp_path / "out"), "place", ["code"])
+    written = csv_writer.write_files(table, f"{tmp_path}/out", f"{tmp_path}/pieces", "place", ["code"])
 
     paths = dict(with_each_task_lost_once(written).collect())
     assert sorted(paths.values()) == sorted(map(str, (tmp_path / "out").iterdir()))

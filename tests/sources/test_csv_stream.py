@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lousa.sources.csv_stream import UnclosedQuoteError, cut_blocks
+from lousa.sources import csv_stream
+from lousa.sources.csv_stream import RecordTooLargeError, UnclosedQuoteError, cut_blocks
 from tests.support import plain_csv
 
 bodies = st.text(';;""\n\n\rxç', max_size=40).map(lambda text: text.encode("latin-1"))
@@ -17,17 +18,16 @@ bodies = st.text(';;""\n\n\rxç', max_size=40).map(lambda text: text.encode("lat
 def test_blocks_hold_whole_records(header, body, block_bytes):
     sheet = plain_csv.read(header + body)
     cutting = cut_blocks(io.BytesIO(header + body), block_bytes)
+    assert csv_stream.quotes_are_closed(io.BytesIO(header + body)) == (sheet is not None)
     if sheet is None:
         with pytest.raises(UnclosedQuoteError):
             list(cutting)
         return
 
     records = []
-    for block in cutting:
+    for block_no, block in enumerate(cutting):
         part = plain_csv.read(block.header + b"\n" + block.text)
-        assert part.header == sheet.header
-        n_records = len(part.all_records)
-        assert block.count_records() == (n_records, n_records - len(part.records))
+        assert (block.block_no, part.header) == (block_no, sheet.header)
         records += part.all_records
     assert records == sheet.all_records
 
@@ -40,3 +40,14 @@ def test_a_stream_is_read_only_as_far_as_needed():
     stream = io.BytesIO(b"A\n" + b"1\n" * 100_000)
     next(cut_blocks(stream, 1000))
     assert stream.tell() == 1000
+
+
+def test_only_the_end_of_a_stream_proves_a_quote_unclosed(monkeypatch):
+    opened = b'A\n"' + b"line\n" * 1000
+    assert list(cut_blocks(io.BytesIO(opened + b'"'), 10))[-1].text == opened[2:] + b'"'
+
+    monkeypatch.setattr(csv_stream, "_LARGEST_VALUE_BYTES", 100)
+    with pytest.raises(UnclosedQuoteError):
+        list(cut_blocks(io.BytesIO(opened), 10))
+    with pytest.raises(RecordTooLargeError):
+        list(cut_blocks(io.BytesIO(opened + b'"\n'), 10))

@@ -6,8 +6,10 @@ from urllib.response import addinfourl
 
 from pyspark import TaskContext
 
-from lousa.sources.fetch import fetch
-from tests.support.builders import frame
+from lousa.census import CENSUS_MEMBER
+from lousa.sources import archives
+from lousa.sources.fetch import as_downloads, fetch
+from tests.support.builders import download, frame
 
 
 def addresses(spark, *urls):
@@ -75,3 +77,19 @@ def test_a_task_that_dies_mid_download_leaves_no_half_file(spark, warehouse, tmp
 
     fetch(addresses(spark, "https://example.org/a"), warehouse, open_url=open_url)
     assert landed_bodies(tmp_path) == [b"the whole body"]
+
+
+def test_a_refetch_does_not_rewrite_history(spark, warehouse, tmp_path):
+    served = tmp_path / "census.zip"
+    wanted = addresses(spark, served.as_uri())
+    manifests = []
+    for edition in (b"CODE\n1", b"CODE\n2"):
+        served.write_bytes(download(1, edition)["content"])
+        manifests.append(fetch(wanted, warehouse))
+    verdicts = archives.judge(as_downloads(manifests[0].union(manifests[1]), 2025), CENSUS_MEMBER)
+    assert [row.verdict for row in verdicts.orderBy("fetched_at").collect()] == ["stale_path", "sound"]
+
+    served.unlink()
+    for _ in range(2):
+        failed = fetch(wanted, warehouse).first()
+        assert (failed.path, failed.last_good.sha256) == (None, manifests[1].first().sha256)
