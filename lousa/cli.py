@@ -79,7 +79,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("fetch", "urls warehouse", "header timeout")
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land the body of every address in the warehouse."""
-    manifest = _fetch_all(args, Warehouse(spark, args.warehouse))
+    manifest = _fetcher(args)(_addresses(spark, args), Warehouse(spark, args.warehouse))
     _deliver(manifest.where("error IS NULL").select("url", "size_mib", "path"))
     return _show_failures(manifest.where("error IS NOT NULL").select("url", "status", "error"))
 
@@ -88,7 +88,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
 def _explore(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch census archives and list one municipality's schools, marking names that match."""
     warehouse = Warehouse(spark, args.warehouse)
-    downloads = fetch.as_downloads(_fetch_all(args, warehouse), args.year)
+    downloads = fetch.as_downloads(_fetcher(args)(_addresses(spark, args), warehouse), args.year)
     found = extract.explore(downloads, args.member, args.municipality, args.pattern, warehouse)
     found.report.show(truncate=False, vertical=True)
     _deliver(found.schools.orderBy("is_match", ascending=False), args.output)
@@ -118,12 +118,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(export.export_municipalities(schools, args.year, Warehouse(spark, args.warehouse)))
 
 
-@_command("models", "models data warehouse", "database")
+@_command("models", "models data warehouse", "database jdbc-url schema user password-file")
 def _models(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build a table from every SQL model file."""
+    """Build a table from every SQL model file, in a relational database too if one is named."""
     sources = read_tables(spark, args.data, models.MODEL_SOURCES)
     warehouse = Warehouse(spark, args.warehouse)
-    report = models.build_models(args.models, sources, warehouse, args.database)
+    target = _target(args)
+    report = models.build_models(args.models, sources, warehouse, args.database, target=target)
     _deliver(report.where("error IS NULL").drop("error"))
     return _show_failures(report.where("error IS NOT NULL").select("model_name", "error"))
 
@@ -131,9 +132,8 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> int:
 @_command("publish", "warehouse table jdbc-url", "schema user password-file")
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a warehouse table to a relational database, replacing the earlier copy."""
-    password = args.password_file.read_text().strip() if args.password_file else None
-    database = jdbc.Database(args.jdbc_url, args.schema, args.user, password)
-    jdbc.publish(Warehouse(spark, args.warehouse).table(args.table).read(), database, args.table)
+    rows = Warehouse(spark, args.warehouse).table(args.table).read()
+    jdbc.publish(rows, _target(args), args.table)
 
 
 @_command("load-days", "data warehouse first-day last-day")
@@ -152,20 +152,32 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"loaded {len(days)} days")
 
 
-@_command("nightly", "day data models warehouse")
+@_command(
+    "nightly",
+    "day data models warehouse",
+    "urls year header timeout jdbc-url schema user password-file",
+)
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Extract and load the archives fetched up to a day's end, then rebuild the models."""
-    task_log = nightly.run_day(
-        args.day,
-        read_table(spark, args.data, "census_archives"),
+    """Load a year's addresses, or else the archives fetched by a day's end, and rebuild models."""
+    if (args.urls is None) != (args.year is None):
+        raise SystemExit("--urls and --year go together")
+    steps = (
         read_dictionary(spark, args.data),
         args.models,
         read_tables(spark, args.data, ["municipalities", "school_updates"]),
         Warehouse(spark, args.warehouse),
+        _target(args),
     )
-    tasks = task_log.where(f"day = DATE '{args.day}'")
+    if args.urls:
+        addresses = _addresses(spark, args).selectExpr("url", f"{args.year} AS census_year")
+        log = nightly.fetch_and_run_day(args.day, addresses, *steps, _fetcher(args))
+        has_failed = "NOT succeeded"
+    else:
+        log = nightly.run_day(args.day, read_table(spark, args.data, "census_archives"), *steps)
+        has_failed = "status = 'failed'"
+    tasks = log.where(f"day = DATE '{args.day}'")
     _deliver(tasks)
-    return _show_failures(tasks.where("status = 'failed'"))
+    return _show_failures(tasks.where(has_failed))
 
 
 @_command("stream", "job landing warehouse", "interval")
@@ -202,11 +214,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
-def _fetch_all(args: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
-    lines = warehouse.spark.read.text(args.urls)
-    addresses = lines.selectExpr("trim(value) AS url").where("url <> ''")
+def _addresses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.text(args.urls).selectExpr("trim(value) AS url").where("url <> ''").distinct()
+
+
+def _fetcher(args: argparse.Namespace) -> Callable[[DataFrame, Warehouse], DataFrame]:
     headers = dict(map(str.strip, header.split(":", 1)) for header in args.header)
-    return fetch.fetch(addresses, warehouse, headers, args.timeout)
+    return partial(fetch.fetch, headers=headers, timeout=args.timeout)
+
+
+def _target(args: argparse.Namespace) -> jdbc.Database | None:
+    password = args.password_file.read_text().strip() if args.password_file else None
+    return jdbc.Database(args.jdbc_url, args.schema, args.user, password) if args.jdbc_url else None
 
 
 def _run_stream(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:

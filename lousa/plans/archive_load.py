@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lousa.census import CENSUS_MEMBER
+from lousa.operators.joins import broadcast_if_few
 from lousa.operators.ordering import with_previous
 from lousa.session import checkpoint
 from lousa.sources import archives, census_csv
@@ -27,14 +28,17 @@ class ArchiveLoader:
     if its member has the same bytes as the sound one before it, and otherwise ``replaced``.
     ``revised_addresses`` lists those whose records the last run wrote.
 
-    ``read_records`` turns census CSV blocks into the rows to store, keeping the given columns.
+    ``read_records`` turns ``numbered_blocks`` into the rows to store, keeping the given columns.
+    Without ``skips_copies``, even a member with the same bytes replaces the records before it.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         read_records: Callable[[DataFrame, Sequence[str]], DataFrame] = census_csv.read_maps,
+        skips_copies: bool = True,
     ):
+        self._skips_copies = skips_copies
         self._warehouse = warehouse
         self._read_records = read_records
         self._ledger = warehouse.table("download_ledger")
@@ -60,22 +64,24 @@ class ArchiveLoader:
         stop between the two writes the next run simply repeats the first.
         """
         ledger = self.ledger()
-        unhandled = downloads.join(ledger, "archive_id", "left_anti")
-        if self.has_run() and unhandled.isEmpty():
-            return
+        if self.has_run():
+            new = checkpoint(downloads.select("archive_id").join(ledger, "archive_id", "left_anti"))
+            if new.isEmpty():
+                return
+            downloads = downloads.join(broadcast_if_few(new), "archive_id", "left_semi")
         run_no = int(self._ledger.label() or 0) + 1
-        checked = archives.check(unhandled, CENSUS_MEMBER, self._warehouse)
-        timeline = checkpoint(_timeline(ledger, checked.verdicts, run_no))
+        checked = archives.check(downloads, CENSUS_MEMBER, self._warehouse)
+        timeline = checkpoint(_timeline(ledger, checked.verdicts, run_no, self._skips_copies))
 
         revised = self._revised.replace(_revised_addresses(timeline, run_no))
         # An address whose revision has no records needs a row all the same, to replace the old.
         emptied = revised.where("n_records_after = 0").select("url")
-        records = self._read_records(checked.blocks(revised), _RECORD_KEYS)
+        records = self._read_records(checked.numbered_blocks(revised), _RECORD_KEYS)
         self._records.upsert(records.unionByName(emptied, allowMissingColumns=True), ["url"])
         self._ledger.append(timeline.where(F.col("run_no") == run_no), label=str(run_no))
 
 
-def _timeline(ledger: DataFrame, verdicts: DataFrame, run_no: int) -> DataFrame:
+def _timeline(ledger: DataFrame, verdicts: DataFrame, run_no: int, skips_copies: bool) -> DataFrame:
     """Ledger rows for the new downloads and for the earlier ones, judged in order of fetching."""
     new = verdicts.selectExpr(
         "archive_id",
@@ -89,7 +95,7 @@ def _timeline(ledger: DataFrame, verdicts: DataFrame, run_no: int) -> DataFrame:
     action = (
         F.when(F.col("member").isNull(), "rejected")
         .when(F.col("previous").isNull(), "loaded")
-        .when(F.expr("member.sha256 = previous.sha256"), "skipped")
+        .when(F.expr("member.sha256 = previous.sha256") & skips_copies, "skipped")
         .otherwise("replaced")
     )
     return with_previous(both, ["url"], archives.DOWNLOAD_ORDER, "member").select(

@@ -1,18 +1,61 @@
 """The run that a scheduler starts after each UTC day: extract, load and transform."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lousa.functions.numbers import sum_or_zero
 from lousa.functions.times import ONE_DAY, utc
+from lousa.operators.records import current_records
 from lousa.plans.archive_load import ArchiveLoader
 from lousa.plans.models import build_models
+from lousa.session import collect_metadata, metadata_table
+from lousa.sources import fetch, jdbc
+from lousa.sources.archives import DOWNLOAD_ORDER
 from lousa.sources.dictionary import Dictionary
 from lousa.sources.warehouse import Warehouse
 
 
+def fetch_and_run_day(
+    day: date,
+    addresses: DataFrame,
+    dictionary: Dictionary,
+    models: str | DataFrame,
+    other_sources: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    target: jdbc.Database | None = None,
+    fetch_all: Callable[[DataFrame, Warehouse], DataFrame] = fetch.fetch,
+) -> DataFrame:
+    """Fetch every address, and go on with the landed files as ``run_day`` does.
+
+    ``addresses`` has one row per ``url``, with its ``census_year``. A sound answer replaces the
+    address's records, and after any other they stay. If the publisher lists which edition each
+    address serves, add its ``archive_id`` and ``fetched_at``: editions are then loaded once each
+    and in that order. Otherwise an answer is loaded whenever its member has changed.
+
+    Returns the table ``run_outcomes``, whose rows for the ``day`` are replaced: one of ``kind``
+    ``url`` or ``model`` per ``name``, with whether it ``succeeded``, its stored ``n_rows``
+    afterwards and, for an address, the pupils of its current records as ``n_enrolled``.
+    """
+    manifest = fetch_all(addresses, warehouse).join(addresses.select("url", "census_year"), "url")
+    downloads = fetch.as_downloads(manifest, F.col("census_year"))
+    names_editions = set(DOWNLOAD_ORDER) <= set(addresses.columns)
+    if names_editions:
+        editions = addresses.select("url", F.struct(*DOWNLOAD_ORDER).alias("edition"))
+        downloads = downloads.join(editions, "url").withColumns(
+            {name: F.expr(f"nvl2(path, edition.{name}, {name})") for name in DOWNLOAD_ORDER}
+        )
+    loader = _load(day, downloads, dictionary, warehouse, skips_copies=not names_editions)
+    built = _transform(loader, dictionary, models, other_sources, warehouse, target)
+
+    outcomes = _address_outcomes(downloads, loader).unionByName(
+        _model_outcomes(built, warehouse.section("models")), allowMissingColumns=True
+    )
+    return _record(day, outcomes, warehouse, "run_outcomes")
+
+
 def run_day(
     day: date,
     downloads: DataFrame,
@@ -20,39 +63,93 @@ def run_day(
     models: str | DataFrame,
     other_sources: Mapping[str, DataFrame],
     warehouse: Warehouse,
+    target: jdbc.Database | None = None,
 ) -> DataFrame:
     """Bring the warehouse up to the end of ``day`` and return the log of all runs so far.
 
     *extract* judges the downloads fetched by then that no earlier run has seen, so a missed day
     is caught up. *load* replaces the typed records of the addresses that changed. *transform*
-    rebuilds the models in the folder ``models``; they see the well-typed records as ``schools``.
+    rebuilds the models in the folder ``models``, and copies them to the ``target`` if there is one.
+    They see the well-typed records as ``schools``; the others stay in ``census_records`` with their
+    ``findings``. ``record_id`` rises with the run, the download's time and id, and the position in
+    its file, so a later correction is always the current record.
 
     The table ``task_log`` gets the day's rows: ``task``, ``subject``, ``status`` and ``n_rows``
     as the warehouse then stands. Running a day again replaces them and loads nothing twice.
     """
-    end_of_day = utc(day + ONE_DAY)
-
-    def read_typed(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-        last_id = loader.records().agg(F.max("record_id")).first()[0] if loader.has_run() else 0
-        record_id = F.monotonically_increasing_id() + (last_id or 0) + 1
-        typed = dictionary.read(blocks, keep)
-        return typed.withColumns({"record_id": record_id, "loaded_at": end_of_day})
-
-    loader = ArchiveLoader(warehouse, read_typed)
-    loader.run(downloads.where(F.col("fetched_at") < end_of_day))
-    records = loader.records()
-    schools = records.where("fault IS NULL").select("record_id", *dictionary.columns, "loaded_at")
-    built = build_models(
-        models,
-        {**other_sources, "schools": schools},
-        Warehouse(warehouse.spark, warehouse.folder("models")),
-    )
+    arrived = downloads.where(F.col("fetched_at") < utc(day + ONE_DAY))
+    loader = _load(day, arrived, dictionary, warehouse, skips_copies=True)
+    built = _transform(loader, dictionary, models, other_sources, warehouse, target)
 
     extracted = loader.ledger().groupBy(F.lit("extract"), "verdict", "action").count()
     outcome = F.expr("IF(fault IS NULL, 'loaded', 'quarantined')")
-    loaded = records.groupBy(F.lit("load"), F.col("census_year").cast("string"), outcome).count()
+    loaded = loader.records().groupBy(F.lit("load"), F.expr("string(census_year)"), outcome).count()
     transformed = built.select(F.lit("transform"), "model_name", "status", "n_rows")
     entries = extracted.union(loaded).union(transformed).toDF("task", "subject", "status", "n_rows")
-    task_log = warehouse.table("task_log")
-    task_log.replace_partitions(entries.selectExpr(f"DATE '{day}' AS day", "*"), "day", [day])
-    return task_log.read()
+    return _record(day, entries, warehouse, "task_log")
+
+
+def _load(
+    day: date, downloads: DataFrame, dictionary: Dictionary, warehouse: Warehouse, skips_copies: bool
+) -> ArchiveLoader:
+    def read_typed(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+        last_id = loader.records().agg(F.max("record_id")).first()[0] if loader.has_run() else 0
+        record_id = F.col("n_before") + F.col("record_index") + (last_id or 0) + 1
+        return (
+            dictionary.read(blocks, [*keep, "n_before", "record_index"])
+            .withColumns({"record_id": record_id, "loaded_at": utc(day + ONE_DAY)})
+            .drop("n_before", "record_index")
+        )
+
+    loader = ArchiveLoader(warehouse, read_typed, skips_copies)
+    loader.run(downloads)
+    return loader
+
+
+def _transform(
+    loader: ArchiveLoader,
+    dictionary: Dictionary,
+    models: str | DataFrame,
+    other_sources: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    target: jdbc.Database | None,
+) -> DataFrame:
+    well_typed = loader.records().where("fault IS NULL")
+    schools = well_typed.select("record_id", *dictionary.columns, "loaded_at")
+    sources = {**other_sources, "schools": schools}
+    return build_models(models, sources, warehouse.section("models"), target=target)
+
+
+def _address_outcomes(downloads: DataFrame, loader: ArchiveLoader) -> DataFrame:
+    records = loader.records().where("fault IS NULL")
+    pupils = current_records(records).groupBy("url").agg(sum_or_zero("qt_mat_total").alias("pupils"))
+    return (
+        loader.ledger()
+        .join(downloads, "archive_id", "left_semi")
+        .join(records.groupBy("url").count(), "url", "left")
+        .join(pupils, "url", "left")
+        .selectExpr(
+            "'url' AS kind",
+            "url AS name",
+            "verdict = 'sound' AS succeeded",
+            "zeroifnull(count) AS n_rows",
+            "zeroifnull(pupils) AS n_enrolled",
+        )
+    )
+
+
+def _model_outcomes(built: DataFrame, tables: Warehouse) -> DataFrame:
+    outcomes = []
+    for name, n_rows in collect_metadata(built.select("model_name", "n_rows"), "models"):
+        if n_rows is None:
+            outcomes.append(("model", name, False, tables.table(name).read_or_empty("n int").count()))
+        else:
+            outcomes.append(("model", name, True, n_rows))
+    schema = "kind string, name string, succeeded boolean, n_rows bigint"
+    return metadata_table(tables.spark, outcomes, schema)
+
+
+def _record(day: date, entries: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    log = warehouse.table(name)
+    log.replace_partitions(entries.selectExpr(f"DATE '{day}' AS day", "*"), "day", [day])
+    return log.read()

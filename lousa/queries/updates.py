@@ -1,16 +1,25 @@
 """Batch queries over the edit feed. Several repeat or interrupt a step to show that it is safe."""
 
+import uuid
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lousa.functions.times import ONE_DAY, utc
-from lousa.plans import daily, edits
+from lousa.plans import daily, edits, published_edits
 from lousa.queries.parameters import YEAR
 from lousa.sources.tables import read_table
 from lousa.sources.warehouse import Warehouse
 
+TOTALS_BY_NAME = """
+SELECT :batch_no AS batch_no, :name AS table_name, co_municipio, count(*) AS n_rows,
+       coalesce(sum(qt_mat_total), 0) AS n_enrolled, max(update_id) AS max_update_id
+FROM IDENTIFIER(:database || '.' || :name)
+GROUP BY co_municipio
+"""
+
 
 def daily_interval_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table by day after loading 6 to 8 July, and 8 July once more."""
@@ -67,5 +76,21 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.changes.read()
 
 
+def warehouse_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL finds in three published tables after June's edits, and after all."""
+    updates, warehouse = _updates(spark, data_dir), Warehouse.scratch(spark, "published")
+    database = f"edits_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{path}}", path=warehouse.folder("catalog"))
+    is_early = F.col("received_at") < utc(date(2026, 7, 1))
+    totals = []
+    for batch_no, batch in enumerate([is_early, ~is_early], 1):
+        published_edits.load_and_publish(updates.where(batch), str(batch_no), warehouse, database)
+        totals += [
+            spark.sql(TOTALS_BY_NAME, {"batch_no": batch_no, "database": database, "name": name})
+            for name in published_edits.TABLES
+        ]
+    return reduce(DataFrame.union, totals)
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "school_updates")

@@ -9,7 +9,7 @@ from lousa.plans import extract, landing, nightly
 from lousa.plans.archive_load import ArchiveLoader
 from lousa.sources import archives
 from lousa.sources.dictionary import ColumnRule, Dictionary
-from tests.support.builders import download, table
+from tests.support.builders import JUNE_10, download, table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_commit_of
 
@@ -121,3 +121,28 @@ def test_nightly_runs_load_what_has_arrived_and_can_be_repeated(downloads, wareh
         ]
 
     assert_same_rows(log, entries(10, 1, 2) + entries(11, 2, 3))
+
+
+@pytest.mark.parametrize("wide_records", [b"", b"7;Lagoa"])
+def test_one_very_wide_archive_does_not_stop_the_exploration(downloads, warehouse, wide_records):
+    header = b"CO_MUNICIPIO;NO_ENTIDADE"
+    wide = header + b"".join(b";C%d" % n for n in range(10_001)) + b"\n" + wide_records
+    rows = downloads(download(1, header + b"\n7;Lagoa"), download(2, wide))
+    found = extract.explore(rows, CENSUS_MEMBER, 7, "LAGOA", warehouse)
+    assert found.report.count() == 2
+    assert found.schools.count() == found.records.count() == 1 + bool(wide_records)
+
+
+@pytest.mark.parametrize("n_partitions", ["3", "7"])
+def test_record_ids_follow_the_order_of_downloads_and_of_their_lines(
+    downloads, warehouse, tmp_path, like_a_cluster, settings, n_partitions
+):
+    def counting(first: int, last: int) -> bytes:
+        lines = (b"%d;%s\n" % (n, b"x" * 500) for n in range(first, last + 1))
+        return b"CO_ENTIDADE;FILLER\n" + b"".join(lines)
+
+    settings({"spark.sql.shuffle.partitions": n_partitions})
+    fetched_first = download(9, counting(1, 4000), fetched_at=JUNE_10, url=OTHER_URL)
+    rows = downloads(download(1, counting(4001, 8000)), fetched_first)
+    nightly.run_day(date(2026, 6, 10), rows, DICTIONARY, str(tmp_path), {}, warehouse)
+    assert ArchiveLoader(warehouse).records().where("record_id = co_entidade").count() == 8000

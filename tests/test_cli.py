@@ -85,6 +85,20 @@ def test_a_failed_model_fails_the_nightly_run(lousa, tmp_path):
     assert lousa(line) == 1
 
 
+def test_nightly_runs_take_a_revised_address_to_the_database(spark, lousa, tmp_path):
+    (tmp_path / "models").mkdir()
+    (tmp_path / "models" / "all codes.sql").write_text("select co_entidade from schools")
+    archive = tmp_path / "census.zip"
+    (tmp_path / "urls.txt").write_text(archive.as_uri())
+    database = jdbc.Database.embedded(spark, "nightly")
+    line = "--urls {tmp}/urls.txt --year 2025 --models {tmp}/models --data {data}"
+    for day in (10, 11):
+        archive.write_bytes(download(1, b"CO_ENTIDADE\n%d" % day)["content"])
+        places = "--warehouse {warehouse} --jdbc-url " + database.url
+        assert lousa(f"nightly --day 2026-06-{day} {line} {places}") == 0
+        assert rows_of(jdbc.read(spark, database, "all codes")) == [(day,)]
+
+
 def test_days_are_loaded(lousa, warehouse):
     days = "--first-day 2026-07-06 --last-day 2026-07-08"
     assert lousa("load-days --data {data} --warehouse {warehouse} " + days) == 0
