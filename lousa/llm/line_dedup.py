@@ -5,11 +5,15 @@ occur once, and two Bloom filters keep them out of the shuffle. One has the bits
 least once and the other those set at least twice. Tasks build both for their own lines, the pairs
 are merged, and only lines whose bits are all in the twice-seen filter are counted exactly, by the
 SHA-256 of their key. The filters never miss a repeat, so their size affects only the cost.
+
+While the confirmed keys are few enough to broadcast, texts are cleaned where they lie. Beyond that,
+each document is joined with the numbers of its repeated lines.
 """
 
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from lousa.llm.staging import staging, store
 from lousa.operators.joins import lookup
 
 MAX_FILTER_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_KEYS = 500_000
 
 _BITS_PER_LINE = 32
 _N_PROBES = 2
@@ -38,6 +43,7 @@ def drop_repeated_lines(
     keep_first: bool = True,
     min_key_length: int = 1,
     max_filter_bytes: int = MAX_FILTER_BYTES,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose key is found in at least ``min_documents`` documents.
 
@@ -53,21 +59,20 @@ def drop_repeated_lines(
     with staging(documents.sparkSession, "repeated-lines") as stage:
         lines = stage(_line_digests(documents, min_key_length))
         suspects = stage(suspected_repeats(lines, max_filter_bytes))
-        place = F.struct(*DOCUMENT_KEY, "line_no")
-        confirmed = (
+        spared = F.when(F.lit(keep_first), F.min(F.struct(*DOCUMENT_KEY, "line_no")))
+        confirmed = stage(
             suspects.groupBy("digest", *DOCUMENT_KEY)
             .agg(F.min("line_no").alias("line_no"))
             .groupBy("digest")
-            .agg(F.count("*").alias("n_documents"), F.min(place).alias("first"))
+            .agg(F.count("*").alias("n_documents"), spared.alias("spared"))
             .where(F.col("n_documents") >= min_documents)
+            .select("digest", "spared")
         )
-        repeats = lookup(suspects, confirmed, ["digest"])
-        if keep_first:
-            repeats = repeats.where(place != F.col("first"))
-        drops = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped"))
-        drops = store(drops, "dropped-lines")
+        if confirmed.count() <= max_broadcast_keys:
+            marked = _mark_in_place(documents, confirmed, min_key_length)
+        else:
+            marked = _mark_by_join(documents, confirmed, suspects)
 
-    marked = lookup(wrap(documents, *document_key()), drops, DOCUMENT_KEY, "left")
     kept = "array_except(sequence(0, size(lines) - 1), nvl(dropped, array()))"
     return unwrap(
         marked.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n")),
@@ -104,14 +109,44 @@ def suspected_repeats(lines: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
     return lines.where(is_seen_twice(*probes))
 
 
-def _line_digests(documents: DataFrame, min_key_length: int) -> DataFrame:
-    def digest_lines(text: bytes) -> list[tuple[int, bytes]]:
+def _mark_in_place(documents: DataFrame, confirmed: DataFrame, min_key_length: int) -> DataFrame:
+    """Each ``row`` with the numbers of its ``dropped`` lines, from a broadcast of the keys."""
+    spared = {digest: place and tuple(place) for digest, place in confirmed.collect()}
+    shared = documents.sparkSession.sparkContext.broadcast(spared)
+
+    def repeated_lines(text: bytes, *key: int | None) -> list[int]:
         return [
-            (line_no, hashlib.sha256(key).digest())
-            for line_no, key in enumerate(map(bytes.strip, text.lower().split(b"\n")))
-            if len(key.decode(errors="replace")) >= min_key_length
+            line_no
+            for line_no, digest in _digest_lines(min_key_length, text)
+            if digest in shared.value and shared.value[digest] != (*key, line_no)
         ]
 
+    dropped = per_row(repeated_lines, "array<int>")(utf8("text"), *document_key())
+    return wrap(documents, dropped.alias("dropped"))
+
+
+def _mark_by_join(documents: DataFrame, confirmed: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Like ``_mark_in_place``, for any number of keys, at the cost of shuffling the texts."""
+    drops = (
+        lookup(suspects, confirmed, ["digest"])
+        .where(~F.struct(*DOCUMENT_KEY, "line_no").eqNullSafe(F.col("spared")))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set("line_no").alias("dropped"))
+    )
+    rows = wrap(documents, *document_key())
+    return lookup(rows, store(drops, "dropped-lines"), DOCUMENT_KEY, "left")
+
+
+def _digest_lines(min_key_length: int, text: bytes) -> list[tuple[int, bytes]]:
+    return [
+        (line_no, hashlib.sha256(key).digest())
+        for line_no, key in enumerate(map(bytes.strip, text.lower().split(b"\n")))
+        if len(key.decode(errors="replace")) >= min_key_length
+    ]
+
+
+def _line_digests(documents: DataFrame, min_key_length: int) -> DataFrame:
+    digest_lines = partial(_digest_lines, min_key_length)
     digests = per_row(digest_lines, "array<struct<line_no: int, digest: binary>>")(utf8("text"))
     return documents.select(*document_key(), digests.alias("lines")).select(
         *DOCUMENT_KEY, F.inline("lines")

@@ -46,13 +46,12 @@ def cleaned_by_hand(rows, min_documents: int, keep_first: bool, min_key_length:
     return cleaned
 
 
-@pytest.mark.parametrize(
-    ("rule", "max_filter_bytes"), [((2, True, 1), 10**6), ((3, False, 2), 1)], ids=["roomy", "full"]
-)
-def test_lines_are_dropped_exactly_whatever_the_filter(spark, like_a_cluster, rule, max_filter_bytes):
+@pytest.mark.parametrize("rule", [(2, True, 1), (3, False, 2)], ids=["first stays", "all go"])
+@pytest.mark.parametrize("room", [(10**6, 1000), (1, 0)], ids=["room to broadcast", "no room"])
+def test_lines_are_dropped_exactly_whatever_the_room(spark, like_a_cluster, rule, room):
     rows = made_up_rows()
     given = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    result = line_dedup.drop_repeated_lines(given, *rule, max_filter_bytes)
+    result = line_dedup.drop_repeated_lines(given, *rule, *room)
     corpus.assert_passes_columns_on(result, "n_lines")
     assert_same_rows(
         result.select("doc_id", "text", "n_lines", "n_dropped"), cleaned_by_hand(rows, *rule)
