@@ -28,7 +28,7 @@ N_COUNTERS = 10_000
 def find_copies(documents: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
-    ``keep_id`` is the id of the row that stays, and ``group_size`` the number of rows with its text.
+    ``keep_id`` is the id of the row that stays, and ``group_size`` counts the rows of its text.
     """
     digests = store(_digests(documents), "digests")
     marked = digests.join(F.broadcast(_verified_winners(digests, n_counters)), "digest", "left")
@@ -56,7 +56,7 @@ def drop_copies(documents: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame
 
 
 def frequent_values(rows: DataFrame, column: str, n_counters: int) -> DataFrame:
-    """At most ``n_counters`` values, among them all that fill over 1 / (n_counters + 1) of the rows.
+    """At most ``n_counters`` values, among them all with over 1 / (n_counters + 1) of the rows.
 
     Each task keeps a Misra-Gries summary. Adding summaries and keeping the largest counters gives
     a summary of the whole (Agarwal et al., "Mergeable Summaries", 2012).

@@ -6,7 +6,16 @@ from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
-from lousa.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, tags
+from lousa.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    LISTS,
+    ROW_GROUPS,
+    TABLE_PARTS,
+    Element,
+    tags,
+)
 
 # What a browser's own style sheet says about elements.
 _INVISIBLE = tags(

@@ -69,7 +69,7 @@ class Element(NamedTuple):
 
 def parse(html: str) -> Element:
     """The tree of a page. Comments are left out and character references are resolved."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder = _TreeBuilder()
     position = 0
     while markup := _MARKUP.search(html, position):
@@ -160,7 +160,7 @@ class _TreeBuilder:
         self._open.append(element)
 
     def _close(self, wanted: Iterable[str], barriers: Iterable[str]) -> bool:
-        """End the innermost ``wanted`` element and all inside it, unless a barrier is among them."""
+        """End the innermost ``wanted`` element and all inside it, unless a barrier is there."""
         depth = self._innermost(wanted)
         is_reachable = depth > 0 and depth >= self._innermost(barriers)
         if is_reachable:

@@ -68,7 +68,7 @@ def repetition_rates(
     other_weight: float = 0.0,
     volume: float = 1.0,
 ) -> DataFrame:
-    """A stored table with the ``n_bytes``, the target ``share`` and the ``rate`` of each ``source``.
+    """A stored table with the ``n_bytes``, target ``share`` and ``rate`` of each ``source``.
 
     Every source that ``weights`` does not name, null included, has ``other_weight``. Weights are
     relative among the sources that have any text; the others get rate 0. The mix has ``volume``

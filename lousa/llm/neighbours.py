@@ -90,7 +90,8 @@ class GraphIndex:
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit")).distinct()
-    (share,) = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    (share,) = marked.agg(F.avg(F.zeroifnull("hit"))).first()
     return 1.0 if share is None else share
 
 
@@ -134,7 +135,9 @@ def _search_shard(propose: _Propose, k: int, shard: pa.Table, block: pa.Table) -
     return pa.concat_tables([_NO_HITS, *hits])
 
 
-def _search_nodes(propose: _Propose, k: int, nodes: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
+def _search_nodes(
+    propose: _Propose, k: int, nodes: pa.Table, block: pa.Table
+) -> Iterator[pa.Table]:
     """Score the proposed nodes exactly, and keep each query's best ``k`` of their ids."""
     vectors, queries = _matrix(nodes["embedding"]), _matrix(block["embedding"])
     query_ids = block["vec_id"].to_numpy()

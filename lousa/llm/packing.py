@@ -54,7 +54,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``ids`` and the ``pieces`` that an attention mask needs."""
+    """One row per ``sequence_id``, with its ``ids`` and the ``pieces`` for an attention mask."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -1,6 +1,6 @@
 """Removing passages that occur more than once in a corpus, found with suffix arrays.
 
-A *window* is a string of ``min_bytes`` bytes of one text. Equal windows begin neighbouring suffixes,
+A *window* is a string of ``min_bytes`` bytes of one text. Equal windows begin adjacent suffixes,
 so a suffix array reveals them, as long as they get into the same one. Each window is therefore sent
 by its *anchor*: the smallest hash of its substrings of some shorter length. Consecutive windows
 mostly have the same anchor and travel together, as a *segment* of their text.

@@ -115,7 +115,9 @@ def _robust_prune(
     return np.pad(ranked, [(0, 0), (0, shape.degree)], constant_values=blank)[:, : shape.degree]
 
 
-def _add_backwards(points: np.ndarray, edges: np.ndarray, new: np.ndarray, shape: GraphShape) -> None:
+def _add_backwards(
+    points: np.ndarray, edges: np.ndarray, new: np.ndarray, shape: GraphShape
+) -> None:
     """Give the points that the ``new`` ones lead to an edge back."""
     blank, room = len(points) - 1, edges.shape[1]
     sources, slots = (edges[new] != blank).nonzero()

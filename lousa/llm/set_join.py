@@ -68,7 +68,7 @@ def pairs_with_hubs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 def pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
     """Nodes ``a`` and ``b`` of different groups, among them all with that Jaccard similarity."""
-    # Most holders of a shingle are often one group. They look only at the others, not at each other.
+    # Most holders of a shingle are often one group. They meet only the others, not each other.
     larger = prefixes.withColumn(
         "is_main", F.explode(F.expr("IF(is_main, array(false), array(false, true))"))
     )

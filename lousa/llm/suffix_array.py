@@ -30,13 +30,13 @@ class SuffixSorter:
         is_sampled = np.isin((remainders[:, None] + remainders) % PERIOD, COVER)
         self._shifts = (is_sampled[:, None] & is_sampled).argmax(axis=2)
         self._slots = np.searchsorted(COVER, remainders)
-        # Ranks go on past the end of the text, where they fall, so that shorter suffixes come first.
+        # Ranks go on past the end of the text, falling, so that shorter suffixes come first.
         self._ranks = np.append(self._rank_sample(), -1 - np.arange(len(COVER)))
 
     def sorted_buckets(
         self, positions: np.ndarray, bucket_size: int = BUCKET_SIZE
     ) -> Iterator[np.ndarray]:
-        """The distinct ``positions`` in the order of their suffixes, about ``bucket_size`` at a time.
+        """The distinct ``positions`` in suffix order, about ``bucket_size`` at a time.
 
         Sampled suffixes bound the buckets, so they are even in size whatever the text.
         """

@@ -38,7 +38,9 @@ _WORD_LEVEL_SPLITTERS = [
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
-def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int
+) -> DataFrame:
     """Tokenize every whole ``text``, append ``end_id``, and cut what exceeds ``max_length``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -91,7 +93,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Iterator[pa.L
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Iterator[pa.LargeListArray]:
-    """Like ``_encode_whole``, from distinct words, and those from distinct stems and punctuation."""
+    """Like ``_encode_whole``, from distinct words, and those from distinct stems and marks."""
     words, words_of_texts = _split(texts)
     parted = pc.replace_substring_regex(words, rf"^([{_PLAIN_LETTERS}]+)([.,;:!?])", r"\1 \2")
     units, (units_of_words,) = _split(pa.chunked_array([parted]))

@@ -18,7 +18,10 @@ PAGES = {
     "not markup": ("1 < 2 <3 <a title='>'>b</a> <b", "1 < 2 <3 b"),
     "implied head": ("<title>T</title><meta a=b><style>p{}</style>shown", "shown"),
     "scripts and comments": ("a<script>'</p><p>'</SCRIPT ><!-- <p> -->b<!-- open", "ab"),
-    "hidden": ("a<p hidden>b<p style='color:red; DISPLAY: none'>c<p>d<template>e</template>", "a\n\nd"),
+    "hidden": (
+        "a<p hidden>b<p style='color:red; DISPLAY: none'>c<p>d<template>e</template>",
+        "a\n\nd",
+    ),
     "visible again": ("<i style=visibility:hidden>a<b style=visibility:visible>b</b></i>c", "bc"),
     "closed details": ("<details><summary>a</summary>b</details><details open>c</details>", "a\nc"),
     "display": ("<div style=display:inline>a</div>b<span style=display:block>c</span>", "ab\nc"),
@@ -71,7 +74,8 @@ def test_hostile_nesting_keeps_the_output_in_proportion(unit):
 
 
 def test_every_row_gets_its_text(spark):
-    rows = [*PAGES.values(), *[(None, None), ("", ""), ("<p>a" * 50_000, "\n\n".join("a" * 50_000))] * 2]
+    odd = [(None, None), ("", ""), ("<p>a" * 50_000, "\n\n".join("a" * 50_000))]
+    rows = [*PAGES.values(), *odd, *odd]
     pages = corpus.with_clashing_columns(spark.createDataFrame(rows, "html string, text string"))
     result = extract_text(pages.withColumn("text", pages.html))
     corpus.assert_passes_columns_on(result)

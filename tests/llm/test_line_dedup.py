@@ -36,11 +36,12 @@ def cleaned_by_hand(rows, min_documents: int, keep_first: bool, min_key_length:
     cleaned = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")
+        rank = -1 if doc_id is None else doc_id
         kept = [
             line
             for number, line in enumerate(lines)
             if key(line) not in firsts
-            or (keep_first and firsts[key(line)] == (-1 if doc_id is None else doc_id, text, number))
+            or (keep_first and firsts[key(line)] == (rank, text, number))
         ]
         cleaned.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     return cleaned

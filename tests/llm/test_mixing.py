@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, executed_plan
 @pytest.fixture(scope="module")
 def sources(spark):
     return spark.range(30_000).selectExpr(
-        "id AS doc_id", "'ten bytes.' AS text", "element_at(array('a', 'b', NULL), int(id % 3) + 1) source"
+        "id AS doc_id", "'ten bytes.' AS text", "array('a', 'b', NULL)[int(id % 3)] AS source"
     )
 
 

@@ -77,7 +77,7 @@ def test_recall_is_measured_against_exact_search(spark):
 
 def test_the_query_finds_nine_in_ten(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows = [(row["vec_id"], np.array(row["embedding"])) for row in stored_rows(folder, "embeddings")]
+    rows = [(r["vec_id"], np.array(r["embedding"])) for r in stored_rows(folder, "embeddings")]
     exact = {(query_id, vec_id): score for query_id, _, vec_id, score in nearest_by_hand(rows, 20)}
     found = queries.nearest_embeddings(spark, folder).collect()
     right = [row for row in found if math.isclose(row.score, exact.get((row[0], row[2]), 9))]

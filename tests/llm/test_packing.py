@@ -60,7 +60,7 @@ def test_the_search_ends_at_the_lower_bound_or_with_no_exchange_left(lengths):
 
 
 def test_shards_together_waste_almost_nothing(spark, like_a_cluster):
-    pieces = spark.range(3000).selectExpr("id % 1000 AS doc_id", "1 + pmod(hash(id % 1000), 60) length")
+    pieces = spark.range(3000).selectExpr("id % 1000 doc_id", "1 + pmod(hash(doc_id), 60) length")
     packed = packing.pack(corpus.with_clashing_columns(pieces), 100, shard_pieces=300)
     corpus.assert_passes_columns_on(packed, "sequence_id", "offset")
     assert_same_rows(packed.select("doc_id", "length"), pieces)

@@ -44,7 +44,8 @@ def test_the_cover_has_every_difference():
 @given(repetitive_texts, st.sampled_from([40, 10_000]))
 def test_buckets_join_up_to_the_suffix_array(text, bucket_size):
     buckets = SuffixSorter(text).sorted_buckets(np.arange(len(text)), bucket_size)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected
 
 
 def test_buckets_stay_small_when_all_suffixes_begin_alike():
@@ -57,6 +58,7 @@ def test_buckets_stay_small_when_all_suffixes_begin_alike():
 def test_removal_equals_counting_every_window(spark, like_a_cluster, min_bytes):
     chance = random.Random(0)
     passage = corpus.prose(0, 200).replace("e", "é")
+    excerpts = [passage[chance.randrange(700) : chance.randrange(700, 1400)] for _ in range(9)]
     plain = corpus.prose(1, 200)
     texts = [
         *(f"<{plain[: min_bytes - 1]}>", f"[{plain[: min_bytes - 1]}]"),
@@ -66,7 +68,7 @@ def test_removal_equals_counting_every_window(spark, like_a_cluster, min_bytes):
         *("z" * min_bytes, "y" * (min_bytes + 1), ("1234567" * 99)[: min_bytes + 7], "-=" * 20_000),
         f"{corpus.prose(2, 70)} twice {corpus.prose(2, 70)}",
         *("".join(chance.choices("01", k=60)) for _ in range(20)),
-        *(f"{n} {passage[chance.randrange(700) : chance.randrange(700, 1400)]} {n}" for n in range(9)),
+        *(f"{n} {excerpt} {n}" for n, excerpt in enumerate(excerpts)),
     ]
     rows = [*enumerate(texts), *corpus.odd_rows()]
     given_rows = corpus.with_clashing_columns(corpus.documents(spark, rows))

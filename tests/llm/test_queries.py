@@ -1,4 +1,4 @@
-"""The ready-made corpus queries and the pipeline, on whole tables with odd rows and on empty ones."""
+"""The ready-made corpus queries and the pipeline, on tables with odd rows and on empty ones."""
 
 import re
 from collections import Counter
