@@ -1,7 +1,7 @@
 """An exact join on edit distance for names too short to be sure to share a trigram.
 
-A *pattern* is a name with ``?`` for some characters. A wanted name gives the patterns that its edits
-can lead to, with ``?`` for whatever is inserted or put in. A known name gives those that hide a few
+A *pattern* is a name with ``?`` for some characters. A wanted name gives those that its edits can
+lead to, with ``?`` for whatever is inserted or put in. A known name gives those that hide a few
 of its characters. Two names share a pattern only if they are within reach of each other.
 """
 

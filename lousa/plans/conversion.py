@@ -42,8 +42,8 @@ def convert(
     def converted(position: Column) -> Column:
         field = census_csv.field_at(position)
         number = F.replace(field, F.lit(source.decimal_mark), F.lit(target.decimal_mark))
-        as_text = F.when(~F.array_contains("decimals", position), csv_text.without_null_token(field))
-        return as_text.when(is_decimal(field), number)
+        is_text = ~F.array_contains("decimals", position)
+        return F.when(is_text, csv_text.without_null_token(field)).when(is_decimal(field), number)
 
     rejected = (
         records.select("file_id", F.explode(F.transform("decimals", census_csv.field_at)))

@@ -22,7 +22,9 @@ def export_municipalities(schools: DataFrame, year: int, warehouse: Warehouse) -
     records = current_records(schools, year).where("co_municipio IS NOT NULL").select(*COLUMN_TYPES)
     folder = f"{warehouse.folder('exports')}/{year}"
     with Folder.temporary(warehouse.spark, "export") as pieces:
-        written = csv_writer.write_files(records, folder, pieces.path, "co_municipio", ["co_entidade"])
+        written = csv_writer.write_files(
+            records, folder, pieces.path, "co_municipio", ["co_entidade"]
+        )
         exported = warehouse.table("exported_files").replace(written)
     csv_writer.clear_other_files(folder, exported, csv_writer.header_line(records.columns))
     return exported

@@ -90,7 +90,11 @@ def run_day(
 
 
 def _load(
-    day: date, downloads: DataFrame, dictionary: Dictionary, warehouse: Warehouse, skips_copies: bool
+    day: date,
+    downloads: DataFrame,
+    dictionary: Dictionary,
+    warehouse: Warehouse,
+    skips_copies: bool,
 ) -> ArchiveLoader:
     def read_typed(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
         last_id = loader.records().agg(F.max("record_id")).first()[0] if loader.has_run() else 0
@@ -122,7 +126,8 @@ def _transform(
 
 def _address_outcomes(downloads: DataFrame, loader: ArchiveLoader) -> DataFrame:
     records = loader.records().where("fault IS NULL")
-    pupils = current_records(records).groupBy("url").agg(sum_or_zero("qt_mat_total").alias("pupils"))
+    current = current_records(records)
+    pupils = current.groupBy("url").agg(sum_or_zero("qt_mat_total").alias("pupils"))
     return (
         loader.ledger()
         .join(downloads, "archive_id", "left_semi")
@@ -141,10 +146,10 @@ def _address_outcomes(downloads: DataFrame, loader: ArchiveLoader) -> DataFrame:
 def _model_outcomes(built: DataFrame, tables: Warehouse) -> DataFrame:
     outcomes = []
     for name, n_rows in collect_metadata(built.select("model_name", "n_rows"), "models"):
-        if n_rows is None:
-            outcomes.append(("model", name, False, tables.table(name).read_or_empty("n int").count()))
-        else:
-            outcomes.append(("model", name, True, n_rows))
+        is_built = n_rows is not None
+        if not is_built and name and tables.table(name).exists():
+            n_rows = tables.table(name).read().count()
+        outcomes.append(("model", name, is_built, n_rows or 0))
     schema = "kind string, name string, succeeded boolean, n_rows bigint"
     return metadata_table(tables.spark, outcomes, schema)
 

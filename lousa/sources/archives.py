@@ -5,9 +5,9 @@ A table of *downloads* has one row per attempt: ``archive_id``, ``url``, ``censu
 ``path`` of a landed file. A ``sha256`` beside the path tells which bytes were landed there.
 
 A member can only be inflated from start to end, and its checksum comes last. So each is inflated
-once, by one task, into blocks that are stored compressed. All tasks then count and check the records
-there, and later parse the blocks of the members that proved sound. Member names never become file
-names, so a hostile path in an archive cannot write anywhere.
+once, by one task, into blocks that are stored compressed. All tasks then count and check the
+records there, and later parse the blocks of the members that proved sound. Member names never
+become file names, so a hostile path in an archive cannot write anywhere.
 """
 
 import hashlib
@@ -89,7 +89,7 @@ class CheckedDownloads:
         return self._read(self._places(chosen), "left_semi")
 
     def numbered_blocks(self, chosen: DataFrame | None = None) -> DataFrame:
-        """``blocks`` with ``n_before``: the records of all earlier downloads and blocks among them."""
+        """``blocks`` with ``n_before``: the records of the earlier downloads and blocks."""
         order = [*DOWNLOAD_ORDER, "block_no"]
         places = with_position(self._places(chosen), [], order, F.col("n_records"))
         return self._read(places.select(*_BLOCK_KEY, "n_before").hint("merge"), "inner")
@@ -193,7 +193,7 @@ def _verdicts(unpacked: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n_records) AS n_records"),
             F.expr("sum(n_overlong) AS n_overlong"),
-            F.expr("sort_array(collect_list((block_no, n_records))).n_records AS records_per_block"),
+            F.expr("sort_array(collect_list((block_no, n_records))) AS blocks"),
         )
     )
     return (
@@ -210,7 +210,7 @@ def _verdicts(unpacked: DataFrame) -> DataFrame:
             "members",
             "header",
             "IF(finding[0] = 'sound', n_records, NULL) AS n_records",
-            "records_per_block",
+            "blocks.n_records AS records_per_block",
             "sha256",
         )
     )

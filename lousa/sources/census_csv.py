@@ -250,12 +250,14 @@ def infer_types(blocks: DataFrame, dialect: Dialect = CENSUS) -> dict[str, str]:
 
     Each block is turned into its columns, and each of those reduced to the fields that matter.
     """
+
+    def transposed(rows: Column) -> Column:
+        return F.transform("header", lambda _, at: F.transform(rows, lambda row: F.get(row, at)))
+
     split = F.transform("records", lambda record: csv_text.split_fields(record, dialect))
     rows = F.filter(split, lambda fields: ~csv_text.is_overlong(fields, F.size("header")))
-    columns = F.transform(
-        F.array(rows),
-        lambda block: F.transform("header", lambda _, at: F.transform(block, lambda r: F.get(r, at))),
-    )[0]
+    # As a lambda's argument the rows are split once, rather than once per column.
+    columns = F.transform(F.array(rows), transposed)[0]
     telling = F.transform(columns, csv_text.telling_fields).alias("fields")
     possible = csv_text.possible_types(F.col("field"), dialect)
     described = (

@@ -56,7 +56,7 @@ def for_each_file(
                 for row in handle(**{name: batch[name][index].as_py() for name in inputs}):
                     origins.append(index)
                     rows.append(row)
-                    n_bytes += sum(len(part) for part in row.values() if isinstance(part, bytes | str))
+                    n_bytes += sum(len(v) for v in row.values() if isinstance(v, bytes | str))
                     if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                         yield as_batch(batch, origins, rows)
                         origins, rows, n_bytes = [], [], 0

@@ -118,7 +118,7 @@ class Table:
         self._commit(replace(written, folders=kept + [f"{new}/{name}" for name in sorted(filled)]))
 
     def publish_as(self, view: str, where: str = "true") -> None:
-        """Make a catalog view of the rows that ``read`` now gives, for clients that have only SQL."""
+        """Make a catalog view of the present rows that meet ``where``, for plain SQL clients."""
         marker = self._marker()
         schema = self._schema(marker)
         columns = ", ".join(map(quoted, schema.names))

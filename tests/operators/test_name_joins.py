@@ -120,8 +120,8 @@ def test_short_and_repetitive_names_count_every_tied_school(spark):
         closest = min(tied, default=None)
         expected.append((search_id, closest, near.get(closest), len(tied)))
 
-    census = ({"co_entidade": n, "co_municipio": p, "no_entidade": s} for n, (p, s) in enumerate(known))
-    asked = ({"search_id": n, "co_municipio": p, "wanted_name": s} for n, (p, s) in enumerate(wanted))
+    census = (dict(co_entidade=n, co_municipio=p, no_entidade=s) for n, (p, s) in enumerate(known))
+    asked = (dict(search_id=n, co_municipio=p, wanted_name=s) for n, (p, s) in enumerate(wanted))
     found = look_up_spellings(table(spark, "name_searches", asked), schools(spark, *census), 2025)
     assert_same_rows(found, expected)
 

@@ -72,7 +72,8 @@ def test_an_export_replaces_the_one_before(spark, warehouse, tmp_path):
     assert record == "2025;;7;1;É" + ";" * 28
     exports = tmp_path / "warehouse" / "exports"
     found = {path: path.read_bytes() for path in exports.rglob("*") if path.is_file()}
-    assert found == {exports / "2025/7.csv": content, exports / "2025/8.csv": f"{header}\n".encode()}
+    cleared = f"{header}\n".encode()
+    assert found == {exports / "2025/7.csv": content, exports / "2025/8.csv": cleared}
 
 
 def test_files_in_a_folder_are_streamed_and_an_unclosed_quote_rejects_just_one(

@@ -17,7 +17,7 @@ def school(code: int, place: int = 1, year: int = 2025, **values) -> dict:
 @pytest.fixture
 def register(spark):
     states = {1: 11, 2: 11, 3: 12}
-    rows = [{"co_municipio": m, "co_uf": state, "no_regiao": "Norte"} for m, state in states.items()]
+    rows = [{"co_municipio": m, "co_uf": uf, "no_regiao": "Norte"} for m, uf in states.items()]
     return table(spark, "municipalities", rows)
 
 
@@ -92,8 +92,9 @@ def test_ties_in_size_go_to_the_smaller_code_and_share_a_percentile(spark):
         reports.largest_schools(census).select("size_rank", "co_entidade", "cumulative_share"),
         [(1, 3, 0.5), (2, 2, 0.7), (3, 4, 0.9)],
     )
+    placed = reports.pupil_teacher_percentiles(census)
     assert_same_rows(
-        reports.pupil_teacher_percentiles(census).select("co_entidade", "percentile", "peer_median"),
+        placed.select("co_entidade", "percentile", "peer_median"),
         [(1, 0.0, 10.0), (2, 1 / 3, 10.0), (3, 1.0, 10.0), (4, 1 / 3, 10.0)],
     )
 

@@ -64,7 +64,8 @@ def test_random_bytes_are_judged_and_split_like_a_careful_parser(spark):
     unreadable = opened.where("fault IS NOT NULL").select("file_id")
     assert_same_rows(unreadable, [(n,) for n, sheet in sheets.items() if not sheet])
     overlong = census_csv.blocks_of(opened).select(F.explode(census_csv.overlong_records()))
-    assert overlong.count() == sum(len(s.all_records) - len(s.records) for s in sheets.values() if s)
+    n_overlong = sum(len(s.all_records) - len(s.records) for s in sheets.values() if s)
+    assert overlong.count() == n_overlong
     records = census_csv.records(census_csv.blocks_of(opened))
     assert_same_rows(
         records.select("file_id", "fields", "is_overlong"),
@@ -99,7 +100,8 @@ def test_integers_are_read_alike_whatever_else_their_record_holds(spark):
 def test_another_dialect_is_written_and_read_back(spark, tmp_path, dialect):
     rows = [(1, 1, 'São; "José", a|b €', -2.5), (1, 2, "two\nlines", None)]
     table = frame(spark, "place bigint, code bigint, name string, area double", rows)
-    written = csv_writer.write_files(table, str(tmp_path), str(tmp_path), "place", ["code"], dialect)
+    folders = str(tmp_path), str(tmp_path / "pieces")
+    written = csv_writer.write_files(table, *folders, "place", ["code"], dialect)
     blocks = census_csv.read_stored_blocks(written, dialect=dialect)
     assert_same_rows(census_csv.read_all_columns(blocks, dialect=dialect), rows)
     as_read = pd.read_csv(tmp_path / "1.csv", sep=dialect.separator, encoding=dialect.encoding)
@@ -131,7 +133,8 @@ def test_one_large_file_is_parsed_by_many_tasks(spark):
 def test_a_file_written_by_many_tasks_is_whole_and_ordered(spark, tmp_path):
     rows = [(20 if n % 3 else n % 40, n, f"é;{n}") for n in range(600)]
     table = frame(spark, "place bigint, code bigint, name string", rows)
-    written = csv_writer.write_files(table, f"{tmp_path}/out", f"{tmp_path}/pieces", "place", ["code"])
+    folders = str(tmp_path / "out"), str(tmp_path / "pieces")
+    written = csv_writer.write_files(table, *folders, "place", ["code"])
 
     paths = dict(with_each_task_lost_once(written).collect())
     assert sorted(paths.values()) == sorted(map(str, (tmp_path / "out").iterdir()))

@@ -87,7 +87,8 @@ def test_a_refetch_does_not_rewrite_history(spark, warehouse, tmp_path):
         served.write_bytes(download(1, edition)["content"])
         manifests.append(fetch(wanted, warehouse))
     verdicts = archives.judge(as_downloads(manifests[0].union(manifests[1]), 2025), CENSUS_MEMBER)
-    assert [row.verdict for row in verdicts.orderBy("fetched_at").collect()] == ["stale_path", "sound"]
+    earlier, later = verdicts.orderBy("fetched_at").collect()
+    assert (earlier.verdict, later.verdict) == ("stale_path", "sound")
 
     served.unlink()
     for _ in range(2):
