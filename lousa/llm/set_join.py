@@ -29,8 +29,9 @@ def with_enough_in_common(sets: DataFrame, percent: int) -> DataFrame:
 def prefixes_of(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shingles among those that another group has too.
 
-    ``n_left`` counts such shingles from this one on, and so bounds the overlap with a set that has
-    none of the rarer ones. ``is_main`` marks the group with the most holders of the shingle.
+    A set has ``n_contested`` such shingles. ``n_left`` counts them from this one on, and so bounds
+    the overlap with a set that has none of the rarer ones. ``is_main`` marks the group with the
+    most holders of the shingle.
     """
     elements = _elements(sets)
     contested = (
@@ -49,7 +50,9 @@ def prefixes_of(sets: DataFrame, percent: int) -> DataFrame:
         lookup(elements, contested, ["shingle"])
         .withColumn("n_left", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"100 * n_left >= {percent} * size")
-        .selectExpr("shingle", "node", "group", "size", "n_left", "group = main AS is_main")
+        .withColumn("n_contested", F.max("n_left").over(Window.partitionBy("node")))
+        .withColumn("is_main", F.col("group") == F.col("main"))
+        .drop("n_sets", "n_groups", "main")
     )
 
 
@@ -60,7 +63,7 @@ def pairs_with_hubs(prefixes: DataFrame, percent: int) -> DataFrame:
     the least edited. Linking strays to it first spares comparing them with the whole family.
     """
     offer = F.expr(f"{100 + percent} * n_left - {percent} * size")
-    hub = F.max(F.struct(offer, "node", "group", "size", "n_left"))
+    hub = F.max(F.struct(offer, "n_contested", "node", "group", "size", "n_left"))
     members = prefixes.select("shingle", F.struct("*").alias("a"))
     hubs = prefixes.groupBy("shingle").agg(hub.alias("b"))
     return _promising(lookup(members, hubs, ["shingle"]), percent)
