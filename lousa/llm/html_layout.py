@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
+from lousa.llm.html_lists import Numbering
+from lousa.llm.html_style import Styles
 from lousa.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -38,18 +40,18 @@ _MAX_SPAN = 1000
 _MAX_TABLE_DEPTH = 8
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 class _Context(NamedTuple):
-    """What an element inherits. ``numbering`` is the next number of the enclosing ordered list."""
+    """What an element inherits. ``numbering`` is that of the enclosing list, if it is ordered."""
 
+    styles: Styles
     indent: str = ""
     is_visible: bool = True
     is_preformatted: bool = False
     is_in_list: bool = False
-    numbering: list[int] | None = None
+    numbering: Numbering | None = None
     table_depth: int = 0
 
 
@@ -112,7 +114,9 @@ _Drawing = Iterator["_Drawing"]
 def render(root: Element) -> str:
     """The visible text of a tree. It is walked without recursion, so it may be of any depth."""
     canvas = _Canvas()
-    unfinished = [_draw(root, canvas, _Context())]
+    # A page that hides its root does so only until a script has run, so the root is not styled.
+    context = _Context(Styles(root))
+    unfinished = [(_draw(child, canvas, context) for child in root.children)]
     while unfinished:
         if inner := next(unfinished[-1], None):
             unfinished.append(inner)
@@ -134,7 +138,7 @@ def _draw(node: Element | str, canvas: _Canvas, outer: _Context) -> _Drawing:
     if tag == "br":
         canvas.add_break()
     elif tag in LISTS:
-        numbering = [_number(attributes, "start", 1)] if tag == "ol" else None
+        numbering = _numbering(node, context) if tag == "ol" else None
         context = context._replace(is_in_list=True, numbering=numbering)
     elif tag == "li":
         bullet = _next_bullet(attributes, context.numbering)
@@ -166,9 +170,8 @@ def _styled(element: Element, context: _Context) -> tuple[int, _Context | None]:
         return 0, None
     if tag in _PREFORMATTED:
         context = context._replace(is_preformatted=True)
-    if "style" not in attributes:
+    if not (style := context.styles.of(element)):
         return n_breaks, context
-    style = dict(_DECLARATION.findall(attributes["style"].lower()))
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(is_visible=style["visibility"] == "visible")
     if "white-space" in style:
@@ -250,12 +253,20 @@ def _width(text: str) -> int:
     return len(text) + n_wide - sum(unicodedata.combining(character) > 0 for character in text)
 
 
-def _next_bullet(attributes: dict[str, str], numbering: list[int] | None) -> str:
+def _numbering(ordered: Element, context: _Context) -> Numbering:
+    """A reversed list counts down, by default from the number of its displayed items."""
+    _, attributes, children = ordered
+    first, step = 1, 1
+    if "reversed" in attributes:
+        items = (child for child in children if _tag(child) == "li")
+        first, step = sum(_styled(item, context)[1] is not None for item in items), -1
+    return Numbering(_number(attributes, "start", first), step, attributes.get("type", ""))
+
+
+def _next_bullet(attributes: dict[str, str], numbering: Numbering | None) -> str:
     if numbering is None:
         return _BULLET
-    number = _number(attributes, "value", numbering[0])
-    numbering[0] = number + 1
-    return f"{number}. "
+    return numbering.mark(_number(attributes, "value", numbering.next_number)) + ". "
 
 
 def _indented(context: _Context, indent: str) -> _Context:

@@ -13,9 +13,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: all that a browser would show of each row's ``html``, menus included.
 
     Blocks start on a new line, and paragraphs, headings, lists and tables are set apart by an empty
-    one. List items get a bullet or number and a hanging indent, and table cells are aligned in
-    columns. Scripts, styles, comments and elements hidden by their own attributes are left out;
-    style sheets are not applied.
+    one. List items get a bullet, number or letter and a hanging indent, and table cells are aligned
+    in columns. Scripts, comments and elements hidden by their attributes or by plain rules of the
+    page's style sheets (see ``html_style``) are left out. Linked sheets are not fetched.
 
     Broken markup is repaired and never fails. Null gives null, a page that shows nothing gives an
     empty text, and every row is rendered on its own, whatever its length.

@@ -31,6 +31,31 @@ PAGES = {
         "<ol start=9><li>a<li>b<br>c<ul><li>d<li hidden>e<li>f</ul><li value=1>g</ol>h",
         "9. a\n10. b\n    c\n    * d\n    * f\n1. g\n\nh",
     ),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "numerals": ("<ol type=I start=1994><li>x<li value=4000>y</ol>", "MCMXCIV. x\n4000. y"),
+    "reversed": ("<ol reversed><li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
+    "style sheet": (
+        "a<b class='x ad'>b</b><b class=AD>c</b><b id=n>d</b><I>e</I>"
+        "<style>@import 'o'; /* b{display:none} */ .ad, #n, I { color: red; display: none",
+        "ac",
+    ),
+    "cascade": (
+        "<style>#n{display:inline}.x{display:none}.y{display:inline}.z{display:none!important}"
+        "</style><b id=n class=x>a</b><b class='y x'>b</b><b class=x style=display:inline>c</b>"
+        "<b class=z style=display:inline>d</b><b class=x>e</b>",
+        "abc",
+    ),
+    "conditional rules": (
+        "<style>@media print{b{display:none}} u{display:none}</style>"
+        "<style media=print>i{display:none}</style><template><style>s{display:none}</style>"
+        "</template><b>a</b><i>b</i><s>c</s><u>d</u>",
+        "abc",
+    ),
+    "perhaps shown again": (
+        "<style>html,.tab,.ad{display:none} nav:not(.a) > .tab[open]{display:inline}</style>"
+        "<b class=tab>a</b><b class=ad>b</b>",
+        "a",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "table": (
         "x<table><caption>Staff<tr><th>Name<th>Age<tr><td>Al<td>7<tr><td>日本<td>10</table>y",
@@ -73,6 +98,17 @@ def test_hostile_nesting_keeps_the_output_in_proportion(unit):
     assert shown.count("x") == 5000 and len(shown) < 5000 * 1100
 
 
+@given(st.lists(st.sampled_from([*"{}[]();:,.#*> a", "/*", "*/", "display:none", "display:flex"])))
+def test_no_broken_style_sheet_hides_an_element_that_it_does_not_name(parts):
+    assert render(parse(f"<style>{''.join(parts)}</style><p>shown")) == "shown"
+
+
+def test_many_rules_and_many_elements_do_not_multiply():
+    sheet = "".join(f".c{n},b{{display:{'none' if n % 2 else 'inline'}}}" for n in range(20_000))
+    body = "".join(f"<b class=c{n}>x</b>" for n in range(20_000))
+    assert render(parse(f"<style>{sheet}</style>{body}")) == "x" * 10_000
+
+
 def test_every_row_gets_its_text(spark):
     odd = [(None, None), ("", ""), ("<p>a" * 50_000, "\n\n".join("a" * 50_000))]
     rows = [*PAGES.values(), *odd, *odd]
