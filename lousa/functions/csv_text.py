@@ -165,6 +165,21 @@ def possible_types(field: Column, dialect: Dialect = CENSUS) -> Column:
     )
 
 
+def telling_records(records: Column | str, dialect: Dialect = CENSUS) -> Column:
+    """Records that give each column the same ``inferred_type`` as a whole array of them.
+
+    The value of up to 18 digits never decides a type, except in null tokens such as ``1.#IND``.
+    Nor does the wording of text longer than any token. Records that differ only so count once.
+    """
+    short_number = r"(?<![0-9])[0-9]{1,18}+(?![0-9]|\.#)"
+    long_text = rf'[A-Za-z][^{_literal(dialect.separator)}"]{{{max(map(len, NULL_TOKENS))},}}+'
+
+    def shape(record: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(record, short_number, "0"), long_text, "x")
+
+    return F.array_distinct(F.transform(records, shape))
+
+
 def telling_fields(fields: Column) -> Column:
     """A few fields that have the same ``inferred_type`` as a whole array of them.
 

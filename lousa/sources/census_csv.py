@@ -254,7 +254,8 @@ def infer_types(blocks: DataFrame, dialect: Dialect = CENSUS) -> dict[str, str]:
     def transposed(rows: Column) -> Column:
         return F.transform("header", lambda _, at: F.transform(rows, lambda row: F.get(row, at)))
 
-    split = F.transform("records", lambda record: csv_text.split_fields(record, dialect))
+    varied = csv_text.telling_records("records", dialect)
+    split = F.transform(varied, lambda record: csv_text.split_fields(record, dialect))
     rows = F.filter(split, lambda fields: ~csv_text.is_overlong(fields, F.size("header")))
     # As a lambda's argument the rows are split once, rather than once per column.
     columns = F.transform(F.array(rows), transposed)[0]

@@ -45,6 +45,10 @@ def test_a_type_depends_on_every_value_in_every_file(spark):
         "TWO_NUMBERS": ("string", "1", '"2;3"'),
         "LARGEST": ("bigint", "1", "9223372036854775807"),
         "EMPTY": ("string", "", "null"),
+        "TOKEN_WITH_DIGIT": ("bigint", "-1.#IND", "25"),
+        "LONGEST_TOKEN": ("bigint", "#N/A N/A", "25"),
+        "PROSE": ("string", '"false start; ""NULL"" and void"', "25"),
+        "NEARLY_A_TOKEN": ("string", "25", "2.#IND"),
     }
     types, usual, last = (list(values) for values in zip(*columns.values(), strict=True))
     many = "\n".join(map(";".join, [columns, *[usual] * 2500]))
