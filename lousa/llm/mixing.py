@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lousa.llm.documents import unwrap, utf8, wrap
 from lousa.llm.staging import staging, store
 from lousa.operators.joins import lookup
+from lousa.operators.ordering import with_position
 
 # Documents with more copies than this share the work of copying among tasks.
 _COPIES_PER_RUN = 100
@@ -38,12 +39,11 @@ def mix_sources(
     ``seed``. If a ``copy_column`` is named, it numbers the copies of each row from 0.
 
     Rows without text are repeated like the others of their source. Rows that repeat id and text
-    draw the same count, so remove exact copies first.
+    each draw a count and places of their own, and a null id is an id like any other.
     """
     rates = repetition_rates(documents, weights, other_weight, volume)
-    identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
     drawn = (
-        lookup(wrap(documents, _source(), identity), rates, ["source"])
+        lookup(_identified(documents, seed), rates, ["source"])
         .select("row", "identity", _poisson(_uniform(F.col("identity"))).alias("n_copies"))
         .withColumn("run", F.explode(F.expr(f"sequence(0L, n_copies, {_COPIES_PER_RUN})")))
         .where("run < n_copies")
@@ -92,6 +92,27 @@ def repetition_rates(
         return store(_with_distribution(rates), "repetition-rates")
 
 
+def _identified(documents: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``source`` and the ``identity`` that seeds its draws.
+
+    Rows that share an id are numbered to tell them apart. Otherwise all repeats of a row would
+    stand or fall together, and end up side by side in one task.
+    """
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
+    rows = wrap(documents, "doc_id", _source(), identity)
+    shared_ids = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    shared_ids = store(shared_ids, "shared-ids")
+    if shared_ids.isEmpty():
+        return rows
+    with staging(documents.sparkSession, "repeated-rows") as stage:
+        sharing = lookup(rows, shared_ids, ["doc_id"], "left_semi")
+        sharing = stage(sharing.withColumn("row_no", F.monotonically_increasing_id()))
+        numbered = with_position(sharing, ["identity"], ["source", "row_no"])
+        numbered = numbered.withColumn("identity", F.xxhash64("identity", "n_before"))
+        told_apart = store(numbered.select(rows.columns), "numbered-rows")
+    return lookup(rows, shared_ids, ["doc_id"], "left_anti").union(told_apart)
+
+
 def _with_distribution(rates: DataFrame) -> DataFrame:
     """Add the ``fewest`` and ``most`` copies to expect, and the ``chance_of_fewest``.
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lousa.llm import mixing
 from tests.llm import corpus
@@ -55,6 +56,21 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(sources, settings):
     assert sum(a == b for a, b in zip(first, first[1:])) < 10
 
 
+def test_a_row_repeated_for_a_third_of_the_corpus_meets_its_share_in_all_tasks(
+    sources, like_a_cluster
+):
+    def mix(rows) -> list[tuple]:
+        mixed = mixing.mix_sources(rows, {"a": 2}, other_weight=1)
+        return mixed.select("doc_id", F.spark_partition_id()).collect()
+
+    repeating = sources.withColumn("doc_id", F.expr("IF(source = 'a', NULL, doc_id)"))
+    mixed = mix(repeating)
+    n_in_task = Counter(task for doc_id, task in mixed if doc_id is None)
+    assert abs(n_in_task.total() - 15_000) < 500
+    assert len(n_in_task) == 7 and max(n_in_task.values()) < 1.2 * min(n_in_task.values())
+    assert mixed == mix(repeating.repartition(5))
+
+
 def test_odd_rows_are_mixed_unchanged_by_built_in_functions_in_one_shuffle(spark, tmp_path):
     corpus.documents(spark, corpus.odd_rows()).write.parquet(str(tmp_path / "odd"))
     given = corpus.with_clashing_columns(spark.read.parquet(str(tmp_path / "odd")))
