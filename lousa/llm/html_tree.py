@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -33,6 +34,11 @@ _RAW_TEXT = _ESCAPED_TEXT | tags("iframe noembed noframes noscript plaintext scr
 _FOREIGN = tags("math svg")
 _SCOPE = CELLS | tags("applet caption marquee object table template")
 _TABLE_SCOPE = tags("table template")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
+# The end tag of an inline element does not end these.
+_STRUCTURAL = _SCOPE | BLOCKS
+# Like the standard, give up on a formatting element with more than this many others open in it.
+_MAX_MISNESTED = 8
 
 # For a start tag: the open elements that it ends, unless one of the second set was opened since.
 _IMPLIED_ENDS = {
@@ -42,6 +48,7 @@ _IMPLIED_ENDS = {
     "option": (tags("option"), _SCOPE | {"select"}),
     "optgroup": (tags("optgroup"), _SCOPE | {"select"}),
     "button": (tags("button"), _SCOPE),
+    "table": (tags("table"), _SCOPE),
 }
 
 _MARKUP = re.compile(
@@ -138,8 +145,26 @@ class _TreeBuilder:
             self._close(HEADINGS, _SCOPE)
         elif tag in _IMPLIED_ENDS:
             self._close([tag], _IMPLIED_ENDS[tag][1])
-        else:
+        elif tag in _STRUCTURAL or tag in _FOREIGN or tag == "select":
             self._close([tag], _SCOPE)
+        elif not self._close([tag], _STRUCTURAL) and tag in _FORMATTING:
+            self._end_around_blocks(tag)
+
+    def _end_around_blocks(self, tag: str) -> None:
+        """End a formatting element whose blocks stay open.
+
+        They move out of it, and what they hold so far goes into a copy of it:
+        ``<b>1<p>2</b>3`` becomes ``<b>1</b><p><b>2</b>3``.
+        """
+        depth = self._innermost([tag])
+        if depth <= self._innermost(_SCOPE) or len(self._open) - 1 - depth > _MAX_MISNESTED:
+            return
+        formatting, *_ = chain = self._open[depth:]
+        blocks = [parent.children.pop() for parent, child in pairwise(chain) if child.tag in BLOCKS]
+        self._keep_open(depth)
+        for block in blocks:
+            self._push(block.tag, block.attributes)
+            self._open[-1].children.append(formatting._replace(children=block.children))
 
     def _enter_table(self, tag: str) -> bool:
         """Go to where a part of a table belongs, implying a row; outside tables it has no place."""

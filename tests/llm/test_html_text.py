@@ -116,3 +116,24 @@ def test_every_row_gets_its_text(spark):
     result = extract_text(pages.withColumn("text", pages.html))
     corpus.assert_passes_columns_on(result)
     assert_same_rows(result.select("html", "text"), rows)
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<b>one<p>two</b> three</p>four", "one\n\ntwo three\n\nfour"),
+        ("<font><ol><li>one</font> more<li>two</ol>", "1. one more\n2. two"),
+        ("<a><div>one<a> two</div>", "one two"),
+        ("<b hidden><div><p>secret</b>shown</p></div>after", "shown\n\nafter"),
+        ("<b><div hidden>secret</b>still secret</div>shown", "shown"),
+        ("<span><div hidden>secret</span>still secret</div>shown", "shown"),
+        ("<span><div>one</span> line</div>", "one line"),
+        ("<table><tr><td>one</tr><table><tr><td>two</table>three", "one\n\ntwo\n\nthree"),
+    ],
+)
+def test_misnested_tags_leave_blocks_as_a_browser_does(html, text):
+    assert render(parse(html)) == text
+
+
+def test_thousands_of_misnested_tags_lose_no_text():
+    assert render(parse("<b>" * 20_000 + "<div>" * 20_000 + "x</b>" * 20_000)) == "x" * 20_000
