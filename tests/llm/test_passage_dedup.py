@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from lousa.llm import passage_dedup
 from lousa.llm.batches import per_shard
 from lousa.llm.suffix_array import COVER, PERIOD, SuffixSorter
+from lousa.operators.joins import lookup
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
@@ -90,3 +91,22 @@ def test_a_passage_in_many_surroundings_does_not_crowd_a_shard(spark, monkeypatc
     result = passage_dedup.remove_repeated_passages(corpus.documents(spark, rows), 50, 8000)
     assert_same_rows(result.select("doc_id", "spans", "kept"), removed_by_hand(rows, 50))
     assert max(loads) <= 40
+
+
+def test_a_phrase_in_a_long_loop_is_not_cut_into_a_row_for_every_turn(spark, monkeypatch):
+    n_joined = []
+
+    def join_and_count(*arguments):
+        joined = lookup(*arguments)
+        if arguments[2] == ["digest"]:
+            n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(passage_dedup, "lookup", join_and_count)
+    # The stuttering texts are made up for the test. The last has just one window of the loop.
+    phrase = "round and round. "
+    rows = [(n, f"{corpus.prose(n, 9)} {phrase * (200 + n)}") for n in range(30)]
+    rows.append((30, f"<{(phrase * 4)[3:53]}>"))
+    result = passage_dedup.remove_repeated_passages(corpus.documents(spark, rows), 50, 40_000)
+    assert_same_rows(result.select("doc_id", "spans", "kept"), removed_by_hand(rows, 50))
+    assert 0 < sum(n_joined) < 2 * len(phrase) * len(rows)
