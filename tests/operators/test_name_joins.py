@@ -7,12 +7,13 @@ from string import ascii_uppercase
 
 import pytest
 
-from lousa.operators.prefix_filter import candidate_pairs
+from lousa.operators.prefix_filter import Reach, candidate_pairs, with_tokens
 from lousa.operators.ranking import best_by_shared_words
 from lousa.operators.short_names import pairs_by_pattern
 from lousa.operators.similarity import closest_spellings, most_similar
 from lousa.operators.substrings import count_containing
 from lousa.plans.search import look_up_spellings
+from lousa.session import checkpoint
 from tests.support.builders import frame, schools, table
 from tests.support.compare import assert_same_rows
 from tests.support.plain_tables import jaccard, levenshtein, trigrams
@@ -94,6 +95,53 @@ def test_a_family_of_numbered_names_is_not_compared_pair_by_pair(spark, monkeypa
     assert sum(proposed) < len(family) * len(typed) / 20
 
 
+def shuffled_rows(rows) -> int:
+    """Compute ``rows``, and add up what the exchanges of their plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def test_longer_signatures_shuffle_no_more_rows(spark):
+    random = Random(6)
+    rows = [(n, "".join(random.choices(ascii_uppercase, k=40))) for n in range(300)]
+    rows += [(300 + n, f"{name}S") for n, name in rows[:20]]
+    names = frame(spark, "item bigint, name string", rows)
+    sets = with_tokens(names.selectExpr("*", "0 AS scope", "true AS is_indexed"), names["name"])
+    sets = checkpoint(sets)
+    sides = (sets.selectExpr("*", f"{k} AS scope_k") for k in (1, 3))
+    short, long = (shuffled_rows(candidate_pairs(s, s, Reach.of_jaccard(0.85))) for s in sides)
+    assert 0 < long <= short
+
+
+def test_crowded_buckets_and_many_copies_lose_no_best_partner(spark, monkeypatch, settings):
+    monkeypatch.setattr("lousa.operators.name_buckets._ROWS_AT_ONCE", 500)
+    monkeypatch.setattr("lousa.operators.name_buckets._ELEMENTS_AT_ONCE", 2000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    random = Random(7)
+    texts = ["".join(random.choices("ABC", k=random.randint(3, 24))) for _ in range(900)]
+    texts += ["ABABA", "BABAB"] * 20
+    sets = list(enumerate(map(trigrams, texts)))
+    expected = []
+    for item, own in sets:
+        score, other = min((-jaccard(own, s), other) for other, s in sets if other != item)
+        if -score >= 0.7:
+            expected.append((None, item, texts[item], other, texts[other], -score))
+
+    rows = [(None, *row) for row in enumerate(texts)]
+    names = frame(spark, "scope int, item bigint, name string", rows)
+    assert_same_rows(most_similar(names, 0.7, SCOPE_STEPS), expected)
+
+
 def test_short_names_meet_on_many_keys_and_only_if_they_are_in_reach(spark):
     random = Random(4)
     rows = [(n, "".join(random.choices(ascii_uppercase, k=3 + n % 5))) for n in range(8000)]
