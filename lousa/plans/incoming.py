@@ -13,7 +13,7 @@ from lousa.functions import csv_text
 from lousa.functions.csv_text import CENSUS, Dialect
 from lousa.functions.text import text_array
 from lousa.operators.joins import broadcast_if_few
-from lousa.session import checkpoint, run_together
+from lousa.session import SMALL_BATCHES, checkpoint, run_together, session_settings
 from lousa.sources import census_csv
 from lousa.sources import files as storage
 from lousa.sources.dictionary import FAULTS, Dictionary
@@ -180,7 +180,8 @@ def transcode_to_utf8(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     schema = f"encoding string, n_non_ascii bigint, {storage.WRITTEN_SCHEMA}"
     dealt = storage.spread_bodies(targets)
     written = storage.for_each_file(dealt, _transcode, [*body, "target"], schema)
-    return warehouse.table("utf8_files").replace(written)
+    with session_settings(warehouse.spark, SMALL_BATCHES):
+        return warehouse.table("utf8_files").replace(written)
 
 
 def _quarantine(files: DataFrame, warehouse: Warehouse) -> DataFrame:

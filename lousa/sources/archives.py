@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lousa.functions import csv_text
 from lousa.functions.numbers import size_mib
 from lousa.operators.ordering import latest, with_position
+from lousa.session import SMALL_BATCHES, session_settings
 from lousa.sources import census_csv, csv_stream, files
 from lousa.sources.files import Values
 from lousa.sources.warehouse import Warehouse
@@ -120,9 +121,10 @@ def land(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     bodies = _bodies(downloads).withColumn("target", target)
     inputs = bodies.drop(*DOWNLOAD_COLUMNS).columns
     landed = files.for_each_file(bodies, _land_body, inputs, files.WRITTEN_SCHEMA)
-    return warehouse.table("landed_archives").replace(
-        landed.withColumn("size_mib", size_mib(F.col("n_bytes")))
-    )
+    with session_settings(warehouse.spark, SMALL_BATCHES):
+        return warehouse.table("landed_archives").replace(
+            landed.withColumn("size_mib", size_mib(F.col("n_bytes")))
+        )
 
 
 def list_members(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -138,7 +140,8 @@ def list_members(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
         body,
         "member string, n_bytes bigint, error string",
     )
-    stored = warehouse.report("archive_members", entries, "bodies cannot be opened")
+    with session_settings(warehouse.spark, SMALL_BATCHES):
+        stored = warehouse.report("archive_members", entries, "bodies cannot be opened")
     return stored.where("error IS NULL").select(
         "archive_id", "member", "n_bytes", is_csv(F.col("member")).alias("is_csv")
     )
@@ -163,9 +166,10 @@ def check(
     path = F.replace(F.lit(member), F.lit("{year}"), F.col("census_year").cast("string"))
     requests = _bodies(downloads).withColumn("member", F.when(F.col("http_status") == 200, path))
     inputs = requests.drop(*DOWNLOAD_COLUMNS).columns
-    unpacked = warehouse.table("unpacked_members", _UNPACKED_LAYOUT).replace(
-        files.for_each_file(requests, partial(_unpack, block_bytes), inputs, _UNPACKED_SCHEMA)
-    )
+    with session_settings(warehouse.spark, SMALL_BATCHES):
+        unpacked = warehouse.table("unpacked_members", _UNPACKED_LAYOUT).replace(
+            files.for_each_file(requests, partial(_unpack, block_bytes), inputs, _UNPACKED_SCHEMA)
+        )
     verdicts = warehouse.report("download_verdicts", _verdicts(unpacked), "downloads are unsound")
     return CheckedDownloads(unpacked, verdicts)
 

@@ -38,7 +38,8 @@ def for_each_file(
     """Call ``handle`` for every row, with the ``inputs`` columns as keyword arguments.
 
     Each dictionary that it yields becomes a row of ``schema``, after the file's other columns.
-    Rows are handed back every few megabytes, so a file's output need not fit in memory.
+    Rows are handed back every few megabytes, so a file's output need not fit in memory. Where the
+    ``inputs`` hold whole files, compute the result under ``session.SMALL_BATCHES``.
     """
     kept = [name for name in files.columns if name not in inputs]
     added = StructType.fromDDL(schema)
