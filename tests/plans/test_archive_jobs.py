@@ -9,6 +9,7 @@ from lousa.plans import extract, landing, nightly
 from lousa.plans.archive_load import ArchiveLoader
 from lousa.sources import archives
 from lousa.sources.dictionary import ColumnRule, Dictionary
+from tests.support.batches import N_DOWNLOADS, bulky_downloads, only_small_batches
 from tests.support.builders import JUNE_10, download, table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_commit_of
@@ -146,3 +147,10 @@ def test_record_ids_follow_the_order_of_downloads_and_of_their_lines(
     rows = downloads(download(1, counting(4001, 8000)), fetched_first)
     nightly.run_day(date(2026, 6, 10), rows, DICTIONARY, str(tmp_path), {}, warehouse)
     assert ArchiveLoader(warehouse).records().where("record_id = co_entidade").count() == 8000
+
+
+def test_a_refresh_unpacks_a_few_archives_at_a_time(spark, warehouse):
+    register = table(spark, "municipalities", [{"co_municipio": 7, "no_municipio": "Vila"}])
+    with only_small_batches(spark):
+        summary = landing.refresh_summary(bulky_downloads(spark), register, warehouse)
+    assert rows_of(summary) == [(2025, 7, 3, "Vila", N_DOWNLOADS, 1, 0, 10 * N_DOWNLOADS)]
