@@ -154,3 +154,10 @@ def test_a_refresh_unpacks_a_few_archives_at_a_time(spark, warehouse):
     with only_small_batches(spark):
         summary = landing.refresh_summary(bulky_downloads(spark), register, warehouse)
     assert rows_of(summary) == [(2025, 7, 3, "Vila", N_DOWNLOADS, 1, 0, 10 * N_DOWNLOADS)]
+
+
+def test_a_report_unpacks_a_few_archives_at_a_time(spark, warehouse):
+    with only_small_batches(spark):
+        report = extract.summarize(bulky_downloads(spark), CENSUS_MEMBER, 7, "LAGOA", warehouse)
+    counts = report.select("archive_id", "n_total", "n_municipality")
+    assert_same_rows(counts, [(n, 1, 1) for n in range(N_DOWNLOADS)])
