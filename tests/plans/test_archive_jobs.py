@@ -161,3 +161,11 @@ def test_a_report_unpacks_a_few_archives_at_a_time(spark, warehouse):
         report = extract.summarize(bulky_downloads(spark), CENSUS_MEMBER, 7, "LAGOA", warehouse)
     counts = report.select("archive_id", "n_total", "n_municipality")
     assert_same_rows(counts, [(n, 1, 1) for n in range(N_DOWNLOADS)])
+
+
+def test_a_nightly_run_unpacks_a_few_archives_at_a_time(spark, warehouse):
+    day, no_models = date(2026, 7, 9), table(spark, "sql_models", [])
+    with only_small_batches(spark):
+        log = nightly.run_day(day, bulky_downloads(spark), DICTIONARY, no_models, {}, warehouse)
+    tasks = [("extract", "sound"), ("load", "2025")]
+    assert_same_rows(log, [(day, *task, "loaded", N_DOWNLOADS) for task in tasks])
