@@ -166,7 +166,8 @@ def check(
     path = F.replace(F.lit(member), F.lit("{year}"), F.col("census_year").cast("string"))
     requests = _bodies(downloads).withColumn("member", F.when(F.col("http_status") == 200, path))
     inputs = requests.drop(*DOWNLOAD_COLUMNS).columns
-    with session_settings(warehouse.spark, SMALL_BATCHES):
+    # A stream's batch runs in a session of its own, which the warehouse's settings do not reach.
+    with session_settings(downloads.sparkSession, SMALL_BATCHES):
         unpacked = warehouse.table("unpacked_members", _UNPACKED_LAYOUT).replace(
             files.for_each_file(requests, partial(_unpack, block_bytes), inputs, _UNPACKED_SCHEMA)
         )

@@ -7,8 +7,9 @@ import pytest
 
 from lousa.streaming import archives, edits
 from lousa.streaming.feeds import Feed, await_all
+from tests.support.batches import N_DOWNLOADS, bulky_downloads, only_small_batches
 from tests.support.builders import JUNE_10, download, edit, schools, table
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_after_commit_of, stopped_before_commit_of
 
 
@@ -80,3 +81,13 @@ def test_each_archive_is_ingested_exactly_once(run, warehouse, stopped):
     assert rows_of(records) == [(1, "a"), (1, "a"), (3, "b")]
     unsound = warehouse.table("unsound_downloads").read().select("archive_id", "verdict")
     assert rows_of(unsound) == [(2, "csv_unreadable")]
+
+
+def test_a_stream_unpacks_a_few_archives_at_a_time(spark, warehouse, tmp_path):
+    feed = Feed(str(tmp_path / "landing"))
+    bulky_downloads(spark).write.parquet(feed.folder)
+    with only_small_batches(spark):
+        await_all(archives.ingest_archives(feed, warehouse))
+
+    records = warehouse.table("ingested_records").read().select("archive_id", "record.QT_ALUNOS")
+    assert_same_rows(records, [(n, "10") for n in range(N_DOWNLOADS)])
