@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -89,6 +90,25 @@ def test_base_mentions_are_all_places_where_the_words_follow_each_other(spark, m
     assert_same_rows(queries.license_mentions(spark, mixed_dir).drop("labels", "score"), expected)
 
 
+def test_shared_passages_are_removed_from_400_bytes_whatever_their_words(spark, tmp_path):
+    # The texts are made up for the test: 57 words in 399 bytes, and one word in 400.
+    short, long = f"{corpus.prose(0, 57)}.", "é" * 200
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", None]
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(rows, table_path(str(tmp_path), "documents"))
+    expected = [
+        (0, 401, 0, 0, texts[0]),
+        (1, 401, 0, 0, texts[1]),
+        (2, 402, 400, 1, "<>"),
+        (3, 402, 400, 1, "[]"),
+        (4, 0, 0, 0, ""),
+    ]
+    assert_same_rows(
+        queries.repeated_passage_removal(spark, str(tmp_path)),
+        [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected],
+    )
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, mixed_dir):
     docs = queries.read_documents(spark, mixed_dir)
     results = [docs.collect()]
